@@ -1,0 +1,108 @@
+"""Run a bot detector on a topic: `dstream` totals buckets, and `sstream` sliding windows."""
+
+from __future__ import annotations
+
+import argparse
+from collections.abc import Sequence
+from dataclasses import asdict, replace
+from datetime import timedelta
+from functools import partial
+
+from clicksieve.jobs import RefusedRequest, Request
+from clicksieve.operators.wire import decode_records
+from clicksieve.session import build_session
+from clicksieve.settings import DEFAULTS, DetectorSettings, InvalidSettings, WindowShape
+from clicksieve.sinks.key_value import RedisWriter
+from clicksieve.sources.topics import FolderTopic, KafkaTopic
+from clicksieve.streaming.detectors import BucketDetector, DetectorPaths, WallClockBucketDetector
+
+_SPANS = {
+    "allowed_delay": "how long a window waits for late events",
+    "idle_gap": "the silence that closes a bucket total",
+    "receipt_delay": "how far records may be out of arrival order",
+    "registry_ttl": "lifetime of the set of all summaries",
+    "lookup_ttl": "lifetime of a lookup entry and of the flagged set",
+}
+_PLAIN_SETTINGS = ("bucket_minutes", "registry_name", "lookup_name", "prefix_keys", "preview")
+
+
+def seconds(text: str) -> timedelta:
+    return timedelta(seconds=int(text))
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(
+        prog="clicksieve",
+        description=__doc__,
+        epilog="Spans of time are in seconds. @FILE reads further arguments, one per line.",
+        fromfile_prefix_chars="@",
+        formatter_class=argparse.ArgumentDefaultsHelpFormatter,
+    )
+    parser.add_argument("detector", nargs="*", help="dstream or sstream")
+    parser.add_argument("--output", required=True, help="folder for the tables and the checkpoint")
+    parser.add_argument("--every", type=seconds, default="1", help="time between batches")
+    parser.add_argument("--once", action="store_true", help="stop when the topic is used up")
+    parser.add_argument("--preview", action="store_true", help="print ten rows of each batch")
+
+    add = parser.add_argument_group("topic").add_argument
+    add("--servers", default=KafkaTopic.servers, help="Kafka bootstrap servers")
+    add("--topic", default=KafkaTopic.name, help="Kafka topic")
+    add("--group-id", default=KafkaTopic.group_id, help="prefix of the consumer groups")
+    add("--topic-folder", help="read Parquet records from this folder in place of Kafka")
+    add("--from-start", action="store_true", help="also read what the topic already holds")
+    add("--unit", choices=("s", "ms", "auto"), default="s", help="unit of the events' unix_time")
+
+    add = parser.add_argument_group("detection").add_argument
+    for name, default in asdict(DEFAULTS.limits).items():
+        add(f"--{name.replace('_', '-')}", type=int, default=default, help="rule limit")
+    add("--window", type=seconds, default=DEFAULTS.window.length, help="length of a window")
+    add("--slide", type=seconds, default=DEFAULTS.window.slide, help="time between window starts")
+    add("--bucket-minutes", type=int, default=DEFAULTS.bucket_minutes, help="size of a bucket")
+    add("--wall-clock", action="store_true", help="dstream only: tell idleness by real time")
+    for name, meaning in _SPANS.items():
+        add(f"--{name.replace('_', '-')}", type=seconds, default=getattr(DEFAULTS, name), help=meaning)
+
+    add = parser.add_argument_group("stores").add_argument
+    add("--registry-name", default=DEFAULTS.registry_name, help="the set of all summaries")
+    add("--lookup-name", default=DEFAULTS.lookup_name, help="the flagged set and the key prefix")
+    add("--prefix-keys", action=argparse.BooleanOptionalAction, default=True, help="of the lookup")
+    add("--redis-url", help="also deliver entries and members to this Redis")
+    return parser
+
+
+def parse_request(options: argparse.Namespace) -> Request:
+    given = vars(options)
+    settings = DetectorSettings(
+        window=WindowShape(options.window, options.slide),
+        **{name: given[name] for name in (*_SPANS, *_PLAIN_SETTINGS)},
+    )
+    limits = {name: given[name] for name in asdict(DEFAULTS.limits)}
+    request = Request.parse(options.detector, limits, settings)
+    if not options.wall_clock:
+        return request
+    if request.detector is not BucketDetector or options.once:
+        raise InvalidSettings("--wall-clock needs the dstream detector, running without --once")
+    return replace(request, detector=WallClockBucketDetector)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = build_parser()
+    options = parser.parse_args(argv)
+    try:
+        request = parse_request(options)
+    except (RefusedRequest, InvalidSettings) as error:
+        parser.error(str(error))
+
+    paths = DetectorPaths.under(options.output)
+    if options.topic_folder:
+        bookmark = None if options.from_start else f"{paths.checkpoint}/bookmark"
+        topic = FolderTopic(options.topic_folder, bookmark)
+    else:
+        topic = KafkaTopic(options.servers, options.topic, options.group_id, options.from_start)
+    request.run(
+        topic.subscribe(build_session(parser.prog)),
+        paths,
+        every=None if options.once else options.every,
+        decode=partial(decode_records, unit=options.unit),
+        store=options.redis_url and partial(RedisWriter.from_url, options.redis_url),
+    )
