@@ -16,12 +16,7 @@ BROADCAST_CATEGORIES = 2_000_000
 _UNDECIDED = 0.5
 
 
-def propagate_suspicion(
-    events: DataFrame,
-    labels: DataFrame,
-    iterations: int = 10,
-    broadcast_limit: int = BROADCAST_CATEGORIES,
-) -> DataFrame:
+def propagate_suspicion(events: DataFrame, labels: DataFrame, iterations: int = 10) -> DataFrame:
     """A `score` from 0 to 1 for each clicking address, and whether it is `known` by a verdict.
 
     Known addresses stay at 1 (bot) or 0, and the others start at one half. In each iteration
@@ -45,7 +40,7 @@ def propagate_suspicion(
     known = edges.where(score.isNotNull())
     anchors = known.groupBy("category_id").agg(F.sum(weight).alias("weight"), mean_score)
     others = edges.where(score.isNull()).drop("score").repartition("ip").sortWithinPartitions("ip")
-    few_categories = edges.select("category_id").distinct().count() <= broadcast_limit
+    few_categories = edges.select("category_id").distinct().count() <= BROADCAST_CATEGORIES
 
     def with_category_scores(scored: DataFrame) -> DataFrame:
         by_category = scored.drop("ip").unionByName(anchors).groupBy("category_id")

@@ -34,12 +34,12 @@ def write_order() -> Column:
     return F.struct("written_at", "write_id")
 
 
-def first_writes(requests: DataFrame, scan_limit: int = SCAN_LIMIT) -> DataFrame:
+def first_writes(requests: DataFrame) -> DataFrame:
     """The requests that become entries if a key's first write wins until it expires.
 
     `refused` counts the requests that an entry turned away. Whether a request is accepted
     depends on all decisions before it, which no window function can express. Ordinary keys are
-    sorted and scanned; keys with more than `scan_limit` requests are resolved by joins.
+    sorted and scanned; keys with more than `SCAN_LIMIT` requests are resolved by joins.
     """
     requests = effective(requests).select(
         "write_id",
@@ -48,7 +48,7 @@ def first_writes(requests: DataFrame, scan_limit: int = SCAN_LIMIT) -> DataFrame
         F.unix_micros("written_at").alias("at"),
         F.unix_micros("expires_at").alias("until"),
     )
-    hot_keys = requests.groupBy("lookup_key").count().where(F.col("count") > scan_limit)
+    hot_keys = requests.groupBy("lookup_key").count().where(F.col("count") > SCAN_LIMIT)
     once = requests.distinct().withColumn("requests", F.lit(1).cast("long"))
     if hot_keys.isEmpty():
         assigned = _assign_by_scan(once)

@@ -111,7 +111,7 @@ def episodes(
     )
 
     def added(name: str) -> Column:
-        return F.coalesce(F.element_at(f"tail_{name}", F.col("_step")), name)
+        return F.when(opens, F.col(name)).otherwise(F.get(f"tail_{name}", F.col("_step") - 1))
 
     return (
         chained.groupBy("ip", "_episode")

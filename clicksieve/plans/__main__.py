@@ -1,0 +1,30 @@
+"""Run a ready-made query on a data folder and write its result as Parquet."""
+
+from __future__ import annotations
+
+import argparse
+from collections.abc import Sequence
+
+from clicksieve.plans.catalog import QUERIES
+from clicksieve.session import build_session
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    listing = (f"  {name}\n      {query.__doc__.splitlines()[0]}" for name, query in QUERIES.items())
+    parser = argparse.ArgumentParser(
+        prog="python -m clicksieve.plans",
+        description=__doc__,
+        epilog="queries:\n" + "\n".join(listing),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    parser.add_argument("query", choices=QUERIES, metavar="query")
+    parser.add_argument("data_dir", help="folder that holds the standard tables")
+    parser.add_argument("output", help="folder for the result; it must not exist yet")
+    options = parser.parse_args(argv)
+
+    spark = build_session(options.query)
+    QUERIES[options.query](spark, options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
