@@ -1,4 +1,4 @@
-"""Run a bot detector on a topic: `dstream` totals buckets, and `sstream` sliding windows."""
+"""Run a bot detector: `dstream` judges idle bucket totals, and `sstream` sliding windows."""
 
 from __future__ import annotations
 
@@ -8,11 +8,14 @@ from dataclasses import asdict, replace
 from datetime import timedelta
 from functools import partial
 
-from clicksieve.jobs import RefusedRequest, Request
-from clicksieve.operators.wire import decode_records
+from pyspark.sql import DataFrame, SparkSession
+
+from clicksieve.dispatch import RefusedRequest, Request
+from clicksieve.operators.wire import decode_lines, decode_records
 from clicksieve.session import build_session
 from clicksieve.settings import DEFAULTS, DetectorSettings, InvalidSettings, WindowShape
 from clicksieve.sinks.key_value import RedisWriter
+from clicksieve.sources.logs import watch_lines
 from clicksieve.sources.topics import FolderTopic, KafkaTopic
 from clicksieve.streaming.detectors import BucketDetector, DetectorPaths, WallClockBucketDetector
 
@@ -30,6 +33,10 @@ def seconds(text: str) -> timedelta:
     return timedelta(seconds=int(text))
 
 
+def _flag(setting: str) -> str:
+    return f"--{setting.replace('_', '-')}"
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="clicksieve",
@@ -41,26 +48,27 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("detector", nargs="*", help="dstream or sstream")
     parser.add_argument("--output", required=True, help="folder for the tables and the checkpoint")
     parser.add_argument("--every", type=seconds, default="1", help="time between batches")
-    parser.add_argument("--once", action="store_true", help="stop when the topic is used up")
+    parser.add_argument("--once", action="store_true", help="stop when the input is used up")
     parser.add_argument("--preview", action="store_true", help="print ten rows of each batch")
 
-    add = parser.add_argument_group("topic").add_argument
+    add = parser.add_argument_group("input").add_argument
     add("--servers", default=KafkaTopic.servers, help="Kafka bootstrap servers")
     add("--topic", default=KafkaTopic.name, help="Kafka topic")
     add("--group-id", default=KafkaTopic.group_id, help="prefix of the consumer groups")
     add("--topic-folder", help="read Parquet records from this folder in place of Kafka")
+    add("--log-folder", help="watch this folder for JSON-lines logs in place of a topic")
     add("--from-start", action="store_true", help="also read what the topic already holds")
     add("--unit", choices=("s", "ms", "auto"), default="s", help="unit of the events' unix_time")
 
     add = parser.add_argument_group("detection").add_argument
     for name, default in asdict(DEFAULTS.limits).items():
-        add(f"--{name.replace('_', '-')}", type=int, default=default, help="rule limit")
+        add(_flag(name), type=int, default=default, help="rule limit")
     add("--window", type=seconds, default=DEFAULTS.window.length, help="length of a window")
     add("--slide", type=seconds, default=DEFAULTS.window.slide, help="time between window starts")
     add("--bucket-minutes", type=int, default=DEFAULTS.bucket_minutes, help="size of a bucket")
     add("--wall-clock", action="store_true", help="dstream only: tell idleness by real time")
     for name, meaning in _SPANS.items():
-        add(f"--{name.replace('_', '-')}", type=seconds, default=getattr(DEFAULTS, name), help=meaning)
+        add(_flag(name), type=seconds, default=getattr(DEFAULTS, name), help=meaning)
 
     add = parser.add_argument_group("stores").add_argument
     add("--registry-name", default=DEFAULTS.registry_name, help="the set of all summaries")
@@ -85,6 +93,16 @@ def parse_request(options: argparse.Namespace) -> Request:
     return replace(request, detector=WallClockBucketDetector)
 
 
+def open_input(spark: SparkSession, options: argparse.Namespace, paths: DetectorPaths) -> DataFrame:
+    if options.log_folder:
+        return watch_lines(spark, options.log_folder)
+    if options.topic_folder:
+        bookmark = None if options.from_start else f"{paths.checkpoint}/bookmark"
+        return FolderTopic(options.topic_folder, bookmark).subscribe(spark)
+    topic = KafkaTopic(options.servers, options.topic, options.group_id, options.from_start)
+    return topic.subscribe(spark)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = parser.parse_args(argv)
@@ -94,15 +112,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(str(error))
 
     paths = DetectorPaths.under(options.output)
-    if options.topic_folder:
-        bookmark = None if options.from_start else f"{paths.checkpoint}/bookmark"
-        topic = FolderTopic(options.topic_folder, bookmark)
-    else:
-        topic = KafkaTopic(options.servers, options.topic, options.group_id, options.from_start)
     request.run(
-        topic.subscribe(build_session(parser.prog)),
+        open_input(build_session(parser.prog), options, paths),
         paths,
         every=None if options.once else options.every,
-        decode=partial(decode_records, unit=options.unit),
-        store=options.redis_url and partial(RedisWriter.from_url, options.redis_url),
+        decode=partial(decode_lines if options.log_folder else decode_records, unit=options.unit),
+        store=partial(RedisWriter.from_url, options.redis_url) if options.redis_url else None,
     )

@@ -1,4 +1,4 @@
-"""Addresses and the lookup keys made of them. Addresses are text and always compare exactly."""
+"""Addresses and the lookup keys made of them. The detectors compare addresses as exact text."""
 
 from __future__ import annotations
 
@@ -8,6 +8,23 @@ from pyspark.sql import functions as F
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _PLAIN_IPV4 = rf"\A{_OCTET}(?:\.{_OCTET}){{3}}\z"
 
+_WITH_PORT = r"\A(?:([0-9.]+)|\[([0-9a-f:.]+)\]):[0-9]+\z"
+
+# Full-width digits, dot and colon, and the ASCII characters that they stand for.
+WIDE_CHARACTERS = "０１２３４５６７８９．："
+NARROW_CHARACTERS = "0123456789.:"
+
+
+def canonical(ip: Column) -> Column:
+    """One spelling for all the ways in which senders write an address.
+
+    That is the first hop of a proxy chain, in lower case and ASCII digits, and without padding,
+    quotes or port.
+    """
+    first_hop = F.btrim(F.substring_index(ip, ",", 1), F.lit(' \t\r\n"'))
+    narrow = F.translate(first_hop, f"{WIDE_CHARACTERS}ABCDEF", f"{NARROW_CHARACTERS}abcdef")
+    return F.regexp_replace(narrow, _WITH_PORT, "$1$2")
+
 
 def ipv4_subnet(ip: Column) -> Column:
     """The /24 network of a plain IPv4 address; null for any other text."""

@@ -1,112 +1,19 @@
-"""Whole jobs: choosing and running a detector by name, and the batch jobs that write tables."""
+"""Batch jobs that write several tables from one input."""
 
 from __future__ import annotations
 
-import logging
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
-from datetime import timedelta
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.functions.literals import literal_table
-from clicksieve.operators import tuning, wire
+from clicksieve.operators import wire
 from clicksieve.operators.events import EVENT_FIELDS, complete, is_complete
 from clicksieve.operators.traffic import mark_invalid
 from clicksieve.session import cached
-from clicksieve.settings import DEFAULTS, DetectorSettings, InvalidSettings
+from clicksieve.settings import DEFAULTS, DetectorSettings
 from clicksieve.sinks.lookup import LookupTable
 from clicksieve.sinks.registry import Registry
 from clicksieve.sinks.tables import AppendTable, save_split
-from clicksieve.streaming.detectors import BucketDetector, DetectorPaths, SlidingDetector
-
-log = logging.getLogger(__name__)
-
-DETECTORS = {"dstream": BucketDetector, "sstream": SlidingDetector}
-
-# Requests are control data and are checked one by one. A longer queue is refused as a whole.
-MAX_REQUESTS = 100_000
-
-_PADDING = "".join(map(chr, range(ord(" ") + 1)))
-
-
-class RefusedRequest(ValueError):
-    """A request that is not run. `status` is `bad_count`, `bad_name` or `bad_settings`."""
-
-    def __init__(self, status: str, reason: str) -> None:
-        super().__init__(reason)
-        self.status = status
-
-
-@dataclass(frozen=True)
-class Request:
-    """A checked request to run a detector."""
-
-    detector: type[BucketDetector] | type[SlidingDetector]
-    settings: DetectorSettings
-
-    @classmethod
-    def parse(
-        cls,
-        args: Sequence[str | None] | None,
-        limits: Mapping[str, int | None] | None = None,
-        settings: DetectorSettings = DEFAULTS,
-    ) -> Request:
-        """Check a command line, which is just a detector's name in any case and padding.
-
-        `limits` replace rule limits of `settings`.
-        """
-        if args is None or len(args) != 1:
-            raise RefusedRequest("bad_count", "give exactly one argument, the detector's name")
-        detector = DETECTORS.get((args[0] or "").lower().strip(_PADDING))
-        if detector is None:
-            raise RefusedRequest("bad_name", f"{args[0]!r} is none of {', '.join(DETECTORS)}")
-        try:
-            return cls(detector, replace(settings, limits=replace(settings.limits, **limits or {})))
-        except InvalidSettings as error:
-            raise RefusedRequest("bad_settings", str(error)) from error
-
-    def run(
-        self, raw: DataFrame, paths: DetectorPaths, every: timedelta | None = None, **options
-    ) -> None:
-        """Run the detector on a stream. `options` are its `decode` and `store`."""
-        self.detector(raw.sparkSession, paths, self.settings, **options).run(raw, every=every)
-
-
-def run_requests(
-    requests: DataFrame, profiles: DataFrame, events: DataFrame, settings: DetectorSettings = DEFAULTS
-) -> DataFrame:
-    """Run a queue of requests on stored events; gives each one's `status` and its counts.
-
-    A request has `request_id`, `args` and the `profile_id` of its limits. Nothing is run for a
-    refused one. The others share one pass over the events for each detector that they name.
-    """
-    queue = requests.join(profiles, "profile_id", "left").take(MAX_REQUESTS + 1)
-    if len(queue) > MAX_REQUESTS:
-        raise ValueError(f"split the queue into runs of at most {MAX_REQUESTS} requests")
-
-    refused, accepted = [], defaultdict(list)
-    for row in queue:
-        try:
-            limits = {name: row[name] for name in tuning.LIMIT_NAMES}
-            request = Request.parse(row.args, limits, settings)
-        except RefusedRequest as refusal:
-            log.info("request %s is refused: %s", row.request_id, refusal)
-            refused.append((row.request_id, refusal.status, None, None))
-        else:
-            accepted[request.detector].append((row.request_id, request.settings.limits))
-
-    schema = "request_id bigint, status string, windows bigint, flagged_windows bigint"
-    outcomes = (
-        tuning.count_flags(detector.count(events, settings), limits_by_request)
-        .withColumnRenamed("profile_id", "request_id")
-        .withColumn("status", F.lit("ok"))
-        for detector, limits_by_request in accepted.items()
-    )
-    return reduce(DataFrame.unionByName, outcomes, literal_table(events.sparkSession, refused, schema))
+from clicksieve.streaming.detectors import DetectorPaths
 
 
 def backfill(
@@ -115,17 +22,29 @@ def backfill(
     """Run the sliding detector in batch over decoded archive rows, closing all their windows.
 
     Each of quarantine, registry and lookup takes the name `delivery` once, so a rerun completes
-    what is missing and otherwise changes nothing. A window that an earlier delivery began is
-    added to, and keeps the lookup entry that it may have.
+    what is missing and otherwise changes nothing.
+    """
+    with cached(_without_good_text(decoded)) as rows:
+        quarantine(rows, paths.quarantine, delivery)
+        add_events(wire.accepted(rows), paths, delivery, settings)
+    return Registry(decoded.sparkSession, paths.registry, settings.window)
+
+
+def add_events(
+    events: DataFrame, paths: DetectorPaths, delivery: str, settings: DetectorSettings = DEFAULTS
+) -> int:
+    """Merge events into a registry, once per `delivery`, and list the windows that are flagged.
+
+    A window that an earlier delivery began is added to, and keeps the lookup entry that it may
+    have. Returns the commit that holds the changed windows. Batch jobs number their own commits,
+    so `paths` must not be those of a streaming detector.
     """
-    spark = decoded.sparkSession
-    registry = Registry(spark, paths.registry, settings.window)
-    with cached(decoded):
-        quarantine(decoded, paths.quarantine, delivery)
-        commit = registry.merge(wire.accepted(decoded), delivery)
-    lookup = LookupTable(spark, paths.lookup)
-    lookup.put_windows(lookup.unlisted(registry.table.read_commit(commit), settings), commit, settings)
-    return registry
+    registry = Registry(events.sparkSession, paths.registry, settings.window)
+    lookup = LookupTable(events.sparkSession, paths.lookup)
+    commit = registry.merge(events, delivery)
+    unlisted = lookup.unlisted(registry.table.read_commit(commit), settings)
+    lookup.put_windows(unlisted, commit, settings)
+    return commit
 
 
 def quarantine(decoded: DataFrame, path: str, delivery: str) -> DataFrame:
@@ -137,13 +56,9 @@ def quarantine(decoded: DataFrame, path: str, delivery: str) -> DataFrame:
 
 
 def load_events(decoded: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Write decoded rows to the tables `events` and `quarantine` of a new `folder`, in one pass.
-
-    Only a quarantined row keeps the text that it came from.
-    """
+    """Write decoded rows to the tables `events` and `quarantine` of a new `folder`, in one pass."""
     good = F.col("reason").isNull()
-    rows = decoded.withColumn("value", F.when(~good, F.col("value")))
-    tables = save_split(rows, folder, events=good, quarantine=~good)
+    tables = save_split(_without_good_text(decoded), folder, events=good, quarantine=~good)
     return {
         "events": tables["events"].select(*EVENT_FIELDS),
         "quarantine": wire.rejected(tables["quarantine"]),
@@ -157,5 +72,12 @@ def split_traffic(
     marked = mark_invalid(complete(rows), settings.window, settings.limits)
     everything = marked.unionByName(rows.where(~is_complete()), allowMissingColumns=True)
     invalid = F.col("invalid")
-    tables = save_split(everything, folder, clean=~invalid, bot=invalid, quarantine=invalid.isNull())
+    tables = save_split(
+        everything, folder, clean=~invalid, bot=invalid, quarantine=invalid.isNull()
+    )
     return {name: table.drop("invalid") for name, table in tables.items()}
+
+
+def _without_good_text(decoded: DataFrame) -> DataFrame:
+    """Only a rejected row needs the text that it came from."""
+    return decoded.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))

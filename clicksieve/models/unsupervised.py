@@ -16,9 +16,8 @@ from clicksieve.functions.clock import shift
 from clicksieve.operators.counts import counts
 from clicksieve.operators.ordered import with_previous
 from clicksieve.operators.skew import join_back
-from clicksieve.session import materialize
+from clicksieve.session import materialize, save_table
 from clicksieve.settings import DEFAULTS
-from clicksieve.sinks.tables import save_table
 
 _SCALED = ("clicks", "views", "categories")
 _AXES = tuple(f"log_{name}" for name in _SCALED)

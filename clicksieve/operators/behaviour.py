@@ -7,10 +7,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicksieve.functions import clock
-from clicksieve.functions.addresses import ipv4_subnet
-from clicksieve.operators.counts import TALLIES, aggregate_windows, tallies
+from clicksieve.functions import clock, rules
+from clicksieve.functions.addresses import canonical, ipv4_subnet
+from clicksieve.operators import skew
+from clicksieve.operators.counts import TALLIES, aggregate_windows, counts, tallies
 from clicksieve.operators.events import is_click
+from clicksieve.session import materialize
 from clicksieve.settings import DEFAULTS, RuleLimits, WindowShape
 
 
@@ -59,6 +61,52 @@ def subnet_windows(
     )
 
 
+def spelling_evasion(
+    events: DataFrame, shape: WindowShape = DEFAULTS.window, limits: RuleLimits = DEFAULTS.limits
+) -> DataFrame:
+    """Addresses that come in several `spellings`, which the detectors count apart.
+
+    `flagged_windows` break a rule when the spellings count together. `hidden_windows` are those of
+    them in which no spelling breaks one alone.
+    """
+    spellings = materialize(
+        events.groupBy("ip").count().withColumn("address", canonical(F.col("ip"))), "spellings"
+    )
+    addresses = spellings.groupBy("address").agg(
+        F.count("*").alias("spellings"), F.sum("count").alias("all_events")
+    )
+    several = F.col("spellings") > 1
+    # A busy spelling is kept even if it is the only one, so that the join can spread it.
+    wanted = materialize(
+        skew.join_back(spellings, addresses, ["address"], "spellings").where(
+            several | (F.col("count") > skew.HOT_KEY_ROWS)
+        ),
+        "variants",
+    )
+
+    # Each event counts once for its own spelling, and once under a null for all of them.
+    address = ["address", "spellings", "all_events"]
+    together, flagged = F.col("ip").isNull(), rules.flagged(limits)
+    return (
+        skew.join_back(events, wanted, ["ip"], "count")
+        .where(several)
+        .withColumn("ip", F.explode(F.array("ip", F.lit(None))))
+        .groupBy(*address, "ip", clock.sliding_window("unix_time", shape))
+        .agg(*counts())
+        .groupBy(*address, "window")
+        .agg(
+            F.bool_or(flagged & together).alias("jointly"),
+            F.bool_or(flagged & ~together).alias("alone"),
+        )
+        .groupBy(*address)
+        .agg(
+            F.count_if("jointly").alias("flagged_windows"),
+            F.count_if(F.col("jointly") & ~F.col("alone")).alias("hidden_windows"),
+        )
+        .withColumnRenamed("all_events", "events")
+    )
+
+
 def _own_and_next_slice(at: Column, width: int, hand_on: Column) -> Column:
     """Place a row in its `slice` of time, and with `hand_on` also in the next with a null `at`.
 

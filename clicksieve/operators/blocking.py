@@ -1,23 +1,27 @@
 """Match traffic against the times at which the lookup listed its address.
 
 A request covers its address from `written_at` until just before it expires. A plain range join
-would pair every event of a busy address with every one of its requests. Here both are put on one
-time line instead, and a running aggregate tells each instant what covers it.
+would pair every event of a busy address with every one of its requests. Here time is cut into short
+pieces instead, and the listings of a piece are condensed before any event meets them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksieve.functions.addresses import listed_ip
-from clicksieve.functions.clock import SECOND, floor_div, micros
+from clicksieve.functions.clock import MINUTE, SECOND, floor_div, micros
+from clicksieve.operators import skew
+from clicksieve.operators.counts import flag_windows
 from clicksieve.operators.events import is_click
 from clicksieve.operators.expiry import effective
-from clicksieve.operators.ordered import with_running_max
-from clicksieve.operators.skew import join_back
 from clicksieve.session import materialize
-from clicksieve.settings import DEFAULTS
+from clicksieve.settings import DEFAULTS, DetectorSettings
+
+_SLICE_MICROS = micros(5 * MINUTE)
 
 # Cell widths of the grids on which listings are laid out. None is shorter than the first.
 _CELL_MICROS = tuple(micros(seconds * SECOND) for seconds in (1, 10, 300))
@@ -38,30 +42,53 @@ def listings(requests: DataFrame, prefix: str | None = DEFAULTS.key_prefix) -> D
 
 
 def blocked_totals(events: DataFrame, listed: DataFrame) -> DataFrame:
-    """For each address with events that arrived during one of its listings: how many did."""
+    """For each address with events that arrived during one of its listings: how many did.
+
+    Listings are condensed to one row per address and slice of time, which each event of that slice
+    meets in an equi-join. Events are never sorted.
+    """
+    at = F.col("at")
     arrivals = events.select(
         "ip", F.unix_micros("received_at").alias("at"), is_click().alias("is_click")
-    )
-    instants = (
-        arrivals.unionByName(listed, allowMissingColumns=True)
-        .groupBy("ip", "at")
+    ).withColumn("slice", floor_div(at, _SLICE_MICROS))
+    loads = arrivals.groupBy("ip", "slice").agg(F.count("*").alias("load"))
+    covers = materialize(_slice_covers(loads, listed), "covers")
+
+    in_a_span = F.exists("spans", lambda span: (span.at <= at) & (at < span.until))
+    return (
+        skew.join_back(arrivals, covers, ["ip", "slice"], "load")
+        .where((at < F.col("carried_until")) | in_a_span)
+        .groupBy("ip", "events")
         .agg(
-            F.count("is_click").alias("events"),
-            F.count_if("is_click").alias("clicks"),
-            F.max("until").alias("until"),
+            F.count("*").alias("blocked_events"),
+            F.count_if("is_click").alias("blocked_clicks"),
+            F.timestamp_micros(F.min(at)).alias("first_blocked"),
         )
     )
-    blocked = (F.col("at") < F.col("listed_until")) & (F.col("events") > 0)
+
+
+def _slice_covers(loads: DataFrame, listed: DataFrame) -> DataFrame:
+    """For slices with traffic: the `spans` that begin there, and how far earlier ones reach.
+
+    Listings that begin in the same second overlap, since each lasts a second or more. They merge
+    into one span, so a slice has at most one span per second, however many requests there are.
+    Busy slices are kept even if nothing covers them, so that the join can spread them.
+    """
+    at = F.col("at")
+    spans = listed.groupBy(
+        "ip", floor_div(at, _SLICE_MICROS).alias("slice"), floor_div(at, micros(SECOND))
+    ).agg(F.struct(F.min(at).alias("at"), F.max("until").alias("until")).alias("span"))
+
+    address = Window.partitionBy("ip")
+    earlier_slices = address.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    touched = (F.size("spans") > 0) | (F.col("carried_until") > F.col("slice") * _SLICE_MICROS)
     return (
-        with_running_max(instants, ["ip"], "at", "until", "listed_until")
-        .groupBy("ip")
-        .agg(
-            F.sum("events").alias("events"),
-            F.sum(F.when(blocked, F.col("events"))).alias("blocked_events"),
-            F.sum(F.when(blocked, F.col("clicks"))).alias("blocked_clicks"),
-            F.timestamp_micros(F.min(F.when(blocked, F.col("at")))).alias("first_blocked"),
-        )
-        .where(F.col("blocked_events") > 0)
+        loads.unionByName(spans.select("ip", "slice", "span"), allowMissingColumns=True)
+        .groupBy("ip", "slice")
+        .agg(F.sum("load").alias("load"), F.collect_list("span").alias("spans"))
+        .withColumn("carried_until", F.max(F.array_max("spans.until")).over(earlier_slices))
+        .withColumn("events", F.sum("load").over(address))
+        .where((F.col("load") > 0) & (touched | (F.col("load") > skew.HOT_KEY_ROWS)))
     )
 
 
@@ -110,9 +137,60 @@ def with_covering_write(rows: DataFrame, listed: DataFrame, first: int, last: in
         .groupBy("ip", "at")
         .agg(F.min("write_id").alias("write_id"), F.max("load").alias("load"))
     )
-    answered = join_back(rows, materialize(answers, "covers"), ["ip", "at"], "load")
+    answered = skew.join_back(rows, materialize(answers, "covers"), ["ip", "at"], "load")
     return answered.where(F.col("write_id").isNotNull()).drop("load")
 
 
 def _coarsest_fit(length: Column) -> Column:
     return F.greatest(*(F.when(length >= width, width) for width in _CELL_MICROS))
+
+
+def blocking_by_lifetime(
+    events: DataFrame,
+    labels: DataFrame,
+    lifetime_seconds: Sequence[int],
+    settings: DetectorSettings = DEFAULTS,
+) -> DataFrame:
+    """For each lifetime of an entry: how many clicks of known bots, and of others, it would block.
+
+    Every flagged window lists its address for one lifetime from the window's end, by event time.
+    Only addresses with an `is_bot` verdict in `labels` count.
+    """
+    lifetimes = sorted(set(lifetime_seconds))
+    pane = settings.window.pane // SECOND
+    second = F.unix_seconds("unix_time")
+    offset = F.pmod(second, F.lit(pane))
+    # Windows end where panes begin, so a listing covers whole panes and then the start of one more.
+    panes = (
+        events.where(is_click())
+        .groupBy("ip", (second - offset).alias("at"))
+        .agg(
+            F.count("*").alias("clicks"),
+            *(F.count_if(offset < life % pane).alias(f"early_{life}") for life in lifetimes),
+        )
+    )
+    end = F.unix_seconds("window_end")
+    flags = flag_windows(events, settings.window, settings.limits).select(
+        "ip", end.alias("at"), end.alias("listed_at")
+    )
+    last_listed = F.max("listed_at").over(Window.partitionBy("ip").orderBy("at"))
+    timeline = (
+        panes.unionByName(flags, allowMissingColumns=True)
+        .withColumn("age", F.col("at") - last_listed)
+        .join(labels, "ip")
+    )
+
+    def outcome(life: int) -> Column:
+        age, clicks, is_bot = F.col("age"), F.col("clicks"), F.col("is_bot")
+        blocked = F.when(age + pane <= life, clicks).when(age < life, F.col(f"early_{life}"))
+        totals = {
+            "bot_clicks": F.when(is_bot, clicks),
+            "blocked_bot_clicks": F.when(is_bot, blocked),
+            "other_clicks": F.when(~is_bot, clicks),
+            "blocked_other_clicks": F.when(~is_bot, blocked),
+        }
+        sums = (F.zeroifnull(F.sum(value)).alias(name) for name, value in totals.items())
+        return F.struct(F.lit(life).alias("lifetime_seconds"), *sums)
+
+    outcomes = timeline.agg(F.array(*map(outcome, lifetimes)).alias("outcomes"))
+    return outcomes.select(F.inline("outcomes"))

@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.functions import rules
-from clicksieve.functions.categories import category_count
-from clicksieve.functions.clock import bucket_start, sliding_window
-from clicksieve.operators.events import is_click
+from clicksieve.functions.categories import category_count, category_set
+from clicksieve.functions.clock import bucket_start, floor_time, sliding_window
+from clicksieve.operators.events import counters, is_click
 from clicksieve.settings import DEFAULTS, RuleLimits, WindowShape
 
 TALLIES = ("events", "clicks", "views")
@@ -42,6 +42,13 @@ def accumulator() -> list[Column]:
     return [*tallies(), F.sort_array(F.collect_set("category_id")).alias("category_ids")]
 
 
+def as_accumulators(events: DataFrame) -> DataFrame:
+    """Each event as an accumulator of its own, which can be merged with stored ones."""
+    return events.withColumns({**counters(), "category_ids": F.array("category_id")}).drop(
+        "category_id", "type"
+    )
+
+
 def with_category_count(accumulators: DataFrame) -> DataFrame:
     """Add `categories`, so that accumulators can be judged like counts."""
     return accumulators.withColumn("categories", category_count())
@@ -65,7 +72,18 @@ def count_windows(events: DataFrame, shape: WindowShape = DEFAULTS.window) -> Da
 
 def accumulate_windows(events: DataFrame, shape: WindowShape = DEFAULTS.window) -> DataFrame:
     """The accumulator of each address and sliding window, for a table or a stream."""
-    return aggregate_windows(events, shape, *accumulator())
+    if events.isStreaming or shape.slide == shape.length:
+        return aggregate_windows(events, shape, *accumulator())
+
+    # Building sets is the costly part, so an event enters only the set of its pane. A window then
+    # unites the few panes that it consists of.
+    pane = floor_time("unix_time", shape.pane).alias("unix_time")
+    return aggregate_windows(
+        events.groupBy("ip", pane).agg(*accumulator()),
+        shape,
+        *(F.sum(name).alias(name) for name in TALLIES),
+        category_set(F.flatten(F.collect_list("category_ids"))).alias("category_ids"),
+    )
 
 
 def flag_windows(

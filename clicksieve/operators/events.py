@@ -47,8 +47,12 @@ def as_events(
     return complete(log.select(*fields).toDF(*EVENT_FIELDS))
 
 
+def counters() -> dict[str, Column]:
+    """What one event contributes to `events`, `clicks` and `views`."""
+    kinds = {"events": F.lit(True), "clicks": is_click(), "views": ~is_click()}
+    return {name: holds.cast("long") for name, holds in kinds.items()}
+
+
 def with_counters(events: DataFrame) -> DataFrame:
-    """Add what each event contributes to `events`, `clicks` and `views`, and its `summary`."""
-    counters = {"events": F.lit(True), "clicks": is_click(), "views": ~is_click()}
-    counted = events.withColumns({name: holds.cast("long") for name, holds in counters.items()})
-    return counted.withColumn("summary", event_summary())
+    """Add each event's `counters` and its readable `summary`."""
+    return events.withColumns(counters()).withColumn("summary", event_summary())

@@ -23,6 +23,8 @@ from clicksieve.settings import DEFAULTS
 # A key with more requests than this is not scanned by a single task.
 SCAN_LIMIT = 2_000_000
 
+_BEFORE_ALL_TIME = -(2**62)
+
 
 def effective(requests: DataFrame) -> DataFrame:
     """The requests that live for at least a second, with their `expires_at`."""
@@ -34,12 +36,15 @@ def write_order() -> Column:
     return F.struct("written_at", "write_id")
 
 
-def first_writes(requests: DataFrame) -> DataFrame:
+def first_writes(requests: DataFrame, standing: DataFrame | None = None) -> DataFrame:
     """The requests that become entries if a key's first write wins until it expires.
 
-    `refused` counts the requests that an entry turned away. Whether a request is accepted
-    depends on all decisions before it, which no window function can express. Ordinary keys are
-    sorted and scanned; keys with more than `SCAN_LIMIT` requests are resolved by joins.
+    `refused` counts the requests that an entry turned away. `standing` entries are in the lookup
+    already; they refuse the requests that come before their `expires_at`, and are not returned.
+
+    Whether a request is accepted depends on all decisions before it, which no window function
+    can express. Ordinary keys are sorted and scanned; keys with more than `SCAN_LIMIT` requests
+    are resolved by joins.
     """
     requests = effective(requests).select(
         "write_id",
@@ -48,6 +53,14 @@ def first_writes(requests: DataFrame) -> DataFrame:
         F.unix_micros("written_at").alias("at"),
         F.unix_micros("expires_at").alias("until"),
     )
+    if standing is not None:
+        blockers = standing.groupBy("lookup_key").agg(
+            F.max("write_id").alias("write_id"),
+            F.lit(_BEFORE_ALL_TIME).alias("at"),
+            F.unix_micros(F.max("expires_at")).alias("until"),
+        )
+        requests = requests.unionByName(blockers, allowMissingColumns=True)
+
     hot_keys = requests.groupBy("lookup_key").count().where(F.col("count") > SCAN_LIMIT)
     once = requests.distinct().withColumn("requests", F.lit(1).cast("long"))
     if hot_keys.isEmpty():
@@ -60,7 +73,8 @@ def first_writes(requests: DataFrame) -> DataFrame:
         )
         assigned = _assign_by_scan(ordinary).unionByName(_assign_by_chain(hot))
 
-    entries = assigned.groupBy("lookup_key", "entry_at").agg(
+    fresh = assigned.where(F.col("entry_at") > _BEFORE_ALL_TIME)
+    entries = fresh.groupBy("lookup_key", "entry_at").agg(
         F.min(F.struct("at", "write_id", "summary", "until")).alias("entry"),
         (F.sum("requests") - 1).alias("refused"),
     )

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicksieve.functions import clock
-from clicksieve.operators.events import delay_micros, is_complete
-from clicksieve.operators.ordered import with_running_max
-from clicksieve.settings import DEFAULTS, WindowShape
+from clicksieve.functions import clock, rules
+from clicksieve.operators.counts import aggregate_windows, counts
+from clicksieve.operators.events import EVENT_FIELDS, delay_micros, is_click, is_complete
+from clicksieve.operators.skew import join_back
+from clicksieve.session import materialize
+from clicksieve.settings import DEFAULTS, RuleLimits, WindowShape
 
 # Offsets are merged into stretches that agree in all but this many low bits, level by level.
 _STRETCH_BITS = (16, 32, 48)
 
+_NEVER = 2**63 - 1
+
 
 def audit_offsets(records: DataFrame) -> DataFrame:
     """Per topic partition: its range of offsets, its repeated rows and its gaps.
@@ -81,6 +86,37 @@ def hourly_quality(rows: DataFrame, allowed_delay: timedelta = DEFAULTS.allowed_
     )
 
 
+def verdicts_changed_by_copies(
+    events: DataFrame, shape: WindowShape = DEFAULTS.window, limits: RuleLimits = DEFAULTS.limits
+) -> DataFrame:
+    """The windows that are misjudged because redelivered records count more than once.
+
+    The counts take each `record_id` once, and `copies` is how many more rows the detectors count.
+    `error` is `false_flag` if those get the window flagged, and `missed_flag` if they clear it.
+    """
+    copies = F.col("count") - 1
+    windows = aggregate_windows(
+        events.groupBy("record_id", *EVENT_FIELDS).count(),
+        shape,
+        *counts(),
+        F.sum(copies).alias("copies"),
+        F.sum(F.when(is_click(), copies).otherwise(0)).alias("copied_clicks"),
+    )
+    as_delivered = {
+        "events": F.expr("events + copies"),
+        "clicks": F.expr("clicks + copied_clicks"),
+        "views": F.expr("views + copies - copied_clicks"),
+    }
+    truth = F.struct(*as_delivered, "categories")
+    error = F.when(F.col("deserved"), "missed_flag").otherwise("false_flag")
+    return (
+        windows.withColumns({"truth": truth, "deserved": rules.flagged(limits)})
+        .withColumns(as_delivered)
+        .where(rules.flagged(limits) != F.col("deserved"))
+        .select("ip", "window_start", "truth.*", "copies", error.alias("error"))
+    )
+
+
 def hourly_delay_quantiles(rows: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Quantiles of delivery delay per hour of arrival, off by at most 1/`accuracy` in rank."""
     levels = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
@@ -102,26 +138,64 @@ def losses_by_delay(
 ) -> DataFrame:
     """For each allowed delay, how many events would miss some or all of their windows.
 
-    An event meets the front that the events received strictly before it have pushed forward.
+    A window closes with the arrival of the first event whose own time is the delay past its end.
+    Events that arrive strictly later miss it. Closing times are worked out on a summary of the
+    calendar and joined back, so the events are never put in order.
     """
-    arrivals = events.groupBy(
-        F.unix_micros("received_at").alias("at"),
+    delays = sorted(set(delay_seconds))
+    closings = materialize(_closing_times(events, delays, shape), "closings")
+    arrivals = events.select(
         clock.floor_time("unix_time", shape.pane).alias("pane"),
-    ).agg(F.count("*").alias("events"), F.max("unix_time").alias("latest"))
-    fronts = with_running_max(arrivals, [], "at", "latest", "front", strict=True)
-
-    windows = clock.last_window("pane", shape) - clock.first_window("pane", shape) + 1
-    outcomes = []
-    for seconds in delay_seconds:
-        missed = clock.missed_windows("pane", clock.shift("front", -seconds * clock.SECOND), shape)
-        kinds = {
-            "events": F.lit(True),
-            "missed_some": missed.between(1, windows - 1),
-            "missed_all": missed == windows,
-        }
-        totals = [
-            F.coalesce(F.sum(F.when(holds, F.col("events"))), F.lit(0)).alias(name)
-            for name, holds in kinds.items()
-        ]
-        outcomes.append(F.struct(F.lit(seconds).alias("delay_seconds"), *totals))
-    return fronts.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+        F.unix_micros("received_at").alias("at"),
+    )
+
+    def outcome(delay: int) -> Column:
+        first, last = (F.col("at") > F.col(f"{edge}_{delay}") for edge in ("first", "last"))
+        return F.struct(
+            F.lit(delay).alias("delay_seconds"),
+            F.count("*").alias("events"),
+            F.count_if(first & ~last).alias("missed_some"),
+            F.count_if(last).alias("missed_all"),
+        )
+
+    return (
+        join_back(arrivals, closings, ["pane"], "load")
+        .agg(F.array(*map(outcome, delays)).alias("outcomes"))
+        .select(F.inline("outcomes"))
+    )
+
+
+def _closing_times(events: DataFrame, delays: Sequence[int], shape: WindowShape) -> DataFrame:
+    """Per `pane` and delay: when its windows close, as `first_<delay>` and `last_<delay>`."""
+    # Events within one tick close the same windows, whichever the delay.
+    tick = math.gcd(shape.pane // clock.SECOND, *delays) * clock.SECOND
+    ticks = (
+        events.groupBy(clock.floor_time("unix_time", tick).alias("tick"))
+        .agg(F.min(F.unix_micros("received_at")).alias("arrival"), F.count("*").alias("load"))
+        .withColumn("delay", F.explode(F.lit(list(delays))))
+    )
+
+    # A tick closes all windows up to some number, and asks about its own first and last window.
+    watermark = clock.shift("tick", -clock.SECOND, F.col("delay"))
+    pane, nothing, no_load = clock.floor_time("tick", shape.pane), F.lit(None), F.lit(0)
+    marks = (
+        (clock.first_window(watermark, shape) - 1, nothing, F.col("arrival"), no_load),
+        (clock.first_window("tick", shape), pane, F.lit(_NEVER), F.col("load")),
+        (clock.last_window("tick", shape), pane, F.lit(_NEVER), no_load),
+    )
+    names = ("number", "pane", "arrival", "load")
+    structs = (F.struct(*(part.alias(name) for part, name in zip(mark, names))) for mark in marks)
+    this_or_later = Window.partitionBy("delay").orderBy(F.desc("number"))
+    answers = (
+        ticks.select("delay", F.inline(F.array(*structs)))
+        .groupBy("delay", "number", "pane")
+        .agg(F.min("arrival").alias("arrival"), F.sum("load").alias("load"))
+        .withColumn("closed_at", F.min("arrival").over(this_or_later))
+        .where(F.col("pane").isNotNull())
+    )
+    closings = [
+        pick(F.when(F.col("delay") == delay, F.col("closed_at"))).alias(f"{edge}_{delay}")
+        for delay in delays
+        for edge, pick in (("first", F.min), ("last", F.max))
+    ]
+    return answers.groupBy("pane").agg(F.max("load").alias("load"), *closings)

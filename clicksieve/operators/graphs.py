@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +16,11 @@ from clicksieve.operators.skew import join_back
 from clicksieve.session import materialize
 from clicksieve.settings import DEFAULTS
 
+Side = tuple[Sequence[str], int]
+
+# A task holds about this many edges in memory at a time.
+PEEL_CHUNK_ROWS = 1_000_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each `node` of a two-column edge table to `root`, the smallest node connected to it.
@@ -59,24 +67,79 @@ def _are_stars(edges: DataFrame) -> bool:
     return ends.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
 
 
-def bipartite_core(edges: DataFrame, *sides: tuple[Sequence[str], int]) -> DataFrame:
+def bipartite_core(edges: DataFrame, *sides: Side) -> DataFrame:
     """The greatest subset of distinct `edges` in which every node keeps enough edges.
 
     Each side is given as the columns that identify its nodes and their least degree. Weak nodes
-    are peeled off until there are none; each pass reads only the edges that are left.
+    are peeled off until there are none, and each pass reads only the edges that are left. Within
+    a pass every task goes on peeling for as long as its own edges tell it to, so that a cascade
+    does not cost a pass per step. Edges that agree in the first column given share a task.
     """
+    node_columns = [node for node, _ in sides]
+    peel = partial(_peel_in_chunks, nodes=node_columns, columns=edges.columns)
     remaining = edges.count()
     while remaining:
-        before = remaining
-        for node, least in sides:
-            strong = edges.groupBy(*node).count().where(F.col("count") >= least)
-            edges = materialize(join_back(edges, strong, node, "count", "left_semi"), "core")
-        remaining = edges.count()
+        rated = edges
+        for index, (node, least) in enumerate(sides):
+            spare = f"_spare_{index}"
+            nodes = edges.groupBy(*node).agg((F.count("*") - least).alias(spare))
+            rated = join_back(rated, nodes, node, spare)
+        gathered = rated.hint("rebalance", node_columns[0][0])
+        edges = materialize(gathered.mapInArrow(peel, edges.schema), "core")
+        before, remaining = remaining, edges.count()
         if remaining == before:
             break
     return edges
 
 
+def _peel_in_chunks(
+    batches: Iterator[pa.RecordBatch], nodes: Sequence[Sequence[str]], columns: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    chunk, size = [], 0
+    for batch in batches:
+        chunk.append(batch)
+        size += batch.num_rows
+        if size >= PEEL_CHUNK_ROWS:
+            yield from _peel(pa.Table.from_batches(chunk), nodes).select(columns).to_batches()
+            chunk, size = [], 0
+    if size:
+        yield from _peel(pa.Table.from_batches(chunk), nodes).select(columns).to_batches()
+
+
+def _peel(edges: pa.Table, nodes: Sequence[Sequence[str]]) -> pa.Table:
+    """Drop the edges of nodes that lose more edges in this chunk than they can spare."""
+    sides = [_ChunkSide(edges, node, f"_spare_{index}") for index, node in enumerate(nodes)]
+    alive = np.ones(edges.num_rows, dtype=bool)
+    doomed = np.unique(np.concatenate([side.weak_edges() for side in sides]))
+    while doomed.size:
+        alive[doomed] = False
+        doomed = np.unique(np.concatenate([side.remove(doomed) for side in sides]))
+        doomed = doomed[alive[doomed]]
+    return edges.filter(alive)
+
+
+class _ChunkSide:
+    """The nodes of one side in a chunk of edges. Edges and nodes are told by their position."""
+
+    def __init__(self, edges: pa.Table, node: Sequence[str], spare: str) -> None:
+        numbered = edges.append_column("_edge", pa.array(np.arange(edges.num_rows)))
+        nodes = numbered.group_by([*node, spare], use_threads=False).aggregate([("_edge", "list")])
+        self._edges_of = nodes["_edge_list"].combine_chunks()
+        self._spare = nodes[spare].to_numpy().copy()
+        self._node_of = np.empty(edges.num_rows, dtype=np.int64)
+        self._node_of[self._edges_of.flatten()] = self._edges_of.value_parent_indices()
+
+    def weak_edges(self) -> np.ndarray:
+        return np.flatnonzero(self._spare[self._node_of] < 0)
+
+    def remove(self, edges: np.ndarray) -> np.ndarray:
+        """Take `edges` off their nodes, and return all edges of the nodes that this makes weak."""
+        nodes, lost = np.unique(self._node_of[edges], return_counts=True)
+        spare = self._spare[nodes]
+        self._spare[nodes] = spare - lost
+        return self._edges_of.take(nodes[(spare >= 0) & (spare < lost)]).flatten().to_numpy()
+
+
 def click_core(
     events: DataFrame,
     min_targets: int = 5,
@@ -92,6 +155,6 @@ def click_core(
     links = materialize(
         events.where(is_click()).select("ip", "category_id", bucket).distinct(), "targets"
     )
-    core = bipartite_core(links, (["category_id", "bucket_start"], min_ips), (["ip"], min_targets))
+    core = bipartite_core(links, (["bucket_start", "category_id"], min_ips), (["ip"], min_targets))
     inside = core.groupBy("ip").agg(F.count("*").alias("core_targets"))
     return inside.join(links.groupBy("ip").agg(F.count("*").alias("all_targets")), "ip")

@@ -63,12 +63,11 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()),
         "ranges",
     )
-    # A boundary cuts at most one key, so there are fewer of these rows than shuffle partitions.
+    # Each range hands its last row to the next. Boundaries are rows, so none between is empty.
     handed_over = (
-        ranged.groupBy(*piece)
-        .agg(F.max(row).alias("_last"))
-        .withColumn("_last", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_range")))
-        .where(F.col("_last").isNotNull())
+        ranged.groupBy("_range")
+        .agg(F.max(F.struct(*keys, row.alias("_last"))).alias("_end"))
+        .select((F.col("_range") + 1).alias("_range"), "_end.*")
     )
     return (
         ranged.withColumn("_in_range", F.lag(row).over(Window.partitionBy(*piece).orderBy(*order)))

@@ -21,8 +21,8 @@ def join_back(
     """Join `rows` with `facts` that were aggregated from them, salting the hot keys.
 
     Column `weight` of a fact estimates how many rows have its key. The fact is copied once per
-    `HOT_KEY_ROWS` of them, and each row picks one copy. Weights only steer the load; the result
-    is that of a plain join. `how` is `inner`, `left`, `left_semi` or `left_anti`.
+    `HOT_KEY_ROWS` of them, and the input partitions take the copies in turn. Weights only steer
+    the load; the result is that of a plain `inner`, `left`, `left_semi` or `left_anti` join.
 
     `facts` must have one row per key. It is read twice, so materialize it if it is costly.
     """
@@ -34,10 +34,8 @@ def join_back(
         .select(*keys, copies.alias("_copies"))
     )
     # The partition id separates even exact copies of a row, and is the same when a task is rerun.
-    choice = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    salted_rows = rows.join(F.broadcast(hot_keys), list(keys), "left").select(
-        *rows.columns, F.coalesce(F.pmod(choice, F.col("_copies")), F.lit(0)).alias("_salt")
-    )
+    salt = F.expr("coalesce(spark_partition_id() % _copies, 0)").alias("_salt")
+    salted_rows = rows.join(F.broadcast(hot_keys), list(keys), "left").select(*rows.columns, salt)
     salted_facts = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
     return salted_rows.join(salted_facts, [*keys, "_salt"], how).drop("_salt")
 

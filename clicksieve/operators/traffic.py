@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksieve.functions import rules
-from clicksieve.functions.clock import shift, sliding_window, spans_since_epoch, utc_date
+from clicksieve.functions.clock import (
+    first_window,
+    last_window,
+    micros,
+    shift,
+    spans_since_epoch,
+    utc_date,
+)
 from clicksieve.operators import skew
 from clicksieve.operators.counts import count_windows, counts
 from clicksieve.operators.events import is_click
@@ -86,13 +93,15 @@ def episodes(
     Every window also counts its last one, two, ... slides on their own. It adds to its episode
     only the part that the window before it did not cover, so events are read just once.
     """
-    tails = [
-        F.col("unix_time") >= shift("window.end", -slides * shape.slide)
-        for slides in range(1, shape.length // shape.slide + 1)
-    ]
-    windowed = events.withColumn("window", sliding_window("unix_time", shape))
+    first = first_window("unix_time", shape)
+    number = F.col("number")
+    # An event lies in the last slide of its first window, in the last but one of the next, ...
+    windowed = events.select(
+        "*", F.posexplode(F.sequence(first, last_window("unix_time", shape))).alias("age", "number")
+    )
+    tails = [F.col("age") < slides for slides in range(1, shape.length // shape.slide + 1)]
     flagged = (
-        windowed.groupBy("ip", "window")
+        windowed.groupBy("ip", number)
         .agg(
             *counts(),
             F.array(*(F.count_if(tail) for tail in tails)).alias("tail_events"),
@@ -102,28 +111,28 @@ def episodes(
     )
 
     # An address has at most one window per slide, however busy it is.
-    in_order = Window.partitionBy("ip").orderBy("window.start")
-    number = spans_since_epoch("window.start", shape.slide)
+    in_order = Window.partitionBy("ip").orderBy(number)
     step = number - F.lag(number).over(in_order)
-    opens = F.col("_step").isNull()
-    chained = flagged.withColumn("_step", F.when(step <= len(tails), step.cast("int"))).withColumn(
-        "_episode", F.count_if(opens).over(in_order)
+    opens = F.col("step").isNull()
+    chained = flagged.withColumn("step", F.when(step <= len(tails), step.cast("int"))).withColumn(
+        "episode", F.count_if(opens).over(in_order)
     )
 
     def added(name: str) -> Column:
-        return F.when(opens, F.col(name)).otherwise(F.get(f"tail_{name}", F.col("_step") - 1))
+        return F.when(opens, F.col(name)).otherwise(F.get(f"tail_{name}", F.col("step") - 1))
 
+    start = F.timestamp_micros(number * micros(shape.slide))
     return (
-        chained.groupBy("ip", "_episode")
+        chained.groupBy("ip", "episode")
         .agg(
-            F.min("window.start").alias("episode_start"),
-            F.max("window.end").alias("episode_end"),
+            F.min(start).alias("episode_start"),
+            shift(F.max(start), shape.length).alias("episode_end"),
             F.count("*").alias("windows"),
             F.sum(added("events")).alias("events"),
             F.sum(added("clicks")).alias("clicks"),
             F.sum(F.when(opens, F.col("clicks"))).alias("clicks_before_alert"),
         )
-        .drop("_episode")
+        .drop("episode")
     )
 
 

@@ -10,21 +10,24 @@ Decoders keep the columns of their input and lose no row. They add the typed eve
     bad_time       `unix_time` is no integer, or is out of range for its unit
     bad_field      `category_id` is no 64-bit integer, or `ip` or `type` is no string
 
-Fields pass through the variant type because `from_json` is too forgiving for validation: it
-turns any value into a string and returns the leading part of a broken document.
+Producers write nearly all events in one *plain* layout: the four fields in order, with nothing to
+escape. One pattern match both validates such a text and yields its fields, at a fraction of the
+cost of parsing it. Every other text goes to the JSON parser, which would give the same result.
 """
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
+import re
+from collections.abc import Collection
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.functions.clock import SECOND, spans_since_epoch
+from clicksieve.operators import strict_json
 from clicksieve.operators.events import EVENT_FIELDS
+from clicksieve.operators.strict_json import computed_once, exactly, is_present, struct_of
 
 EpochUnit = Literal["s", "ms", "auto"]
 WireForm = Literal["bare", "string", "envelope"]
@@ -39,41 +42,29 @@ MAX_MILLIS = 9_999_999_999_999
 _UNCHECKED_EVENT = "struct<" + ", ".join(f"{name}: variant" for name in WIRE_TYPES) + ">"
 
 
-def with_json(rows: DataFrame, name: str, text: Column, as_type: str = "variant") -> DataFrame:
-    """Add `text` as a value of `as_type`; null unless all of the text is one JSON value.
-
-    Spark's parsers stop after the first value and ignore what follows. The text is therefore
-    parsed as `[<text>,<hash of text>]`: the hash comes second only if nothing else does.
-    """
-    sealed = F.concat(F.lit("["), "_text", F.lit(","), F.col("_seal").cast("string"), F.lit("]"))
-    intact = F.try_variant_get("_sealed", "$[1]", "bigint") == F.col("_seal")
-    return (
-        rows.withColumn("_text", F.try_validate_utf8(text))
-        .withColumn("_seal", F.xxhash64("_text"))
-        .withColumn("_sealed", F.try_parse_json(sealed))
-        .withColumn(name, F.when(intact, F.try_variant_get("_sealed", "$[0]", as_type)))
-        .drop("_text", "_seal", "_sealed")
-    )
+def _plain_layout(before: str, quote: str, after: str) -> str:
+    """The pattern of a plain event within fixed text, with one group per field."""
+    quote = re.escape(quote)
+    values = {"BIGINT": "(0|-?[1-9][0-9]{0,17})", "STRING": rf"{quote}([\w .:]*){quote}"}
+    fields = ", ?".join(f"{quote}{key}{quote}: ?{values[kind]}" for key, kind in WIRE_TYPES.items())
+    return rf"{re.escape(before)}\{{{fields}\}}{re.escape(after)}"
 
 
-def exactly(value: Column, sql_type: str) -> Column:
-    """A JSON value as `sql_type` if it is written as one. `"1"` and `1.0` are not integers."""
-    return F.when(F.schema_of_variant(value) == sql_type, value.try_cast(sql_type))
-
-
-def computed_once(**columns: Column) -> Column:
-    """Select `columns` such that later filters read them and do not each parse the JSON again."""
-    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+_PLAIN_LAYOUTS = {
+    "envelope": _plain_layout('{"schema":{"type":"string","optional":false},"payload":"', '\\"', '"}'),
+    "string": _plain_layout('"', '\\"', '"'),
+    "bare": _plain_layout("", '"', ""),
+}
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
     """The good events among decoded rows."""
-    return decoded.where(F.col("reason").isNull()).drop("reason")
+    return decoded.where("reason IS NULL").drop("reason")
 
 
 def rejected(decoded: DataFrame) -> DataFrame:
     """All other decoded rows, as they came in, with their `reason`."""
-    return decoded.where(F.col("reason").isNotNull()).drop(*EVENT_FIELDS, "unit", "wire_form")
+    return decoded.where("reason IS NOT NULL").drop(*EVENT_FIELDS, "unit", "wire_form")
 
 
 def decode_records(records: DataFrame, unit: EpochUnit = "s") -> DataFrame:
@@ -82,27 +73,37 @@ def decode_records(records: DataFrame, unit: EpochUnit = "s") -> DataFrame:
     A value is the bare event object, a JSON string that holds its text, or an envelope whose
     `payload` is either. With the unit `auto`, times too great for seconds are milliseconds.
     """
-    enveloped = _is_present(F.col("_payload"))
-    quoted = F.col("_object").isNull()
-    unwrapped = (
-        with_json(records, "_record", F.col("value").cast("string"))
-        .withColumn("_payload", F.try_variant_get("_record", "$.payload", "variant"))
-        .withColumn("_content", F.when(enveloped, F.col("_payload")).otherwise(F.col("_record")))
-        .withColumn("_object", F.col("_content").try_cast(_UNCHECKED_EVENT))
+    rows = _match_plain(records, _PLAIN_LAYOUTS.values())
+    rows = (
+        strict_json.with_value(rows, "_record", "_unmatched")
+        .selectExpr("*", "try_variant_get(_record, '$.payload') AS _payload")
+        .selectExpr("*", f"if({is_present('_payload')}, _payload, _record) AS _content")
+        .selectExpr("*", f"try_cast(_content AS {_UNCHECKED_EVENT}) AS _object")
     )
-    inner_text = F.when(quoted, F.col("_content").try_cast("string"))
-    parsed = with_json(unwrapped, "_unquoted", inner_text, _UNCHECKED_EVENT).select(
+    quoted_text = "if(_object IS NULL, try_cast(_content AS string), NULL)"
+    rows = strict_json.with_value(rows, "_unquoted", quoted_text, _UNCHECKED_EVENT)
+    wire_form = f"""CASE
+        WHEN _plain IS NOT NULL THEN CASE
+            WHEN startswith(string(value), '{{"schema"') THEN 'envelope'
+            WHEN startswith(string(value), '"') THEN 'string'
+            ELSE 'bare' END
+        WHEN {is_present("_payload")} THEN 'envelope'
+        WHEN _object IS NULL THEN 'string'
+        ELSE 'bare' END"""
+    rows = rows.selectExpr("*", "coalesce(_object, _unquoted) AS _event").select(
         *records.columns,
-        F.when(enveloped, "envelope").when(quoted, "string").otherwise("bare").alias("wire_form"),
-        F.coalesce("_object", "_unquoted").alias("_event"),
+        F.expr(wire_form).alias("wire_form"),
+        F.expr(f"coalesce(_plain, {_typed('_event')})").alias("_fields"),
     )
-    return _check_event(parsed, unit, F.when(F.col("value").isNull(), "no_value"))
+    return _check_fields(rows, unit, fault="if(value IS NULL, 'no_value', NULL)")
 
 
 def decode_lines(lines: DataFrame, unit: EpochUnit = "s") -> DataFrame:
     """Decode log lines that hold one bare event in `value`. Blank lines are skipped."""
-    filled = lines.where(F.col("value").rlike(r"\S"))
-    return _check_event(with_json(filled, "_event", F.col("value"), _UNCHECKED_EVENT), unit)
+    rows = _match_plain(lines.where(F.col("value").rlike(r"\S")), [_PLAIN_LAYOUTS["bare"]])
+    rows = strict_json.with_value(rows, "_event", "_unmatched", _UNCHECKED_EVENT)
+    fields = F.expr(f"coalesce(_plain, {_typed('_event')})").alias("_fields")
+    return _check_fields(rows.select(*lines.columns, fields), unit)
 
 
 def decode_array_files(files: DataFrame, unit: EpochUnit = "s") -> DataFrame:
@@ -112,63 +113,84 @@ def decode_array_files(files: DataFrame, unit: EpochUnit = "s") -> DataFrame:
     the text of the element, or of the whole file if `element_no` is null.
     """
     others = [name for name in files.columns if name != "content"]
-    broken = F.col("_elements").isNull()
+    verdict = computed_once(
+        _fault="CASE WHEN content IS NULL THEN 'no_value' WHEN _array IS NULL THEN 'not_array' END",
+        _broken_text="if(_array IS NULL, content, NULL)",
+    )
     elements = (
-        with_json(files, "_elements", F.col("content"), "array<variant>")
-        .select(*others, "_elements", computed_once(
-            _fault=F.when(F.col("content").isNull(), "no_value").when(broken, "not_array"),
-            _broken_text=F.when(broken, F.col("content")),
-        ))
-        .select("*", F.posexplode_outer("_elements").alias("_index", "_element"))
-        .where(F.col("_index").isNotNull() | F.col("_fault").isNotNull())
-        .withColumn("_event", F.col("_element").try_cast(_UNCHECKED_EVENT))
+        strict_json.with_elements(files, "_array", "content")
+        .selectExpr("* EXCEPT (content)", verdict)
+        .selectExpr("* EXCEPT (_array)", "posexplode_outer(_array) AS (_index, _element)")
+        .where("_index IS NOT NULL OR _fault IS NOT NULL")
+        .selectExpr("*", f"try_cast(_element AS {_UNCHECKED_EVENT}) AS _event")
+        .selectExpr("*", f"{_typed('_event')} AS _fields")
     )
-    rejected_text = F.coalesce("_broken_text", F.to_json("_element"))
-    return _check_event(elements, unit, F.col("_fault")).select(
+    rejected_text = "if(reason IS NULL, NULL, coalesce(_broken_text, to_json(_element)))"
+    return _check_fields(elements, unit, fault="_fault").select(
         *others,
-        (F.col("_index") + 1).alias("element_no"),
-        F.when(F.col("reason").isNotNull(), rejected_text).alias("value"),
+        F.expr("_index + 1").alias("element_no"),
+        F.expr(rejected_text).alias("value"),
         *EVENT_FIELDS,
         "unit",
         "reason",
     )
 
 
-def _is_present(value: Column) -> Column:
-    return value.isNotNull() & ~F.is_variant_null(value)
+def _match_plain(rows: DataFrame, layouts: Collection[str]) -> DataFrame:
+    """Add the fields of a `value` that has one of `layouts` as `_plain`, or else `_unmatched`.
 
-
-def _check_event(rows: DataFrame, unit: EpochUnit, fault: Column | None = None) -> DataFrame:
-    """Replace `_event` by typed fields, `unit` and `reason`. A `fault` outranks other reasons."""
-    event = F.col("_event")
-    typed = rows.withColumns({name: exactly(event[name], kind) for name, kind in WIRE_TYPES.items()})
-
-    epoch = F.col("unix_time")
-    units = {"s": F.lit(True), "ms": F.lit(False), "auto": epoch <= MAX_SECONDS}
-    if unit not in units:
-        raise ValueError(f"unit must be one of {sorted(units)}, not {unit!r}")
-    in_seconds = units[unit]
-    instant = F.when(in_seconds & epoch.between(0, MAX_SECONDS), F.timestamp_seconds(epoch)).when(
-        ~in_seconds & epoch.between(0, MAX_MILLIS), F.timestamp_millis(epoch)
+    The match is replaced by its comma-joined fields. Groups of the other layouts are empty, and
+    so are all groups of a text that has none of them.
+    """
+    width = len(WIRE_TYPES)
+    pattern = rf"(?s)\A(?:{'|'.join(layouts)}|.*)\z"
+    joined_fields = ",".join(
+        "".join(f"${group}" for group in range(field, width * len(layouts) + 1, width))
+        for field in range(1, width + 1)
     )
-
-    all_present = reduce(operator.and_, (_is_present(event[name]) for name in WIRE_TYPES))
-    all_typed = reduce(operator.and_, (F.col(name).isNotNull() for name in WIRE_TYPES))
-    reason = (
-        F.when(event.isNull(), "not_object")
-        .when(~all_present, "missing_field")
-        .when(instant.isNull(), "bad_time")
-        .when(~all_typed, "bad_field")
+    fields = {
+        name: f"cast(_parts[{index}] AS {kind})"
+        for index, (name, kind) in enumerate(WIRE_TYPES.items())
+    }
+    parts = F.split(F.regexp_replace(F.col("value").cast("string"), pattern, joined_fields), ",")
+    return rows.withColumn("_parts", parts).selectExpr(
+        "* EXCEPT (_parts)",
+        f"if(_parts[0] = '', NULL, {struct_of(**fields, complete='true')}) AS _plain",
+        "if(_parts[0] = '', string(value), NULL) AS _unmatched",
     )
+
+
+def _typed(event: str) -> str:
+    """The fields of a parsed event, each null if of the wrong type, and whether it is `complete`."""
+    fields = {name: exactly(f"{event}.{name}", kind) for name, kind in WIRE_TYPES.items()}
+    complete = " AND ".join(is_present(f"{event}.{name}") for name in WIRE_TYPES)
+    return f"if({event} IS NULL, NULL, {struct_of(**fields, complete=complete)})"
+
+
+def _check_fields(rows: DataFrame, unit: EpochUnit, fault: str = "NULL") -> DataFrame:
+    """Replace `_fields` by the event, its `unit` and `reason`. A `fault` outranks other reasons."""
+    epoch = "_fields.unix_time"
+    in_seconds = {"s": "true", "ms": "false", "auto": f"{epoch} <= {MAX_SECONDS}"}
+    if unit not in in_seconds:
+        raise ValueError(f"unit must be one of {sorted(in_seconds)}, not {unit!r}")
+
+    in_range = f"{epoch} >= 0 AND {epoch} <= if({in_seconds[unit]}, {MAX_SECONDS}, {MAX_MILLIS})"
+    instant = f"if({in_seconds[unit]}, timestamp_seconds({epoch}), timestamp_millis({epoch}))"
+    mistyped = " OR ".join(f"_fields.{name} IS NULL" for name in WIRE_TYPES)
+    reason = f"""CASE
+        WHEN _fields IS NULL THEN 'not_object'
+        WHEN NOT _fields.complete THEN 'missing_field'
+        WHEN ({in_range}) IS NOT TRUE THEN 'bad_time'
+        WHEN {mistyped} THEN 'bad_field' END"""
     checked = computed_once(
-        unix_time=instant,
-        category_id=F.col("category_id"),
-        ip=F.col("ip"),
-        type=F.col("type"),
-        unit=F.when(in_seconds, "s").otherwise("ms"),
-        reason=reason if fault is None else F.coalesce(fault, reason),
+        unix_time=f"if({in_range}, {instant}, NULL)",
+        category_id="_fields.category_id",
+        ip="_fields.ip",
+        type="_fields.type",
+        unit=f"if({in_seconds[unit]}, 's', 'ms')",
+        reason=f"coalesce({fault}, {reason})",
     )
-    return typed.select(*rows.drop("_event").columns, checked)
+    return rows.selectExpr("* EXCEPT (_fields)", checked)
 
 
 def envelope(payload: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Ready-made queries over a folder of the standard tables (see `sources.tables`).
+"""Ready-made queries over a folder of the standard tables (see `clicksieve.schemas`).
 
 Each is a function of `(spark, data_dir)` that returns a DataFrame. What a query writes goes to a
 new folder under `spark.checkpoint.dir`; streaming jobs are fed by replaying the stored tables.

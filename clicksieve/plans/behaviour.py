@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clicksieve.functions.addresses import NARROW_CHARACTERS, WIDE_CHARACTERS
 from clicksieve.operators import behaviour, graphs, similarity
 from clicksieve.plans import sql
 from clicksieve.sources.tables import read_events
@@ -43,6 +44,29 @@ SELECT array_to_string(octets[:3], '.') || '.0/24' AS subnet, make_timestamp(w)
 FROM plain GROUP BY subnet, w HAVING ips >= 2"""
 
 
+def address_spelling_evasion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The addresses that are written in several ways, and the flags that this hides."""
+    return behaviour.spelling_evasion(read_events(spark, data_dir))
+
+
+ADDRESS_SPELLING_EVASION_SQL = rf"""
+WITH {sql.EVENTS}, {sql.WINDOWS},
+spelt AS (
+    SELECT ip, count(*) AS events, regexp_replace(
+        translate(trim(split_part(ip, ',', 1), E' \t\r\n"'),
+                  '{WIDE_CHARACTERS}ABCDEF', '{NARROW_CHARACTERS}abcdef'),
+        '^(?:([0-9.]+)|\[([0-9a-f:.]+)\]):[0-9]+$', '\1\2') AS address
+    FROM e GROUP BY ip),
+joint AS (SELECT address, w, {sql.COUNTS} FROM placed JOIN spelt USING (ip) GROUP BY address, w),
+flags AS (SELECT address, w FROM joint WHERE {sql.FLAGGED}),
+hidden AS (
+    FROM flags EXCEPT SELECT address, w FROM (FROM windows WHERE {sql.FLAGGED}) JOIN spelt USING (ip))
+SELECT address, count(*) AS spellings, {sql.total("events")} AS events,
+       (SELECT count(*) FROM flags WHERE flags.address = spelt.address) AS flagged_windows,
+       (SELECT count(*) FROM hidden WHERE hidden.address = spelt.address) AS hidden_windows
+FROM spelt GROUP BY address HAVING count(*) > 1"""
+
+
 def timing_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How steady the gaps between each address's actions are."""
     return behaviour.gap_regularity(read_events(spark, data_dir))

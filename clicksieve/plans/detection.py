@@ -9,16 +9,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicksieve import jobs
+from clicksieve import dispatch, jobs
 from clicksieve.functions import rules
 from clicksieve.functions.categories import category_text
 from clicksieve.operators import wire
-from clicksieve.operators.counts import TALLIES, with_category_count
+from clicksieve.operators.counts import COUNTS, TALLIES, with_category_count
 from clicksieve.plans import sql
 from clicksieve.session import scratch_folder
 from clicksieve.settings import DEFAULTS
 from clicksieve.sinks.key_value import JournalWriter
 from clicksieve.sinks.registry import Registry
+from clicksieve.sinks.tables import AppendTable
 from clicksieve.sources import logs
 from clicksieve.sources.replay import Replay
 from clicksieve.sources.tables import read_events, read_for_parsing, read_table, stream_table
@@ -50,7 +51,7 @@ def _run_sliding_detector(spark: SparkSession, data_dir: str) -> SlidingDetector
 
 
 def _topic_by_day(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay.daily(read_for_parsing(spark, data_dir, "topic_records"), "received_at")
+    return Replay.daily(read_table(spark, data_dir, "topic_records"), "received_at")
 
 
 def sliding_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,6 +191,39 @@ SELECT ip, make_timestamp(w) AS window_start, window_start::DATE AS window_date,
 FROM windows"""
 
 
+def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The windows that change when records quarantined for millisecond times are let back in.
+
+    The topic is first loaded as if all producers sent seconds. Its quarantine is then decoded
+    again with both units allowed, and what that recovers is merged into the registry.
+    """
+    paths = _new_paths(spark)
+    records = read_table(spark, data_dir, "topic_records")
+    registry = jobs.backfill(wire.decode_records(records), paths, delivery="topic_records")
+
+    quarantined = AppendTable(spark, paths.quarantine, records.schema).read()
+    recovered = wire.accepted(wire.decode_records(quarantined, unit="auto"))
+    commit = jobs.add_events(recovered, paths, delivery="recovered")
+    changed = with_category_count(registry.table.read_commit(commit))
+    flagged = rules.flagged(DEFAULTS.limits).alias("flagged")
+    return changed.select("ip", "window_start", *COUNTS, flagged)
+
+
+QUARANTINE_RECOVERY_SQL = f"""
+WITH {sql.TOPIC_EVENTS},
+either AS (
+    SELECT *, type = 'click' AS click, sent > 9999999999 AS recovered,
+           sent * if(recovered, 1000, {sql.SECOND}) AS t
+    FROM typed WHERE sent BETWEEN 0 AND 9999999999999),
+counted AS (
+    SELECT ip, w, {sql.COUNTS}
+    FROM (SELECT *, {sql.floor("t", sql.SLIDE)} - unnest([0, {sql.SLIDE}]) AS w FROM either)
+    GROUP BY ip, w HAVING bool_or(recovered))
+SELECT ip, make_timestamp(w) AS window_start, events, clicks, views, categories,
+       {sql.FLAGGED} AS flagged
+FROM counted"""
+
+
 def live_topic_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed totals of a bucket detector that joins a running topic at its latest offsets.
 
@@ -225,9 +259,8 @@ def live_store_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     store = partial(JournalWriter, journal)
     records = stream_table(spark, data_dir, "topic_records")
     await_all(
-        query
+        detector(spark, _new_paths(spark), store=store).start(records)
         for detector in (SlidingDetector, BucketDetector)
-        for query in detector(spark, _new_paths(spark), store=store).start(records)
     )
     return JournalWriter.read(spark, journal)
 
@@ -240,7 +273,7 @@ UNION SELECT 'add_to_set', set_name, member, 10 FROM ({TUMBLING_DETECTION_JOB_SQ
 
 def run_job_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each stored request, and run the detector that it names on the stored events."""
-    return jobs.run_requests(
+    return dispatch.run_requests(
         read_table(spark, data_dir, "job_requests"),
         read_table(spark, data_dir, "rule_profiles"),
         read_events(spark, data_dir),

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from clicksieve.functions.addresses import listed_ip
 from clicksieve.operators import feed, similarity, sketches
-from clicksieve.session import scratch_folder
+from clicksieve.session import save_table, scratch_folder
 from clicksieve.settings import DEFAULTS
-from clicksieve.sinks.tables import save_table
 from clicksieve.sources.tables import read_events, read_table
 
 

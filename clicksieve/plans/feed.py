@@ -45,6 +45,20 @@ SELECT make_timestamp({sql.floor("epoch_us(received_at)", sql.HOUR)}) AS hour_st
 FROM ad_events GROUP BY hour_start"""
 
 
+def redelivery_misjudgements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The windows that redelivered records get wrongly flagged or wrongly cleared."""
+    return feed.verdicts_changed_by_copies(read_events(spark, data_dir))
+
+
+REDELIVERY_MISJUDGEMENTS_SQL = f"""
+WITH {sql.EVENTS}, {sql.WINDOWS},
+delivered AS (SELECT ip, w, events AS received, {sql.FLAGGED} AS flagged FROM windows),
+once AS (SELECT ip, w, {sql.COUNTS} FROM (SELECT DISTINCT * FROM placed) GROUP BY ip, w)
+SELECT ip, make_timestamp(w) AS window_start, events, clicks, views, categories,
+       received - events AS copies, if(flagged, 'false_flag', 'missed_flag') AS error
+FROM once JOIN delivered USING (ip, w) WHERE flagged <> {sql.FLAGGED}"""
+
+
 def allowed_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many events would miss one or both of their windows under each allowed delay."""
     losses = feed.losses_by_delay(read_events(spark, data_dir), DELAY_CHOICES)

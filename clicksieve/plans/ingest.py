@@ -13,6 +13,7 @@ from clicksieve.plans import sql
 from clicksieve.session import scratch_folder
 from clicksieve.sources import logs
 from clicksieve.sources.tables import read_events, read_for_parsing, stream_table
+from clicksieve.sources.topics import FolderTopic
 from clicksieve.streaming import publish
 
 _POSITION = ("partition_id", "record_offset")
@@ -44,13 +45,13 @@ WITH {sql.ARRAY_EVENTS} SELECT make_timestamp(t) AS unix_time, category_id, ip,
 def publish_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every log line to a three-partition topic, and read the records back."""
     folder = scratch_folder(spark, "publish")
-    topic = (folder / "topic").path
+    topic = FolderTopic((folder / "topic").path)
     files = stream_table(spark, data_dir, "line_logs")
     publish.publish_lines(files, topic, (folder / "checkpoint").path)
 
     value = F.col("value").cast("string")
     payload = F.from_json(value, "payload string").payload.alias("payload")
-    records = spark.read.schema(publish.PUBLISHED).parquet(topic)
+    records = spark.read.schema(publish.PUBLISHED).parquet(topic.path)
     return records.select("file_id", "line_no", "partition_id", value.alias("value"), payload)
 
 

@@ -17,8 +17,7 @@ from clicksieve.models.propagation import propagate_suspicion
 from clicksieve.operators.counts import count_buckets, count_windows, with_category_count
 from clicksieve.operators.versions import current_windows
 from clicksieve.plans import sql
-from clicksieve.session import materialize, scratch_folder
-from clicksieve.sinks.tables import save_table
+from clicksieve.session import materialize, save_table, scratch_folder
 from clicksieve.sources.tables import read_events, read_table, stream_table
 from clicksieve.streaming.scoring import ScoredWindows
 

@@ -10,9 +10,8 @@ from clicksieve.operators import tuning, versions
 from clicksieve.operators.counts import TALLIES, with_category_count
 from clicksieve.operators.versions import WINDOW_KEY
 from clicksieve.plans import sql
-from clicksieve.session import scratch_folder
+from clicksieve.session import save_table, scratch_folder
 from clicksieve.sinks.registry import Registry, compact
-from clicksieve.sinks.tables import save_table
 from clicksieve.sources.tables import read_events, read_table
 
 _LATEST = """

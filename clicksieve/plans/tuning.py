@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicksieve.operators import sweeps, tuning
+from clicksieve.operators import blocking, sweeps, tuning
 from clicksieve.operators.counts import count_windows
 from clicksieve.plans import sql
 from clicksieve.sources.tables import read_events, read_table
@@ -12,6 +12,9 @@ from clicksieve.sources.tables import read_events, read_table
 # Pairs of window length and slide, in minutes.
 SHAPE_CHOICES = ((5, 5), (10, 1), (10, 5), (10, 10), (30, 10), (60, 5))
 
+# Lifetimes of a lookup entry, in seconds.
+LIFETIME_CHOICES = (10, 60, 300, 600, 3600, 86400)
+
 
 def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the three rules fire alone and together, and how often on a single event."""
@@ -87,6 +90,27 @@ SELECT window_minutes, slide_minutes, count(ip) AS windows,
 FROM shapes LEFT JOIN counted USING (window_minutes, slide_minutes) GROUP BY ALL"""
 
 
+def lookup_lifetime_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many clicks of known bots and of people each lifetime of a lookup entry would block."""
+    labels = read_table(spark, data_dir, "ip_labels")
+    return blocking.blocking_by_lifetime(read_events(spark, data_dir), labels, LIFETIME_CHOICES)
+
+
+LOOKUP_LIFETIME_SWEEP_SQL = f"""
+WITH {sql.EVENTS}, {sql.WINDOWS},
+listed AS (SELECT ip, w + {sql.WINDOW} AS since FROM windows WHERE {sql.FLAGGED}),
+aged AS (
+    SELECT is_bot, (t - since) / {sql.SECOND} AS age
+    FROM (FROM e JOIN ip_labels USING (ip) WHERE click) c
+    ASOF LEFT JOIN listed ON c.ip = listed.ip AND t >= since)
+SELECT lifetime_seconds, count(*) FILTER (is_bot) AS bot_clicks,
+       count(*) FILTER (is_bot AND age < lifetime_seconds) AS blocked_bot_clicks,
+       count(*) FILTER (NOT is_bot) AS other_clicks,
+       count(*) FILTER (NOT is_bot AND age < lifetime_seconds) AS blocked_other_clicks
+FROM (SELECT unnest({list(LIFETIME_CHOICES)}) AS lifetime_seconds) LEFT JOIN aged ON true
+GROUP BY lifetime_seconds"""
+
+
 def limit_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact daily percentiles of the three rule measures."""
     return tuning.daily_percentiles(count_windows(read_events(spark, data_dir)))

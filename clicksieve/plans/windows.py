@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clicksieve.functions import rules
 from clicksieve.functions.categories import category_text
-from clicksieve.operators import counts, sessions, sweeps, wire
+from clicksieve.operators import counts, sessions, strict_json, sweeps
 from clicksieve.operators.events import as_events
 from clicksieve.plans import sql
 from clicksieve.session import scratch_folder
@@ -88,11 +88,11 @@ FROM (SELECT DISTINCT * FROM partial_counts) GROUP BY 1, 2"""
 
 def activity_log_bot_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagged days of each user in a general activity log, with the reasons."""
-    log = wire.with_json(
-        read_table(spark, data_dir, "events"), "properties", F.col("props"), "struct<k: variant>"
-    )
+    log = read_table(spark, data_dir, "events")
+    parsed = strict_json.with_value(log, "properties", "props", "struct<k: variant>")
+    category = strict_json.exactly("properties.k", "BIGINT")
     events = as_events(
-        log.select("*", wire.computed_once(k=wire.exactly(F.col("properties.k"), "BIGINT"))),
+        parsed.selectExpr("*", strict_json.computed_once(k=category)),
         time=F.col("ts"),
         category=F.col("k"),
         visitor=F.col("user_id"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +18,24 @@ TUNING = {
     # Unlike the default encoding, this one has min/max statistics, so time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Category sets are small. By default Spark stops hashing and sorts after 128 of them.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "262144",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
+    # An event compresses to a few bytes, so even a file of a few megabytes is worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 
 def build_session(name: str, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """A session tuned for these jobs. Master, memory and parallelism come from `spark-submit`."""
-    return SparkSession.builder.appName(name).config(map={**TUNING, **(conf or {})}).getOrCreate()
+    """A session tuned for these jobs. Master, memory and parallelism come from `spark-submit`.
+
+    Spark's web UI stays off unless `conf` turns it on.
+    """
+    settings = {**TUNING, "spark.ui.enabled": "false", **(conf or {})}
+    return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
@@ -36,17 +47,32 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
 def _session_checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {_SHARED_FOLDER} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="clicksieve-"))
     return context.getCheckpointDir()
 
 
+def write_parquet(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    options: Mapping[str, str] | None = None,
+) -> None:
+    """Write `rows` to a folder that does not exist yet."""
+    with default_conf(rows.sparkSession, TUNING):
+        rows.write.options(**(options or {})).parquet(path, partitionBy=list(partition_by))
+
+
+def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write `rows` to a new Parquet table, and return that table."""
+    write_parquet(rows, path, partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once into a scratch table. This cuts lineage and outlives any executor."""
-    path = scratch_folder(rows.sparkSession, purpose).path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return save_table(rows, scratch_folder(rows.sparkSession, purpose).path)
 
 
 @contextmanager

@@ -11,8 +11,7 @@ from clicksieve.functions.clock import SECOND
 from clicksieve.functions.summaries import count_summary
 from clicksieve.operators import expiry
 from clicksieve.operators.counts import with_category_count
-from clicksieve.operators.skew import join_back, latest_rows
-from clicksieve.session import cached
+from clicksieve.operators.skew import latest_rows
 from clicksieve.settings import DEFAULTS, DetectorSettings
 from clicksieve.sinks.tables import AppendTable, KeyedTable
 
@@ -49,21 +48,10 @@ class LookupTable:
 
     def put(self, requests: DataFrame, commit: int) -> None:
         """Add the requests that find their key free. Batches must come in order of time."""
-        requests = expiry.effective(requests).drop("expires_at")
         earliest = requests.agg(F.min(F.unix_micros("written_at"))).first()[0]
         # As a constant, this bound lets Parquet skip the files of entries that have expired.
-        alive = self.read().where(F.col("expires_at") > F.timestamp_micros(F.lit(earliest)))
-        keys = (
-            requests.select("lookup_key")
-            .unionByName(alive.select("lookup_key", "expires_at"), allowMissingColumns=True)
-            .groupBy("lookup_key")
-            .agg(F.count("*").alias("load"), F.max("expires_at").alias("taken_until"))
-        )
-        free = join_back(requests, keys, ["lookup_key"], "load").where(
-            F.col("taken_until").isNull() | (F.col("written_at") >= F.col("taken_until"))
-        )
-        with cached(free):
-            self.table.append(expiry.first_writes(free), commit)
+        standing = self.read().where(F.col("expires_at") > F.timestamp_micros(F.lit(earliest)))
+        self.table.append(expiry.first_writes(requests, standing), commit)
 
     def put_windows(self, windows: DataFrame, commit: int, settings: DetectorSettings) -> None:
         """Add entries for the flagged ones among accumulators that are each given only once."""

@@ -11,10 +11,10 @@ from clicksieve.functions import clock
 from clicksieve.functions.categories import category_set
 from clicksieve.operators.counts import TALLIES, accumulate_windows
 from clicksieve.operators.versions import WINDOW_KEY, latest_versions
+from clicksieve.schemas import SCHEMAS
 from clicksieve.session import cached
 from clicksieve.settings import DEFAULTS, WindowShape
 from clicksieve.sinks.tables import AppendTable
-from clicksieve.sources.tables import SCHEMAS
 
 _CONTENT = (*TALLIES, "category_ids")
 

@@ -18,6 +18,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from clicksieve.folders import Folder
 from clicksieve.operators.skew import latest_rows
+from clicksieve.session import save_table, write_parquet
 
 
 class AppendTable:
@@ -37,16 +38,17 @@ class AppendTable:
 
     def append(self, rows: DataFrame, commit: int, tags: Sequence[str] = ()) -> None:
         """Write `rows` as number `commit`, unless that exists. `tags` help to find it again."""
-        target = self.folder / f"commit={commit}"
-        if target.exists():
+        if self.has(commit):
             return
         staging = self.folder / f"_staging-{uuid.uuid4().hex}"
-        rows.select(*self.schema.names).to(self.schema.toNullable()).write.partitionBy(
-            self.partition_by
-        ).parquet(staging.path)
+        typed = rows.select(*self.schema.names).to(self.schema.toNullable())
+        write_parquet(typed, staging.path, self.partition_by)
         for tag in tags:
             (staging / _tag_entry(tag)).create()
-        staging.move_to(target)
+        staging.move_to(self._folder_of(commit))
+
+    def has(self, commit: int) -> bool:
+        return self._folder_of(commit).exists()
 
     def commits(self, tag: str | None = None) -> list[int]:
         """The numbers of all commits, or of those with `tag`, ascending."""
@@ -69,15 +71,23 @@ class AppendTable:
 
     def read_commit(self, commit: int) -> DataFrame:
         """The rows of one commit; none if there is no such commit."""
-        return self._scan(self.folder / f"commit={commit}", self.schema)
+        return self._scan([self._folder_of(commit)] if self.has(commit) else []).drop("commit")
+
+    def history(self, since: int = 0) -> DataFrame:
+        """The rows of all commits from number `since` on, each with its `commit`."""
+        if since > 0:
+            return self._scan([self._folder_of(n) for n in self.commits() if n >= since])
+        return self._scan([self.folder] if self.folder.exists() else [])
 
-    def history(self) -> DataFrame:
-        """All rows, each with its `commit`."""
-        return self._scan(self.folder, StructType([*self.schema, StructField("commit", LongType())]))
+    def _folder_of(self, commit: int) -> Folder:
+        return self.folder / f"commit={commit}"
 
-    def _scan(self, folder: Folder, schema: StructType) -> DataFrame:
-        paths = [folder.path] if folder.exists() else []
-        return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
+    def _scan(self, folders: Sequence[Folder]) -> DataFrame:
+        schema = StructType([*self.schema, StructField("commit", LongType())])
+        reader = self.spark.read.schema(schema)
+        if folders:
+            reader = reader.option("basePath", self.folder.path)
+        return reader.parquet(*(folder.path for folder in folders)).select(*schema.names)
 
 
 class KeyedTable:
@@ -85,6 +95,7 @@ class KeyedTable:
 
     A write stores only its changes, and reading keeps the latest change of each key. Every
     `snapshot_every` commits a write stores the whole table instead, and reading starts there.
+    Commits before the latest snapshot are never read again, and may be left to expire.
     """
 
     _SNAPSHOT = "snapshot/"
@@ -119,27 +130,19 @@ class KeyedTable:
         return max(self.log.commits(self._SNAPSHOT), default=0)
 
     def _recent(self) -> DataFrame:
-        return self.log.history().where(F.col("commit") >= self._last_snapshot())
+        return self.log.history(since=self._last_snapshot())
 
     def _settle(self, changes: DataFrame) -> DataFrame:
         return latest_rows(changes, self.keys, "commit").where(~F.col("deleted"))
 
 
-def save_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write `rows` to a new Parquet table, and return that table."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def save_split(rows: DataFrame, path: str, **tables: Column) -> dict[str, DataFrame]:
     """Write each row to the first of `tables` whose condition it meets, computing it only once.
 
     The tables are the subfolders `table=<name>` of a new folder, and are returned by name.
     """
     choice = F.coalesce(*(F.when(condition, name) for name, condition in tables.items()))
-    routed = rows.withColumn("table", choice)
-    routed.write.partitionBy("table").parquet(path)
-    written = rows.sparkSession.read.schema(routed.schema).parquet(path)
+    written = save_table(rows.withColumn("table", choice), path, partition_by=["table"])
     return {name: written.where(F.col("table") == name).drop("table") for name in tables}
 
 

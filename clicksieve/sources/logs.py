@@ -1,4 +1,8 @@
-"""Folders of ad logs, with one JSON event per line or one JSON array of events per file."""
+"""Folders of ad logs, with one JSON event per line or one JSON array of events per file.
+
+Rows carry the path of their `file`, and the time at which it was last changed as `received_at`.
+A file must be complete when it appears in a watched folder; it is read only once.
+"""
 
 from __future__ import annotations
 
@@ -7,19 +11,24 @@ from pyspark.sql import functions as F
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files as `file` and `value`. Large files are split among tasks."""
-    return _with_file(spark.read.text(folder))
+    """The lines of all files, each as a `value`. Large files are split among tasks."""
+    return _with_origin(spark.read.text(folder))
 
 
 def watch_lines(spark: SparkSession, folder: str, max_bytes: int | None = None) -> DataFrame:
     """`read_lines` as a stream of arriving files, about `max_bytes` of them per batch."""
     options = {} if max_bytes is None else {"maxBytesPerTrigger": max_bytes}
-    return _with_file(spark.readStream.options(**options).text(folder))
+    return _with_origin(spark.readStream.options(**options).text(folder))
+
+
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file, with all of its `content` and a `file_id`."""
+    return _as_files(spark.read.text(folder, wholetext=True))
 
 
-def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file, with `file` and `content`."""
-    return _with_file(spark.read.text(folder, wholetext=True)).withColumnRenamed("value", "content")
+def watch_files(spark: SparkSession, folder: str) -> DataFrame:
+    """`read_files` as a stream of arriving files."""
+    return _as_files(spark.readStream.text(folder, wholetext=True))
 
 
 def restore_line_logs(archive: DataFrame, folder: str) -> None:
@@ -31,5 +40,14 @@ def restore_line_logs(archive: DataFrame, folder: str) -> None:
     archive.select("content").dropna().write.text(folder)
 
 
-def _with_file(text: DataFrame) -> DataFrame:
-    return text.select(F.col("_metadata.file_path").alias("file"), "value")
+def _with_origin(text: DataFrame) -> DataFrame:
+    return text.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        "value",
+    )
+
+
+def _as_files(whole_texts: DataFrame) -> DataFrame:
+    files = _with_origin(whole_texts).withColumnRenamed("value", "content")
+    return files.select(F.xxhash64("file").alias("file_id"), "*")

@@ -7,7 +7,10 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 
 from clicksieve.functions.clock import DAY, spans_since_epoch
-from clicksieve.session import scratch_folder
+from clicksieve.session import scratch_folder, write_parquet
+
+# With short row groups, several tasks can share even a delivery that is a single file.
+_SHORT_ROW_GROUPS = {"parquet.block.row.count.limit": "30000"}
 
 
 class Replay:
@@ -26,9 +29,8 @@ class Replay:
         self._spark, self._schema = rows.sparkSession, rows.schema
         self._waiting, self._inbox = folder / "waiting", folder / "inbox"
         (self._inbox / "start").create()
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(
-            self._waiting.path
-        )
+        numbered = rows.withColumn("delivery", delivery)
+        write_parquet(numbered, self._waiting.path, ["delivery"], _SHORT_ROW_GROUPS)
 
     @classmethod
     def daily(cls, rows: DataFrame, time: str) -> Replay:

@@ -5,31 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clicksieve.operators.events import complete
-
-ACCUMULATOR = "events bigint, clicks bigint, views bigint, category_ids array<bigint>"
-COUNTS = "events bigint, clicks bigint, views bigint, categories bigint"
-EVENT = "unix_time timestamp, category_id bigint, ip string, type string"
-
-SCHEMAS = {
-    "ad_events": f"record_id bigint, received_at timestamp, {EVENT}",
-    "topic_records": (
-        "partition_id bigint, record_offset bigint, received_at timestamp, value binary"
-    ),
-    "line_logs": "file_id bigint, received_at timestamp, content string",
-    "array_logs": "file_id bigint, received_at timestamp, content string",
-    "partial_counts": f"batch_id bigint, ip string, bucket_start timestamp, {ACCUMULATOR}",
-    "window_registry": (
-        f"batch_id bigint, ip string, window_start timestamp, window_end timestamp, {ACCUMULATOR}"
-    ),
-    "lookup_writes": (
-        "write_id bigint, lookup_key string, summary string, written_at timestamp, ttl_seconds int"
-    ),
-    "set_writes": "write_id bigint, set_name string, member string, written_at timestamp",
-    "ip_labels": "ip string, is_bot boolean, holdout boolean",
-    "rule_profiles": "profile_id bigint, event_rate int, click_view_rate int, categories_rate int",
-    "job_requests": "request_id bigint, args array<string>, profile_id bigint",
-    "events": "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, props string",
-}
+from clicksieve.schemas import SCHEMAS
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

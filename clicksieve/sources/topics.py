@@ -9,12 +9,22 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from clicksieve.schemas import SCHEMAS
 from clicksieve.sinks.tables import AppendTable
-from clicksieve.sources.tables import SCHEMAS
+
+
+class Topic(Protocol):
+    def subscribe(self, spark: SparkSession) -> DataFrame:
+        """The stream of the topic's records."""
+
+    def writer(self, records: DataFrame) -> DataStreamWriter:
+        """A writer that publishes a stream of `partition_id` and `value` to the topic."""
 
 
 @dataclass(frozen=True)
@@ -45,6 +55,11 @@ class KafkaTopic:
     def subscribe(self, spark: SparkSession) -> DataFrame:
         return as_records(spark.readStream.format("kafka").options(**self.reader_options()).load())
 
+    def writer(self, records: DataFrame) -> DataStreamWriter:
+        messages = records.select(F.col("partition_id").cast("int").alias("partition"), "value")
+        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
+        return messages.writeStream.format("kafka").options(**options)
+
 
 def as_records(kafka_rows: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as topic records."""
@@ -85,3 +100,7 @@ class FolderTopic:
             .where(F.col("backlog_end").isNull() | (position > F.col("backlog_end")))
             .select(*records.columns)
         )
+
+    def writer(self, records: DataFrame) -> DataStreamWriter:
+        writer = records.writeStream.format("parquet").partitionBy("partition_id")
+        return writer.option("path", self.path)

@@ -2,38 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicksieve import schemas
 from clicksieve.functions import clock, rules
 from clicksieve.operators import counts
 from clicksieve.operators.events import complete, timely
 from clicksieve.operators.skew import join_back, top_rows
 from clicksieve.operators.versions import WINDOW_KEY
 from clicksieve.session import cached
-from clicksieve.settings import DEFAULTS, DetectorSettings
-from clicksieve.sinks.tables import KeyedTable
-from clicksieve.sources.tables import COUNTS
 from clicksieve.streaming.carried import CarriedState
-from clicksieve.streaming.job import StreamJob
-from clicksieve.streaming.monitors import AppendingJob
+from clicksieve.streaming.job import AppendingJob, UpsertingJob
 
 _BUCKET = ["ip", "bucket_start"]
 _ARRIVAL = ["received_at", "record_id"]
 
 
-class LiveSuspects(StreamJob):
+class LiveSuspects(UpsertingJob):
     """Keeps a table of exactly the windows, open or closed, that are flagged so far."""
 
     name = "live-suspects"
-    output_mode = "update"
-
-    def __init__(
-        self, spark: SparkSession, output: str, checkpoint: str, settings: DetectorSettings = DEFAULTS
-    ) -> None:
-        super().__init__(spark, checkpoint, settings)
-        schema = f"ip string, window_start timestamp, {COUNTS}"
-        self.table = KeyedTable(spark, output, schema, WINDOW_KEY)
+    schema = f"ip string, window_start timestamp, {schemas.COUNTS}"
+    keys = WINDOW_KEY
 
     def plan(self, rows: DataFrame) -> DataFrame:
         settings = self.settings
@@ -44,10 +35,12 @@ class LiveSuspects(StreamJob):
         return windows.select(*WINDOW_KEY, *counts.COUNTS, cleared.alias("deleted"))
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
+        """Upsert the flagged windows, and delete those others that are in the table."""
         oldest = batch.agg(F.min(F.unix_micros("window_start"))).first()[0]
-        listed = self.table.read().where(F.col("window_start") >= F.timestamp_micros(F.lit(oldest)))
-        withdrawn = batch.where("deleted").join(listed, list(WINDOW_KEY), "left_semi")
-        self.table.upsert(batch.where("not deleted").unionByName(withdrawn), batch_id)
+        recent = self.table.read().where(F.col("window_start") >= F.timestamp_micros(F.lit(oldest)))
+        listed = recent.select(*WINDOW_KEY, F.lit(True).alias("listed"))
+        changes = batch.join(listed, list(WINDOW_KEY), "left").where("listed OR NOT deleted")
+        super().write(changes, batch_id)
 
 
 class FirstAlerts(AppendingJob):
@@ -58,12 +51,14 @@ class FirstAlerts(AppendingJob):
     """
 
     name = "first-alerts"
-    schema = "ip string, bucket_start timestamp, rule string, record_id bigint, received_at timestamp"
+    schema = (
+        "ip string, bucket_start timestamp, rule string, record_id bigint, received_at timestamp"
+    )
 
     def conf(self) -> dict[str, str]:
         # Lets every task cut a bucket down to its first records before they are shuffled.
         deepest_rank = str(self.settings.limits.event_rate + 1)
-        return {**super().conf(), "spark.sql.optimizer.windowGroupLimitThreshold": deepest_rank}
+        return {"spark.sql.optimizer.windowGroupLimitThreshold": deepest_rank}
 
     def plan(self, rows: DataFrame) -> DataFrame:
         start = clock.bucket_start("unix_time", self.settings.bucket_minutes)
@@ -127,9 +122,8 @@ class FirstAlerts(AppendingJob):
     def _still_open(self, buckets: DataFrame, batch: DataFrame) -> DataFrame:
         """The state of the buckets to which a tolerated event can still be added."""
         settings = self.settings
-        patience = (
-            settings.bucket_minutes * clock.MINUTE + settings.clock_tolerance + settings.receipt_delay
-        )
+        bucket = settings.bucket_minutes * clock.MINUTE
+        patience = bucket + settings.clock_tolerance + settings.receipt_delay
         now = batch.agg(F.max(F.unix_micros("received_at"))).first()[0]
         return buckets.where(F.unix_micros("bucket_start") >= now - clock.micros(patience)).select(
             *_BUCKET,

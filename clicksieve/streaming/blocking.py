@@ -12,8 +12,7 @@ from clicksieve.session import cached
 from clicksieve.settings import DEFAULTS, DetectorSettings
 from clicksieve.sinks.lookup import LookupTable
 from clicksieve.sinks.tables import AppendTable
-from clicksieve.streaming.job import StreamJob
-from clicksieve.streaming.monitors import AppendingJob
+from clicksieve.streaming.job import AppendingJob, StreamJob
 from clicksieve.streaming.totals import drop_copies
 
 
@@ -26,7 +25,11 @@ class LookupCooldown(StreamJob):
     name = "lookup-cooldown"
 
     def __init__(
-        self, spark: SparkSession, output: str, checkpoint: str, settings: DetectorSettings = DEFAULTS
+        self,
+        spark: SparkSession,
+        output: str,
+        checkpoint: str,
+        settings: DetectorSettings = DEFAULTS,
     ) -> None:
         super().__init__(spark, checkpoint, settings)
         self.lookup = LookupTable(spark, f"{output}/entries")
@@ -67,7 +70,9 @@ class BlockedClicks(AppendingJob):
     """
 
     name = "blocked-clicks"
-    schema = "record_id bigint, ip string, category_id bigint, received_at timestamp, write_id bigint"
+    schema = (
+        "record_id bigint, ip string, category_id bigint, received_at timestamp, write_id bigint"
+    )
 
     def plan(self, rows: DataFrame, requests: DataFrame) -> DataFrame:
         at = F.unix_micros("received_at").alias("at")

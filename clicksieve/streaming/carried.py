@@ -14,13 +14,18 @@ from clicksieve.sinks.tables import AppendTable
 
 
 class CarriedState:
-    """One snapshot per batch. A repeated batch starts from the same snapshot as the first time."""
+    """One snapshot per batch. A repeated batch starts from the same snapshot as the first time.
+
+    Only the latest two snapshots are ever read again; older ones may be left to expire.
+    """
 
     def __init__(self, folder: Folder, schema: str) -> None:
         self._snapshots = AppendTable(folder.spark, folder.path, schema)
 
     def before(self, batch_id: int) -> DataFrame:
         """The state that earlier batches left; empty at first."""
+        if self._snapshots.has(batch_id - 1):
+            return self._snapshots.read_commit(batch_id - 1)
         earlier = (commit for commit in self._snapshots.commits() if commit < batch_id)
         return self._snapshots.read_commit(max(earlier, default=-1))
 

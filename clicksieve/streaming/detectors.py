@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass, fields
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clicksieve import schemas
 from clicksieve.functions.clock import SECOND, interval
 from clicksieve.operators import counts, wire
 from clicksieve.operators.sessions import idle_bucket_totals
@@ -19,8 +22,7 @@ from clicksieve.sinks.lookup import LookupTable, lookup_requests
 from clicksieve.sinks.membership import MembershipTable, set_additions
 from clicksieve.sinks.registry import Registry
 from clicksieve.sinks.tables import AppendTable
-from clicksieve.sources.tables import COUNTS
-from clicksieve.streaming.job import StreamJob, start_query
+from clicksieve.streaming.job import StreamJob
 
 Decoder = Callable[[DataFrame], DataFrame]
 
@@ -41,13 +43,11 @@ class DetectorPaths:
         return cls(*(f"{folder}/{field.name}" for field in fields(cls)))
 
 
-class SlidingDetector(StreamJob):
-    """Judges sliding windows of event time.
+class Detector(StreamJob):
+    """A job that decodes raw rows, counts and judges each address, and stores the verdicts.
 
-    A window closes once event time has passed its end by the allowed delay; events that come
-    later no longer count in it. Every closed window goes to the registry, and every flagged one
-    to the lookup and the external `store`, if there is one. All are fed from one aggregation.
-    Input that `decode` rejects goes to the quarantine as it came.
+    `decode` is one of the decoders in `operators.wire`. With a `store`, verdicts are also sent to
+    an external key-value store.
     """
 
     def __init__(
@@ -59,69 +59,89 @@ class SlidingDetector(StreamJob):
         store: Connect | None = None,
     ) -> None:
         super().__init__(spark, paths.checkpoint, settings)
-        self.name = f"{settings.registry_name}-windows"
-        self.paths, self.decode, self.store = paths, decode, store
-        self.registry = Registry(spark, paths.registry, settings.window)
-        self.lookup = LookupTable(spark, paths.lookup)
+        self.paths = paths
+        self.decode = decode
+        self.store = store
+
+    @staticmethod
+    @abstractmethod
+    def count(events: DataFrame, settings: DetectorSettings = DEFAULTS) -> DataFrame:
+        """The counts that this detector would judge if stored events all arrived at once."""
+
+
+class SlidingDetector(Detector):
+    """Judges sliding windows of event time.
+
+    A window closes once event time has passed its end by the allowed delay; events that come
+    later no longer count in it. Every closed window goes to the registry, and every flagged one
+    to the lookup. Input that cannot be decoded goes to the quarantine as it came. All outputs
+    share one query, so they share one copy of the state and one position in the input.
+    """
+
+    name = "sliding-detector"
+
+    @cached_property
+    def registry(self) -> Registry:
+        return Registry(self.spark, self.paths.registry, self.settings.window)
+
+    @cached_property
+    def lookup(self) -> LookupTable:
+        return LookupTable(self.spark, self.paths.lookup)
 
     @staticmethod
     def count(events: DataFrame, settings: DetectorSettings = DEFAULTS) -> DataFrame:
-        """The counts that this detector judges, for stored events of which none is late."""
         return counts.count_windows(events, settings.window)
 
     def plan(self, raw: DataFrame) -> DataFrame:
-        events = wire.accepted(self.decode(raw))
-        timed = events.withWatermark("unix_time", interval(self.settings.allowed_delay))
-        return counts.accumulate_windows(timed, self.settings.window)
+        """Closed windows, and beside them rows that have nothing but a `rejected` input row."""
+        decoded = self.decode(raw)
+        delay = interval(self.settings.allowed_delay)
+        events = wire.accepted(decoded).withWatermark("unix_time", delay)
+        windows = counts.accumulate_windows(events, self.settings.window)
+        rejects = wire.rejected(decoded).select(F.struct("*").alias("rejected"))
+        return windows.unionByName(rejects, allowMissingColumns=True)
+
+    def preview(self, batch: DataFrame) -> None:
+        super().preview(_windows_of(batch))
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.registry.append(batch, batch_id)
-        self.lookup.put_windows(batch, batch_id, self.settings)
-        if self.store:
-            deliver_entries(lookup_requests(batch, self.settings), self.store)
+        window_count, reject_count = batch.selectExpr("count(ip)", "count(rejected)").first()
+        if window_count:
+            windows = _windows_of(batch)
+            self.registry.append(windows, batch_id)
+            self.lookup.put_windows(windows, batch_id, self.settings)
+            if self.store:
+                deliver_entries(lookup_requests(windows, self.settings), self.store)
+        if reject_count:
+            rejects = batch.where("rejected IS NOT NULL").select("rejected.*")
+            AppendTable(self.spark, self.paths.quarantine, rejects.schema).append(rejects, batch_id)
 
-    def start(self, raw: DataFrame, every: timedelta | None = None) -> list[StreamingQuery]:
-        rejects = wire.rejected(self.decode(raw)).writeStream.format("parquet")
-        (detection,) = super().start(raw, every=every)
-        try:
-            quarantine = start_query(
-                rejects.option("path", self.paths.quarantine),
-                f"{self.name}-quarantine",
-                self.checkpoint / "quarantine",
-                every,
-            )
-        except BaseException:
-            detection.stop()
-            raise
-        return [detection, quarantine]
-
-
-class BucketDetector(StreamJob):
+
+def _windows_of(batch: DataFrame) -> DataFrame:
+    return batch.where("rejected IS NULL").drop("rejected")
+
+
+class BucketDetector(Detector):
     """Judges the total of each address and bucket once no more events arrive for it.
 
     Time is told by the records' `received_at`, so a replay gives the same totals as the live run.
-    Closed totals go to a table, and their summaries to the two sets and the external `store`, if
-    there is one. Input that `decode` rejects is dropped.
+    Closed totals go to a table, and their summaries to the two sets. Input that cannot be decoded
+    is dropped.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        paths: DetectorPaths,
-        settings: DetectorSettings = DEFAULTS,
-        decode: Decoder = wire.decode_records,
-        store: Connect | None = None,
-    ) -> None:
-        super().__init__(spark, paths.checkpoint, settings)
-        self.name = f"{settings.registry_name}-buckets"
-        self.decode, self.store = decode, store
-        total = f"ip string, bucket_start timestamp, last_received timestamp, {COUNTS}"
-        self.totals = AppendTable(spark, paths.totals, total)
-        self.sets = MembershipTable(spark, paths.sets)
+    name = "bucket-detector"
+
+    @cached_property
+    def totals(self) -> AppendTable:
+        schema = f"ip string, bucket_start timestamp, last_received timestamp, {schemas.COUNTS}"
+        return AppendTable(self.spark, self.paths.totals, schema)
+
+    @cached_property
+    def sets(self) -> MembershipTable:
+        return MembershipTable(self.spark, self.paths.sets)
 
     @staticmethod
     def count(events: DataFrame, settings: DetectorSettings = DEFAULTS) -> DataFrame:
-        """The counts that this detector judges, for stored events that all arrive at once."""
         return counts.count_buckets(events, settings.bucket_minutes)
 
     def arrivals(self, raw: DataFrame) -> DataFrame:
@@ -157,11 +177,13 @@ class WallClockBucketDetector(BucketDetector):
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         # After a long stop even the heartbeats' own total closes.
-        super().write(batch.where(F.col("ip").isNotNull()), batch_id)
+        totals = batch.where(F.col("ip").isNotNull())
+        if not totals.isEmpty():
+            super().write(totals, batch_id)
 
     def drain(self, raw: DataFrame, every: timedelta = SECOND) -> None:
         """Run until the input has been silent for long enough to close every total."""
-        (query,) = self.start(raw, every=every)
+        query = self.start(raw, every=every)
         try:
             while not query.awaitTermination(1) and not _only_heartbeats_left(query):
                 pass

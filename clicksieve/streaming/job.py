@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import zlib
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clicksieve.folders import Folder
 from clicksieve.functions.clock import interval
-from clicksieve.session import cached, default_conf
+from clicksieve.operators.events import complete
+from clicksieve.session import TUNING, cached, default_conf, is_local
 from clicksieve.settings import DEFAULTS, DetectorSettings
+from clicksieve.sinks.tables import AppendTable, KeyedTable
 
 STREAM_CONF = {
+    **TUNING,
     # State lives on the executors' disks, and a batch uploads only what it changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,6 +28,16 @@ STREAM_CONF = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# On a local disk Hadoop already keeps a checksum beside each file, and Spark's default file
+# manager starts several child processes for every rename.
+LOCAL_STREAM_CONF = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 PREVIEW_ROWS = 10
 
 
@@ -49,40 +63,96 @@ class StreamJob(ABC):
 
     @abstractmethod
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        """Store a batch. It is cached and not empty."""
+        """Store a batch. It is cached and not empty.
+
+        Do not join a batch with itself: one side may miss the cache and update the state again.
+        """
 
     def conf(self) -> dict[str, str]:
-        """Spark settings for this job, used where the session has none of its own."""
-        return STREAM_CONF
+        """Further Spark settings for this job, used where the session has none of its own."""
+        return {}
+
+    def preview(self, batch: DataFrame) -> None:
+        batch.show(PREVIEW_ROWS, truncate=False)
 
-    def start(self, *streams: DataFrame, every: timedelta | None = None) -> list[StreamingQuery]:
+    def start(self, *streams: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Start the job, with a batch `every` so often, or else only for the input there is."""
         writer = self.plan(*streams).writeStream.outputMode(self.output_mode)
-        with default_conf(self.spark, self.conf()):
-            return [
-                start_query(
-                    writer.foreachBatch(self._handle), self.name, self.checkpoint / "main", every
-                )
-            ]
+        progress = self.checkpoint / "query"
+        return start_query(writer.foreachBatch(self._take), self.name, progress, every, self.conf())
 
     def run(self, *streams: DataFrame, every: timedelta | None = None) -> None:
         """`start` the job, wait for its end and raise its failure."""
-        await_all(self.start(*streams, every=every))
+        await_all([self.start(*streams, every=every)])
 
-    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+    def _take(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             # Counting runs every partition to its end, once, which is what commits its state.
             if batch.count():
                 if self.settings.preview:
-                    batch.show(PREVIEW_ROWS, truncate=False)
+                    self.preview(batch)
                 self.write(batch, batch_id)
 
 
+class AppendingJob(StreamJob):
+    """A job that appends each result row once to a `table` of its `schema`."""
+
+    schema: str
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        checkpoint: str,
+        settings: DetectorSettings = DEFAULTS,
+    ) -> None:
+        super().__init__(spark, checkpoint, settings)
+        self.table = AppendTable(spark, output, self.schema)
+
+    def watermarked(self, rows: DataFrame) -> DataFrame:
+        """The complete events among `rows`, with results closing after the allowed delay."""
+        return complete(rows).withWatermark("unix_time", interval(self.settings.allowed_delay))
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.append(batch, batch_id)
+
+
+class UpsertingJob(StreamJob):
+    """A job that keeps the latest result for each value of its `keys` in a `table`."""
+
+    output_mode = "update"
+    schema: str
+    keys: tuple[str, ...]
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        checkpoint: str,
+        settings: DetectorSettings = DEFAULTS,
+    ) -> None:
+        super().__init__(spark, checkpoint, settings)
+        self.table = KeyedTable(spark, output, self.schema, self.keys)
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.upsert(batch, batch_id)
+
+
 def start_query(
-    writer: DataStreamWriter, name: str, checkpoint: Folder, every: timedelta | None
+    writer: DataStreamWriter,
+    name: str,
+    checkpoint: Folder,
+    every: timedelta | None,
+    conf: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
+    """Start a query. Its name gets a suffix, so that one session can run a job several times."""
+    spark = checkpoint.spark
+    on_local_disk = is_local(spark) and checkpoint.scheme() == "file"
+    defaults = {**STREAM_CONF, **(LOCAL_STREAM_CONF if on_local_disk else {}), **(conf or {})}
     trigger = {"availableNow": True} if every is None else {"processingTime": interval(every)}
-    return writer.queryName(name).trigger(**trigger).start(checkpointLocation=checkpoint.path)
+    named = writer.queryName(f"{name}-{zlib.crc32(checkpoint.path.encode()):08x}")
+    with default_conf(spark, defaults):
+        return named.trigger(**trigger).start(checkpointLocation=checkpoint.path)
 
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:

@@ -2,39 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.functions import clock, rules
 from clicksieve.operators.events import complete
 from clicksieve.operators.sessions import visits
-from clicksieve.settings import DEFAULTS, DetectorSettings
-from clicksieve.sinks.tables import AppendTable
-from clicksieve.sources.tables import ACCUMULATOR, SCHEMAS
+from clicksieve.schemas import ACCUMULATOR, SCHEMAS
 from clicksieve.streaming.carried import CarriedState
-from clicksieve.streaming.job import StreamJob
+from clicksieve.streaming.job import AppendingJob
 from clicksieve.streaming.totals import accumulate_buckets
 
 
-class AppendingJob(StreamJob):
-    """A job over event rows that appends each result row once to a `table` of its `schema`."""
-
-    schema: str
-
-    def __init__(
-        self, spark: SparkSession, output: str, checkpoint: str, settings: DetectorSettings = DEFAULTS
-    ) -> None:
-        super().__init__(spark, checkpoint, settings)
-        self.table = AppendTable(spark, output, self.schema)
-
-    def watermarked(self, rows: DataFrame) -> DataFrame:
-        """The complete events, with results closing after the allowed delay."""
-        return complete(rows).withWatermark("unix_time", clock.interval(self.settings.allowed_delay))
-
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.append(batch, batch_id)
-
-
 class ClosedVisits(AppendingJob):
     """Appends each visit once event time has passed its last event by the idle gap."""
 
@@ -89,12 +68,10 @@ class LateEvents(AppendingJob):
         earlier = fronts.before(batch_id)
         front = F.timestamp_micros(F.lit(earlier.agg(F.max("front")).first()[0]))
         watermark = clock.shift(front, -self.settings.allowed_delay)
-        late = batch.withColumns(
-            {
-                "delivery_date": clock.utc_date("received_at"),
-                "missed_windows": clock.missed_windows("unix_time", watermark, self.settings.window),
-            }
-        ).where(F.col("missed_windows") > 0)
+        missed = clock.missed_windows("unix_time", watermark, self.settings.window)
+        late = batch.where(missed > 0).withColumns(
+            {"delivery_date": clock.utc_date("received_at"), "missed_windows": missed}
+        )
         super().write(late, batch_id)
 
         times = earlier.union(batch.select(F.unix_micros("unix_time")))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clicksieve.folders import Folder
 from clicksieve.operators.wire import envelope, split_lines
+from clicksieve.sources.topics import Topic
 from clicksieve.streaming.job import await_all, start_query
 
 PUBLISHED = "file_id bigint, line_no bigint, received_at timestamp, value binary, partition_id int"
@@ -30,9 +31,17 @@ def line_records(files: DataFrame, partitions: int = 3) -> DataFrame:
 
 
 def publish_lines(
-    files: DataFrame, topic: str, checkpoint: str, partitions: int = 3, every: timedelta | None = None
+    files: DataFrame,
+    topic: Topic,
+    checkpoint: str,
+    partitions: int = 3,
+    every: timedelta | None = None,
 ) -> None:
-    """Publish each line of a stream of files once, to a folder that `FolderTopic` can read."""
-    writer = line_records(files, partitions).writeStream.format("parquet").option("path", topic)
+    """Publish the lines of a stream of files, such as `sources.logs.watch_files` gives.
+
+    A restart goes on with the files that are new. A folder gets every line exactly once; a broker
+    may get those of one batch again if the job fails in the middle of it.
+    """
+    writer = topic.writer(line_records(files, partitions))
     progress = Folder(files.sparkSession, checkpoint)
-    await_all([start_query(writer.partitionBy("partition_id"), "publish-lines", progress, every)])
+    await_all([start_query(writer, "publish-lines", progress, every)])

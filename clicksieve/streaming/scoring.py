@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clicksieve.models.classifier import BotModel, window_features
 from clicksieve.operators.counts import accumulate_windows, with_category_count
 from clicksieve.settings import DEFAULTS, DetectorSettings
-from clicksieve.streaming.monitors import AppendingJob
+from clicksieve.streaming.job import AppendingJob
 
 
 class ScoredWindows(AppendingJob):

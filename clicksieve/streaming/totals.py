@@ -15,11 +15,9 @@ from clicksieve.functions.clock import bucket_horizon, bucket_start, interval
 from clicksieve.operators import counts
 from clicksieve.operators.events import complete, timely
 from clicksieve.operators.sketches import frequent_items
-from clicksieve.settings import DEFAULTS, DetectorSettings
-from clicksieve.sinks.tables import KeyedTable
-from clicksieve.sources.tables import COUNTS
+from clicksieve.schemas import COUNTS
 from clicksieve.streaming.carried import CarriedState
-from clicksieve.streaming.job import StreamJob
+from clicksieve.streaming.job import StreamJob, UpsertingJob
 
 
 def drop_copies(
@@ -51,18 +49,12 @@ def accumulate_buckets(events: DataFrame, minutes: int) -> DataFrame:
     return counts.with_category_count(buckets.agg(*counts.accumulator())).drop("category_ids")
 
 
-class DeduplicatedBuckets(StreamJob):
+class DeduplicatedBuckets(UpsertingJob):
     """Keeps the judged counts of every bucket, open or not, counting each `record_id` once."""
 
     name = "deduplicated-buckets"
-    output_mode = "update"
-
-    def __init__(
-        self, spark: SparkSession, output: str, checkpoint: str, settings: DetectorSettings = DEFAULTS
-    ) -> None:
-        super().__init__(spark, checkpoint, settings)
-        schema = f"ip string, bucket_start timestamp, {COUNTS}, flagged boolean"
-        self.table = KeyedTable(spark, output, schema, ["ip", "bucket_start"])
+    schema = f"ip string, bucket_start timestamp, {COUNTS}, flagged boolean"
+    keys = ("ip", "bucket_start")
 
     def plan(self, rows: DataFrame) -> DataFrame:
         settings = self.settings
@@ -71,23 +63,16 @@ class DeduplicatedBuckets(StreamJob):
         buckets = accumulate_buckets(once, settings.bucket_minutes)
         return buckets.withColumn("flagged", rules.flagged(settings.limits)).drop("window")
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch, batch_id)
-
 
-class LifetimeTotals(StreamJob):
+class LifetimeTotals(UpsertingJob):
     """Folds per-batch accumulators into one total per address.
 
     An accumulator may be replayed at any later time, so the identities of all are remembered.
     """
 
     name = "lifetime-totals"
-    output_mode = "update"
-
-    def __init__(self, spark: SparkSession, output: str, checkpoint: str) -> None:
-        super().__init__(spark, checkpoint)
-        schema = f"ip string, {COUNTS}, first_bucket timestamp, last_bucket timestamp"
-        self.table = KeyedTable(spark, output, schema, ["ip"])
+    schema = f"ip string, {COUNTS}, first_bucket timestamp, last_bucket timestamp"
+    keys = ("ip",)
 
     def plan(self, partials: DataFrame) -> DataFrame:
         once = drop_copies(partials, ["batch_id", "ip", "bucket_start"])
@@ -102,9 +87,6 @@ class LifetimeTotals(StreamJob):
             )
         )
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch, batch_id)
-
 
 class HeavyAddresses(StreamJob):
     """Tracks the busiest addresses of a stream in a summary of `capacity` rows."""

@@ -9,7 +9,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from clicksieve.sources.tables import SCHEMAS
+from clicksieve.schemas import SCHEMAS
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:

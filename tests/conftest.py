@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from clicksieve.models import propagation
-from clicksieve.operators import expiry, similarity, skew, tuning
+from clicksieve.operators import expiry, graphs, similarity, skew, tuning
 from tests import made_up
 
 
@@ -24,6 +24,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 "
+        "-XX:ReservedCodeCacheSize=512m",
     }
     session = SparkSession.builder.master("local[*]").config(map=conf).getOrCreate()
     session.sparkContext.setLogLevel("FATAL")
@@ -59,6 +61,7 @@ def everything_is_hot(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 4)
     monkeypatch.setattr(skew, "MAX_SPREAD", 7)
     monkeypatch.setattr(similarity, "TILE_ROWS", 3)
+    monkeypatch.setattr(graphs, "PEEL_CHUNK_ROWS", 50)
     monkeypatch.setattr(expiry, "SCAN_LIMIT", 100)
     monkeypatch.setattr(tuning, "PROFILES_PER_PASS", 2)
     monkeypatch.setattr(propagation, "BROADCAST_CATEGORIES", 0)

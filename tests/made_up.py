@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from clicksieve.sources.tables import SCHEMAS
+from clicksieve.schemas import SCHEMAS
 
 START = datetime(2024, 2, 29, 23, 0, tzinfo=UTC)
 MIDNIGHT = 3600

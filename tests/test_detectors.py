@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from clicksieve import cli
-from clicksieve.jobs import RefusedRequest, Request
+from clicksieve.dispatch import RefusedRequest, Request
 from clicksieve.settings import DEFAULTS
 from clicksieve.sinks.lookup import LookupTable
 from clicksieve.sources.topics import FolderTopic, KafkaTopic, as_records
@@ -110,7 +110,7 @@ def test_a_subscriber_skips_the_backlog_and_no_line_is_published_twice(spark, tm
     detector = BucketDetector(spark, paths)
     for number, ip in enumerate(["backlog", "live", "open"]):
         stream = files.deliver((number, at(1000 * number), f"{event_json(0, ip)}\n" * 20))
-        publish_lines(stream, folder, str(tmp_path / "publisher"))
+        publish_lines(stream, FolderTopic(folder), str(tmp_path / "publisher"))
         detector.run(subscription.subscribe(spark))
     assert spark.read.parquet(folder).count() == 60
     assert rows_of(detector.totals.read(), "ip", "events") == [("live", 20)]

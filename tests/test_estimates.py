@@ -13,7 +13,7 @@ from clicksieve.operators import sketches, tuning
 from clicksieve.operators.counts import count_windows
 from clicksieve.plans import estimates, sql, streams
 from clicksieve.plans.tuning import review_sample
-from clicksieve.sinks.tables import save_table
+from clicksieve.session import save_table
 from clicksieve.sources.tables import read_events
 from tests.comparison import run_sql
 from tests.made_up import START, rows_of

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from clicksieve.functions import addresses, clock, rules, summaries
 from clicksieve.operators.events import with_counters
+from clicksieve.schemas import COUNTS
 from clicksieve.settings import DetectorSettings, InvalidSettings, RuleLimits, WindowShape
-from clicksieve.sources.tables import COUNTS
 from tests.made_up import START, at, event, frame, rows_of
 
 

@@ -39,7 +39,7 @@ def run_writing_twice(job: StreamJob, *streams) -> StreamJob:
 
 
 def state_rows(job: StreamJob, stream) -> list[int]:
-    (query,) = job.start(stream)
+    query = job.start(stream)
     await_all([query])
     return [operator.numRowsTotal for operator in query.lastProgress.stateOperators]
 

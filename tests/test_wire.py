@@ -120,7 +120,7 @@ def test_a_broken_array_file_gives_no_element_but_a_bad_element_spares_the_rest(
     contents = [f"[{event_json(1)},\n7,\n{json.dumps(GOOD)},\n{event_json(2)}]\n", cut_off, "[]"]
     for number, content in enumerate(contents):
         (tmp_path / f"{number}.json").write_text(content)
-    decoded = wire.decode_array_files(logs.read_whole_files(spark, str(tmp_path)))
+    decoded = wire.decode_array_files(logs.read_files(spark, str(tmp_path)))
     assert rows_of(wire.accepted(decoded), "element_no", "unix_time") == [(1, 1), (4, 2)]
     assert rows_of(wire.rejected(decoded), "element_no", "value", "reason") == [
         (None, cut_off, "not_array"),
