@@ -17,10 +17,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
-    def scheme(self) -> str:
-        """The kind of file system, such as `file`, `hdfs` or `s3a`."""
-        files, _ = self._resolve()
-        return files.getUri().getScheme()
+    def uri(self) -> str:
+        """The absolute path with its scheme, such as `file:` or `hdfs:`."""
+        files, path = self._resolve()
+        return files.makeQualified(path).toUri().toString()
 
     def exists(self) -> bool:
         files, path = self._resolve()

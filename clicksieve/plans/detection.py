@@ -255,14 +255,14 @@ def live_store_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The writer that they are given here keeps a journal; `RedisWriter` would go in its place.
     """
-    journal = scratch_folder(spark, "store-journal").create().path
-    store = partial(JournalWriter, journal)
+    journal = scratch_folder(spark, "store-journal").create()
+    store = partial(JournalWriter, journal.uri())
     records = stream_table(spark, data_dir, "topic_records")
     await_all(
         detector(spark, _new_paths(spark), store=store).start(records)
         for detector in (SlidingDetector, BucketDetector)
     )
-    return JournalWriter.read(spark, journal)
+    return JournalWriter.read(spark, journal.path)
 
 
 LIVE_STORE_DELIVERY_SQL = f"""

@@ -100,8 +100,8 @@ class JournalWriter:
 
     SCHEMA = "operation string, key string, value string, ttl_seconds int"
 
-    def __init__(self, folder: str) -> None:
-        self._files, path = fs.FileSystem.from_uri(folder)
+    def __init__(self, folder_uri: str) -> None:
+        self._files, path = fs.FileSystem.from_uri(folder_uri)
         name = f"{uuid.uuid4().hex}.json"
         self._unfinished, self._finished = f"{path}/_{name}", f"{path}/{name}"
         self._stream = self._files.open_output_stream(self._unfinished)

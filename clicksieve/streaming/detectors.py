@@ -185,7 +185,8 @@ class WallClockBucketDetector(BucketDetector):
         """Run until the input has been silent for long enough to close every total."""
         query = self.start(raw, every=every)
         try:
-            while not query.awaitTermination(1) and not _only_heartbeats_left(query):
+            # Looking often lets the stop fall between two batches and not into a write.
+            while not query.awaitTermination(0.05) and not _only_heartbeats_left(query):
                 pass
         finally:
             query.stop()

@@ -147,7 +147,7 @@ def start_query(
 ) -> StreamingQuery:
     """Start a query. Its name gets a suffix, so that one session can run a job several times."""
     spark = checkpoint.spark
-    on_local_disk = is_local(spark) and checkpoint.scheme() == "file"
+    on_local_disk = is_local(spark) and checkpoint.uri().startswith("file:")
     defaults = {**STREAM_CONF, **(LOCAL_STREAM_CONF if on_local_disk else {}), **(conf or {})}
     trigger = {"availableNow": True} if every is None else {"processingTime": interval(every)}
     named = writer.queryName(f"{name}-{zlib.crc32(checkpoint.path.encode()):08x}")

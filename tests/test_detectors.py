@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import os
 from dataclasses import replace
 from datetime import timedelta
 
@@ -10,6 +11,7 @@ from clicksieve import cli
 from clicksieve.dispatch import RefusedRequest, Request
 from clicksieve.settings import DEFAULTS
 from clicksieve.sinks.lookup import LookupTable
+from clicksieve.sources import logs
 from clicksieve.sources.topics import FolderTopic, KafkaTopic, as_records
 from clicksieve.streaming.detectors import (
     BucketDetector,
@@ -128,7 +130,9 @@ def test_a_kafka_subscription_starts_at_the_latest_offsets():
 
 
 def test_kafka_rows_become_topic_records(spark):
-    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    schema = (
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    )
     records = as_records(frame(spark, [(None, b"{}", "ads", 2, 7, at(5))], schema))
     assert records.dtypes == frame(spark, [], "topic_records").dtypes
     assert rows_of(records) == [(2, 7, 5, b"{}")]
@@ -150,7 +154,9 @@ def test_a_bad_request_is_refused(args, limits, status):
     assert refusal.value.status == status
 
 
-@pytest.mark.parametrize("args", [[], ["batch"], ["sstream", "--slide=0"], ["sstream", "--wall-clock"]])
+@pytest.mark.parametrize(
+    "args", [[], ["batch"], ["sstream", "--slide=0"], ["sstream", "--wall-clock"]]
+)
 def test_the_command_line_refuses_before_any_work(tmp_path, args):
     with pytest.raises(SystemExit, match="2"):
         cli.main([*args, f"--output={tmp_path}"])
@@ -165,3 +171,33 @@ def test_the_command_line_runs_a_detector_with_its_settings(spark, topic, tmp_pa
     cli.main([" SStream", f"@{settings}", *source, f"--output={tmp_path}/out", "--lookup-name=deny"])
     entries = LookupTable(spark, f"{tmp_path}/out/lookup").read()
     assert rows_of(entries, "lookup_key", "written_at") == [("deny_A", 60)]
+
+
+@pytest.fixture
+def log_folder(tmp_path):
+    """Two logs that were finished 1,000 seconds apart."""
+    folder = tmp_path / "logs"
+    folder.mkdir()
+    for time, ip in [(0, "A"), (1000, "Z")]:
+        log = folder / f"{ip}.json"
+        log.write_text(f"{event_json(time, ip)}\nnot an event\n")
+        os.utime(log, (at(time).timestamp(),) * 2)
+    return folder
+
+
+@pytest.mark.parametrize(
+    ("detector", "table", "rows"), [("sstream", "registry", 2), ("dstream", "totals", 1)]
+)
+def test_either_detector_can_watch_a_log_folder(spark, log_folder, tmp_path, detector, table, rows):
+    cli.main([detector, f"--log-folder={log_folder}", f"--output={tmp_path}/out", "--once"])
+    written = spark.read.parquet(f"{tmp_path}/out/{table}")
+    assert rows_of(written, "ip", "events") == [("A", 1)] * rows
+
+
+def test_log_files_reach_the_lookup_by_way_of_a_topic(spark, log_folder, tmp_path, paths):
+    topic = FolderTopic(str(tmp_path / "topic"))
+    publish_lines(logs.watch_files(spark, str(log_folder)), topic, str(tmp_path / "publisher"))
+    detector = SlidingDetector(spark, paths)
+    detector.run(topic.subscribe(spark))
+    assert rows_of(detector.lookup.read(), "lookup_key") == [("bots_A",)] * 2
+    assert rows_of(spark.read.parquet(paths.quarantine), "reason") == [("not_object",)] * 2

@@ -33,7 +33,7 @@ def test_rules_fire_strictly_above_their_limits(spark):
 def test_buckets_restart_every_hour(spark):
     before_1970 = -START.timestamp() - 1
     times = frame(spark, [[at(t)] for t in (before_1970, 1665.5, 3599, 3600)], "time timestamp")
-    starts = times.select(*(clock.bucket_start("time", size).alias(f"by{size}") for size in (10, 7)))
+    starts = times.select(*(clock.bucket_start("time", n).alias(f"by_{n}") for n in (10, 7)))
     assert rows_of(starts) == [
         (before_1970 - 599, before_1970 - 239),
         (1200, 1260),
@@ -73,6 +73,17 @@ def test_only_plain_ipv4_addresses_have_a_subnet(spark):
     assert rows_of(subnets) == [("0.0.0.0/24",), ("192.0.2.0/24",)]
 
 
+def test_spellings_of_an_address_share_one_canonical_form(spark):
+    spellings = {
+        "192.0.2.1": [" 192.0.2.1\n", '"192.0.2.1"', "１９２.０.２.１", "192.0.2.1:8443, 192.0.2.9"],
+        "2001:db8::1": ["2001:DB8::1", "[2001:db8::1]:80"],
+        "2001:db8::1:80": ["2001:db8::1:80"],
+    }
+    cases = sorted((ip, address) for address, ips in spellings.items() for ip in ips)
+    ips = frame(spark, [case[:1] for case in cases], "ip string")
+    assert rows_of(ips.withColumn("address", addresses.canonical(F.col("ip")))) == cases
+
+
 @pytest.mark.parametrize(
     "build",
     [

@@ -3,15 +3,27 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from datetime import timedelta
 from fractions import Fraction
 from itertools import combinations, pairwise
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from clicksieve.functions import rules
-from clicksieve.operators import counts, expiry, graphs, ordered, similarity, skew, sweeps, traffic
+from clicksieve.operators import (
+    counts,
+    expiry,
+    feed,
+    graphs,
+    ordered,
+    similarity,
+    skew,
+    sweeps,
+    traffic,
+)
 from clicksieve.operators.sessions import visits
 from clicksieve.settings import RuleLimits, WindowShape
 from tests.made_up import event, frame, request, rows_of
@@ -33,9 +45,9 @@ def events(spark):
 @pytest.mark.parametrize("minutes", SHAPES)
 def test_invalid_events_and_episodes_follow_the_flagged_windows(events, minutes):
     shape = WindowShape.of_minutes(*minutes)
-    windows = rows_of(counts.flag_windows(events, shape, LIMITS), "ip", "window_start", "window_end")
+    windows = counts.flag_windows(events, shape, LIMITS)
     spans = []
-    for ip, start, end in windows:
+    for ip, start, end in rows_of(windows, "ip", "window_start", "window_end"):
         if spans and spans[-1][0] == ip and start <= spans[-1][2]:
             start = spans.pop()[1]
         spans.append((ip, start, end))
@@ -69,6 +81,40 @@ def test_merging_the_accumulators_of_any_split_gives_the_whole(events):
     assert rows_of(counts.merge_accumulators(parts, ["ip"])) == rows_of(whole)
 
 
+def test_single_events_merge_like_any_other_accumulators(events):
+    merged = counts.merge_accumulators(counts.as_accumulators(events), ["ip"])
+    assert rows_of(merged) == rows_of(events.groupBy("ip").agg(*counts.accumulator()))
+
+
+@pytest.mark.parametrize("minutes", SHAPES)
+def test_windows_built_from_panes_equal_those_built_from_events(events, minutes):
+    shape = WindowShape.of_minutes(*minutes)
+    direct = counts.aggregate_windows(events, shape, *counts.accumulator())
+    assert rows_of(counts.accumulate_windows(events, shape)) == rows_of(direct)
+
+
+@pytest.mark.parametrize("minutes", SHAPES)
+def test_losses_by_delay_follow_the_front_of_earlier_arrivals(spark, minutes):
+    dice = random.Random(2)
+    times = [dice.randrange(3000) for _ in range(200)]
+    arrivals = [(time, 10 * (time // 10 + dice.randrange(120))) for time in times]
+    length, slide = (60 * size for size in minutes)
+
+    expected = []
+    for delay in (0, 7, 400):
+        kinds = Counter()
+        for time, received in arrivals:
+            front = max((t for t, r in arrivals if r < received), default=-1)
+            ends = [end for end in range(length % slide, 9000, slide) if end - length <= time < end]
+            missed = [end + delay <= front for end in ends]
+            kinds[any(missed), all(missed)] += 1
+        expected.append((delay, len(arrivals), kinds[True, False], kinds[True, True]))
+
+    events = frame(spark, [event(t, received=r) for t, r in arrivals], "ad_events")
+    losses = feed.losses_by_delay(events, [400, 0, 7], WindowShape.of_minutes(*minutes))
+    assert rows_of(losses) == expected
+
+
 def test_visits_agree_with_session_windows(events):
     built_in = events.groupBy("ip", F.session_window("unix_time", "3 minutes")).agg(
         F.min("unix_time").alias("first"), F.max("unix_time").alias("last"), *counts.accumulator()
@@ -129,11 +175,34 @@ def test_peeling_goes_on_until_only_the_core_is_left(spark):
     assert rows_of(graphs.bipartite_core(edges, (["a"], 2), (["b"], 2)), "a", "b") == square
 
 
+def test_a_long_cascade_does_not_take_a_pass_per_step(spark):
+    square = [(a, b) for a in (0, 1) for b in (0, 1)]
+    tail = [(a, b) for a in range(2, 3000) for b in (a - 1, a)]
+    edges = frame(spark, square + tail, "a int, b int")
+    with patch.object(graphs, "materialize", wraps=graphs.materialize) as passes:
+        assert rows_of(graphs.bipartite_core(edges, (["a"], 2), (["b"], 2))) == square
+    assert passes.call_count <= 3
+
+
+@pytest.mark.usefixtures("everything_is_hot")
+def test_peeling_in_chunks_finds_the_core_of_a_random_graph(spark):
+    dice = random.Random(4)
+    edges = {(dice.randrange(60), dice.randrange(80)) for _ in range(260)}
+    core, before = edges, None
+    while core != before:
+        left, right = (Counter(edge[side] for edge in core) for side in (0, 1))
+        core, before = {(a, b) for a, b in core if left[a] >= 4 and right[b] >= 2}, core
+    found = graphs.bipartite_core(frame(spark, edges, "a int, b int"), (["a"], 4), (["b"], 2))
+    assert core and rows_of(found) == sorted(core)
+
+
 @pytest.mark.parametrize("threshold", [Fraction(1, 5), Fraction(3, 5)])
 def test_lockstep_filters_lose_no_pair(spark, threshold):
     dice = random.Random(11)
     crowding = [1 / (1 + slot) for slot in range(40)]
-    slots = {f"{n:03}": set(dice.choices(range(40), crowding, k=dice.randrange(30))) for n in range(150)}
+    slots = {
+        f"{n:03}": set(dice.choices(range(40), crowding, k=dice.randrange(30))) for n in range(150)
+    }
     clicks = frame(spark, [event(slot, ip) for ip in slots for slot in slots[ip]], "ad_events")
     expected = [
         (a, b, shared)

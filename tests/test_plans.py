@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import inspect
+from pathlib import Path
 
 import pytest
 
+from clicksieve.plans.__main__ import main
 from clicksieve.plans.catalog import QUERIES
 from tests.comparison import assert_same_rows, run_sql
 
@@ -39,3 +41,14 @@ def test_on_empty_tables(spark, empty_dir, name):
         check(spark, name, empty_dir)
     else:
         assert QUERIES[name](spark, empty_dir).collect() == []
+
+
+def test_the_command_writes_the_result_of_a_query(spark, small_sample_dir, tmp_path):
+    output = str(tmp_path / "flags")
+    main(["bot_flags", small_sample_dir, output])
+    assert_same_rows(spark.read.parquet(output), run_sql(STATEMENTS["bot_flags"], small_sample_dir))
+
+
+def test_every_query_is_documented():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert all(query.__doc__ and f"`{name}`" in readme for name, query in QUERIES.items())

@@ -47,7 +47,8 @@ def state_rows(job: StreamJob, stream) -> list[int]:
 def test_a_suspect_is_listed_at_once_withdrawn_by_views_and_forgotten_in_time(spark, events, paths):
     def suspects(*rows):
         job = run_writing_twice(LiveSuspects(spark, **paths), events.deliver(*rows))
-        return rows_of(job.table.read().where("unix_seconds(window_start) % 600 = 0"), "ip", "events")
+        tiles = job.table.read().where("unix_seconds(window_start) % 600 = 0")
+        return rows_of(tiles, "ip", "events")
 
     assert suspects(event(0, "A"), event(0, "B")) == [("A", 1), ("B", 1)]
     assert suspects(event(1, "A", kind="view"), event(1, "B")) == [("B", 2)]
@@ -59,7 +60,8 @@ def test_an_alert_comes_once_and_in_the_batch_of_its_record(spark, events, paths
     settings = replace(DEFAULTS, limits=RuleLimits(event_rate=3, categories_rate=1))
 
     def alerts(*rows):
-        job = run_writing_twice(FirstAlerts(spark, **paths, settings=settings), events.deliver(*rows))
+        job = FirstAlerts(spark, **paths, settings=settings)
+        run_writing_twice(job, events.deliver(*rows))
         return rows_of(job.table.read(), "rule", "received_at")
 
     assert alerts(event(1), event(2)) == []
@@ -96,8 +98,15 @@ def test_an_entry_of_one_batch_refuses_requests_of_the_next(spark, tmp_path, pat
     assert rows_of(job.report()) == [("bots_A", 2, 3, 70, -1, 70)]
 
 
+def test_throttling_updates_its_state_once_per_batch(spark, tmp_path, paths):
+    requests = Inbox(spark, tmp_path, "lookup_writes").deliver(request(0), request(4))
+    query = LookupCooldown(spark, **paths).start(requests)
+    await_all([query])
+    assert query.recentProgress[0].stateOperators[0].numRowsUpdated == 2
+
+
 @pytest.mark.parametrize("order", ["clicks first", "requests first"])
-def test_blocked_clicks_do_not_depend_on_which_stream_is_ahead(spark, tmp_path, events, paths, order):
+def test_blocked_clicks_do_not_depend_on_which_stream_leads(spark, tmp_path, events, paths, order):
     requests = Inbox(spark, tmp_path, "lookup_writes")
     clicks = [event(time) for time in (-1, 0, 5, 15, 60)]
     steps = [

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 from collections import Counter
 
 import pytest
@@ -87,11 +88,33 @@ def test_epoch_units(spark, unit, expected):
     assert rows_of(events, "n", "unit", "unix_time") == expected
 
 
+def test_matching_a_plain_text_gives_what_parsing_it_gives(spark):
+    dice = random.Random(5)
+
+    def damaged(text: str) -> str:
+        cut = dice.randrange(len(text) + 1)
+        return text[:cut] + dice.choice(["", *'0-.e ",:\\{}_\né']) + text[cut + dice.randrange(2) :]
+
+    events = [GOOD, changed(ip="", category_id=-(10**17)), changed(unix_time=0, ip="2001:db8::1")]
+    envelope = '{"schema":{"type":"string","optional":false},"payload":%s}'
+    plain = [form for e in events for form in (e, json.dumps(e), envelope % json.dumps(e))]
+    texts = plain + [damaged(dice.choice(plain)) for _ in range(5000)]
+
+    def outcome(values):
+        decoded = decode(spark, values, unit="auto").drop("value")
+        return rows_of(wire.accepted(decoded)), rows_of(wire.rejected(decoded))
+
+    # A leading space means nothing in JSON, but keeps a text from being plain.
+    accepted, rejected = outcome(texts)
+    assert (accepted, rejected) == outcome([f" {text}" for text in texts])
+    assert len(accepted) > 500 and len(rejected) > 500
+
+
 def test_accepted_and_rejected_records_add_up_to_the_input(spark, awkward_dir):
     records = read_table(spark, awkward_dir, "topic_records")
     decoded = wire.decode_records(records)
-    parts = [part.select(*records.columns) for part in (wire.accepted(decoded), wire.rejected(decoded))]
-    assert rows_of(parts[0].union(parts[1])) == rows_of(records)
+    good, bad = (pick(decoded).select(*records.columns) for pick in (wire.accepted, wire.rejected))
+    assert rows_of(good.union(bad)) == rows_of(records)
 
 
 @pytest.mark.parametrize("form", ["bare", "string", "envelope"])
