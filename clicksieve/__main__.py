@@ -1,4 +1,4 @@
-from clicksieve.cli import main
+from clicksieve.cli.detect import main
 
 if __name__ == "__main__":
     main()

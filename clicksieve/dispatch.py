@@ -15,13 +15,7 @@ from clicksieve.functions.literals import literal_table
 from clicksieve.operators import tuning, wire
 from clicksieve.settings import DEFAULTS, DetectorSettings, InvalidSettings
 from clicksieve.sinks.key_value import Connect
-from clicksieve.streaming.detectors import (
-    BucketDetector,
-    Decoder,
-    Detector,
-    DetectorPaths,
-    SlidingDetector,
-)
+from clicksieve.streaming.detectors import BucketDetector, Detector, DetectorPaths, SlidingDetector
 
 log = logging.getLogger(__name__)
 
@@ -76,7 +70,7 @@ class Request:
         raw: DataFrame,
         paths: DetectorPaths,
         every: timedelta | None = None,
-        decode: Decoder = wire.decode_records,
+        decode: wire.Decoder = wire.decode_records,
         store: Connect | None = None,
     ) -> None:
         """Run the detector on a stream, wait for its end and raise its failure."""

@@ -26,16 +26,22 @@ class Folder:
         files, path = self._resolve()
         return files.exists(path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        files, path = self._resolve()
+        return files.getContentSummary(path).getLength()
+
     def create(self) -> Folder:
         files, path = self._resolve()
         files.mkdirs(path)
         return self
 
-    def children(self, pattern: str, holding: str | None = None) -> list[str]:
-        """Names of the children that match a glob, optionally only those `holding` an entry."""
-        files, glob = (self / pattern / holding if holding else self / pattern)._resolve()
-        paths = [status.getPath() for status in files.globStatus(glob) or []]
-        return [(path.getParent() if holding else path).getName() for path in paths]
+    def glob(self, pattern: str) -> list[str]:
+        """The paths under this folder that match `pattern`, relative to this folder."""
+        files, glob = (self / pattern)._resolve()
+        depth = pattern.count("/") + 1
+        found = (status.getPath().toString() for status in files.globStatus(glob) or [])
+        return ["/".join(path.split("/")[-depth:]) for path in found]
 
     def move_to(self, target: Folder) -> None:
         """Rename this folder. The target must not exist."""

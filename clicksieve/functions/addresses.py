@@ -31,6 +31,18 @@ def ipv4_subnet(ip: Column) -> Column:
     return F.when(ip.rlike(_PLAIN_IPV4), F.concat(F.substring_index(ip, ".", 3), F.lit(".0/24")))
 
 
+def ipv4_number(ip: Column) -> Column:
+    """The 32 bits of a plain IPv4 address as a number; null for any other text."""
+    octets = F.split(ip, r"\.").cast("array<bigint>")
+    number = F.aggregate(octets, F.lit(0).cast("long"), lambda high, octet: 256 * high + octet)
+    return F.when(ip.rlike(_PLAIN_IPV4), number)
+
+
+def ipv4_text(number: Column) -> Column:
+    """The inverse of `ipv4_number`."""
+    return F.concat_ws(".", *(F.shiftright(number, bits) % 256 for bits in (24, 16, 8, 0)))
+
+
 def lookup_key(ip: Column, prefix: str | None) -> Column:
     """`<prefix>_<ip>`, or the bare address without a prefix."""
     return F.concat(F.lit(f"{prefix}_"), ip) if prefix else ip

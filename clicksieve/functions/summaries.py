@@ -10,37 +10,34 @@ from clicksieve.functions.clock import utc_text
 # The counts of a summary line, in order, with the label that each has there.
 _LABELS = {"events": "event rate", "clicks": "clicks", "views": "views", "categories": "categories"}
 
-_LINE = (
-    r"(?s)\Aip: (.*)" + "".join(f", {label}: ([0-9]{{1,18}})" for label in _LABELS.values()) + r"\z"
-)
+_LINE = r"(?s)\Aip: .*" + "".join(f", {label}: [0-9]{{1,18}}" for label in _LABELS.values()) + r"\z"
 
 
 def _counts_text(categories: str) -> Column:
-    template = ", ".join(f"{label}: %s" for label in _LABELS.values())
-    return F.format_string(template, "events", "clicks", "views", categories)
+    values = ("events", "clicks", "views", categories)
+    parts = (F.concat(F.lit(f", {label}: "), name) for label, name in zip(_LABELS.values(), values))
+    return F.concat(*parts)
 
 
 def count_summary() -> Column:
     """`ip: <ip>, event rate: <n>, clicks: <n>, views: <n>, categories: <distinct count>`."""
-    return F.concat(F.lit("ip: "), "ip", F.lit(", "), _counts_text("categories"))
+    return F.concat(F.lit("ip: "), "ip", _counts_text("categories"))
 
 
 def event_summary() -> Column:
     """The line of a single event. It has the time, and the category itself in place of a count."""
-    return F.concat(
-        F.lit("ip: "),
-        "ip",
-        F.lit(", unix_time: "),
-        utc_text("unix_time"),
-        F.lit(", "),
-        _counts_text("category_id"),
-    )
+    time = F.concat(F.lit(", unix_time: "), utc_text("unix_time"))
+    return F.concat(F.lit("ip: "), "ip", time, _counts_text("category_id"))
 
 
 def parse_count_summary(line: Column) -> dict[str, Column]:
     """The inverse of `count_summary`: `parsed`, `ip` and the counts, null unless all of it fits."""
     parsed = line.rlike(_LINE)
-    columns = {"parsed": parsed, "ip": F.when(parsed, F.regexp_extract(line, _LINE, 1))}
-    for group, name in enumerate(_LABELS, start=2):
-        columns[name] = F.regexp_extract(line, _LINE, group).try_cast("long")
+    # An address may hold any text, so the line is taken apart from its end.
+    counts = F.substring_index(line, ",", -len(_LABELS))
+    ip = F.substring(line, len("ip: ") + 1, F.length(line) - F.length(counts) - len("ip: ,"))
+    columns = {"parsed": parsed, "ip": F.when(parsed, ip)}
+    for place, name in enumerate(_LABELS, start=1):
+        digits = F.substring_index(F.substring_index(counts, ",", place), " ", -1)
+        columns[name] = F.when(parsed, digits.cast("long"))
     return columns

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.operators import wire
@@ -22,29 +22,40 @@ def backfill(
     """Run the sliding detector in batch over decoded archive rows, closing all their windows.
 
     Each of quarantine, registry and lookup takes the name `delivery` once, so a rerun completes
-    what is missing and otherwise changes nothing.
+    what is missing and otherwise changes nothing. A window that is stored already is added to,
+    and keeps the lookup entry that it may have.
     """
+    registry = Registry(decoded.sparkSession, paths.registry, settings.window)
     with cached(_without_good_text(decoded)) as rows:
         quarantine(rows, paths.quarantine, delivery)
-        add_events(wire.accepted(rows), paths, delivery, settings)
-    return Registry(decoded.sparkSession, paths.registry, settings.window)
+        commit = registry.merge(wire.accepted(rows), delivery)
+    _list_flagged(registry, commit, paths, settings)
+    return registry
 
 
-def add_events(
-    events: DataFrame, paths: DetectorPaths, delivery: str, settings: DetectorSettings = DEFAULTS
-) -> int:
-    """Merge events into a registry, once per `delivery`, and list the windows that are flagged.
+def recover_millisecond_times(
+    spark: SparkSession, paths: DetectorPaths, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """Let those quarantined records into registry and lookup whose only fault was their unit.
 
-    A window that an earlier delivery began is added to, and keeps the lookup entry that it may
-    have. Returns the commit that holds the changed windows. Batch jobs number their own commits,
-    so `paths` must not be those of a streaming detector.
+    The registry notes which commits of the quarantine it has seen, so each record is added once
+    however often this runs. Returns the windows that the latest recovery changed. A window that a
+    running detector still has open is replaced when that closes it, so wait for this first.
     """
-    registry = Registry(events.sparkSession, paths.registry, settings.window)
-    lookup = LookupTable(events.sparkSession, paths.lookup)
-    commit = registry.merge(events, delivery)
-    unlisted = lookup.unlisted(registry.table.read_commit(commit), settings)
-    lookup.put_windows(unlisted, commit, settings)
-    return commit
+    rejects = AppendTable(spark, paths.quarantine, "value binary, reason string")
+    registry = Registry(spark, paths.registry, settings.window)
+    names = {commit: f"quarantine/{commit}" for commit in rejects.commits()}
+    taken = registry.table.tags()
+    if fresh := [commit for commit, name in names.items() if name not in taken]:
+        records = rejects.read_commits(*fresh).where("reason = 'bad_time'").select("value")
+        events = wire.accepted(wire.decode_records(records, unit="auto"))
+        latest = registry.merge(events, *(names[commit] for commit in fresh))
+    else:
+        latest = max((taken[name] for name in names.values()), default=None)
+        if latest is None:
+            return registry.table.read_commits()
+    _list_flagged(registry, latest, paths, settings)
+    return registry.table.read_commits(latest)
 
 
 def quarantine(decoded: DataFrame, path: str, delivery: str) -> DataFrame:
@@ -78,6 +89,15 @@ def split_traffic(
     return {name: table.drop("invalid") for name, table in tables.items()}
 
 
+def _list_flagged(
+    registry: Registry, commit: int, paths: DetectorPaths, settings: DetectorSettings
+) -> None:
+    """Give the flagged windows of a commit a lookup entry, unless they have one."""
+    lookup = LookupTable(registry.table.spark, paths.lookup)
+    unlisted = lookup.unlisted(registry.table.read_commits(commit), settings)
+    lookup.put_windows(unlisted, commit, settings)
+
+
 def _without_good_text(decoded: DataFrame) -> DataFrame:
     """Only a rejected row needs the text that it came from."""
     return decoded.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))

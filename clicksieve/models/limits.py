@@ -19,7 +19,9 @@ GRID = {
 _SPLITS = {"train": "not holdout", "holdout": "holdout"}
 
 
-def fit_limits(windows: DataFrame, labels: DataFrame, grid: Mapping[str, range] = GRID) -> DataFrame:
+def fit_limits(
+    windows: DataFrame, labels: DataFrame, grid: Mapping[str, range] = GRID
+) -> DataFrame:
     """The one row of limits from `grid` with the best F1 on the training verdicts.
 
     Ties go to the more lenient limits. Unlike in the detectors, a window without views is judged

@@ -58,4 +58,5 @@ def propagate_suspicion(events: DataFrame, labels: DataFrame, iterations: int =
         both = known.withColumn("known", F.lit(True)).unionByName(
             scored.withColumn("known", F.lit(False))
         )
-        return materialize(both.groupBy("ip", "known").agg(F.max(score).alias("score")), "suspicion")
+        addresses = both.groupBy("ip", "known").agg(F.max(score).alias("score"))
+        return materialize(addresses, "suspicion")

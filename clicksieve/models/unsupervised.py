@@ -42,9 +42,8 @@ def cluster_addresses(
     Each address gets its `cluster` and its `distance` from that cluster's mean. The means are
     saved as a new table at `centres_path`.
     """
-    addresses = materialize(
-        events.groupBy("ip").agg(*counts()).withColumns(_log_counts()).select("ip", *_AXES), "points"
-    )
+    totals = events.groupBy("ip").agg(*counts())
+    addresses = materialize(totals.withColumns(_log_counts()).select("ip", *_AXES), "points")
     centres = _fit_centres(addresses, clusters, restarts)
     distances = F.array(*map(_squared_distance, centres))
     nearest = F.array_position(distances, F.array_min(distances)) - 1

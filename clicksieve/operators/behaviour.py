@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksieve.functions import clock, rules
 from clicksieve.functions.addresses import canonical, ipv4_subnet
 from clicksieve.operators import skew
-from clicksieve.operators.counts import TALLIES, aggregate_windows, counts, tallies
+from clicksieve.operators.counts import TALLIES, aggregate_windows, counts, flag_windows, tallies
 from clicksieve.operators.events import is_click
+from clicksieve.operators.ordered import own_and_next_slice
 from clicksieve.session import materialize
-from clicksieve.settings import DEFAULTS, RuleLimits, WindowShape
+from clicksieve.settings import DEFAULTS, DetectorSettings, RuleLimits, WindowShape
 
 
 def profiles(events: DataFrame) -> DataFrame:
@@ -107,18 +108,6 @@ def spelling_evasion(
     )
 
 
-def _own_and_next_slice(at: Column, width: int, hand_on: Column) -> Column:
-    """Place a row in its `slice` of time, and with `hand_on` also in the next with a null `at`.
-
-    Grouped by key, slice and `at`, all that a slice hands on becomes one row that sorts first.
-    A look back of at most `width` then never has to leave the slice.
-    """
-    number = clock.floor_div(at, width)
-    own = F.struct(number.alias("slice"), at.alias("at"))
-    following = F.struct((number + 1).alias("slice"), F.lit(None).cast("long").alias("at"))
-    return F.inline(F.when(hand_on, F.array(own, following)).otherwise(F.array(own)))
-
-
 def gap_regularity(
     events: DataFrame, longest_gap: timedelta = DEFAULTS.idle_gap, min_gaps: int = 20
 ) -> DataFrame:
@@ -134,7 +123,7 @@ def gap_regularity(
     in_order = Window.partitionBy("ip", "slice").orderBy("at")
     histogram = (
         events.select("ip", clock.spans_since_epoch("unix_time", clock.SECOND).alias("second"))
-        .select("*", _own_and_next_slice(second, width, near_end))
+        .select("*", own_and_next_slice(second, width, near_end))
         .groupBy("ip", "slice", "at")
         .agg(F.max(second).alias("second"))
         .withColumn("gap", second - F.lag(second).over(in_order))
@@ -172,7 +161,7 @@ def click_leads(events: DataFrame, longest_lead: timedelta = DEFAULTS.idle_gap)
     instant = F.unix_micros("unix_time")
     so_far = Window.partitionBy("ip", "category_id", "slice").orderBy("at")
     leads = (
-        events.select("*", _own_and_next_slice(instant, width, ~is_click()))
+        events.select("*", own_and_next_slice(instant, width, ~is_click()))
         .groupBy("ip", "category_id", "slice", "at")
         .agg(
             F.count_if(is_click()).alias("clicks"),
@@ -192,6 +181,30 @@ def click_leads(events: DataFrame, longest_lead: timedelta = DEFAULTS.idle_gap)
     )
 
 
+def flagged_but_human(
+    events: DataFrame, settings: DetectorSettings = DEFAULTS, min_flags: int = 10
+) -> DataFrame:
+    """Addresses with at least `min_flags` flagged windows that nevertheless click as people do.
+
+    That is: no more clicks than views, and four fifths of the clicks are `considered_clicks`,
+    which come between one second and the idle gap after a view of their category.
+    """
+    flags = flag_windows(events, settings.window, settings.limits)
+    often_flagged = (
+        flags.groupBy("ip")
+        .agg(F.count("*").alias("flagged_windows"))
+        .where(F.col("flagged_windows") >= min_flags)
+    )
+    views = events.groupBy("ip").agg(F.count_if(~is_click()).alias("views"))
+    considered = F.expr("clicks - unmatched_clicks - instant_clicks").alias("considered_clicks")
+    clicks = click_leads(events, settings.idle_gap).select("ip", "clicks", considered)
+    return (
+        often_flagged.join(views, "ip")
+        .join(clicks, "ip")
+        .where("clicks <= views AND 5 * considered_clicks >= 4 * clicks")
+    )
+
+
 def click_spikes(
     events: DataFrame,
     minutes: int = DEFAULTS.bucket_minutes,

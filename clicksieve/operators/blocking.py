@@ -1,8 +1,8 @@
 """Match traffic against the times at which the lookup listed its address.
 
 A request covers its address from `written_at` until just before it expires. A plain range join
-would pair every event of a busy address with every one of its requests. Here time is cut into short
-pieces instead, and the listings of a piece are condensed before any event meets them.
+would pair every event of a busy address with every one of its requests. Here time is cut into
+short pieces instead, and the listings of a piece are condensed before any event meets them.
 """
 
 from __future__ import annotations
@@ -85,13 +85,26 @@ def _slice_covers(loads: DataFrame, listed: DataFrame) -> DataFrame:
     return (
         loads.unionByName(spans.select("ip", "slice", "span"), allowMissingColumns=True)
         .groupBy("ip", "slice")
-        .agg(F.sum("load").alias("load"), F.collect_list("span").alias("spans"))
+        .agg(F.sum("load").alias("load"), _merged(F.collect_list("span")).alias("spans"))
         .withColumn("carried_until", F.max(F.array_max("spans.until")).over(earlier_slices))
         .withColumn("events", F.sum("load").over(address))
         .where((F.col("load") > 0) & (touched | (F.col("load") > skew.HOT_KEY_ROWS)))
     )
 
 
+def _merged(spans: Column) -> Column:
+    """Join overlapping spans, so that the events of a much listed address have few to search."""
+
+    def add(merged: Column, span: Column) -> Column:
+        latest = F.get(merged, 0)
+        prolonged = latest.withField("until", F.greatest(latest.until, span.until))
+        joined = F.concat(F.array(prolonged), F.slice(merged, 2, F.size(merged)))
+        return F.when(span.at <= latest.until, joined).otherwise(F.concat(F.array(span), merged))
+
+    nothing = F.array().cast("array<struct<at: bigint, until: bigint>>")
+    return F.aggregate(F.sort_array(spans), nothing, add)
+
+
 def with_covering_write(rows: DataFrame, listed: DataFrame, first: int, last: int) -> DataFrame:
     """The rows whose `ip` is listed at their `at`, with the smallest `write_id` that covers them.
 

@@ -62,35 +62,30 @@ def first_writes(requests: DataFrame, standing: DataFrame | None = None) -> Data
         requests = requests.unionByName(blockers, allowMissingColumns=True)
 
     hot_keys = requests.groupBy("lookup_key").count().where(F.col("count") > SCAN_LIMIT)
-    once = requests.distinct().withColumn("requests", F.lit(1).cast("long"))
+    once = requests.distinct()
     if hot_keys.isEmpty():
-        assigned = _assign_by_scan(once)
+        entries = _entries_by_scan(once)
     else:
         hot_keys = materialize(hot_keys, "hot-keys")
         ordinary, hot = (
             join_back(once, hot_keys, ["lookup_key"], "count", how)
             for how in ("left_anti", "left_semi")
         )
-        assigned = _assign_by_scan(ordinary).unionByName(_assign_by_chain(hot))
+        entries = _entries_by_scan(ordinary).unionByName(_entries_by_chain(hot))
 
-    fresh = assigned.where(F.col("entry_at") > _BEFORE_ALL_TIME)
-    entries = fresh.groupBy("lookup_key", "entry_at").agg(
-        F.min(F.struct("at", "write_id", "summary", "until")).alias("entry"),
-        (F.sum("requests") - 1).alias("refused"),
-    )
-    return entries.select(
-        "entry.write_id",
+    return entries.where(F.col("at") > _BEFORE_ALL_TIME).select(
+        "write_id",
         "lookup_key",
-        "entry.summary",
-        F.timestamp_micros("entry.at").alias("written_at"),
-        F.timestamp_micros("entry.until").alias("expires_at"),
+        "summary",
+        F.timestamp_micros("at").alias("written_at"),
+        F.timestamp_micros("until").alias("expires_at"),
         "refused",
     )
 
 
-def _assign_by_scan(requests: DataFrame) -> DataFrame:
-    """Add `entry_at`, the time of the entry that a request creates or is refused by."""
-    schema = requests.withColumn("entry_at", F.col("at")).schema
+def _entries_by_scan(requests: DataFrame) -> DataFrame:
+    """The accepted requests, each with the number that it `refused`."""
+    schema = requests.withColumn("refused", F.lit(0).cast("long")).schema
     in_order = requests.repartition("lookup_key").sortWithinPartitions(
         "lookup_key", "at", "write_id"
     )
@@ -98,32 +93,36 @@ def _assign_by_scan(requests: DataFrame) -> DataFrame:
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    entry_key, entry_at, entry_until = None, 0, 0
+    """The latest entry is always held back, since it may refuse requests of the next batch."""
+    entry_key, entry_until = None, 0
+    held, refused = [], []
     for batch in batches:
-        assigned = []
+        accepted = []
         columns = (batch[name].to_pylist() for name in ("lookup_key", "at", "until"))
         for key, at, until in zip(*columns):
-            if key != entry_key or at >= entry_until:
-                entry_key, entry_at, entry_until = key, at, until
-            assigned.append(entry_at)
-        yield batch.append_column("entry_at", pa.array(assigned, pa.int64()))
-
-
-def _assign_by_chain(requests: DataFrame) -> DataFrame:
-    """`_assign_by_scan` without any step that sees a whole key.
+            accepted.append(key != entry_key or at >= entry_until)
+            if accepted[-1]:
+                entry_key, entry_until = key, until
+                refused.append(0)
+            else:
+                refused[-1] += 1
+        entries = pa.concat_batches([*held, batch.filter(pa.array(accepted, pa.bool_()))])
+        yield entries[:-1].append_column("refused", pa.array(refused[:-1], pa.int64()))
+        held, refused = [entries[-1:]], refused[-1:]
+    for last in held:
+        yield last.append_column("refused", pa.array(refused, pa.int64()))
+
+
+def _entries_by_chain(requests: DataFrame) -> DataFrame:
+    """`_entries_by_scan` without any step that sees a whole key.
 
     If a request is accepted, so is the first one at or after its expiry. That links requests into
     chains, and the entries are the chain that starts at a key's first request.
     """
     key, at = ["lookup_key"], F.col("at")
+    smallest_id = F.bitwise_not("write_id")
     instants = materialize(
-        latest_rows(
-            requests.drop("requests"),
-            [*key, "at"],
-            F.bitwise_not("write_id"),
-            F.count("*").alias("requests"),
-        ),
-        "instants",
+        latest_rows(requests, [*key, "at"], smallest_id, F.count("*").alias("requests")), "instants"
     )
 
     # With time negated, "the first at or after" becomes a running maximum.
@@ -138,7 +137,12 @@ def _assign_by_chain(requests: DataFrame) -> DataFrame:
     heads = instants.groupBy(*key).agg(F.min(at).alias("at"))
     accepted = follow_chains(links, heads, key, "at", "next").withColumn("accepted_at", at)
     marked = instants.join(accepted, [*key, "at"], "left")
-    return with_running_max(marked, key, "at", "accepted_at", "entry_at").drop("accepted_at")
+
+    # Each instant belongs to the latest accepted one, which is the earliest of its group.
+    assigned = with_running_max(marked, key, "at", "accepted_at", "entry_at")
+    refused = (F.sum("requests") - 1).alias("refused")
+    entries = latest_rows(assigned, [*key, "entry_at"], -at, refused)
+    return entries.select(*requests.columns, "refused")
 
 
 def alive_at(entries: DataFrame, moments: DataFrame, step: timedelta = clock.HOUR) -> DataFrame:

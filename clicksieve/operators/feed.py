@@ -6,15 +6,15 @@ import math
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksieve.functions import clock, rules
-from clicksieve.operators.counts import aggregate_windows, counts
+from clicksieve.operators.counts import COUNTS, TALLIES, aggregate_windows, counts, tallies
 from clicksieve.operators.events import EVENT_FIELDS, delay_micros, is_click, is_complete
 from clicksieve.operators.skew import join_back
 from clicksieve.session import materialize
-from clicksieve.settings import DEFAULTS, RuleLimits, WindowShape
+from clicksieve.settings import DEFAULTS, DetectorSettings, RuleLimits, WindowShape
 
 # Offsets are merged into stretches that agree in all but this many low bits, level by level.
 _STRETCH_BITS = (16, 32, 48)
@@ -94,26 +94,54 @@ def verdicts_changed_by_copies(
     The counts take each `record_id` once, and `copies` is how many more rows the detectors count.
     `error` is `false_flag` if those get the window flagged, and `missed_flag` if they clear it.
     """
-    copies = F.col("count") - 1
     windows = aggregate_windows(
         events.groupBy("record_id", *EVENT_FIELDS).count(),
         shape,
         *counts(),
-        F.sum(copies).alias("copies"),
-        F.sum(F.when(is_click(), copies).otherwise(0)).alias("copied_clicks"),
+        F.sum("count").alias("seen_events"),
+        F.sum(F.when(is_click(), F.col("count")).otherwise(0)).alias("seen_clicks"),
     )
-    as_delivered = {
-        "events": F.expr("events + copies"),
-        "clicks": F.expr("clicks + copied_clicks"),
-        "views": F.expr("views + copies - copied_clicks"),
-    }
-    truth = F.struct(*as_delivered, "categories")
+    copies = (F.col("seen_events") - F.col("events")).alias("copies")
+    return _misjudged(windows.withColumn("seen_categories", F.col("categories")), limits, copies)
+
+
+def verdicts_changed_by_delay(
+    events: DataFrame, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """The windows that are misjudged because some of their events arrive after they have closed.
+
+    A window is taken to close the allowed delay after its end, by the broker's clock. The counts
+    include its `late_events`. `error` is `false_flag` if the window is flagged only without those,
+    and `missed_flag` if only with them.
+    """
+    in_time = F.col("received_at") < clock.shift("window.end", settings.allowed_delay)
+    seen = {"seen_events": in_time, "seen_clicks": in_time & is_click()}
+    windows = (
+        events.withColumn("window", clock.sliding_window("unix_time", settings.window))
+        .groupBy("ip", F.col("window.start").alias("window_start"), "category_id")
+        .agg(*tallies(), *(F.count_if(holds).alias(name) for name, holds in seen.items()))
+        .groupBy("ip", "window_start")
+        .agg(
+            *(F.sum(name).alias(name) for name in (*TALLIES, *seen)),
+            F.count("*").alias("categories"),
+            F.count_if(F.col("seen_events") > 0).alias("seen_categories"),
+        )
+    )
+    late_events = (F.col("events") - F.col("seen_events")).alias("late_events")
+    return _misjudged(windows, settings.limits, late_events)
+
+
+def _misjudged(windows: DataFrame, limits: RuleLimits, cause: Column) -> DataFrame:
+    """The windows whose true counts get another verdict than those that a detector has `seen_`."""
+    as_seen = {name: F.col(f"seen_{name}") for name in ("events", "clicks", "categories")}
+    as_seen["views"] = as_seen["events"] - as_seen["clicks"]
+    flagged = (F.col("events") > 0) & rules.flagged(limits)
     error = F.when(F.col("deserved"), "missed_flag").otherwise("false_flag")
     return (
-        windows.withColumns({"truth": truth, "deserved": rules.flagged(limits)})
-        .withColumns(as_delivered)
-        .where(rules.flagged(limits) != F.col("deserved"))
-        .select("ip", "window_start", "truth.*", "copies", error.alias("error"))
+        windows.withColumns({"truth": F.struct(*COUNTS, cause), "deserved": flagged})
+        .withColumns(as_seen)
+        .where(flagged != F.col("deserved"))
+        .select("ip", "window_start", "truth.*", error.alias("error"))
     )
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksieve.functions.clock import MINUTE, floor_div, micros
@@ -18,6 +18,18 @@ from clicksieve.session import materialize
 SLICE_MICROS = micros(2 * MINUTE)
 
 
+def own_and_next_slice(at: Column, width: int, hand_on: Column) -> Column:
+    """Place a row in its `slice` of time, and with `hand_on` also in the next with a null `at`.
+
+    Grouped by key, slice and `at`, all that a slice hands on becomes one row that sorts first.
+    A look back of at most `width` then never has to leave the slice.
+    """
+    number = floor_div(at, width)
+    own = F.struct(number.alias("slice"), at.alias("at"))
+    following = F.struct((number + 1).alias("slice"), F.lit(None).cast("long").alias("at"))
+    return F.inline(F.when(hand_on, F.array(own, following)).otherwise(F.array(own)))
+
+
 def with_running_max(
     rows: DataFrame, keys: Sequence[str], at: str, value: str, name: str, *, strict: bool = False
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from clicksieve.functions.clock import SECOND, spans_since_epoch
 from clicksieve.operators.events import is_click
 from clicksieve.operators.graphs import connected_components
-from clicksieve.operators.skew import join_back
+from clicksieve.operators.skew import join_back, spread
 from clicksieve.session import materialize
 
 # Where many addresses meet on one join key, a task takes about this many of them.
@@ -25,6 +25,9 @@ TILE_ROWS = 500
 
 _SLOT = ["category_id", "second"]
 
+# Equally crowded slots are ranked in this many lots. More lots give a tighter prefix.
+_LOTS = 8
+
 
 @dataclass(frozen=True)
 class SimilarityGraph:
@@ -44,9 +47,10 @@ class SimilarityGraph:
         """Similar addresses: `ip_a` < `ip_b`, `overlap`, `size_a`, `size_b` and `similarity`."""
         pairs = self.links
         for side in ("a", "b"):
-            twins = _as_side(self.members, side)
+            twins = self.members.select(*_side_columns(self.members.columns, side))
             pairs = _tiled_join(pairs, twins, [f"leader_{side}"], f"twins_{side}", f"ip_{side}")
-        a, b = (F.struct(F.col(f"ip_{s}").alias("ip"), F.col(f"size_{s}").alias("size")) for s in "ab")
+        a = F.expr("struct(ip_a AS ip, size_a AS size)")
+        b = F.expr("struct(ip_b AS ip, size_b AS size)")
         first, second = F.least(a, b), F.greatest(a, b)
         union = F.col("size_a") + F.col("size_b") - F.col("overlap")
         return pairs.where("leader_a != leader_b or ip_a < ip_b").select(
@@ -84,6 +88,23 @@ class SimilarityGraph:
         )
 
 
+@dataclass(frozen=True)
+class _Likeness:
+    """How much two sets must have in common: so many members, and such a share of their union."""
+
+    min_shared: int
+    threshold: Fraction
+
+    def reached(self, overlap: Column, size_a: Column, size_b: Column) -> Column:
+        union = size_a + size_b - overlap
+        close = overlap * self.threshold.denominator >= union * self.threshold.numerator
+        return (overlap >= self.min_shared) & close
+
+    def possible(self, overlap: Column, size: Column) -> Column:
+        """Whether a set that shares at most `overlap` can be like any other, even its subset."""
+        return self.reached(overlap, size, overlap)
+
+
 def lockstep_graph(
     events: DataFrame, min_shared: int = 10, threshold: Fraction = Fraction(1, 3)
 ) -> SimilarityGraph:
@@ -92,15 +113,15 @@ def lockstep_graph(
     Two are linked if they share at least `min_shared` such slots, and these make up at least
     `threshold` of the slots that either has.
     """
+    likeness = _Likeness(min_shared, threshold)
     second = spans_since_epoch("unix_time", SECOND).alias("second")
     slots = materialize(
         events.where(is_click()).select("ip", "category_id", second).distinct(), "slots"
     )
     crowds = slots.groupBy(*_SLOT).agg(F.count("*").alias("crowd")).where("crowd > 1")
-    shared = materialize(join_back(slots, crowds, _SLOT, "crowd"), "shared-slots")
-
-    def enough(overlap: Column, union: Column) -> Column:
-        return (overlap >= min_shared) & _at_least(overlap, union, threshold)
+    shared = materialize(
+        join_back(slots, materialize(crowds, "crowds"), _SLOT, "crowd"), "shared-slots"
+    )
 
     # Slots that nobody else has matter only by their number. The rest are compared by a 128-bit
     # fingerprint, which needs no task to hold the slots of an address.
@@ -110,35 +131,41 @@ def lockstep_graph(
         shared.groupBy("ip")
         .agg(F.count("*").alias("overlap"), fingerprint.alias("fingerprint"))
         .join(slots.groupBy("ip").agg(F.count("*").alias("size")), "ip")
-        .where(overlap >= min_shared)
+        .where(likeness.possible(overlap, size))
     )
     members = _fold_twins(addresses, ["size", "overlap", "fingerprint"])
-    compared = (F.col("ip") == F.col("leader")) & enough(overlap, size)
-    tokens = materialize(
-        join_back(shared, members, ["ip"], "overlap")
-        .where(compared)
-        .select("leader", "size", "twins", "overlap", *_SLOT, "crowd"),
-        "leader-slots",
+    leaders = members.where(F.col("ip") == F.col("leader"))
+
+    own = ("leader", "size", "twins")
+    among_twins = leaders.where(F.col("twins") > 1).select(
+        *_side_columns(own, "a"), *_side_columns(own, "b"), "overlap"
     )
+    links = _shared_slot_counts(_slots_of(leaders, shared), likeness).unionByName(among_twins)
+    alike = links.where(likeness.reached(overlap, F.col("size_a"), F.col("size_b")))
+    return SimilarityGraph(members.select("ip", "leader", "twins"), materialize(alike, "links"))
 
-    sides = [f"{name}_{side}" for side in "ab" for name in ("leader", "size", "twins")]
-    slots_a, slots_b = (_as_side(tokens, side, keep=_SLOT, only=("leader", "size")) for side in "ab")
-    between_leaders = (
-        _tiled_join(_prefix_candidates(tokens, enough), slots_a, ["leader_a"], "size_a", *_SLOT)
+
+def _slots_of(leaders: DataFrame, shared: DataFrame) -> DataFrame:
+    """The shared slots of the leaders. All addresses enter the join, so that it can spread any."""
+    loads = shared.groupBy("ip").count().join(leaders, "ip", "left")
+    led = join_back(shared, loads, ["ip"], "count").where(F.col("leader").isNotNull())
+    return materialize(led.select("leader", "size", "twins", *_SLOT, "crowd"), "leader-slots")
+
+
+def _shared_slot_counts(slots: DataFrame, likeness: _Likeness) -> DataFrame:
+    """The exact `overlap` of every pair of leaders that may be alike."""
+    candidates = _prefix_candidates(slots, likeness)
+    slots_a = slots.select(*_SLOT, *_side_columns(["leader", "size"], "a"))
+    slots_b = slots.select(*_SLOT, *_side_columns(["leader"], "b"))
+    return (
+        _tiled_join(candidates, slots_a, ["leader_a"], "size_a", *_SLOT)
         .join(slots_b, ["leader_b", *_SLOT], "left_semi")
-        .groupBy(*sides)
+        .groupBy(*candidates.columns)
         .agg(F.count("*").alias("overlap"))
     )
-    among_twins = members.where(compared & (F.col("twins") > 1)).select(
-        *(F.col(name[:-2]).alias(name) for name in sides), "overlap"
-    )
-    links = between_leaders.unionByName(among_twins).where(
-        enough(overlap, F.col("size_a") + F.col("size_b") - overlap)
-    )
-    return SimilarityGraph(members.select("ip", "leader", "twins"), materialize(links, "links"))
 
 
-def _prefix_candidates(tokens: DataFrame, enough) -> DataFrame:
+def _prefix_candidates(slots: DataFrame, likeness: _Likeness) -> DataFrame:
     """Pairs of leaders that may be similar, side `a` being the one with fewer slots.
 
     Take each leader's slots from the rarest to the most crowded. If two are similar, then from
@@ -148,21 +175,22 @@ def _prefix_candidates(tokens: DataFrame, enough) -> DataFrame:
     detection" (2008). Slots are ranked in tiers, so that those of a busy address need no sorting.
     """
     tier = ["leader", "crowd", "lot"]
-    tiered = tokens.withColumn("lot", F.pmod(F.xxhash64(*_SLOT), F.lit(8)))
+    tiered = slots.withColumn("lot", F.pmod(F.xxhash64(*_SLOT), F.lit(_LOTS)))
     from_here = Window.partitionBy("leader").orderBy(F.desc("crowd"), F.desc("lot"))
     tiers = tiered.groupBy(*tier).count().withColumn("left", F.sum("count").over(from_here))
     ranked = join_back(tiered, tiers, tier, "count")
 
     left, size = F.col("left"), F.col("size")
-    prefixes = materialize(ranked.where(enough(left, size)), "prefixes")
-    own, common = ("leader", "size", "twins", "left"), [*_SLOT, "crowd"]
-    smaller = _as_side(prefixes.where(enough(left, 2 * size - left)), "a", keep=common, only=own)
-    larger = _as_side(prefixes, "b", keep=common, only=own)
-    at_most = F.least("left_a", "left_b")
+    prefixes = materialize(ranked.where(likeness.possible(left, size)), "prefixes")
+    own, common = ("leader", "size", "twins", "left"), (*_SLOT, "crowd")
+    # The smaller side meets only sets of its own size or more, so a shorter prefix will do.
+    smaller = prefixes.where(likeness.reached(left, size, size))
+    side_a = smaller.select(*common, *_side_columns(own, "a"))
+    side_b = prefixes.select(*common, *_side_columns(own, "b"))
     return (
-        _tiled_join(smaller, larger, _SLOT, "crowd", "leader_b")
+        _tiled_join(side_a, side_b, _SLOT, "crowd", "leader_b")
         .where("size_a < size_b or (size_a = size_b and leader_a < leader_b)")
-        .where(enough(at_most, F.col("size_a") + F.col("size_b") - at_most))
+        .where(likeness.reached(F.least("left_a", "left_b"), F.col("size_a"), F.col("size_b")))
         .drop(*common, "left_a", "left_b")
         .distinct()
     )
@@ -181,50 +209,56 @@ def crawler_graph(
     candidate is verified exactly. A pair of similarity s is missed with probability
     (1 - s ** band_size) ** bands: by default 0.25% at the threshold, and less above it.
     """
+    likeness = _Likeness(1, threshold)
     addresses = (
         events.select("ip", "category_id")
         .distinct()
         .groupBy("ip")
         .agg(F.sort_array(F.collect_list("category_id")).alias("ids"), F.count("*").alias("size"))
         .where(F.col("size") >= min_categories)
+        .withColumn("fingerprint", F.sha2(F.col("ids").cast("string"), 256))
     )
-    members = _fold_twins(addresses, ["ids", "size"])
-    leaders = members.where(F.col("ip") == F.col("leader")).drop("ip")
+    members = _fold_twins(addresses, ["fingerprint"])
+    leaders = members.where(F.col("ip") == F.col("leader"))
+
+    among_twins = leaders.where("twins > 1").select("leader", "leader")
+    candidates = _band_candidates(leaders, likeness, bands, band_size).union(among_twins)
+    own = ("leader", "size", "twins", "ids")
+    links = (
+        candidates.join(leaders.select(*_side_columns(own, "a")), "leader_a")
+        .join(leaders.select(*_side_columns(own, "b")), "leader_b")
+        .withColumn("overlap", F.size(F.array_intersect("ids_a", "ids_b")).cast("long"))
+        .where(likeness.reached(F.col("overlap"), F.col("size_a"), F.col("size_b")))
+        .drop("ids_a", "ids_b")
+    )
+    return SimilarityGraph(members.select("ip", "leader", "twins"), links)
+
+
+def _band_candidates(
+    leaders: DataFrame, likeness: _Likeness, bands: int, band_size: int
+) -> DataFrame:
+    """Pairs of leaders that are close enough in size and agree in all hashes of some band."""
 
     def least_hash(row: int) -> Column:
         return F.array_min(F.transform("ids", lambda one: F.xxhash64("band", F.lit(row), one)))
 
     hashed = materialize(
-        leaders.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands)))).select(
-            "leader", "size", F.xxhash64(*map(least_hash, range(band_size))).alias("bucket")
-        ),
+        spread(leaders, "leader")
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .select("leader", "size", F.xxhash64(*map(least_hash, range(band_size))).alias("bucket")),
         "bands",
     )
     crowds = hashed.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
     met = materialize(join_back(hashed, crowds, ["bucket"], "crowd"), "shared-bands")
-    side_a, side_b = (_as_side(met, side, keep=["bucket", "crowd"]) for side in "ab")
-    candidates = (
+    side_a = met.select("bucket", "crowd", *_side_columns(["leader", "size"], "a"))
+    side_b = met.select("bucket", "crowd", *_side_columns(["leader", "size"], "b"))
+    return (
         _tiled_join(side_a, side_b, ["bucket"], "crowd", "leader_b")
         .where(F.col("leader_a") < F.col("leader_b"))
-        .where(_at_least(F.least("size_a", "size_b"), F.greatest("size_a", "size_b"), threshold))
+        .where(likeness.possible(F.least("size_a", "size_b"), F.greatest("size_a", "size_b")))
         .select("leader_a", "leader_b")
         .distinct()
-        .union(leaders.where("twins > 1").select("leader", "leader"))
-    )
-
-    overlap = F.col("overlap")
-    links = (
-        candidates.join(_as_side(leaders, "a"), "leader_a")
-        .join(_as_side(leaders, "b"), "leader_b")
-        .withColumn("overlap", F.size(F.array_intersect("ids_a", "ids_b")).cast("long"))
-        .where(_at_least(overlap, F.col("size_a") + F.col("size_b") - overlap, threshold))
-        .drop("ids_a", "ids_b")
     )
-    return SimilarityGraph(members.select("ip", "leader", "twins"), links)
-
-
-def _at_least(part: Column, whole: Column, share: Fraction) -> Column:
-    return part * share.denominator >= whole * share.numerator
 
 
 def _fold_twins(addresses: DataFrame, alike: Sequence[str]) -> DataFrame:
@@ -234,12 +268,9 @@ def _fold_twins(addresses: DataFrame, alike: Sequence[str]) -> DataFrame:
     return materialize(join_back(addresses, kinds, alike, "twins"), "twins")
 
 
-def _as_side(
-    rows: DataFrame, side: str, keep: Sequence[str] = (), only: Sequence[str] | None = None
-) -> DataFrame:
-    """One side of a self-join: columns other than `keep` get the suffix `_<side>`."""
-    own = [name for name in only or rows.columns if name not in keep]
-    return rows.select(*keep, *(F.col(name).alias(f"{name}_{side}") for name in own))
+def _side_columns(names: Sequence[str], side: str) -> list[Column]:
+    """Columns for one side of a self-join, with the suffix `_<side>`."""
+    return [F.col(name).alias(f"{name}_{side}") for name in names]
 
 
 def _tiled_join(
@@ -250,9 +281,7 @@ def _tiled_join(
     Both sides have a column `count`, at least the number of `dealt` rows of the key. Those rows
     are dealt to tiles by the hash of `deal_by`, and the `copied` rows go to every tile.
     """
-    tiles = F.ceil(F.col(count) / TILE_ROWS)
-    return (
-        copied.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        .join(dealt.withColumn("_tile", F.pmod(F.xxhash64(*deal_by), tiles)), [*keys, count, "_tile"])
-        .drop("_tile")
-    )
+    tile, tiles = [*keys, count, "_tile"], F.ceil(F.col(count) / TILE_ROWS)
+    copied = copied.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    dealt = dealt.withColumn("_tile", F.pmod(F.xxhash64(*deal_by), tiles))
+    return spread(copied, *tile).join(spread(dealt, *tile), tile).drop("_tile")

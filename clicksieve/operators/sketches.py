@@ -36,7 +36,8 @@ def estimate_window_categories(
     windows = aggregate_windows(
         events, shape, F.count("*").alias("events"), estimate.alias("categories_estimate")
     )
-    return windows.withColumn("by_categories", F.col("categories_estimate") > limits.categories_rate)
+    too_many = F.col("categories_estimate") > limits.categories_rate
+    return windows.withColumn("by_categories", too_many)
 
 
 def visitor_sketches(events: DataFrame, precision: int = 14) -> DataFrame:
@@ -62,10 +63,10 @@ def frequent_items(counts: DataFrame, key: str, count: str, capacity: int) -> Da
     grand total divided by `capacity` (Agarwal et al., "Mergeable summaries", 2012).
     """
     kept = counts.orderBy(F.desc(count), key).limit(capacity)
-    everything = Window.partitionBy(F.spark_partition_id())
-    full = F.count("*").over(everything) == capacity
-    floor = F.when(full, F.min(count).over(everything)).otherwise(0)
-    return kept.coalesce(1).withColumn(count, F.col(count) - floor)
+    summary = Window.partitionBy()
+    full = F.count("*").over(summary) == capacity
+    floor = F.when(full, F.min(count).over(summary)).otherwise(0)
+    return kept.withColumn(count, F.col(count) - floor)
 
 
 def build_bloom_filter(keys: DataFrame) -> DataFrame:

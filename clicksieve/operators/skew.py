@@ -40,6 +40,14 @@ def join_back(
     return salted_rows.join(salted_facts, [*keys, "_salt"], how).drop("_salt")
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition `rows` by `keys` for a step that multiplies them, or is slow for their size.
+
+    Adaptive execution merges partitions that hold few bytes, unless their number is given.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:
@@ -55,8 +63,9 @@ def top_rows(
 def latest_rows(
     rows: DataFrame, keys: Sequence[str], version: Column | str, *aggregates: Column
 ) -> DataFrame:
-    """The row with the greatest `version` of each key, beside any further `aggregates`."""
-    others = [name for name in rows.columns if name not in keys]
-    latest = F.max_by(F.struct(*others), version).alias("_latest")
-    grouped = rows.groupBy(*keys).agg(latest, *aggregates)
-    return grouped.select(*keys, "_latest.*", *grouped.columns[len(keys) + 1 :])
+    """The row with the greatest `version` of each key, beside any further `aggregates`.
+
+    Rows that tie must be copies. Each column is picked on its own, so unused ones are never read.
+    """
+    latest = (F.max_by(name, version).alias(name) for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*latest, *aggregates)

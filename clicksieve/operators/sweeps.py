@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksieve.functions import clock, rules
+from clicksieve.functions.literals import literal_table
 from clicksieve.operators.counts import tallies
-from clicksieve.operators.ordered import SLICE_MICROS
 from clicksieve.settings import DEFAULTS, RuleLimits
 
 
@@ -33,137 +33,104 @@ def trailing_peaks(
     """Each address's most events, and most distinct categories, in any span of `length`.
 
     `peak_time` is the end of the earliest span with the most events.
+
+    Time is cut into blocks as long as the span. All that a span holds when a block begins leaves
+    within that block, so each block knows its starting level and is swept on its own. A task
+    sorts only the distinct instants of one address and block, however many events share them.
     """
-    width = clock.micros(length)
-    timed = events.select("ip", "category_id", F.unix_micros("unix_time").alias("at"))
-    at = F.col("at")
-    stay = F.array(
-        _change(at, events=1, categories=0), _change(at + width, events=-1, categories=0)
-    )
-    changes = (
-        timed.select("ip", F.inline(stay))
-        .union(_category_changes(timed, width))
-        .groupBy("ip", "at")
-        .agg(F.sum("events").alias("events"), F.sum("categories").alias("categories"))
-        .withColumns(
-            {
-                "peak_events": F.col("events"),
-                "peak_categories": F.col("categories"),
-                "slice": clock.floor_div(at, SLICE_MICROS),
-            }
+    block = Window.partitionBy("ip", "block").orderBy("at")
+    whole_block = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def level(change: str) -> Column:
+        return F.sum(change).over(block) - F.sum(F.least(change, F.lit(0))).over(whole_block)
+
+    at_peak = F.col("events") == F.max("events").over(whole_block)
+    blocks = (
+        _span_changes(events, clock.micros(length))
+        .withColumns({"events": level("events"), "categories": level("categories")})
+        .withColumn("peak_at", F.when(at_peak, F.col("at")))
+        .groupBy("ip", "block")
+        .agg(
+            F.max("events").alias("events"),
+            F.min("peak_at").alias("at"),
+            F.max("categories").alias("categories"),
         )
     )
-    peaks = _merge_peaks(_merge_peaks(changes, ["ip", "slice"]), ["ip"])
-    over_limit = (F.col("peak_events") > limits.event_rate) | (
-        F.col("peak_categories") > limits.categories_rate
-    )
-    return peaks.select(
-        "ip",
-        "peak_events",
-        F.timestamp_micros("at").alias("peak_time"),
-        "peak_categories",
+    most_events, most_categories = F.max("events"), F.max("categories")
+    over_limit = (most_events > limits.event_rate) | (most_categories > limits.categories_rate)
+    return blocks.groupBy("ip").agg(
+        most_events.alias("peak_events"),
+        F.timestamp_micros(F.min_by("at", F.struct(-F.col("events"), "at"))).alias("peak_time"),
+        most_categories.alias("peak_categories"),
         over_limit.alias("over_limit"),
     )
 
 
-def _category_changes(timed: DataFrame, width: int) -> DataFrame:
-    """Where each category enters and leaves the trailing span of an address.
-
-    It cannot leave between two events of a block as long as the span, so the first and last
-    event of each block are enough.
-    """
-    in_order = Window.partitionBy("ip", "category_id").orderBy("block")
-    enters, leaves = F.col("enters"), F.col("leaves")
-    was_there = F.lag(leaves).over(in_order) > enters
-    stays_on = F.lead(enters).over(in_order) < leaves
-    stay = F.array(
-        _change(enters, events=0, categories=F.when(was_there, 0).otherwise(1)),
-        _change(leaves, events=0, categories=F.when(stays_on, 0).otherwise(-1)),
+def _span_changes(events: DataFrame, width: int) -> DataFrame:
+    """Where the `events` and `categories` in an address's trailing span change, and by how much."""
+    at, sign = F.col("at"), F.col("sign")
+    timed = events.select("ip", "category_id", F.unix_micros("unix_time").alias("time"))
+    enter_and_leave = F.inline(
+        F.array(_change(F.col("time"), sign=1), _change(F.col("time") + width, sign=-1))
     )
-    return (
-        timed.groupBy("ip", "category_id", clock.floor_div(F.col("at"), width).alias("block"))
-        .agg(F.min("at").alias("enters"), (F.max("at") + width).alias("leaves"))
-        .select("ip", stay.alias("stay"))
-        .select("ip", F.inline("stay"))
-        .where(F.col("categories") != 0)
+    block = clock.floor_div(at, width).alias("block")
+    of_events = (
+        timed.groupBy("ip", "time")
+        .count()
+        .select("*", enter_and_leave)
+        .select("ip", block, at, (sign * F.col("count")).alias("events"))
+        .withColumn("categories", F.lit(0))
     )
 
-
-def _merge_peaks(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge consecutive stretches of time into one per key.
-
-    A stretch has the net change of each measure, and the peak that the measure reaches relative
-    to its level at the start of the stretch. `at` is where the events first peak.
-    """
-    so_far = Window.partitionBy(*keys).orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    measures = ("events", "categories")
-    lifted = {
-        f"peak_{name}": F.sum(name).over(so_far) - F.col(name) + F.col(f"peak_{name}")
-        for name in measures
-    }
-    return (
-        stretches.withColumns(lifted)
-        .groupBy(*keys)
+    # In a block, a category leaves with its last event of the block before, and enters with its
+    # first of this one. If it enters before it leaves, it is there throughout.
+    enters, leaves = F.col("enters"), F.col("leaves")
+    throughout = F.array(_change(F.col("block") * width, events=0, categories=1))
+    with_gap = F.array(
+        _change(leaves, events=0, categories=-1), _change(enters, events=0, categories=1)
+    )
+    of_categories = (
+        timed.select("*", enter_and_leave)
+        .groupBy("ip", block, "category_id")
         .agg(
-            F.min_by("at", F.struct(-F.col("peak_events"), "at")).alias("at"),
-            *(F.sum(name).alias(name) for name in measures),
-            *(F.max(name).alias(name) for name in lifted),
+            F.min(F.when(sign > 0, at)).alias("enters"),
+            F.max(F.when(sign < 0, at)).alias("leaves"),
         )
+        .select("ip", "block", F.inline(F.when(enters <= leaves, throughout).otherwise(with_gap)))
+        .where(at.isNotNull())
     )
+    return of_events.unionByName(of_categories)
 
 
 def compare_shapes(
     events: DataFrame, shapes: Sequence[tuple[int, int]], limits: RuleLimits = DEFAULTS.limits
 ) -> DataFrame:
     """How many windows and flags each pair of window length and slide, in minutes, would give."""
+    shapes = sorted(set(shapes))
     shape = ["window_minutes", "slide_minutes"]
-    every_shape = F.inline(
-        F.array(*(F.struct(*map(F.lit, pair)) for pair in sorted(set(shapes))))
-    ).alias(*shape)
-
-    # From here on an address has at most one row per category and minute.
-    minute = F.col("minute")
-    seen_before = F.lag(minute).over(Window.partitionBy("ip", "category_id").orderBy(minute))
-    cells = (
-        events.groupBy(
-            "ip", "category_id", clock.spans_since_epoch("unix_time", clock.MINUTE).alias("minute")
-        )
-        .agg(*tallies())
-        .select("*", seen_before.alias("seen_before"))
-        .select("*", every_shape)
-    )
-
-    def window_after(start: Column) -> Column:
-        return clock.floor_div(start, F.col("slide_minutes")) + 1
-
-    enters, leaves = window_after(minute - F.col("window_minutes")), window_after(minute)
-    counts_as_new = F.greatest(enters, window_after(F.col("seen_before")))
-    hits, clicks = F.col("events"), F.col("clicks")
-    stay = F.array(
-        _change(enters, events=hits, clicks=clicks, categories=0),
-        _change(counts_as_new, events=0, clicks=0, categories=1),
-        _change(leaves, events=-hits, clicks=-clicks, categories=-1),
-    )
     measures = ("events", "clicks", "categories")
     in_order = Window.partitionBy(*shape, "ip").orderBy("at")
+    # Between two changes, all windows of an address have the same counts.
     runs = (
-        cells.select(*shape, "ip", F.inline(stay))
+        _window_changes(events, shapes)
         .groupBy(*shape, "ip", "at")
         .agg(*(F.sum(name).alias(name) for name in measures))
         .withColumns({name: F.sum(name).over(in_order) for name in measures})
         .withColumn("windows", F.lead("at").over(in_order) - F.col("at"))
-        .withColumn("views", hits - clicks)
-        .where(hits > 0)
+        .withColumn("views", F.col("events") - F.col("clicks"))
+        .where(F.col("events") > 0)
     )
     addresses = runs.groupBy(*shape, "ip").agg(
         F.sum("windows").alias("windows"),
         F.sum(F.when(rules.flagged(limits), F.col("windows"))).alias("flagged_windows"),
         F.max("events").alias("peak_events"),
     )
-    without_traffic = events.sparkSession.range(1, numPartitions=1).select(every_shape)
+    without_traffic = literal_table(
+        events.sparkSession, shapes, "window_minutes int, slide_minutes int"
+    )
     return (
         addresses.unionByName(without_traffic, allowMissingColumns=True)
-        .groupBy(*shape)
+        .groupBy(*(F.col(name).cast("int").alias(name) for name in shape))
         .agg(
             F.sum("windows").alias("windows"),
             F.sum("flagged_windows").alias("flagged_windows"),
@@ -172,3 +139,49 @@ def compare_shapes(
         )
         .fillna(0)
     )
+
+
+def _window_changes(events: DataFrame, shapes: Sequence[tuple[int, int]]) -> DataFrame:
+    """What each active minute of an address adds `at` its first window, and takes after its last.
+
+    A category is added only if no earlier minute still holds it there, and taken only if no later
+    minute already does.
+    """
+    same_category = Window.partitionBy("ip", "category_id").orderBy("minute")
+    minute = clock.spans_since_epoch("unix_time", clock.MINUTE).alias("minute")
+    cells = (
+        events.groupBy("ip", "category_id", minute)
+        .agg(*tallies())
+        .withColumn("earlier", F.lag("minute").over(same_category))
+        .withColumn("later", F.lead("minute").over(same_category))
+    )
+
+    hits, clicks = F.col("events"), F.col("clicks")
+    category_counts, changes = [], []
+    for index, (length, slide) in enumerate(shapes):
+        enters, leaves = _windows_holding("minute", length, slide)
+        _, earlier_leaves = _windows_holding("earlier", length, slide)
+        later_enters, _ = _windows_holding("later", length, slide)
+        added, taken = f"added_{index}", f"taken_{index}"
+        category_counts += [
+            (F.count("*") - F.count_if(earlier_leaves > enters)).alias(added),
+            (F.count("*") - F.count_if(later_enters < leaves)).alias(taken),
+        ]
+        shape = {"window_minutes": length, "slide_minutes": slide}
+        changes += [
+            _change(enters, **shape, events=hits, clicks=clicks, categories=F.col(added)),
+            _change(leaves, **shape, events=-hits, clicks=-clicks, categories=-F.col(taken)),
+        ]
+
+    minutes = cells.groupBy("ip", "minute").agg(
+        F.sum(hits).alias("events"), F.sum(clicks).alias("clicks"), *category_counts
+    )
+    # An address now has at most 1,440 rows a day. Gathering them here, before they are multiplied
+    # by the shapes, spares all later steps a shuffle.
+    return minutes.repartition("ip").select("ip", F.inline(F.array(*changes)))
+
+
+def _windows_holding(minute: str, length: int, slide: int) -> tuple[Column, Column]:
+    """The number of the first window that holds a minute, and of the first after it."""
+    start = F.col(minute)
+    return clock.floor_div(start - length, slide) + 1, clock.floor_div(start, slide) + 1

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,15 +19,21 @@ from clicksieve.functions.clock import (
 from clicksieve.operators import skew
 from clicksieve.operators.counts import count_windows, counts
 from clicksieve.operators.events import is_click
+from clicksieve.operators.ordered import SLICE_MICROS, own_and_next_slice
 from clicksieve.session import materialize
 from clicksieve.settings import DEFAULTS, RuleLimits, WindowShape
 
 
 def mark_invalid(
-    events: DataFrame, shape: WindowShape = DEFAULTS.window, limits: RuleLimits = DEFAULTS.limits
+    events: DataFrame,
+    shape: WindowShape = DEFAULTS.window,
+    limits: RuleLimits = DEFAULTS.limits,
+    only: Column | None = None,
 ) -> DataFrame:
     """Add `invalid`: whether any window that holds the event is flagged for its address.
 
+    All events count towards the verdicts, but with `only` just those that meet it are returned.
+
     Verdicts are reduced to one per address and pane, so every event meets at most one of them in
     an equi-join. Busy panes are listed even if they are clean, so that the join can spread them.
     """
@@ -39,7 +47,8 @@ def mark_invalid(
         .groupBy("ip", "_pane")
         .agg(F.max("invalid").alias("invalid"), F.min("events").alias("_load"))
     )
-    placed = events.withColumn("_pane", spans_since_epoch("unix_time", shape.pane))
+    wanted = events if only is None else events.where(only)
+    placed = wanted.withColumn("_pane", spans_since_epoch("unix_time", shape.pane))
     judged = skew.join_back(
         placed, materialize(verdicts, "verdicts"), ["ip", "_pane"], "_load", "left"
     )
@@ -85,6 +94,35 @@ def top_offenders(marked: DataFrame, count: int = 20) -> DataFrame:
     return ranked.select("event_date", "place", "ip", "invalid_clicks", "categories_hit")
 
 
+def repeated_clicks(events: DataFrame, within: timedelta) -> DataFrame:
+    """Per day and category: all `clicks`, the `repeated_clicks`, and the `repeating_ips`.
+
+    A click is repeated if its address clicked the same category at most `within` before. Of the
+    clicks in one instant, all but one are. Only distinct instants are ordered, slice by slice.
+    """
+    reach = micros(within)
+    width = max(reach, SLICE_MICROS)
+    instant = F.unix_micros("unix_time")
+    near_end = F.pmod(instant, F.lit(width)) >= width - reach
+    in_order = Window.partitionBy("ip", "category_id", "slice").orderBy("at")
+    follows_closely = F.col("at") - F.lag("latest").over(in_order) <= reach
+    repeats = F.col("repeats")
+    return (
+        events.where(is_click())
+        .select("*", own_and_next_slice(instant, width, near_end))
+        .groupBy("ip", "category_id", "slice", "at")
+        .agg(F.count("*").alias("clicks"), F.max(instant).alias("latest"))
+        .withColumn("repeats", F.col("clicks") - F.when(follows_closely, 0).otherwise(1))
+        .where(F.col("at").isNotNull())
+        .groupBy(utc_date(F.timestamp_micros("at")).alias("event_date"), "category_id")
+        .agg(
+            F.sum("clicks").alias("clicks"),
+            F.sum(repeats).alias("repeated_clicks"),
+            F.count_distinct(F.when(repeats > 0, F.col("ip"))).alias("repeating_ips"),
+        )
+    )
+
+
 def episodes(
     events: DataFrame, shape: WindowShape = DEFAULTS.window, limits: RuleLimits = DEFAULTS.limits
 ) -> DataFrame:

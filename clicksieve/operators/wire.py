@@ -9,24 +9,25 @@ Decoders keep the columns of their input and lose no row. They add the typed eve
     missing_field  one of the four fields is absent or null
     bad_time       `unix_time` is no integer, or is out of range for its unit
     bad_field      `category_id` is no 64-bit integer, or `ip` or `type` is no string
+    clock_ahead    only after `reject_future`: the event is dated too long after its arrival
 
-Producers write nearly all events in one *plain* layout: the four fields in order, with nothing to
-escape. One pattern match both validates such a text and yields its fields, at a fraction of the
-cost of parsing it. Every other text goes to the JSON parser, which would give the same result.
+Most texts are *plain* (see `plain_layout`) and are read by a pattern. All others go to the JSON
+parser, which would give the same result for the plain ones.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Collection
-from typing import Literal
+from collections.abc import Sequence
+from datetime import timedelta
+from typing import Literal, Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.functions.clock import SECOND, spans_since_epoch
+from clicksieve.functions.clock import SECOND, shift, spans_since_epoch
 from clicksieve.operators import strict_json
 from clicksieve.operators.events import EVENT_FIELDS
+from clicksieve.operators.plain_layout import BARE, EVERY_WRAPPING, PlainLayout, Wrapping
 from clicksieve.operators.strict_json import computed_once, exactly, is_present, struct_of
 
 EpochUnit = Literal["s", "ms", "auto"]
@@ -42,19 +43,10 @@ MAX_MILLIS = 9_999_999_999_999
 _UNCHECKED_EVENT = "struct<" + ", ".join(f"{name}: variant" for name in WIRE_TYPES) + ">"
 
 
-def _plain_layout(before: str, quote: str, after: str) -> str:
-    """The pattern of a plain event within fixed text, with one group per field."""
-    quote = re.escape(quote)
-    values = {"BIGINT": "(0|-?[1-9][0-9]{0,17})", "STRING": rf"{quote}([\w .:]*){quote}"}
-    fields = ", ?".join(f"{quote}{key}{quote}: ?{values[kind]}" for key, kind in WIRE_TYPES.items())
-    return rf"{re.escape(before)}\{{{fields}\}}{re.escape(after)}"
+class Decoder(Protocol):
+    """`decode_records` or `decode_lines`, with its unit fixed."""
 
-
-_PLAIN_LAYOUTS = {
-    "envelope": _plain_layout('{"schema":{"type":"string","optional":false},"payload":"', '\\"', '"}'),
-    "string": _plain_layout('"', '\\"', '"'),
-    "bare": _plain_layout("", '"', ""),
-}
+    def __call__(self, raw: DataFrame, /, *, skip_plain: bool = False) -> DataFrame: ...
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
@@ -67,13 +59,22 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return decoded.where("reason IS NOT NULL").drop(*EVENT_FIELDS, "unit", "wire_form")
 
 
-def decode_records(records: DataFrame, unit: EpochUnit = "s") -> DataFrame:
+def reject_future(decoded: DataFrame, lead: timedelta) -> DataFrame:
+    """Also reject the events that are dated more than `lead` after their `received_at`."""
+    ahead = F.col("unix_time") > shift("received_at", lead)
+    return decoded.withColumn("reason", F.coalesce("reason", F.when(ahead, "clock_ahead")))
+
+
+def decode_records(
+    records: DataFrame, unit: EpochUnit = "s", *, skip_plain: bool = False
+) -> DataFrame:
     """Decode the `value` of topic records, and tell its `wire_form`.
 
     A value is the bare event object, a JSON string that holds its text, or an envelope whose
     `payload` is either. With the unit `auto`, times too great for seconds are milliseconds.
+    `skip_plain` leaves out the plain records, for callers that want only the rejected ones.
     """
-    rows = _match_plain(records, _PLAIN_LAYOUTS.values())
+    rows = _match_plain(records, EVERY_WRAPPING, unit, skip_plain)
     rows = (
         strict_json.with_value(rows, "_record", "_unmatched")
         .selectExpr("*", "try_variant_get(_record, '$.payload') AS _payload")
@@ -98,9 +99,9 @@ def decode_records(records: DataFrame, unit: EpochUnit = "s") -> DataFrame:
     return _check_fields(rows, unit, fault="if(value IS NULL, 'no_value', NULL)")
 
 
-def decode_lines(lines: DataFrame, unit: EpochUnit = "s") -> DataFrame:
-    """Decode log lines that hold one bare event in `value`. Blank lines are skipped."""
-    rows = _match_plain(lines.where(F.col("value").rlike(r"\S")), [_PLAIN_LAYOUTS["bare"]])
+def decode_lines(lines: DataFrame, unit: EpochUnit = "s", *, skip_plain: bool = False) -> DataFrame:
+    """`decode_records` for log lines, which hold only bare events. Blank lines are skipped."""
+    rows = _match_plain(lines.where(F.col("value").rlike(r"\S")), [BARE], unit, skip_plain)
     rows = strict_json.with_value(rows, "_event", "_unmatched", _UNCHECKED_EVENT)
     fields = F.expr(f"coalesce(_plain, {_typed('_event')})").alias("_fields")
     return _check_fields(rows.select(*lines.columns, fields), unit)
@@ -136,24 +137,21 @@ def decode_array_files(files: DataFrame, unit: EpochUnit = "s") -> DataFrame:
     )
 
 
-def _match_plain(rows: DataFrame, layouts: Collection[str]) -> DataFrame:
-    """Add the fields of a `value` that has one of `layouts` as `_plain`, or else `_unmatched`.
+def _match_plain(
+    rows: DataFrame, wrappings: Sequence[Wrapping], unit: EpochUnit, skip: bool
+) -> DataFrame:
+    """Add the fields of a plain `value` as `_plain`, and any other `value` as `_unmatched`."""
+    layout = PlainLayout(wrappings, len(str(MAX_SECONDS if unit == "s" else MAX_MILLIS)))
+    text = F.col("value").cast("string")
+    if skip:
+        others = rows.where(~layout.matches(text))
+        return others.withColumns({"_plain": F.lit(None), "_unmatched": text})
 
-    The match is replaced by its comma-joined fields. Groups of the other layouts are empty, and
-    so are all groups of a text that has none of them.
-    """
-    width = len(WIRE_TYPES)
-    pattern = rf"(?s)\A(?:{'|'.join(layouts)}|.*)\z"
-    joined_fields = ",".join(
-        "".join(f"${group}" for group in range(field, width * len(layouts) + 1, width))
-        for field in range(1, width + 1)
-    )
     fields = {
         name: f"cast(_parts[{index}] AS {kind})"
         for index, (name, kind) in enumerate(WIRE_TYPES.items())
     }
-    parts = F.split(F.regexp_replace(F.col("value").cast("string"), pattern, joined_fields), ",")
-    return rows.withColumn("_parts", parts).selectExpr(
+    return rows.withColumn("_parts", layout.fields(text)).selectExpr(
         "* EXCEPT (_parts)",
         f"if(_parts[0] = '', NULL, {struct_of(**fields, complete='true')}) AS _plain",
         "if(_parts[0] = '', string(value), NULL) AS _unmatched",
@@ -161,7 +159,7 @@ def _match_plain(rows: DataFrame, layouts: Collection[str]) -> DataFrame:
 
 
 def _typed(event: str) -> str:
-    """The fields of a parsed event, each null if of the wrong type, and whether it is `complete`."""
+    """The fields of a parsed event, null where of the wrong type, and whether it is `complete`."""
     fields = {name: exactly(f"{event}.{name}", kind) for name, kind in WIRE_TYPES.items()}
     complete = " AND ".join(is_present(f"{event}.{name}") for name in WIRE_TYPES)
     return f"if({event} IS NULL, NULL, {struct_of(**fields, complete=complete)})"

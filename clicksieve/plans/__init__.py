@@ -1,8 +1,13 @@
 """Ready-made queries over a folder of the standard tables (see `clicksieve.schemas`).
 
-Each is a function of `(spark, data_dir)` that returns a DataFrame. What a query writes goes to a
-new folder under `spark.checkpoint.dir`; streaming jobs are fed by replaying the stored tables.
+Each is a function of `(spark, data_dir)` that returns a DataFrame; those that depend on limits,
+windows or lifetimes also take `settings`. What a query writes goes to a new folder under
+`spark.checkpoint.dir`, and streaming jobs are fed by replaying the stored tables. To run the same
+jobs on lasting paths, see `clicksieve.cli`.
 
-Where a result can be stated exactly, a constant `<QUERY>_SQL` beside the query states it in the
-plainest DuckDB SQL, with no regard for scale. The tests compare the two.
+Unless a query says otherwise, it leaves out events that lack a field, counts a redelivered record
+as often as it came, and compares addresses as exact text.
+
+Where a result can be stated exactly, a constant `<QUERY>_SQL` beside the query states it for the
+default settings in the plainest DuckDB SQL, with no regard for scale. The tests compare the two.
 """

@@ -7,11 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from clicksieve.functions.addresses import NARROW_CHARACTERS, WIDE_CHARACTERS
 from clicksieve.operators import behaviour, graphs, similarity
 from clicksieve.plans import sql
+from clicksieve.settings import DEFAULTS, DetectorSettings
 from clicksieve.sources.tables import read_events
 
 
 def ip_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each address over its whole history."""
+    """Each address over its whole history.
+
+    This is the first thing to look at when an address is in doubt: its counts, when it was active,
+    its favourite category, and as `category_entropy` how evenly it spreads over all of them, in
+    bits.
+    """
     return behaviour.profiles(read_events(spark, data_dir))
 
 
@@ -28,9 +34,15 @@ SELECT * EXCLUDE (category_ids) FROM (
     FROM weighted GROUP BY ip)"""
 
 
-def subnet_floods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The windows that several addresses of one subnet share, marking floods spread over them."""
-    return behaviour.subnet_windows(read_events(spark, data_dir))
+def subnet_floods(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """The windows that several addresses of one subnet share, marking floods spread over them.
+
+    A flood can stay under the event limit by using many neighbouring addresses. `spread_flood`
+    marks the IPv4 /24 networks that pass the limit while none of their addresses does.
+    """
+    return behaviour.subnet_windows(read_events(spark, data_dir), settings.window, settings.limits)
 
 
 SUBNET_FLOODS_SQL = f"""
@@ -44,9 +56,16 @@ SELECT array_to_string(octets[:3], '.') || '.0/24' AS subnet, make_timestamp(w)
 FROM plain GROUP BY subnet, w HAVING ips >= 2"""
 
 
-def address_spelling_evasion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The addresses that are written in several ways, and the flags that this hides."""
-    return behaviour.spelling_evasion(read_events(spark, data_dir))
+def address_spelling_evasion(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """The addresses that are written in several ways, and the flags that this hides.
+
+    The detectors compare addresses as text, so padding, quotes, case or a port split one sender's
+    counts. `hidden_windows` break a rule only if the spellings are counted together.
+    """
+    events = read_events(spark, data_dir)
+    return behaviour.spelling_evasion(events, settings.window, settings.limits)
 
 
 ADDRESS_SPELLING_EVASION_SQL = rf"""
@@ -60,7 +79,8 @@ spelt AS (
 joint AS (SELECT address, w, {sql.COUNTS} FROM placed JOIN spelt USING (ip) GROUP BY address, w),
 flags AS (SELECT address, w FROM joint WHERE {sql.FLAGGED}),
 hidden AS (
-    FROM flags EXCEPT SELECT address, w FROM (FROM windows WHERE {sql.FLAGGED}) JOIN spelt USING (ip))
+    FROM flags
+    EXCEPT SELECT address, w FROM (FROM windows WHERE {sql.FLAGGED}) JOIN spelt USING (ip))
 SELECT address, count(*) AS spellings, {sql.total("events")} AS events,
        (SELECT count(*) FROM flags WHERE flags.address = spelt.address) AS flagged_windows,
        (SELECT count(*) FROM hidden WHERE hidden.address = spelt.address) AS hidden_windows
@@ -68,7 +88,11 @@ FROM spelt GROUP BY address HAVING count(*) > 1"""
 
 
 def timing_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How steady the gaps between each address's actions are."""
+    """How steady the gaps between each address's actions are.
+
+    A script on a timer can be far too slow for the rate rule, but no person keeps the same gap in
+    seconds four times out of five. Such addresses are `steady`. It takes 20 gaps to be judged.
+    """
     return behaviour.gap_regularity(read_events(spark, data_dir))
 
 
@@ -85,7 +109,11 @@ GROUP BY ip HAVING gaps >= 20"""
 
 
 def clicks_without_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each address's clicks followed no view, or followed one too fast."""
+    """How many of each address's clicks followed no view, or followed one too fast.
+
+    A person sees an ad before clicking it. A click is unmatched if its address viewed nothing of
+    its category in the ten minutes before, and instant if it did so less than a second before.
+    """
     return behaviour.click_leads(read_events(spark, data_dir))
 
 
@@ -101,8 +129,33 @@ SELECT ip, count(*) AS clicks, count(*) - count(*) FILTER (seconds <= 600) AS un
 FROM leads GROUP BY ip"""
 
 
+def allowlist_candidates(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """The addresses that are flagged again and again although they click as people do.
+
+    The gateway of an office or a carrier breaks the category rule all day, and blocking it shuts
+    out everyone behind it. Check these addresses before giving any a lasting block.
+    """
+    return behaviour.flagged_but_human(read_events(spark, data_dir), settings)
+
+
+ALLOWLIST_CANDIDATES_SQL = f"""
+WITH {sql.EVENTS}, {sql.WINDOWS},
+flags AS (SELECT ip, count(*) AS flagged_windows FROM windows WHERE {sql.FLAGGED} GROUP BY ip),
+viewers AS (SELECT ip, count(*) AS views FROM e WHERE NOT click GROUP BY ip)
+SELECT ip, flagged_windows, views, clicks,
+       clicks - unmatched_clicks - instant_clicks AS considered_clicks
+FROM flags JOIN viewers USING (ip) JOIN ({CLICKS_WITHOUT_VIEW_SQL}) USING (ip)
+WHERE flagged_windows >= 10 AND clicks <= views AND 5 * considered_clicks >= 4 * clicks"""
+
+
 def category_click_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The buckets in which a category's clicks jump, with the address that clicked most."""
+    """The buckets in which a category's clicks jump, with the address that clicked most.
+
+    An attack on one advertiser may come from many addresses that each look harmless. It shows as a
+    bucket with at least 20 clicks, and more than the whole hour before it had.
+    """
     return behaviour.click_spikes(read_events(spark, data_dir))
 
 
@@ -125,7 +178,11 @@ WHERE clicks > previous_clicks"""
 
 
 def lockstep_ip_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of addresses that keep clicking the same category in the same second."""
+    """The pairs of addresses that keep clicking the same category in the same second.
+
+    That is a sign of one controller. A pair must share at least ten such slots, and a third of all
+    that either has. The result is exact, however crowded a slot or busy an address.
+    """
     pairs = similarity.lockstep_graph(read_events(spark, data_dir)).pairs()
     return pairs.withColumnsRenamed(
         {"overlap": "shared_slots", "size_a": "slots_a", "size_b": "slots_b"}
@@ -144,7 +201,11 @@ GROUP BY a.ip, b.ip, a.n, b.n HAVING count(*) >= 10 AND 4 * count(*) >= a.n + b.
 
 
 def botnet_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The addresses that chains of lockstep pairs connect, each with the name of its botnet."""
+    """The addresses that chains of lockstep pairs connect, each with the name of its botnet.
+
+    A botnet can then be blocked as a whole. It is named after its smallest address; `members` is
+    its size, and `partners` counts those directly in lockstep with this address.
+    """
     groups = similarity.lockstep_graph(read_events(spark, data_dir)).groups()
     return groups.withColumnRenamed("group", "botnet")
 
@@ -160,7 +221,11 @@ JOIN (SELECT ip, count(*) AS partners FROM edges GROUP BY ip) USING (ip)"""
 
 
 def dense_click_core(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dense core of addresses that jointly click the same targets, as a click farm does."""
+    """The dense core of addresses that jointly click the same targets, as a click farm does.
+
+    A target is a category in one bucket. The core is what remains when addresses with fewer than
+    five targets, and targets with fewer than three addresses, are removed again and again.
+    """
     return graphs.click_core(read_events(spark, data_dir))
 
 

@@ -1,4 +1,4 @@
-"""All ready-made queries by name."""
+"""All ready-made queries by name: the public functions of the modules in this package."""
 
 from __future__ import annotations
 
@@ -25,8 +25,18 @@ from clicksieve.plans import (
 Query = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (
-    *(detection, ingest, feed, windows, registry, lookup),
-    *(streams, reports, tuning, behaviour, estimates, learning),
+    detection,
+    ingest,
+    feed,
+    windows,
+    registry,
+    lookup,
+    streams,
+    reports,
+    tuning,
+    behaviour,
+    estimates,
+    learning,
 )
 
 QUERIES: dict[str, Query] = {
@@ -35,3 +45,8 @@ QUERIES: dict[str, Query] = {
     for name, member in vars(module).items()
     if inspect.isfunction(member) and inspect.getmodule(member) is module and name[0] != "_"
 }
+
+
+def takes_settings(query: Query) -> bool:
+    """Whether a query can be run with other limits, windows or lifetimes."""
+    return "settings" in inspect.signature(query).parameters

@@ -16,13 +16,12 @@ from clicksieve.operators import wire
 from clicksieve.operators.counts import COUNTS, TALLIES, with_category_count
 from clicksieve.plans import sql
 from clicksieve.session import scratch_folder
-from clicksieve.settings import DEFAULTS
+from clicksieve.settings import DEFAULTS, DetectorSettings
 from clicksieve.sinks.key_value import JournalWriter
 from clicksieve.sinks.registry import Registry
-from clicksieve.sinks.tables import AppendTable
 from clicksieve.sources import logs
 from clicksieve.sources.replay import Replay
-from clicksieve.sources.tables import read_events, read_for_parsing, read_table, stream_table
+from clicksieve.sources.tables import read_events, read_for_parsing, read_table
 from clicksieve.sources.topics import FolderTopic
 from clicksieve.streaming.detectors import (
     BucketDetector,
@@ -37,26 +36,33 @@ def _new_paths(spark: SparkSession) -> DetectorPaths:
     return DetectorPaths.under(scratch_folder(spark, "detector").path)
 
 
-def _judged(registry: Registry) -> DataFrame:
+def _judged(registry: Registry, settings: DetectorSettings) -> DataFrame:
     """The windows of a registry with `flagged`, and with their categories as text."""
     return with_category_count(registry.read()).withColumns(
-        {"flagged": rules.flagged(DEFAULTS.limits), "category_ids": category_text()}
+        {"flagged": rules.flagged(settings.limits), "category_ids": category_text()}
     )
 
 
-def _run_sliding_detector(spark: SparkSession, data_dir: str) -> SlidingDetector:
-    detector = SlidingDetector(spark, _new_paths(spark))
-    detector.run(stream_table(spark, data_dir, "topic_records"))
-    return detector
+def _whole_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_for_parsing(spark, data_dir, "topic_records", streaming=True)
 
 
 def _topic_by_day(spark: SparkSession, data_dir: str) -> Replay:
     return Replay.daily(read_table(spark, data_dir, "topic_records"), "received_at")
 
 
-def sliding_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registry that the sliding detector writes from the topic: every closed window."""
-    return _judged(_run_sliding_detector(spark, data_dir).registry).select(
+def sliding_detection_job(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """Run the sliding detector on the topic, and return the registry that it writes.
+
+    This is the main job from end to end: decode, quarantine, count, judge, and list the flagged.
+    The registry has a row per address and closed window, `flagged` or not, so that verdicts can
+    be audited later. The last windows of the topic are still open and therefore absent.
+    """
+    detector = SlidingDetector(spark, _new_paths(spark), settings)
+    detector.run(_whole_topic(spark, data_dir))
+    return _judged(detector.registry, settings).select(
         "ip", "window_start", "window_end", *TALLIES, "category_ids", "flagged"
     )
 
@@ -68,9 +74,17 @@ SELECT ip, make_timestamp(w) AS window_start, make_timestamp(w + {sql.WINDOW}) A
 FROM windows WHERE {sql.CLOSED}"""
 
 
-def sliding_detection_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lookup that the sliding detector writes from the topic: an entry per flagged window."""
-    return _run_sliding_detector(spark, data_dir).lookup.read().drop("write_id")
+def sliding_detection_lookup(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """Run the sliding detector on the topic, and return the lookup that ad servers block by.
+
+    Each flagged window gives an entry with the address's key and a summary of its counts. It is
+    written at the window's end and expires one lifetime later; expired entries are shown too.
+    """
+    detector = SlidingDetector(spark, _new_paths(spark), settings)
+    detector.run(_whole_topic(spark, data_dir))
+    return detector.lookup.read().drop("write_id")
 
 
 SLIDING_DETECTION_LOOKUP_SQL = f"""
@@ -80,12 +94,19 @@ SELECT 'bots_' || ip AS lookup_key, {sql.SUMMARY} AS summary,
 FROM windows WHERE {sql.CLOSED} AND {sql.FLAGGED}"""
 
 
-def sliding_detection_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registry of a sliding detector that gets the topic day by day and stops in between."""
-    detector = SlidingDetector(spark, _new_paths(spark))
+def sliding_detection_restart(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """The registry of a sliding detector that gets the topic day by day and stops in between.
+
+    This is the detector as a scheduled job. Open windows wait in the checkpoint, and each closed
+    one is written once. An event that arrives a day late counts only in windows still open then.
+    """
+    detector = SlidingDetector(spark, _new_paths(spark), settings)
     for stream in _topic_by_day(spark, data_dir):
         detector.run(stream)
-    return _judged(detector.registry).select("ip", "window_start", *TALLIES, "category_ids")
+    windows = _judged(detector.registry, settings)
+    return windows.select("ip", "window_start", *TALLIES, "category_ids")
 
 
 SLIDING_DETECTION_RESTART_SQL = f"""
@@ -101,9 +122,15 @@ SELECT ip, make_timestamp(w) AS window_start, events, clicks, views, category_id
 FROM counted WHERE {sql.CLOSED}"""
 
 
-def tumbling_detection_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closed totals of a bucket detector that gets the topic day by day, stopping between."""
-    detector = BucketDetector(spark, _new_paths(spark))
+def tumbling_detection_restart(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """The closed totals of a bucket detector that gets the topic day by day, stopping between.
+
+    Open totals wait in the checkpoint, so the stops change nothing. No event is too late: one
+    that finds its bucket closed opens a further total, which `last_received` tells apart.
+    """
+    detector = BucketDetector(spark, _new_paths(spark), settings)
     for stream in _topic_by_day(spark, data_dir):
         detector.run(stream)
     return detector.totals.read()
@@ -116,10 +143,16 @@ SELECT ip, make_timestamp(b) AS bucket_start, make_timestamp(closed) AS last_rec
 FROM sessions WHERE closed + {sql.WINDOW} <= (SELECT max(r) FROM e)"""
 
 
-def tumbling_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The members that the bucket detector adds to its two sets from the topic."""
-    detector = BucketDetector(spark, _new_paths(spark))
-    detector.run(stream_table(spark, data_dir, "topic_records"))
+def tumbling_detection_job(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """Run the bucket detector on the topic, and return every member that its two sets got.
+
+    When nothing more arrives for an address's bucket, its summary line joins the set `logs`, and
+    also `bots` if it breaks a rule. Equal lines are one member.
+    """
+    detector = BucketDetector(spark, _new_paths(spark), settings)
+    detector.run(_whole_topic(spark, data_dir))
     return detector.sets.members()
 
 
@@ -130,16 +163,20 @@ UNION SELECT 'bots', {sql.SUMMARY} FROM totals WHERE {sql.FLAGGED}"""
 
 
 def stream_wall_clock_idle_close(
-    spark: SparkSession, data_dir: str, idle_gap: timedelta = timedelta(seconds=2)
+    spark: SparkSession,
+    data_dir: str,
+    settings: DetectorSettings = DEFAULTS,
+    idle_gap: timedelta = timedelta(seconds=2),
 ) -> DataFrame:
     """The totals that close in real time, in one-second batches, after the topic falls silent.
 
-    A live detector waits ten minutes. Stored records arrive all at once, so any `idle_gap` gives
-    the same totals here, and a short one gives them sooner.
+    A detector that tells time by its input would hold them until traffic resumes. Live, this one
+    waits ten minutes. Stored records arrive all at once, so any `idle_gap` gives the same totals
+    here, and a short one gives them sooner.
     """
-    settings = replace(DEFAULTS, idle_gap=idle_gap)
-    detector = WallClockBucketDetector(spark, _new_paths(spark), settings)
-    detector.drain(stream_table(spark, data_dir, "topic_records"))
+    hurried = replace(settings, idle_gap=idle_gap)
+    detector = WallClockBucketDetector(spark, _new_paths(spark), hurried)
+    detector.drain(_whole_topic(spark, data_dir))
     totals = detector.totals.read().drop("last_received")
     return totals.withColumn("flagged", rules.flagged(settings.limits))
 
@@ -151,14 +188,20 @@ SELECT ip, make_timestamp(b) AS bucket_start, events, clicks, views, categories,
 FROM buckets"""
 
 
-def log_file_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the sliding detector on a watched folder of line logs, and sum up each address."""
+def log_file_detection_job(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """Run the sliding detector on a watched folder of line logs, for sites without a broker.
+
+    The archived logs are first put back into such a folder. The result sums up the registry: for
+    each address its closed `windows`, how many were flagged, and when the last of those ended.
+    """
     folder = scratch_folder(spark, "line-logs").path
     logs.restore_line_logs(read_for_parsing(spark, data_dir, "line_logs"), folder)
-    detector = SlidingDetector(spark, _new_paths(spark), decode=wire.decode_lines)
+    detector = SlidingDetector(spark, _new_paths(spark), settings, decode=wire.decode_lines)
     detector.run(logs.watch_lines(spark, folder))
     return (
-        _judged(detector.registry)
+        _judged(detector.registry, settings)
         .groupBy("ip")
         .agg(
             F.count("*").alias("windows"),
@@ -175,11 +218,17 @@ SELECT ip, count(*) AS windows, count(*) FILTER {sql.FLAGGED} AS flagged_windows
 FROM windows WHERE {sql.CLOSED} GROUP BY ip"""
 
 
-def array_log_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registry that a batch run over the archived array logs writes."""
+def array_log_backfill_job(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """Judge the archived array logs in batch, and return the registry that this writes.
+
+    This fills in the time before the live detector ran. An archive is complete, so all of its
+    windows are written. Flagged ones also go to the lookup, and bad input to the quarantine.
+    """
     decoded = wire.decode_array_files(read_for_parsing(spark, data_dir, "array_logs"))
-    registry = jobs.backfill(decoded, _new_paths(spark), delivery="array_logs")
-    return _judged(registry).select(
+    registry = jobs.backfill(decoded, _new_paths(spark), "array_logs", settings)
+    return _judged(registry, settings).select(
         "ip", "window_start", "window_date", *TALLIES, "category_ids", "flagged"
     )
 
@@ -191,21 +240,19 @@ SELECT ip, make_timestamp(w) AS window_start, window_start::DATE AS window_date,
 FROM windows"""
 
 
-def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_recovery(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
     """The windows that change when records quarantined for millisecond times are let back in.
 
     The topic is first loaded as if all producers sent seconds. Its quarantine is then decoded
     again with both units allowed, and what that recovers is merged into the registry.
     """
     paths = _new_paths(spark)
-    records = read_table(spark, data_dir, "topic_records")
-    registry = jobs.backfill(wire.decode_records(records), paths, delivery="topic_records")
-
-    quarantined = AppendTable(spark, paths.quarantine, records.schema).read()
-    recovered = wire.accepted(wire.decode_records(quarantined, unit="auto"))
-    commit = jobs.add_events(recovered, paths, delivery="recovered")
-    changed = with_category_count(registry.table.read_commit(commit))
-    flagged = rules.flagged(DEFAULTS.limits).alias("flagged")
+    records = read_for_parsing(spark, data_dir, "topic_records")
+    jobs.backfill(wire.decode_records(records), paths, "topic_records", settings)
+    changed = with_category_count(jobs.recover_millisecond_times(spark, paths, settings))
+    flagged = rules.flagged(settings.limits).alias("flagged")
     return changed.select("ip", "window_start", *COUNTS, flagged)
 
 
@@ -224,16 +271,19 @@ SELECT ip, make_timestamp(w) AS window_start, events, clicks, views, categories,
 FROM counted"""
 
 
-def live_topic_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_topic_subscription(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
     """The closed totals of a bucket detector that joins a running topic at its latest offsets.
 
     The topic is a folder that receives the stored records day by day. The detector subscribes
     once the first day is there, so it skips that backlog. It then stops after every day and
-    resumes where it was. With a broker, `KafkaTopic` takes the place of `FolderTopic`.
+    resumes where it was. With a broker, `KafkaTopic` takes the place of `FolderTopic`; either
+    can feed either detector.
     """
     feed, paths = _topic_by_day(spark, data_dir), _new_paths(spark)
     topic = FolderTopic(feed.path, bookmark=f"{paths.checkpoint}/bookmark")
-    detector = BucketDetector(spark, paths)
+    detector = BucketDetector(spark, paths, settings)
     for _ in feed.batches():
         detector.run(topic.subscribe(spark))
     return detector.totals.read()
@@ -250,16 +300,19 @@ topic_records AS (
 FROM ({TUMBLING_DETECTION_RESTART_SQL})"""
 
 
-def live_store_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_store_delivery(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
     """Every write that the two detectors send to an external store, with its lifetime.
 
-    The writer that they are given here keeps a journal; `RedisWriter` would go in its place.
+    Ad servers cannot query Parquet, so entries and members also go to a key-value store that
+    expires them. The writer given here keeps a journal; `RedisWriter` would go in its place.
     """
     journal = scratch_folder(spark, "store-journal").create()
     store = partial(JournalWriter, journal.uri())
-    records = stream_table(spark, data_dir, "topic_records")
+    records = _whole_topic(spark, data_dir)
     await_all(
-        detector(spark, _new_paths(spark), store=store).start(records)
+        detector(spark, _new_paths(spark), settings, store=store).start(records)
         for detector in (SlidingDetector, BucketDetector)
     )
     return JournalWriter.read(spark, journal.path)
@@ -271,12 +324,19 @@ FROM ({SLIDING_DETECTION_LOOKUP_SQL})
 UNION SELECT 'add_to_set', set_name, member, 10 FROM ({TUMBLING_DETECTION_JOB_SQL})"""
 
 
-def run_job_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each stored request, and run the detector that it names on the stored events."""
+def run_job_by_name(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """Check each stored request, and run the detector that it names on the stored events.
+
+    A request is a command line and a profile of limits. A faulty one gets the `status` that says
+    why, and costs no work. The others report how many windows they counted and flagged.
+    """
     return dispatch.run_requests(
         read_table(spark, data_dir, "job_requests"),
         read_table(spark, data_dir, "rule_profiles"),
         read_events(spark, data_dir),
+        settings,
     )
 
 

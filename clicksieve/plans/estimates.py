@@ -8,28 +8,50 @@ from pyspark.sql import functions as F
 from clicksieve.functions.addresses import listed_ip
 from clicksieve.operators import feed, similarity, sketches
 from clicksieve.session import save_table, scratch_folder
-from clicksieve.settings import DEFAULTS
+from clicksieve.settings import DEFAULTS, DetectorSettings
 from clicksieve.sources.tables import read_events, read_table
 
 
-def approx_window_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The category rule for every window, by an estimate of the distinct count."""
-    return sketches.estimate_window_categories(read_events(spark, data_dir)).drop("window_end")
+def approx_window_categories(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """The category rule for every window, by an estimate of the distinct count.
+
+    A sender that makes up category ids can grow an exact set without end. A sketch has a fixed
+    greatest size, and is as good as exact for counts near the limit.
+    """
+    events = read_events(spark, data_dir)
+    windows = sketches.estimate_window_categories(events, settings.window, settings.limits)
+    return windows.drop("window_end")
 
 
 def approx_unique_ips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch of visitors per day and category, and estimate all totals from these."""
+    """Store a sketch of visitors per day and category, and estimate all totals from these.
+
+    Distinct counts cannot be added up, but sketches can be merged. Reach over any days and
+    categories then needs no events, and is off by about one per cent. `level` tells by what a row
+    is grouped.
+    """
     daily = sketches.visitor_sketches(read_events(spark, data_dir))
     return sketches.visitor_estimates(save_table(daily, scratch_folder(spark, "visitors").path))
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly quantiles of the time that events take to arrive."""
+    """Hourly quantiles of the time that events take to arrive.
+
+    Once the upper ones pass the allowed delay, windows close without their last events. Each
+    quantile is a delay that occurred, in milliseconds, within 0.05% of the true rank.
+    """
     return feed.hourly_delay_quantiles(read_table(spark, data_dir, "ad_events"))
 
 
 def approx_blocklist_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a Bloom filter of all addresses ever listed, and screen the traffic with it."""
+    """Store a Bloom filter of all addresses ever listed, and screen the traffic with it.
+
+    At about two bytes per address the filter is small enough for every ad server, which then asks
+    the lookup only if an address is `maybe_listed`. That holds for all listed ones, and for about
+    0.4% of the others.
+    """
     ip = listed_ip(F.col("lookup_key"), DEFAULTS.key_prefix).alias("ip")
     listed = read_table(spark, data_dir, "lookup_writes").select(ip).dropna()
     bloom = save_table(sketches.build_bloom_filter(listed), scratch_folder(spark, "blocklist").path)
@@ -38,6 +60,11 @@ def approx_blocklist_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_crawlers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of wide-ranging addresses that walk nearly the same categories."""
+    """The pairs of wide-ranging addresses that walk nearly the same categories.
+
+    Copies of one crawler need not act at the same time. Addresses with 20 or more categories are
+    paired if they share 70% of all that either has. Every pair is verified exactly, and about one
+    in 400 at that very threshold is missed.
+    """
     pairs = similarity.crawler_graph(read_events(spark, data_dir)).pairs()
     return pairs.select("ip_a", "ip_b", F.col("overlap").alias("shared_categories"), "similarity")

@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicksieve.operators import feed
 from clicksieve.plans import sql
+from clicksieve.settings import DEFAULTS, DetectorSettings
 from clicksieve.sources.tables import read_events, read_table
 
 DELAY_CHOICES = (0, 10, 60, 600, 3600)
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each partition's lost and twice-read records; reading resumes after its `last_offset`."""
+    """Each partition's lost and twice-read records; reading resumes after its `last_offset`.
+
+    Records that are missing make windows too small, and repeated ones too large. `gaps` counts the
+    breaks in a partition's offsets, and `missing_offsets` all that they leave out.
+    """
     return feed.audit_offsets(read_table(spark, data_dir, "topic_records"))
 
 
@@ -28,9 +33,16 @@ SELECT partition_id, min(record_offset) AS first_offset, max(record_offset) AS l
 FROM steps GROUP BY partition_id"""
 
 
-def feed_quality_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Redeliveries, missing fields, unknown types and wrong clocks per hour of arrival."""
-    return feed.hourly_quality(read_table(spark, data_dir, "ad_events"))
+def feed_quality_by_hour(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """Redeliveries, missing fields, unknown types and wrong clocks per hour of arrival.
+
+    Each of these distorts the verdicts, so a jump in flags should first be looked up here.
+    `rows_received` includes copies, while all other counts take a record once. It is `delayed` if
+    it took longer than windows wait.
+    """
+    return feed.hourly_quality(read_table(spark, data_dir, "ad_events"), settings.allowed_delay)
 
 
 FEED_QUALITY_BY_HOUR_SQL = f"""
@@ -45,9 +57,16 @@ SELECT make_timestamp({sql.floor("epoch_us(received_at)", sql.HOUR)}) AS hour_st
 FROM ad_events GROUP BY hour_start"""
 
 
-def redelivery_misjudgements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The windows that redelivered records get wrongly flagged or wrongly cleared."""
-    return feed.verdicts_changed_by_copies(read_events(spark, data_dir))
+def redelivery_misjudgements(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """The windows that redelivered records get wrongly flagged or wrongly cleared.
+
+    Removing copies from a stream takes state for every record. This shows what that would buy:
+    each such window with its true counts, its surplus `copies` and the kind of `error`.
+    """
+    events = read_events(spark, data_dir)
+    return feed.verdicts_changed_by_copies(events, settings.window, settings.limits)
 
 
 REDELIVERY_MISJUDGEMENTS_SQL = f"""
@@ -59,8 +78,35 @@ SELECT ip, make_timestamp(w) AS window_start, events, clicks, views, categories,
 FROM once JOIN delivered USING (ip, w) WHERE flagged <> {sql.FLAGGED}"""
 
 
+def late_event_misjudgements(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """The windows that are wrongly flagged or wrongly cleared because events came too late.
+
+    Most late events change no verdict. These windows are where they do, and so tell which dates
+    of the registry are worth rebuilding. Each has its true counts and the kind of `error`.
+    """
+    return feed.verdicts_changed_by_delay(read_events(spark, data_dir), settings)
+
+
+LATE_EVENT_MISJUDGEMENTS_SQL = f"""
+WITH {sql.EVENTS}, {sql.WINDOWS},
+seen AS (
+    SELECT ip, w, events AS in_time, {sql.FLAGGED} AS flagged
+    FROM (SELECT ip, w, {sql.COUNTS} FROM placed
+          WHERE r < w + {sql.WINDOW + sql.DELAY} GROUP BY ip, w))
+SELECT ip, make_timestamp(w) AS window_start, events, clicks, views, categories,
+       events - coalesce(in_time, 0) AS late_events,
+       if(flagged, 'false_flag', 'missed_flag') AS error
+FROM windows LEFT JOIN seen USING (ip, w) WHERE coalesce(flagged, false) <> {sql.FLAGGED}"""
+
+
 def allowed_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many events would miss one or both of their windows under each allowed delay."""
+    """How many events would miss one or both of their windows under each allowed delay.
+
+    Waiting longer loses fewer events but blocks bots later; this is the evidence for that choice.
+    Windows close as they do in a stream, by the greatest event time that has arrived so far.
+    """
     losses = feed.losses_by_delay(read_events(spark, data_dir), DELAY_CHOICES)
     return losses.withColumnsRenamed({"missed_some": "missed_one", "missed_all": "missed_both"})
 

@@ -12,7 +12,7 @@ from clicksieve.operators.events import EVENT_FIELDS, with_counters
 from clicksieve.plans import sql
 from clicksieve.session import scratch_folder
 from clicksieve.sources import logs
-from clicksieve.sources.tables import read_events, read_for_parsing, stream_table
+from clicksieve.sources.tables import read_events, read_for_parsing, read_table
 from clicksieve.sources.topics import FolderTopic
 from clicksieve.streaming import publish
 
@@ -20,7 +20,11 @@ _POSITION = ("partition_id", "record_offset")
 
 
 def read_line_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a folder of line logs into a table of events, with the bad lines in a quarantine."""
+    """Load a folder of line logs into a table of events, so that they are parsed only once.
+
+    The archived logs are first put back into such a folder. A line that is no good event goes to
+    a quarantine with its text and the reason, and its neighbours are unaffected.
+    """
     folder = scratch_folder(spark, "line-logs")
     files = (folder / "files").path
     logs.restore_line_logs(read_for_parsing(spark, data_dir, "line_logs"), files)
@@ -33,7 +37,11 @@ WITH {sql.LINE_EVENTS} SELECT make_timestamp(t) AS unix_time, category_id, ip, t
 
 
 def read_array_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load array logs into a table of events, with bad files and elements in a quarantine."""
+    """Load logs that are one JSON array each into a table of events.
+
+    A broken file is quarantined whole, so that loading its repaired copy counts nothing twice.
+    In a sound file, only the bad elements are.
+    """
     decoded = wire.decode_array_files(read_for_parsing(spark, data_dir, "array_logs"))
     return jobs.load_events(decoded, scratch_folder(spark, "array-logs").path)["events"]
 
@@ -43,10 +51,14 @@ WITH {sql.ARRAY_EVENTS} SELECT make_timestamp(t) AS unix_time, category_id, ip,
 
 
 def publish_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every log line to a three-partition topic, and read the records back."""
+    """Publish every log line to a three-partition topic, and read the records back.
+
+    Lines are wrapped in an envelope as they are, even blank or broken ones; judging them is left
+    to the subscriber. `payload` is what unwrapping the written `value` gives.
+    """
     folder = scratch_folder(spark, "publish")
     topic = FolderTopic((folder / "topic").path)
-    files = stream_table(spark, data_dir, "line_logs")
+    files = read_for_parsing(spark, data_dir, "line_logs", streaming=True)
     publish.publish_lines(files, topic, (folder / "checkpoint").path)
 
     value = F.col("value").cast("string")
@@ -60,7 +72,11 @@ WITH {sql.LINES} SELECT file_id, line_no, line AS payload FROM lines"""
 
 
 def wire_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event in every topic record that holds one, and the wire form in which it came."""
+    """The typed event in every topic record that holds one, with the record's position.
+
+    Producers send the `bare` object, a JSON `string` of it, or an `envelope` around either;
+    `wire_form` tells which. `wire_quarantine` has all other records.
+    """
     decoded = wire.decode_records(read_for_parsing(spark, data_dir, "topic_records"))
     return wire.accepted(decoded).select(*_POSITION, "wire_form", *EVENT_FIELDS)
 
@@ -74,9 +90,14 @@ FROM e"""
 
 
 def wire_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the undecodable topic records with their bytes, and list them with the reason."""
-    decoded = wire.decode_records(read_for_parsing(spark, data_dir, "topic_records"))
-    stored = jobs.quarantine(decoded, scratch_folder(spark, "quarantine").path, "topic_records")
+    """Store the undecodable topic records with their bytes, and list them with the reason.
+
+    A faulty producer then shows up by position and `reason` (see `operators.wire`), and its
+    records can be decoded again once the fault is understood.
+    """
+    records = read_table(spark, data_dir, "topic_records")
+    doubtful = wire.decode_records(records, skip_plain=True)
+    stored = jobs.quarantine(doubtful, scratch_folder(spark, "quarantine").path, "topic_records")
     return stored.select(*_POSITION, "reason", F.length("value").cast("long").alias("value_bytes"))
 
 
@@ -97,7 +118,12 @@ WHERE reason IS NOT NULL"""
 
 
 def epoch_unit_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time of every event in a topic whose producers mix seconds and milliseconds."""
+    """The time of every event in a topic whose producers mix seconds and milliseconds.
+
+    Any one unit would lose the other's events. A number too great for seconds is therefore read as
+    milliseconds, and `unit` tells which it was. The instant is also given back in both units. To
+    fix the unit instead, pass it to `wire.decode_records`.
+    """
     decoded = wire.decode_records(read_for_parsing(spark, data_dir, "topic_records"), unit="auto")
     return wire.accepted(decoded).select(
         *_POSITION,
@@ -119,7 +145,12 @@ FROM scaled"""
 
 
 def wire_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the events as JSON lines, and return each line with what parsing it gives back."""
+    """Export the events as JSON lines, and return each line with what parsing it gives back.
+
+    The export can be replayed into a detector, for instance to try new limits on old traffic. The
+    wire format has whole seconds, so fractions are cut off. `wire.encode_event` also writes the
+    string and envelope forms.
+    """
     lines = read_events(spark, data_dir).select("record_id", wire.encode_event().alias("value"))
     lines.select("value").write.text(scratch_folder(spark, "export").path)
     fields = ", ".join(f"{name} {kind}" for name, kind in wire.WIRE_TYPES.items())
@@ -130,14 +161,18 @@ def wire_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 WIRE_ENCODE_SQL = f"""
 WITH {sql.EVENTS}
 SELECT record_id,
-       json_object('unix_time', seconds, 'category_id', category_id, 'ip', ip, 'type', type)::VARCHAR
-           AS value,
+       json_object('unix_time', seconds, 'category_id', category_id,
+                   'ip', ip, 'type', type)::VARCHAR AS value,
        seconds AS epoch_seconds, category_id, ip, type
 FROM (SELECT *, {sql.floor("t", sql.SECOND)} // {sql.SECOND} AS seconds FROM e)"""
 
 
 def event_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each event as the counter row that windows add up, with its summary line."""
+    """Each event as the counter row that windows add up, with its summary line.
+
+    It shows how the detectors see an event: as one of `events`, and as one of either `clicks` or
+    `views`. Every type but the exact text `click` is a view.
+    """
     counters = with_counters(read_events(spark, data_dir))
     return counters.select("record_id", "unix_time", "ip", "category_id", *TALLIES, "summary")
 

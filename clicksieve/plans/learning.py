@@ -18,6 +18,7 @@ from clicksieve.operators.counts import count_buckets, count_windows, with_categ
 from clicksieve.operators.versions import current_windows
 from clicksieve.plans import sql
 from clicksieve.session import materialize, save_table, scratch_folder
+from clicksieve.settings import DEFAULTS, DetectorSettings
 from clicksieve.sources.tables import read_events, read_table, stream_table
 from clicksieve.streaming.scoring import ScoredWindows
 
@@ -27,7 +28,9 @@ log = logging.getLogger(__name__)
 def bot_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from the verdicts, and score every address with the saved and reloaded model.
 
-    Its quality on the holdout addresses is logged, and stored beside the model.
+    Combining several traits catches bots that stay under each fixed limit. `bot_score` runs from 0
+    to 1 and rests on behaviour alone. The model's quality on the holdout addresses is logged, and
+    stored beside it.
     """
     folder = scratch_folder(spark, "classifier")
     labels = read_table(spark, data_dir, "ip_labels")
@@ -50,7 +53,11 @@ def bot_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on the stored registry, then score the windows of the event stream as they close."""
+    """Train on the stored registry, then score the windows of the event stream as they close.
+
+    This puts a graded `bot_score` in the place of the rules' yes or no. The model sees only the
+    counts of a window, so the registry is all that it needs for training.
+    """
     folder = scratch_folder(spark, "scoring")
     model, output, checkpoint = ((folder / name).path for name in ("model", "scores", "checkpoint"))
     windows = with_category_count(current_windows(read_table(spark, data_dir, "window_registry")))
@@ -62,9 +69,15 @@ def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.table.read()
 
 
-def learned_rule_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three limits that best reproduce the training verdicts, and how they fare on holdout."""
-    windows = count_windows(read_events(spark, data_dir))
+def learned_rule_limits(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """The three limits that best reproduce the training verdicts, and how they fare on holdout.
+
+    Unlike a model, fitted limits keep every flag easy to explain. The one row is the best by F1
+    among all 36,000 combinations of `models.limits.GRID`.
+    """
+    windows = count_windows(read_events(spark, data_dir), settings.window)
     return fit_limits(windows, read_table(spark, data_dir, "ip_labels"))
 
 
@@ -79,7 +92,8 @@ grid AS (
     FROM range(25, 1001, 25) x(a), range(1, 31) y(b), range(1, 31) z(c)),
 judged AS (
     SELECT grid.*, holdout, is_bot::INT AS bot,
-           (events > event_rate OR ratio > click_view_rate OR categories > categories_rate)::INT AS hit
+           (events > event_rate OR ratio > click_view_rate
+            OR categories > categories_rate)::INT AS hit
     FROM grid LEFT JOIN peaks ON true)
 SELECT event_rate, click_view_rate, categories_rate,
        2 * {sql.total("hit * bot", "NOT holdout")}
@@ -90,14 +104,24 @@ FROM judged GROUP BY 1, 2, 3 ORDER BY train_f1 DESC, 1 DESC, 2 DESC, 3 DESC LIMI
 
 
 def behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each address in one of six kinds of behaviour, whose centres are saved."""
+    """Each address in one of six kinds of behaviour, whose centres are saved.
+
+    No verdicts are used, so a small cluster far from the others can reveal a kind of bot that
+    nobody has labelled yet. `distance` is how far the address lies from its cluster's mean.
+    """
     centres = scratch_folder(spark, "cluster-centres").path
     return unsupervised.cluster_addresses(read_events(spark, data_dir), centres)
 
 
-def bucket_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each address's bucket lies from the usual bucket."""
-    buckets = count_buckets(read_events(spark, data_dir)).drop("events")
+def bucket_anomaly_scores(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """How far each address's bucket lies from the usual bucket.
+
+    It needs neither verdicts nor limits. The score allows for how clicks, views and categories
+    usually go together, so an odd mix stands out even if no single count is large.
+    """
+    buckets = count_buckets(read_events(spark, data_dir), settings.bucket_minutes).drop("events")
     return unsupervised.with_anomaly_score(buckets)
 
 
@@ -122,7 +146,11 @@ FROM centred, spread"""
 
 
 def category_path_surprise(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How unlikely each address's moves between categories are, given everyone's moves."""
+    """How unlikely each address's moves between categories are, given everyone's moves.
+
+    People follow well-trodden paths, while crawlers and random clickers do not. `surprise` is the
+    mean number of bits that one of the address's `moves` costs.
+    """
     return unsupervised.path_surprise(read_events(spark, data_dir))
 
 
@@ -141,7 +169,11 @@ FROM made JOIN model USING (a, b) GROUP BY ip"""
 
 
 def suspicion_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each clicking address's suspicion, spread from the verdicts through shared categories."""
+    """Each clicking address's suspicion, spread from the verdicts through shared categories.
+
+    Bots tend to click where other bots click. After ten iterations, the `score` from 0 to 1 ranks
+    the addresses that are not `known` by which to check first. Holdout verdicts are not used.
+    """
     labels = read_table(spark, data_dir, "ip_labels")
     return propagate_suspicion(read_events(spark, data_dir), labels)
 

@@ -10,13 +10,18 @@ from clicksieve.functions.summaries import parse_count_summary
 from clicksieve.operators import blocking, expiry
 from clicksieve.plans import sql
 from clicksieve.session import scratch_folder
+from clicksieve.settings import DEFAULTS, DetectorSettings
 from clicksieve.sinks.lookup import LatestLookupTable
 from clicksieve.sources.replay import Replay
 from clicksieve.sources.tables import read_events, read_table
 
 
 def lookup_first_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requests that the lookup accepted, each with the number that it then turned away."""
+    """The requests that the lookup accepted, each with the number that it then turned away.
+
+    The store keeps a key's first write until it expires, and a refused write prolongs nothing.
+    Replaying the requests by that rule recovers the entries, which the store has long forgotten.
+    """
     return expiry.first_writes(read_table(spark, data_dir, "lookup_writes"))
 
 
@@ -28,7 +33,11 @@ FROM entries"""
 
 
 def lookup_active_at(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entries that were alive at the start of each hour in which the lookup was written."""
+    """The entries that were alive at the start of each hour in which the lookup was written.
+
+    It answers why an address was blocked at the moment `as_of`: the entry's summary has the counts
+    that got it listed.
+    """
     requests = read_table(spark, data_dir, "lookup_writes")
     moments = requests.select(floor_time("written_at", HOUR).alias("as_of")).distinct()
     alive = expiry.alive_at(expiry.first_writes(requests), moments, HOUR)
@@ -45,7 +54,12 @@ FROM moments JOIN entries ON written <= moment AND moment < expires"""
 
 
 def lookup_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the requests day by day into a table with the newest entry of each address."""
+    """Upsert the requests day by day into a table with the newest entry of each address.
+
+    This is the lookup as a lasting table, where the latest verdict wins and prefixed and bare keys
+    meet. `writes` counts an address's requests, and `active` tells whether its entry was alive
+    when the last of all requests was made.
+    """
     table = LatestLookupTable(spark, scratch_folder(spark, "lookup").path)
     days = Replay.daily(read_table(spark, data_dir, "lookup_writes"), "written_at")
     for delivery, requests in days.batches():
@@ -63,7 +77,11 @@ QUALIFY row_number() OVER (PARTITION BY ip ORDER BY written DESC, write_id DESC)
 
 
 def membership_set_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The members of every life of the two expiring sets."""
+    """The members of every life of the two expiring sets.
+
+    Every addition keeps its whole set alive, so a member can stay far longer than the nominal
+    lifetime. This shows how long: a life runs from `alive_from` until a pause lets the set expire.
+    """
     return expiry.set_lifetimes(read_table(spark, data_dir, "set_writes").distinct())
 
 
@@ -83,7 +101,11 @@ WINDOW whole AS (PARTITION BY set_name, life)"""
 
 
 def summary_text_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct set member, read back into an address and its counts."""
+    """Each distinct set member, read back into an address and its counts.
+
+    The sets keep nothing but summary lines; this makes that history queryable. A line that does
+    not fit the format as a whole is not `parsed` and has only nulls.
+    """
     members = read_table(spark, data_dir, "set_writes").select("set_name", "member").distinct()
     return members.withColumns(parse_count_summary(F.col("member")))
 
@@ -102,9 +124,15 @@ SELECT set_name, member, found.events <> '' AS parsed, if(parsed, found.ip, NULL
 FROM matched"""
 
 
-def blocked_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each address's traffic arrived while the lookup listed it."""
-    listed = blocking.listings(read_table(spark, data_dir, "lookup_writes"))
+def blocked_traffic(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """How much of each address's traffic arrived while the lookup listed it.
+
+    It measures what the lookup achieves. Every request counts here, so overlapping ones prolong a
+    block. Addresses of which nothing was blocked are left out.
+    """
+    listed = blocking.listings(read_table(spark, data_dir, "lookup_writes"), settings.key_prefix)
     return blocking.blocked_totals(read_events(spark, data_dir), listed)
 
 

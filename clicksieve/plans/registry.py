@@ -28,7 +28,12 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registry_merge_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the events into a copy of the registry; `action` tells what that did to a window."""
+    """Merge the events into a copy of the registry; `action` tells what that did to a window.
+
+    This is how late or backfilled events reach windows that were written long ago: counts are
+    added and category sets united. A window is `inserted`, `updated` or `kept`, and only the first
+    two kinds are written again.
+    """
     registry = Registry(spark, scratch_folder(spark, "registry").path)
     registry.load(read_table(spark, data_dir, "window_registry"), delivery="window_registry")
     merge = registry.merge(read_events(spark, data_dir), delivery="ad_events")
@@ -57,7 +62,11 @@ FROM parts GROUP BY ip, w"""
 
 
 def registry_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the registry with only the latest version of each window, and return that."""
+    """Rewrite the registry with only the latest version of each window, and return that.
+
+    An append-only registry gathers small files and superseded rows that every reader pays for. The
+    new one has few sorted files per date; `rows_dropped` counts what each row replaced.
+    """
     stored = read_table(spark, data_dir, "window_registry")
     return compact(stored, scratch_folder(spark, "registry").path).select(
         *WINDOW_KEY,
@@ -78,7 +87,11 @@ FROM latest"""
 
 
 def registry_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each address's daily totals from the registry, counting no event twice."""
+    """Write each address's daily totals from the registry, counting no event twice.
+
+    Windows overlap, so only those that follow each other seamlessly are added up. The totals are
+    small enough to be kept long after the windows have expired.
+    """
     totals = versions.daily_totals(_current(spark, data_dir))
     return save_table(totals, scratch_folder(spark, "daily-totals").path)
 
@@ -93,7 +106,11 @@ FROM stored WHERE w % {sql.WINDOW} = 0 GROUP BY ip, window_date"""
 
 
 def registry_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the stored windows again under every profile of limits."""
+    """Judge the stored windows again under every profile of limits.
+
+    It shows what a change of limits would have flagged, by rule, window and address, at a fraction
+    of the cost of reading the events. Profiles that lack a limit are left out.
+    """
     profiles = tuning.complete_profiles(read_table(spark, data_dir, "rule_profiles"))
     return tuning.rescore(with_category_count(_current(spark, data_dir)), profiles)
 
@@ -109,7 +126,12 @@ FROM profiles LEFT JOIN stored ON true GROUP BY profile_id"""
 
 
 def registry_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored windows which prove that a neighbouring window is lost or short."""
+    """The stored windows which prove that a neighbouring window is lost or short.
+
+    Every event of a window also counts in the one before or after it. A window with more events
+    than its `neighbours` together, or with `orphan_categories` that neither has, marks a date to
+    rebuild.
+    """
     return versions.unsupported_windows(_current(spark, data_dir))
 
 

@@ -2,27 +2,42 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clicksieve import jobs
-from clicksieve.operators import traffic
+from clicksieve.operators import networks, traffic
 from clicksieve.operators.counts import flag_windows
+from clicksieve.operators.events import is_click
 from clicksieve.plans import sql
 from clicksieve.session import scratch_folder
+from clicksieve.settings import DEFAULTS, DetectorSettings
 from clicksieve.sources.tables import read_events, read_table
 
+# A further click on the same category within this span is not billed.
+DOUBLE_CLICK_SPAN = timedelta(seconds=5)
+
 _MARKED = f"""{sql.EVENTS}, {sql.WINDOWS},
     flags AS (FROM windows WHERE {sql.FLAGGED}),
     marked AS (
-        SELECT *, make_timestamp(t)::DATE AS event_date,
-               EXISTS (FROM flags WHERE flags.ip = e.ip AND w <= t AND t < w + {sql.WINDOW}) AS invalid
+        SELECT *, make_timestamp(t)::DATE AS event_date, EXISTS (
+            FROM flags WHERE flags.ip = e.ip AND w <= t AND t < w + {sql.WINDOW}) AS invalid
         FROM e)"""
 
 
-def clean_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the event log into clean, bot and incomplete rows, and return the clean table."""
+def clean_traffic(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """Split the event log into clean, bot and incomplete rows, and return the clean table.
+
+    Billing and analytics can then read that table alone. An event is bot traffic if a window that
+    holds it is flagged for its address; the address's other events stay clean. Every input row
+    lands in exactly one of the three tables.
+    """
     rows = read_table(spark, data_dir, "ad_events")
-    tables = jobs.split_traffic(rows, scratch_folder(spark, "traffic").path)
+    tables = jobs.split_traffic(rows, scratch_folder(spark, "traffic").path, settings)
     return tables["clean"].drop("received_at")
 
 
@@ -32,9 +47,18 @@ SELECT record_id, make_timestamp(t) AS unix_time, category_id, ip, type
 FROM marked WHERE NOT invalid"""
 
 
-def invalid_click_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invalid clicks and the cleaned click rate by day and category, with subtotals."""
-    return traffic.invalid_click_totals(traffic.mark_invalid(read_events(spark, data_dir)))
+def invalid_click_report(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """Invalid clicks and the cleaned click rate by day and category, with subtotals.
+
+    This is the basis for refunds to advertisers. An event is invalid, once, if a window that holds
+    it is flagged. `clean_click_rate` is valid clicks per valid view, and `level` tells by what a
+    row is grouped.
+    """
+    events = read_events(spark, data_dir)
+    marked = traffic.mark_invalid(events, settings.window, settings.limits)
+    return traffic.invalid_click_totals(marked)
 
 
 INVALID_CLICK_REPORT_SQL = f"""
@@ -48,9 +72,36 @@ SELECT CASE grouping(event_date, category_id) WHEN 0 THEN 'day_category' WHEN 1
 FROM marked GROUP BY CUBE (event_date, category_id) HAVING count(*) > 0"""
 
 
-def bot_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each address's incidents, and the clicks that got through before each was noticed."""
-    return traffic.episodes(read_events(spark, data_dir))
+def double_click_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clicks of each day and category that merely repeat one made just before.
+
+    Double clicks, retries and redeliveries must not be billed twice, also where no rule fires.
+    A click is repeated if its address clicked the same category at most five seconds earlier.
+    """
+    return traffic.repeated_clicks(read_events(spark, data_dir), DOUBLE_CLICK_SPAN)
+
+
+DOUBLE_CLICK_REPORT_SQL = f"""
+WITH {sql.EVENTS},
+spaced AS (
+    SELECT *, t - lag(t) OVER (PARTITION BY ip, category_id ORDER BY t)
+              <= {DOUBLE_CLICK_SPAN.seconds * sql.SECOND} AS repeated
+    FROM e WHERE click)
+SELECT make_timestamp(t)::DATE AS event_date, category_id, count(*) AS clicks,
+       count(*) FILTER (repeated) AS repeated_clicks,
+       count(DISTINCT ip) FILTER (repeated) AS repeating_ips
+FROM spaced GROUP BY event_date, category_id"""
+
+
+def bot_episodes(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """Each address's incidents, and the clicks that got through before each was noticed.
+
+    One attack flags many overlapping windows; those that overlap or touch are one incident. Its
+    events count once. `clicks_before_alert` came before its first window closed.
+    """
+    return traffic.episodes(read_events(spark, data_dir), settings.window, settings.limits)
 
 
 BOT_EPISODES_SQL = f"""
@@ -68,9 +119,17 @@ FROM chains JOIN e USING (ip) WHERE opened <= t AND t < closed
 GROUP BY ip, opened, closed, windows"""
 
 
-def top_offenders_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's 20 addresses with the most invalid clicks."""
-    return traffic.top_offenders(traffic.mark_invalid(read_events(spark, data_dir)))
+def top_offenders_daily(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """Each day's 20 addresses with the most invalid clicks.
+
+    This is a list short enough to go through by hand. `categories_hit` tells an attack on one
+    advertiser from a broad one. Ties in `place` go to the smaller address.
+    """
+    events = read_events(spark, data_dir)
+    clicks = traffic.mark_invalid(events, settings.window, settings.limits, only=is_click())
+    return traffic.top_offenders(clicks)
 
 
 TOP_OFFENDERS_DAILY_SQL = f"""
@@ -81,9 +140,16 @@ SELECT event_date,
 FROM marked WHERE invalid AND click GROUP BY event_date, ip QUALIFY place <= 20"""
 
 
-def repeat_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The addresses that are flagged on several days, as candidates for a lasting block."""
-    return traffic.flag_streaks(flag_windows(read_events(spark, data_dir)))
+def repeat_offenders(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """The addresses that are flagged on several days, as candidates for a lasting block.
+
+    A lookup entry lasts seconds, which does not deter a bot that returns daily. Each row has the
+    address's flagged days and windows, and its longest unbroken run of such days.
+    """
+    events = read_events(spark, data_dir)
+    return traffic.flag_streaks(flag_windows(events, settings.window, settings.limits))
 
 
 REPEAT_OFFENDERS_SQL = f"""
@@ -96,3 +162,32 @@ streaks AS (
 SELECT ip, {sql.total("days")} AS flagged_days, {sql.total("flags")} AS flagged_windows,
        max(days) AS longest_streak, first(since ORDER BY days DESC, since) AS streak_start
 FROM streaks GROUP BY ip HAVING flagged_days >= 2"""
+
+
+def blocklist_ranges(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """All flagged IPv4 addresses, condensed into the fewest CIDR ranges that hold no other.
+
+    Firewalls take only so many rules, and bots often fill neighbouring addresses. A range has its
+    number of `ips` and their `flagged_windows`, by which to choose if there are still too many.
+    """
+    flags = flag_windows(read_events(spark, data_dir), settings.window, settings.limits)
+    addresses = flags.groupBy("ip").count()
+    return networks.covering_ranges(addresses, F.sum("count").alias("flagged_windows"))
+
+
+BLOCKLIST_RANGES_SQL = f"""
+WITH {_MARKED},
+plain AS (
+    SELECT string_split(ip, '.') AS octets, count(*) AS flags FROM flags
+    WHERE len(octets) = 4 AND list_has_all(range(256)::VARCHAR[], octets) GROUP BY octets),
+enclosed AS (
+    SELECT ((o[1] * 256 + o[2]) * 256 + o[3]) * 256 + o[4] AS n, flags, 1 << bits AS size,
+           n - n % size AS base
+    FROM (SELECT octets::BIGINT[] AS o, flags, unnest(range(17)) AS bits FROM plain)),
+filled AS (FROM enclosed QUALIFY count(*) OVER (PARTITION BY base, size) = size)
+SELECT concat_ws('.', base >> 24, base >> 16 & 255, base >> 8 & 255, base & 255)
+           || '/' || (32 - log2(size)::INT) AS cidr,
+       count(*) AS ips, {sql.total("flags")} AS flagged_windows
+FROM (FROM filled QUALIFY size = max(size) OVER (PARTITION BY n)) GROUP BY base, size"""

@@ -46,7 +46,8 @@ _COMPLETE = """
     SELECT record_id, epoch_us(received_at) AS r, epoch_us(unix_time) AS t, category_id, ip, type,
            type = 'click' AS click
     FROM ad_events
-    WHERE unix_time IS NOT NULL AND category_id IS NOT NULL AND ip IS NOT NULL AND type IS NOT NULL"""
+    WHERE unix_time IS NOT NULL AND category_id IS NOT NULL
+        AND ip IS NOT NULL AND type IS NOT NULL"""
 
 EVENTS = f"e AS ({_COMPLETE})"
 TIMELY_EVENTS = f"e AS (FROM ({_COMPLETE}) WHERE abs(r - t) <= {HOUR})"
@@ -68,7 +69,8 @@ def sessions(keys: str, time: str) -> str:
     """`sessions`: the counts of each run of events that are at most ten minutes apart."""
     return f"""
     paused AS (
-        SELECT *, {time} - lag({time}) OVER (PARTITION BY {keys} ORDER BY {time}) > {WINDOW} AS pause
+        SELECT *, {time} - lag({time}) OVER (PARTITION BY {keys} ORDER BY {time})
+                  > {WINDOW} AS pause
         FROM (SELECT *, {floor("t", WINDOW)} AS b FROM e)),
     sessions AS (
         SELECT {keys}, min({time}) AS opened, max({time}) AS closed, {COUNTS}

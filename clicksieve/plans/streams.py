@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clicksieve.functions.categories import category_text
 from clicksieve.plans import sql
 from clicksieve.session import scratch_folder
+from clicksieve.settings import DEFAULTS, DetectorSettings
 from clicksieve.sources.replay import Replay
 from clicksieve.sources.tables import read_table, stream_table
 from clicksieve.streaming import alerts, blocking, monitors, totals
@@ -28,9 +29,15 @@ def _in_two_deliveries(rows: DataFrame, cut_by: str) -> Replay:
     return Replay(rows, (F.xxhash64(cut_by) > 0).cast("int"))
 
 
-def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events that come after a window of theirs has closed, when days arrive one by one."""
-    job = monitors.LateEvents(spark, **_new_paths(spark))
+def stream_late_events(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """The events that come after a window of theirs has closed, when days arrive one by one.
+
+    The sliding detector drops these without a trace. This job keeps them in a side table, each
+    with its number of `missed_windows`, so that the loss can be measured and repaired.
+    """
+    job = monitors.LateEvents(spark, **_new_paths(spark), settings=settings)
     for stream in _events_by_day(spark, data_dir):
         job.run(stream)
     late = job.table.read()
@@ -49,9 +56,15 @@ SELECT record_id, ip, make_timestamp(t) AS unix_time, make_timestamp(r)::DATE AS
 FROM behind WHERE excess >= {sql.SLIDE}"""
 
 
-def stream_live_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live table of flagged windows, after it has been revised with each day's events."""
-    job = alerts.LiveSuspects(spark, **_new_paths(spark))
+def stream_live_suspects(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """The live table of flagged windows, after it has been revised with each day's events.
+
+    A window is listed as soon as it breaks a rule, up to ten minutes before it closes. It is taken
+    off again if later views bring its clicks per view back within the limit.
+    """
+    job = alerts.LiveSuspects(spark, **_new_paths(spark), settings=settings)
     for stream in _events_by_day(spark, data_dir):
         job.run(stream)
     return job.table.read()
@@ -63,9 +76,15 @@ SELECT ip, make_timestamp(w) AS window_start, events, clicks, views, categories
 FROM windows WHERE {sql.FLAGGED}"""
 
 
-def stream_first_alert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The record with which each bucket passed the event-rate or the category limit."""
-    job = alerts.FirstAlerts(spark, **_new_paths(spark))
+def stream_first_alert(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """The record with which each bucket passed the event-rate or the category limit.
+
+    No later event can undo these two rules, so the alert is raised at once, and only once per
+    address, bucket and `rule`. Events whose clock is off by more than the tolerance are ignored.
+    """
+    job = alerts.FirstAlerts(spark, **_new_paths(spark), settings=settings)
     for stream in _events_by_day(spark, data_dir):
         job.run(stream)
     return job.table.read()
@@ -87,9 +106,15 @@ SELECT ip, make_timestamp(b) AS bucket_start, rule, record_id, make_timestamp(r)
 FROM alerts"""
 
 
-def stream_idle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The visits that a stream has closed after ten idle minutes of event time."""
-    job = monitors.ClosedVisits(spark, **_new_paths(spark))
+def stream_idle_sessions(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """The visits that a stream has closed after ten idle minutes of event time.
+
+    Each is emitted once with its counts and categories and then forgotten, so the state holds only
+    the visits under way. Those are absent from the result.
+    """
+    job = monitors.ClosedVisits(spark, **_new_paths(spark), settings=settings)
     job.run(stream_table(spark, data_dir, "ad_events"))
     return job.table.read().withColumn("category_ids", category_text())
 
@@ -101,9 +126,16 @@ SELECT ip, make_timestamp(opened) AS first_time, make_timestamp(closed) AS last_
 FROM sessions WHERE closed + {sql.WINDOW + sql.DELAY} <= (SELECT max(t) FROM e)"""
 
 
-def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every judged bucket of a stream in which a redelivered record counts only once."""
-    job = totals.DeduplicatedBuckets(spark, **_new_paths(spark))
+def stream_drop_redeliveries(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """Every judged bucket of a stream in which a redelivered record counts only once.
+
+    Delivery is at least once, and copies could push an innocent address over a limit. Ids are
+    remembered across restarts, for as long as an event within the clock tolerance can still come.
+    Open buckets are included.
+    """
+    job = totals.DeduplicatedBuckets(spark, **_new_paths(spark), settings=settings)
     for stream in _events_by_day(spark, data_dir):
         job.run(stream)
     return job.table.read()
@@ -119,9 +151,15 @@ SELECT ip, make_timestamp(b) AS bucket_start, events, clicks, views, categories,
 FROM buckets"""
 
 
-def stream_lookup_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What throttling the stream of lookup requests passed and held back, per key."""
-    job = blocking.LookupCooldown(spark, **_new_paths(spark))
+def stream_lookup_cooldown(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """What throttling the stream of lookup requests passed and held back, per key.
+
+    A busy bot asks to be listed again and again. Only a request that finds its key free reaches
+    the lookup, which spares the store all writes that it would refuse anyway.
+    """
+    job = blocking.LookupCooldown(spark, **_new_paths(spark), settings=settings)
     for stream in Replay.daily(read_table(spark, data_dir, "lookup_writes"), "written_at"):
         job.run(stream)
     return job.report()
@@ -135,9 +173,15 @@ SELECT lookup_key, count(*) AS accepted, {sql.total("refused")} AS refused,
 FROM entries GROUP BY lookup_key"""
 
 
-def stream_blocked_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clicks of one stream that arrive while the other stream lists their address."""
-    job = blocking.BlockedClicks(spark, **_new_paths(spark))
+def stream_blocked_clicks(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """The clicks of one stream that arrive while the other stream lists their address.
+
+    These are the clicks not to bill. Each comes once, with the smallest `write_id` that covers it
+    as evidence, whichever of the two streams is ahead.
+    """
+    job = blocking.BlockedClicks(spark, **_new_paths(spark), settings=settings)
     job.run(*(stream_table(spark, data_dir, name) for name in ("ad_events", "lookup_writes")))
     return job.covered_clicks()
 
@@ -150,7 +194,11 @@ WHERE click GROUP BY record_id, ip, category_id, r"""
 
 
 def stream_ip_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lifetime totals of each address, folded from a stream of accumulators."""
+    """The lifetime totals of each address, folded from a stream of accumulators.
+
+    After each delivery only the addresses that changed are written. An accumulator that comes
+    again, however much later, adds nothing.
+    """
     job = totals.LifetimeTotals(spark, **_new_paths(spark))
     for stream in _in_two_deliveries(read_table(spark, data_dir, "partial_counts"), "batch_id"):
         job.run(stream)
@@ -165,9 +213,15 @@ SELECT ip, {sql.total("events")} AS events, {sql.total("clicks")} AS clicks,
 FROM (SELECT DISTINCT * FROM partial_counts) GROUP BY ip"""
 
 
-def stream_hourly_bot_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each finished hour of the stream, with the share of its events that bots sent."""
-    job = monitors.HourlyBotShare(spark, **_new_paths(spark))
+def stream_hourly_bot_share(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """Each finished hour of the stream, with the share of its events that bots sent.
+
+    This feeds a dashboard. Events count as those of bots if their address's bucket is flagged. An
+    hour is appended once, when event time has passed its end by the allowed delay.
+    """
+    job = monitors.HourlyBotShare(spark, **_new_paths(spark), settings=settings)
     job.run(stream_table(spark, data_dir, "ad_events"))
     return job.table.read()
 
@@ -177,14 +231,18 @@ WITH {sql.EVENTS}, {sql.BUCKETS},
 judged AS (SELECT *, {sql.floor("b", sql.HOUR)} AS h, {sql.FLAGGED} AS flagged FROM buckets)
 SELECT make_timestamp(h) AS hour_start, {sql.total("events")} AS events,
        {sql.total("clicks")} AS clicks, count(*) FILTER (flagged) AS flagged_buckets,
-       {sql.total("events", "flagged")} AS bot_events, {sql.total("clicks", "flagged")} AS bot_clicks,
-       bot_events / sum(events) AS bot_share
+       {sql.total("events", "flagged")} AS bot_events,
+       {sql.total("clicks", "flagged")} AS bot_clicks, bot_events / sum(events) AS bot_share
 FROM judged WHERE h + {sql.HOUR + sql.DELAY} <= (SELECT max(t) FROM e) GROUP BY h"""
 
 
 def stream_heavy_ips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The addresses that send more than 0.2% of the stream, from a summary of bounded size."""
-    job = totals.HeavyAddresses(spark, scratch_folder(spark, "stream").path)
+    """The addresses that send more than 0.2% of the stream, from a summary of bounded size.
+
+    Exact totals would need state for every address ever seen. The summary has a fixed number of
+    rows; it misses no such address, and an estimate is short by at most 0.05% of all events.
+    """
+    job = totals.HeavyAddresses(spark, **_new_paths(spark))
     for stream in _in_two_deliveries(read_table(spark, data_dir, "ad_events"), "record_id"):
         job.run(stream)
     return job.above(HEAVY_SHARE)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clicksieve.operators import blocking, sweeps, tuning
 from clicksieve.operators.counts import count_windows
 from clicksieve.plans import sql
+from clicksieve.settings import DEFAULTS, DetectorSettings
 from clicksieve.sources.tables import read_events, read_table
 
 # Pairs of window length and slide, in minutes.
@@ -16,9 +17,16 @@ SHAPE_CHOICES = ((5, 5), (10, 1), (10, 5), (10, 10), (30, 10), (60, 5))
 LIFETIME_CHOICES = (10, 60, 300, 600, 3600, 86400)
 
 
-def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often the three rules fire alone and together, and how often on a single event."""
-    return tuning.rule_combinations(count_windows(read_events(spark, data_dir)))
+def rule_overlap(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """How often the three rules fire alone and together, and how often on a single event.
+
+    There is a row for each of the eight combinations of verdicts. A rule that never fires alone is
+    redundant, and flags that rest on one lone click are mostly people.
+    """
+    windows = count_windows(read_events(spark, data_dir), settings.window)
+    return tuning.rule_combinations(windows, settings.limits)
 
 
 RULE_OVERLAP_SQL = f"""
@@ -33,9 +41,15 @@ FROM combinations LEFT JOIN windows ON by_event_rate = {sql.BY_EVENT_RATE}
 GROUP BY ALL"""
 
 
-def detector_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whom the sliding detector and the bucket detector each flag on the same traffic."""
-    return tuning.compare_detectors(read_events(spark, data_dir))
+def detector_agreement(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """Whom the sliding detector and the bucket detector each flag on the same traffic.
+
+    Read this before moving from one to the other. Each flagged address has its number of flags
+    from either, and as `verdict` one of `both`, `sliding_only` and `bucket_only`.
+    """
+    return tuning.compare_detectors(read_events(spark, data_dir), settings)
 
 
 DETECTOR_AGREEMENT_SQL = f"""
@@ -43,13 +57,20 @@ WITH {sql.EVENTS}, {sql.WINDOWS}, {sql.sessions("ip, b", "r")}
 SELECT ip, coalesce(sliding, 0) AS flagged_windows, coalesce(bucket, 0) AS flagged_totals,
        if(bucket IS NULL, 'sliding_only', if(sliding IS NULL, 'bucket_only', 'both')) AS verdict
 FROM (SELECT ip, count(*) AS sliding FROM windows WHERE {sql.FLAGGED} GROUP BY ip)
-FULL JOIN (SELECT ip, count(*) AS bucket FROM sessions WHERE {sql.FLAGGED} GROUP BY ip) USING (ip)"""
+FULL JOIN (SELECT ip, count(*) AS bucket FROM sessions WHERE {sql.FLAGGED} GROUP BY ip)
+    USING (ip)"""
 
 
-def rule_limit_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The precision and recall of every profile of limits against the verdicts."""
+def rule_limit_backtest(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """The precision and recall of every profile of limits against the verdicts.
+
+    An address counts as flagged if any of its windows is. Only addresses with traffic and a
+    decided verdict are judged, and profiles that lack a limit are left out.
+    """
     return tuning.backtest(
-        count_windows(read_events(spark, data_dir)),
+        count_windows(read_events(spark, data_dir), settings.window),
         read_table(spark, data_dir, "ip_labels"),
         tuning.complete_profiles(read_table(spark, data_dir, "rule_profiles")),
     )
@@ -70,9 +91,15 @@ SELECT profile_id, count(*) FILTER (flagged AND is_bot) AS true_positives,
 FROM judged GROUP BY profile_id"""
 
 
-def window_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of the registry and the number of flags for several window lengths and slides."""
-    return sweeps.compare_shapes(read_events(spark, data_dir), SHAPE_CHOICES)
+def window_size_sweep(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """The size of the registry and the number of flags for several window lengths and slides.
+
+    Longer windows catch slower bots and shorter slides react sooner, but both store more
+    `windows`. The limits are the same for all shapes, and the events are read once.
+    """
+    return sweeps.compare_shapes(read_events(spark, data_dir), SHAPE_CHOICES, settings.limits)
 
 
 WINDOW_SIZE_SWEEP_SQL = f"""
@@ -86,14 +113,22 @@ counted AS (
     FROM placed GROUP BY window_minutes, slide_minutes, ip, w)
 SELECT window_minutes, slide_minutes, count(ip) AS windows,
        count(*) FILTER {sql.FLAGGED} AS flagged_windows,
-       count(DISTINCT ip) FILTER {sql.FLAGGED} AS flagged_ips, coalesce(max(events), 0) AS peak_events
+       count(DISTINCT ip) FILTER {sql.FLAGGED} AS flagged_ips,
+       coalesce(max(events), 0) AS peak_events
 FROM shapes LEFT JOIN counted USING (window_minutes, slide_minutes) GROUP BY ALL"""
 
 
-def lookup_lifetime_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many clicks of known bots and of people each lifetime of a lookup entry would block."""
+def lookup_lifetime_sweep(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """How many clicks of known bots and of people each lifetime of a lookup entry would block.
+
+    A longer lifetime stops more of a bot's next clicks, and more of those of a person who was
+    flagged by mistake. Only addresses with a verdict count.
+    """
+    events = read_events(spark, data_dir)
     labels = read_table(spark, data_dir, "ip_labels")
-    return blocking.blocking_by_lifetime(read_events(spark, data_dir), labels, LIFETIME_CHOICES)
+    return blocking.blocking_by_lifetime(events, labels, LIFETIME_CHOICES, settings)
 
 
 LOOKUP_LIFETIME_SWEEP_SQL = f"""
@@ -111,9 +146,16 @@ FROM (SELECT unnest({list(LIFETIME_CHOICES)}) AS lifetime_seconds) LEFT JOIN age
 GROUP BY lifetime_seconds"""
 
 
-def limit_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact daily percentiles of the three rule measures."""
-    return tuning.daily_percentiles(count_windows(read_events(spark, data_dir)))
+def limit_percentiles(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """Exact daily percentiles of the three rule measures.
+
+    A limit set at `p999` flags one window in a thousand, and a change from day to day shows drift.
+    Clicks per view are measured only in windows that have a view.
+    """
+    windows = count_windows(read_events(spark, data_dir), settings.window)
+    return tuning.daily_percentiles(windows)
 
 
 LIMIT_PERCENTILES_SQL = f"""
@@ -132,6 +174,13 @@ SELECT window_date, measure, n AS windows, sorted[(500 * n + 999) // 1000] AS p5
 FROM lined_up"""
 
 
-def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable random sample of 25 addresses per rule score, to be checked by hand."""
-    return tuning.sample_by_score(count_windows(read_events(spark, data_dir)))
+def review_sample(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """A repeatable random sample of 25 addresses per rule score, to be checked by hand.
+
+    Checking only flagged addresses would never show what the rules miss, so score 0 is drawn too.
+    `weight` is how many addresses each one stands for, which turns findings into overall rates.
+    """
+    windows = count_windows(read_events(spark, data_dir), settings.window)
+    return tuning.sample_by_score(windows, settings.limits)

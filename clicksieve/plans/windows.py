@@ -13,7 +13,7 @@ from clicksieve.operators import counts, sessions, strict_json, sweeps
 from clicksieve.operators.events import as_events
 from clicksieve.plans import sql
 from clicksieve.session import scratch_folder
-from clicksieve.settings import DEFAULTS, RuleLimits, WindowShape
+from clicksieve.settings import DEFAULTS, DetectorSettings, RuleLimits, WindowShape
 from clicksieve.sinks.registry import Registry
 from clicksieve.sources.tables import read_events, read_table
 
@@ -24,10 +24,17 @@ ACTIVITY_WINDOW = WindowShape(timedelta(hours=24), timedelta(hours=12))
 ACTIVITY_LIMITS = RuleLimits(event_rate=5)
 
 
-def bot_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The windows in which an address breaks a rule, with the rules that fired."""
-    limits = DEFAULTS.limits
-    flagged = counts.flag_windows(read_events(spark, data_dir), limits=limits)
+def bot_flags(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """The windows in which an address breaks a rule, with the rules that fired.
+
+    This is the sliding detector's verdict on stored events, where none is late and no window stays
+    open. A row has the window's counts, a `by_<rule>` for each rule, and as `score` the number of
+    rules that fired.
+    """
+    limits = settings.limits
+    flagged = counts.flag_windows(read_events(spark, data_dir), settings.window, limits)
     return flagged.withColumns({**rules.verdict_columns(limits), "score": rules.score(limits)})
 
 
@@ -40,10 +47,17 @@ SELECT ip, make_timestamp(w) AS window_start, make_timestamp(w + {sql.WINDOW}) A
 FROM windows WHERE {sql.FLAGGED}"""
 
 
-def sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the whole registry in batch, and return what it holds."""
-    registry = Registry(spark, scratch_folder(spark, "registry").path)
-    registry.load(counts.accumulate_windows(read_events(spark, data_dir)), delivery="ad_events")
+def sliding_counts(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """Build the whole registry in batch, and return what it holds.
+
+    That is every address's counts and category set in every window, flagged or not. With the sets
+    kept, windows can later be added to or judged by other limits without the events.
+    """
+    windows = counts.accumulate_windows(read_events(spark, data_dir), settings.window)
+    registry = Registry(spark, scratch_folder(spark, "registry").path, settings.window)
+    registry.load(windows, delivery="ad_events")
     stored = registry.read().drop("batch_id", "window_date")
     return stored.withColumn("category_ids", category_text())
 
@@ -55,10 +69,16 @@ SELECT ip, make_timestamp(w) AS window_start, make_timestamp(w + {sql.WINDOW}) A
 FROM windows"""
 
 
-def tumbling_bucket_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every address's judged buckets, in a size that divides the hour and one that does not."""
+def tumbling_bucket_flags(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """Every address's judged buckets, in a size that divides the hour and one that does not.
+
+    This is the bucket detector's verdict on stored events. Buckets restart with each hour, so the
+    last 7-minute bucket of an hour has only four minutes.
+    """
     buckets = counts.count_buckets_by_size(read_events(spark, data_dir), BUCKET_SIZES)
-    return buckets.withColumn("flagged", rules.flagged(DEFAULTS.limits))
+    return buckets.withColumn("flagged", rules.flagged(settings.limits))
 
 
 TUMBLING_BUCKET_FLAGS_SQL = f"""
@@ -74,7 +94,11 @@ SELECT * EXCLUDE (category_ids), {sql.FLAGGED} AS flagged FROM buckets"""
 
 
 def merge_partial_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One total per address and bucket from the accumulators of single batches."""
+    """One total per address and bucket from the accumulators of single batches.
+
+    Counts are added and category sets united, so the order of merging does not matter. A batch
+    that was written again after a failure counts once; `batches` tells how many went in.
+    """
     totals = counts.merge_batches(read_table(spark, data_dir, "partial_counts"))
     return totals.withColumn("category_ids", category_text())
 
@@ -87,7 +111,11 @@ FROM (SELECT DISTINCT * FROM partial_counts) GROUP BY 1, 2"""
 
 
 def activity_log_bot_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flagged days of each user in a general activity log, with the reasons."""
+    """The flagged days of each user in a general activity log, with the reasons.
+
+    Any log with a time, a visitor, an action and a category can be judged once it is mapped to
+    events. This one is sparse, so its windows are a day long and its event limit is low.
+    """
     log = read_table(spark, data_dir, "events")
     parsed = strict_json.with_value(log, "properties", "props", "struct<k: variant>")
     category = strict_json.exactly("properties.k", "BIGINT")
@@ -111,15 +139,23 @@ WITH mapped AS (
 days AS (SELECT ip, w, {sql.COUNTS} FROM mapped WHERE COLUMNS(*) IS NOT NULL GROUP BY ip, w)
 SELECT ip, make_timestamp(w) AS window_start, make_timestamp(w + {sql.DAY}) AS window_end,
        events, clicks, views, categories,
-       concat_ws(',', if(events > 5, 'event_rate', NULL), if({sql.BY_CLICK_VIEW}, 'click_view', NULL),
+       concat_ws(',', if(events > 5, 'event_rate', NULL),
+                 if({sql.BY_CLICK_VIEW}, 'click_view', NULL),
                  if({sql.BY_CATEGORIES}, 'categories', NULL)) AS reasons
 FROM days WHERE reasons <> ''"""
 
 
-def idle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every visit, ending after ten idle minutes, judged as a whole."""
-    visits = counts.with_category_count(sessions.visits(read_events(spark, data_dir)))
-    return visits.drop("category_ids").withColumn("flagged", rules.flagged(DEFAULTS.limits))
+def idle_sessions(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """Every visit, ending after ten idle minutes, judged as a whole.
+
+    Windows cut a visit at arbitrary points, and a slow crawler may stay under the limits in each
+    piece. A visit runs from `first_time` to `last_time`, however long that is.
+    """
+    visits = sessions.visits(read_events(spark, data_dir), settings.idle_gap)
+    totals = counts.with_category_count(visits).drop("category_ids")
+    return totals.withColumn("flagged", rules.flagged(settings.limits))
 
 
 IDLE_SESSIONS_SQL = f"""
@@ -129,9 +165,17 @@ SELECT ip, make_timestamp(opened) AS first_time, make_timestamp(closed) AS last_
 FROM sessions"""
 
 
-def trailing_window_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each address's busiest and most varied ten minutes, wherever they lie."""
-    return sweeps.trailing_peaks(read_events(spark, data_dir))
+def trailing_window_peaks(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """Each address's busiest and most varied ten minutes, wherever they lie.
+
+    A burst that straddles the edges of the fixed windows can pass in all of them. These peaks are
+    the most that any window could have seen, and `over_limit` says if that breaks the event-rate
+    or the category rule.
+    """
+    events = read_events(spark, data_dir)
+    return sweeps.trailing_peaks(events, settings.window.length, settings.limits)
 
 
 TRAILING_WINDOW_PEAKS_SQL = f"""
@@ -140,6 +184,7 @@ spans AS (
     SELECT ip, t, count(*) OVER span AS events, count(DISTINCT category_id) OVER span AS categories
     FROM e
     WINDOW span AS (PARTITION BY ip ORDER BY t RANGE {sql.WINDOW - 1} PRECEDING))
-SELECT ip, max(events) AS peak_events, make_timestamp(first(t ORDER BY events DESC, t)) AS peak_time,
+SELECT ip, max(events) AS peak_events,
+       make_timestamp(first(t ORDER BY events DESC, t)) AS peak_time,
        max(categories) AS peak_categories, peak_events > 1000 OR peak_categories > 5 AS over_limit
 FROM spans GROUP BY ip"""

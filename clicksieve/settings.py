@@ -63,6 +63,8 @@ class DetectorSettings:
         limits: The three rule limits.
         window: The windows of the sliding detector.
         allowed_delay: How long a window stays open after event time has passed its end.
+        max_clock_lead: If set, the sliding detector quarantines events that are dated more than
+            this after their arrival. Otherwise one such event closes windows early for everyone.
         bucket_minutes: Size of the hour-aligned buckets of the bucket detector.
         idle_gap: The silence after which a bucket total or a visit is closed.
         receipt_delay: How far records may be out of `received_at` order, for instance because
@@ -80,6 +82,7 @@ class DetectorSettings:
     limits: RuleLimits = RuleLimits()
     window: WindowShape = WindowShape()
     allowed_delay: timedelta = timedelta(seconds=10)
+    max_clock_lead: timedelta | None = None
     bucket_minutes: int = 10
     idle_gap: timedelta = timedelta(minutes=10)
     receipt_delay: timedelta = timedelta(0)
@@ -98,6 +101,8 @@ class DetectorSettings:
             _require_seconds(name, getattr(self, name), 0)
         for name in ("idle_gap", "registry_ttl", "lookup_ttl"):
             _require_seconds(name, getattr(self, name), 1)
+        if self.max_clock_lead is not None:
+            _require_seconds("max_clock_lead", self.max_clock_lead, 0)
         if type(self.bucket_minutes) is not int or not 1 <= self.bucket_minutes <= 60:
             raise InvalidSettings(f"bucket_minutes must be 1 to 60, not {self.bucket_minutes!r}")
         if not self.registry_name or not self.lookup_name or self.registry_name == self.lookup_name:

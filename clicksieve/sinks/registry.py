@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,7 @@ from clicksieve.operators.versions import WINDOW_KEY, latest_versions
 from clicksieve.schemas import SCHEMAS
 from clicksieve.session import cached
 from clicksieve.settings import DEFAULTS, WindowShape
-from clicksieve.sinks.tables import AppendTable
+from clicksieve.sinks.tables import FIRST_JOB_COMMIT, AppendTable
 
 _CONTENT = (*TALLIES, "category_ids")
 
@@ -39,32 +40,29 @@ class Registry:
         """The latest version of each window, or of those `where` their key or date says so."""
         return self._latest(where).where(F.col("events").isNotNull())
 
-    def append(self, windows: DataFrame, commit: int, delivery: str | None = None) -> None:
+    def append(self, windows: DataFrame, commit: int, deliveries: Sequence[str] = ()) -> None:
         """Add accumulators once. Those without a `batch_id` of their own get `commit`."""
         if "batch_id" not in windows.columns:
             windows = windows.withColumn("batch_id", F.lit(commit))
-        self.table.append(with_window_date(windows), commit, [delivery] if delivery else [])
+        self.table.append(with_window_date(windows), commit, deliveries)
 
     def load(self, windows: DataFrame, delivery: str) -> int:
         """`append` for batch jobs: a delivery name is taken only once. Returns its commit."""
         commit = self.table.commit_for(delivery)
-        self.append(windows, commit, delivery)
+        self.append(windows, commit, [delivery])
         return commit
 
-    def merge(self, events: DataFrame, delivery: str) -> int:
+    def merge(self, events: DataFrame, delivery: str, *further_deliveries: str) -> int:
         """Add the events of a delivery, once, to their windows. Returns the delivery's commit.
 
         Only dates that the events touch are read, and only windows that they touch are written.
+        `further_deliveries` are noted as taken too, for events that come from several.
         """
-        with cached(with_window_date(accumulate_windows(events, self.shape))) as fresh:
-            dates = [row[0] for row in fresh.select("window_date").distinct().collect()]
-            stored = self._stored(F.col("window_date").isin(dates))
-            sums = {name: F.col(name) + F.zeroifnull(f"stored.{name}") for name in TALLIES}
-            united = F.concat("category_ids", F.coalesce("stored.category_ids", F.array()))
-            merged = fresh.join(stored.drop("window_end"), list(WINDOW_KEY), "left").withColumns(
-                {**sums, "category_ids": category_set(united), "batch_id": _next_version()}
-            )
-            return self.load(merged, delivery)
+        commit = self.table.commit_for(delivery)
+        if not self.table.has(commit):
+            fresh = with_window_date(accumulate_windows(events, self.shape))
+            self._add(fresh, commit, [delivery, *further_deliveries])
+        return commit
 
     def rebuild(self, events: DataFrame, first: date, last: date) -> None:
         """Replace the windows that start from `first` to `last` by those counted from `events`.
@@ -72,6 +70,8 @@ class Registry:
         Only the difference is written. Other dates are neither read nor written, and a second
         rebuild from the same events writes nothing.
         """
+        if last < first:
+            raise ValueError(f"the dates from {first} to {last} are in the wrong order")
         since = clock.utc_midnight(first)
         until = clock.shift(clock.utc_midnight(last), clock.DAY + self.shape.length)
         nearby = events.where((F.col("unix_time") >= since) & (F.col("unix_time") < until))
@@ -87,7 +87,32 @@ class Registry:
         )
         with cached(corrections):
             if not corrections.isEmpty():
-                self.append(corrections, self.table.next_commit())
+                self.append(corrections, self.table.next_job_commit())
+
+    def compact_to(self, path: str) -> Registry:
+        """Write the current windows as a new registry that can take the place of this one.
+
+        It remembers the deliveries that this one has taken, so that none is added again.
+        """
+        target = Registry(self.table.spark, path, self.shape)
+        if target.table.commits():
+            raise FileExistsError(f"{path} holds a registry already")
+        compact(self.read(), path, self.table.next_job_commit(), list(self.table.tags()))
+        return target
+
+    def _add(self, fresh: DataFrame, commit: int, deliveries: Sequence[str]) -> None:
+        if not self.table.commits():
+            self.append(fresh.withColumn("batch_id", F.lit(0)), commit, deliveries)
+            return
+        with cached(fresh):
+            dates = [row[0] for row in fresh.select("window_date").distinct().collect()]
+            stored = self._stored(F.col("window_date").isin(dates))
+            sums = {name: F.col(name) + F.zeroifnull(f"stored.{name}") for name in TALLIES}
+            united = F.concat("category_ids", F.coalesce("stored.category_ids", F.array()))
+            merged = fresh.join(stored.drop("window_end"), list(WINDOW_KEY), "left").withColumns(
+                {**sums, "category_ids": category_set(united), "batch_id": _next_version()}
+            )
+            self.append(merged, commit, deliveries)
 
     def _latest(self, where: Column | None) -> DataFrame:
         return latest_versions(self.read() if where is None else self.read().where(where))
@@ -101,18 +126,19 @@ def with_window_date(windows: DataFrame) -> DataFrame:
     return windows.withColumn("window_date", clock.utc_date("window_start"))
 
 
-def compact(versions: DataFrame, path: str) -> DataFrame:
-    """Write the latest of `versions` as a new registry, in few files of even size.
+def compact(
+    versions: DataFrame, path: str, commit: int = FIRST_JOB_COMMIT, deliveries: Sequence[str] = ()
+) -> DataFrame:
+    """Write the latest of `versions` as the one commit of a new registry, in few even files.
 
     Returns its rows. Each notes in `rows_dropped` how many other versions and copies it replaced.
     """
     latest = latest_versions(versions, (F.count("*") - 1).alias("rows_dropped"))
     kept = with_window_date(latest.where(F.col("events").isNotNull()))
-    table = AppendTable(versions.sparkSession, path, kept.schema, partition_by=["window_date"])
     # Rebalancing gathers a small date into one file and splits a large one among tasks.
-    table.append(
-        kept.hint("rebalance", "window_date").sortWithinPartitions("window_date", *WINDOW_KEY), 0
-    )
+    files = kept.hint("rebalance", "window_date").sortWithinPartitions("window_date", *WINDOW_KEY)
+    table = AppendTable(versions.sparkSession, path, kept.schema, partition_by=["window_date"])
+    table.append(files, commit, deliveries)
     return table.read()
 
 

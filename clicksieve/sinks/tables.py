@@ -3,14 +3,17 @@
 A stream repeats its last batch after a failure, and a scheduler may rerun a job. Every write
 therefore has a number and its own folder `commit=<number>`. The folder is filled under a hidden
 name and then renamed, so readers see all of it or nothing, and a repeated write finds it there
-and is skipped. Nothing is overwritten or deleted. A table has one writer at a time.
+and is skipped. Nothing is overwritten or deleted.
+
+A stream numbers its writes by batch. Batch jobs name theirs, and get numbers from a range of their
+own, so one of them at a time may add to a table that a stream is writing to.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +23,11 @@ from clicksieve.folders import Folder
 from clicksieve.operators.skew import latest_rows
 from clicksieve.session import save_table, write_parquet
 
+# No stream has this many batches.
+FIRST_JOB_COMMIT = 10**12
+
+_TAG_PREFIX = "_tag-"
+
 
 class AppendTable:
     """A table that only grows."""
@@ -48,12 +56,18 @@ class AppendTable:
         staging.move_to(self._folder_of(commit))
 
     def has(self, commit: int) -> bool:
+        """Whether that commit has been written."""
         return self._folder_of(commit).exists()
 
     def commits(self, tag: str | None = None) -> list[int]:
         """The numbers of all commits, or of those with `tag`, ascending."""
-        names = self.folder.children("commit=*", tag and _tag_entry(tag))
-        return sorted(int(name.partition("=")[2]) for name in names)
+        pattern = f"commit=*/{_tag_entry(tag)}" if tag else "commit=*"
+        return sorted(map(_commit_number, self.folder.glob(pattern)))
+
+    def tags(self) -> dict[str, int]:
+        """Every tag, with the latest commit that has it."""
+        entries = sorted(self.folder.glob(f"commit=*/{_TAG_PREFIX}*"), key=_commit_number)
+        return {unquote(path.partition(_TAG_PREFIX)[2]): _commit_number(path) for path in entries}
 
     def commit_for(self, delivery: str) -> int:
         """The commit that is tagged `delivery`, or else the next free number.
@@ -61,17 +75,19 @@ class AppendTable:
         This makes a batch job safe to rerun: it names its input, and writes under this number
         with that name as a tag.
         """
-        return max(self.commits(delivery), default=self.next_commit())
+        return max(self.commits(delivery), default=self.next_job_commit())
 
-    def next_commit(self) -> int:
-        return max(self.commits(), default=-1) + 1
+    def next_job_commit(self) -> int:
+        """The first number that is free for a batch job."""
+        return max([FIRST_JOB_COMMIT - 1, *self.commits()]) + 1
 
     def read(self) -> DataFrame:
+        """The rows of all commits."""
         return self.history().drop("commit")
 
-    def read_commit(self, commit: int) -> DataFrame:
-        """The rows of one commit; none if there is no such commit."""
-        return self._scan([self._folder_of(commit)] if self.has(commit) else []).drop("commit")
+    def read_commits(self, *commits: int) -> DataFrame:
+        """The rows of the given commits."""
+        return self._scan([self._folder_of(commit) for commit in commits]).drop("commit")
 
     def history(self, since: int = 0) -> DataFrame:
         """The rows of all commits from number `since` on, each with its `commit`."""
@@ -116,21 +132,26 @@ class KeyedTable:
         """Apply one change per key. A row with a true `deleted` column removes its key."""
         if "deleted" not in changes.columns:
             changes = changes.withColumn("deleted", F.lit(False))
-        if commit - self._last_snapshot() >= self.snapshot_every:
+        recent = self._recent_commits()
+        if len(recent) >= self.snapshot_every:
             numbered = changes.select(*self.log.schema.names, F.lit(commit).alias("commit"))
-            changes = self._settle(self._recent().unionByName(numbered))
+            changes = self._settle(self.log.history(since=recent[0]).unionByName(numbered))
             tags = [*tags, self._SNAPSHOT]
         self.log.append(changes, commit, tags)
 
     def read(self) -> DataFrame:
         """The current rows. A filter on the keys reaches the files."""
-        return self._settle(self._recent()).select(*self.log.schema.names).drop("deleted")
-
-    def _last_snapshot(self) -> int:
-        return max(self.log.commits(self._SNAPSHOT), default=0)
-
-    def _recent(self) -> DataFrame:
-        return self.log.history(since=self._last_snapshot())
+        recent = self._recent_commits()
+        if len(recent) > 1:
+            rows = self._settle(self.log.history(since=recent[0]))
+        else:
+            rows = self.log.read_commits(*recent).where(~F.col("deleted"))
+        return rows.select(*self.log.schema.names).drop("deleted")
+
+    def _recent_commits(self) -> list[int]:
+        """The latest snapshot and the commits after it."""
+        snapshot = max(self.log.commits(self._SNAPSHOT), default=0)
+        return [commit for commit in self.log.commits() if commit >= snapshot]
 
     def _settle(self, changes: DataFrame) -> DataFrame:
         return latest_rows(changes, self.keys, "commit").where(~F.col("deleted"))
@@ -147,4 +168,8 @@ def save_split(rows: DataFrame, path: str, **tables: Column) -> dict[str, DataFr
 
 
 def _tag_entry(tag: str) -> str:
-    return f"_tag-{quote(tag, safe='')}"
+    return _TAG_PREFIX + quote(tag, safe="")
+
+
+def _commit_number(path: str) -> int:
+    return int(path.partition("/")[0].removeprefix("commit="))

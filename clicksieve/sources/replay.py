@@ -44,7 +44,7 @@ class Replay:
 
     def batches(self) -> Iterator[tuple[str, DataFrame]]:
         """Make each remaining delivery, and yield its name and its rows."""
-        numbers = [int(name.partition("=")[2]) for name in self._waiting.children("delivery=*")]
+        numbers = [int(name.partition("=")[2]) for name in self._waiting.glob("delivery=*")]
         for name in map(str, sorted(numbers)):
             (self._waiting / f"delivery={name}").move_to(self._inbox / name)
             yield name, self._spark.read.schema(self._schema).parquet((self._inbox / name).path)

@@ -4,11 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clicksieve.folders import Folder
 from clicksieve.operators.events import complete
 from clicksieve.schemas import SCHEMAS
 
+# Raw text compresses so well that a table with less than this per core still takes long to parse,
+# while it has too few row groups to occupy the cores.
+_SMALL_BYTES_PER_CORE = 2 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A standard table, with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -17,14 +23,17 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete(read_table(spark, data_dir, "ad_events"))
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of raw text, spread over all cores if it has too few files to occupy them."""
-    rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream, read in place. All that it holds comes in the first batch."""
     # As a glob the path may be a single file; a plain path would have to be a folder.
     return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def read_for_parsing(
+    spark: SparkSession, data_dir: str, name: str, *, streaming: bool = False
+) -> DataFrame:
+    """A table of raw text, spread over all cores if it is small. A large one is not shuffled."""
+    rows = (stream_table if streaming else read_table)(spark, data_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    small = Folder(spark, f"{data_dir}/{name}.parquet").size() < cores * _SMALL_BYTES_PER_CORE
+    return rows.repartition(cores) if small else rows

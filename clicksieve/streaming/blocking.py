@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from clicksieve.operators import expiry
 from clicksieve.operators.blocking import listings, with_covering_write
 from clicksieve.operators.events import complete, is_click
-from clicksieve.session import cached
 from clicksieve.settings import DEFAULTS, DetectorSettings
 from clicksieve.sinks.lookup import LookupTable
 from clicksieve.sinks.tables import AppendTable
@@ -23,6 +22,7 @@ class LookupCooldown(StreamJob):
     """
 
     name = "lookup-cooldown"
+    reads = ("lookup_writes",)
 
     def __init__(
         self,
@@ -70,6 +70,7 @@ class BlockedClicks(AppendingJob):
     """
 
     name = "blocked-clicks"
+    reads = ("ad_events", "lookup_writes")
     schema = (
         "record_id bigint, ip string, category_id bigint, received_at timestamp, write_id bigint"
     )
@@ -90,10 +91,8 @@ class BlockedClicks(AppendingJob):
             seen.where((F.col("commit") < batch_id) & (at >= opens) & (at < closes))
         )
         clicks = affected.where(until.isNull()).select("record_id", "ip", "category_id", at)
-        with cached(clicks):
-            first, last = clicks.agg(F.min(at), F.max(at)).first()
-            if first is None:
-                return
+        first, last = clicks.agg(F.min(at), F.max(at)).first()
+        if first is not None:
             covered = with_covering_write(clicks, seen.where(until.isNotNull()), first, last)
             super().write(covered.withColumn("received_at", F.timestamp_micros(at)), batch_id)
 

@@ -25,12 +25,14 @@ class CarriedState:
     def before(self, batch_id: int) -> DataFrame:
         """The state that earlier batches left; empty at first."""
         if self._snapshots.has(batch_id - 1):
-            return self._snapshots.read_commit(batch_id - 1)
-        earlier = (commit for commit in self._snapshots.commits() if commit < batch_id)
-        return self._snapshots.read_commit(max(earlier, default=-1))
+            return self._snapshots.read_commits(batch_id - 1)
+        earlier = [commit for commit in self._snapshots.commits() if commit < batch_id]
+        return self._snapshots.read_commits(*earlier[-1:])
 
     def latest(self) -> DataFrame:
-        return self.before(self._snapshots.next_commit())
+        """The state after all batches so far."""
+        return self._snapshots.read_commits(*self._snapshots.commits()[-1:])
 
     def save(self, state: DataFrame, batch_id: int) -> None:
+        """Store the state after a batch, once."""
         self._snapshots.append(state, batch_id)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Callable
 from dataclasses import dataclass, fields
 from datetime import timedelta
 from functools import cached_property
@@ -24,8 +23,6 @@ from clicksieve.sinks.registry import Registry
 from clicksieve.sinks.tables import AppendTable
 from clicksieve.streaming.job import StreamJob
 
-Decoder = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class DetectorPaths:
@@ -50,12 +47,14 @@ class Detector(StreamJob):
     an external key-value store.
     """
 
+    reads = ("topic_records",)
+
     def __init__(
         self,
         spark: SparkSession,
         paths: DetectorPaths,
         settings: DetectorSettings = DEFAULTS,
-        decode: Decoder = wire.decode_records,
+        decode: wire.Decoder = wire.decode_records,
         store: Connect | None = None,
     ) -> None:
         super().__init__(spark, paths.checkpoint, settings)
@@ -94,11 +93,14 @@ class SlidingDetector(Detector):
 
     def plan(self, raw: DataFrame) -> DataFrame:
         """Closed windows, and beside them rows that have nothing but a `rejected` input row."""
-        decoded = self.decode(raw)
+        if self.settings.max_clock_lead is None:
+            decoded, doubtful = self.decode(raw), self.decode(raw, skip_plain=True)
+        else:
+            decoded = doubtful = wire.reject_future(self.decode(raw), self.settings.max_clock_lead)
         delay = interval(self.settings.allowed_delay)
         events = wire.accepted(decoded).withWatermark("unix_time", delay)
         windows = counts.accumulate_windows(events, self.settings.window)
-        rejects = wire.rejected(decoded).select(F.struct("*").alias("rejected"))
+        rejects = wire.rejected(doubtful).select(F.struct("*").alias("rejected"))
         return windows.unionByName(rejects, allowMissingColumns=True)
 
     def preview(self, batch: DataFrame) -> None:

@@ -19,15 +19,19 @@ from clicksieve.sinks.tables import AppendTable, KeyedTable
 
 STREAM_CONF = {
     **TUNING,
-    # State lives on the executors' disks, and a batch uploads only what it changed.
+    # State lives on the executors' disks and not in their heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Without this, every event of a busy address is shuffled to the task that has its session.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# A job that keeps running uploads only what each batch changed, and takes snapshots in the
+# background. One that ends with its input never gets to those: every start would replay all
+# changes since the first run. Such a job therefore uploads a snapshot with each batch.
+CONTINUOUS_CONF = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
+
 # On a local disk Hadoop already keeps a checksum beside each file, and Spark's default file
 # manager starts several child processes for every rename.
 LOCAL_STREAM_CONF = {
@@ -47,9 +51,12 @@ class StreamJob(ABC):
     Spark repeats a batch if it fails before it is noted in the checkpoint, so `write` must leave
     the same result when it gets a batch twice. Outputs are numbered by batch, so a checkpoint and
     its outputs belong together: to start over, take new paths for both.
+
+    `reads` names the standard tables whose columns the job's input streams have.
     """
 
     name: str
+    reads: tuple[str, ...] = ("ad_events",)
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, checkpoint: str, settings: DetectorSettings = DEFAULTS):
@@ -147,8 +154,16 @@ def start_query(
 ) -> StreamingQuery:
     """Start a query. Its name gets a suffix, so that one session can run a job several times."""
     spark = checkpoint.spark
-    on_local_disk = is_local(spark) and checkpoint.uri().startswith("file:")
-    defaults = {**STREAM_CONF, **(LOCAL_STREAM_CONF if on_local_disk else {}), **(conf or {})}
+    defaults = dict(STREAM_CONF)
+    if every is not None:
+        defaults |= CONTINUOUS_CONF
+    if is_local(spark):
+        # Each partition has its own state stores. Spark's default of 200 would swamp one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        if checkpoint.uri().startswith("file:"):
+            defaults |= LOCAL_STREAM_CONF
+    defaults |= conf or {}
+
     trigger = {"availableNow": True} if every is None else {"processingTime": interval(every)}
     named = writer.queryName(f"{name}-{zlib.crc32(checkpoint.path.encode()):08x}")
     with default_conf(spark, defaults):

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicksieve.folders import Folder
 from clicksieve.functions import rules
 from clicksieve.functions.categories import category_count
 from clicksieve.functions.clock import bucket_horizon, bucket_start, interval
@@ -16,9 +17,14 @@ from clicksieve.operators import counts
 from clicksieve.operators.events import complete, timely
 from clicksieve.operators.sketches import frequent_items
 from clicksieve.schemas import COUNTS
+from clicksieve.settings import DEFAULTS, DetectorSettings
 from clicksieve.streaming.carried import CarriedState
 from clicksieve.streaming.job import StreamJob, UpsertingJob
 
+# Counting the rows of the state costs a read before each write, which is much if every input row
+# has one. Set this to true in the session to get `numRowsTotal` in the job's progress.
+STATE_ROW_COUNT = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+
 
 def drop_copies(
     stream: DataFrame, keys: Sequence[str], time: str | None = None, memory: timedelta | None = None
@@ -56,6 +62,9 @@ class DeduplicatedBuckets(UpsertingJob):
     schema = f"ip string, bucket_start timestamp, {COUNTS}, flagged boolean"
     keys = ("ip", "bucket_start")
 
+    def conf(self) -> dict[str, str]:
+        return {STATE_ROW_COUNT: "false"}
+
     def plan(self, rows: DataFrame) -> DataFrame:
         settings = self.settings
         events = timely(complete(rows), settings.clock_tolerance).drop("received_at")
@@ -71,6 +80,7 @@ class LifetimeTotals(UpsertingJob):
     """
 
     name = "lifetime-totals"
+    reads = ("partial_counts",)
     schema = f"ip string, {COUNTS}, first_bucket timestamp, last_bucket timestamp"
     keys = ("ip",)
 
@@ -93,11 +103,18 @@ class HeavyAddresses(StreamJob):
 
     name = "heavy-addresses"
 
-    def __init__(self, spark: SparkSession, checkpoint: str, capacity: int = 2000) -> None:
-        super().__init__(spark, checkpoint)
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        checkpoint: str,
+        settings: DetectorSettings = DEFAULTS,
+        capacity: int = 2000,
+    ) -> None:
+        super().__init__(spark, checkpoint, settings)
         self.capacity = capacity
         self.summary = CarriedState(
-            self.checkpoint / "summary", "ip string, events_estimate bigint, total_events bigint"
+            Folder(spark, output), "ip string, events_estimate bigint, total_events bigint"
         )
 
     def plan(self, rows: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -55,6 +56,23 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def topic(spark: SparkSession, tmp_path: Path) -> made_up.Inbox:
+    return made_up.Inbox(spark, tmp_path, "topic_records")
+
+
+@pytest.fixture
+def log_folder(tmp_path: Path) -> Path:
+    """Two made-up logs that were finished 1,000 seconds apart, each with one bad line."""
+    folder = tmp_path / "logs"
+    folder.mkdir()
+    for time, ip in [(0, "A"), (1000, "Z")]:
+        log = folder / f"{ip}.json"
+        log.write_text(f"{made_up.event_json(time, ip)}\nnot an event\n")
+        os.utime(log, (made_up.at(time).timestamp(),) * 2)
+    return folder
+
+
 @pytest.fixture
 def everything_is_hot(monkeypatch: pytest.MonkeyPatch) -> None:
     """Lower the size thresholds so far that tiny tables take the paths meant for huge ones."""

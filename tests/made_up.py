@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 import random
+from codecs import BOM_UTF8
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from itertools import count
@@ -88,7 +89,11 @@ _ids = count(1)
 
 
 def event(
-    time: float, ip: str = "A", category: int = 1, kind: str = "click", received: float | None = None
+    time: float,
+    ip: str = "A",
+    category: int = 1,
+    kind: str = "click",
+    received: float | None = None,
 ) -> tuple:
     """A row of `ad_events` with a new id, received on time unless stated."""
     return (next(_ids), at(time if received is None else received), at(time), category, ip, kind)
@@ -125,7 +130,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     dice = random.Random(seed)
     events = _awkward_events(dice)
     addresses = sorted({row[4] for row in events} - {None})
-    with_copies = {
+    logs = {
         "ad_events": events,
         "topic_records": _awkward_records(dice),
         "partial_counts": _awkward_accumulators(dice, _IPS[:8], lambda slot: [at(600 * slot)]),
@@ -137,7 +142,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "events": _awkward_activity(dice),
     }
     tables = {
-        **{name: rows + dice.choices(rows, k=len(rows) // 20) for name, rows in with_copies.items()},
+        **{name: rows + dice.choices(rows, k=len(rows) // 20) for name, rows in logs.items()},
         "line_logs": _awkward_files(dice, _line_log),
         "array_logs": _awkward_files(dice, _array_log),
         "ip_labels": [
@@ -180,17 +185,24 @@ def _awkward_events(dice: random.Random) -> list[tuple]:
     facts += [(4000, dice.randrange(4), "instant", dice.choice(_TYPES)) for _ in range(900)]
     facts += [(7 * n + (n % 9 == 0), 8, "steady", "view") for n in range(490, 560)]
     facts += [(600 * n + n // 25, 8, "slow", "view") for n in range(-20, 10)]
+    # Gateways: four fifths of the clicks come a second after their view, or just under that.
+    for n in range(50):
+        for ip, pause in [("gateway", n % 5 > 0), ("hasty gateway", n % 5 > 0 and n > 1)]:
+            facts += [(90 * n, 200 + n, ip, "view"), (90 * n + pause, 200 + n, ip, "click")]
     # Lockstep clickers: exact twins, twins with slots of their own, a loose ring, and a chain.
     for member in range(12):
+        own = 1000 + 30 * member
         slots = {
             "twin": range(12),
-            "busy twin": [*range(100, 112), *range(1000 + 30 * member, 1010 + 30 * member + member // 3)],
+            "busy twin": [*range(100, 112), *range(own, own + 10 + member // 3)],
             "ring": dice.sample(range(200, 240), dice.randrange(8, 36)),
             "chain": range(300 + 10 * (member * 5 % 12), 320 + 10 * (member * 5 % 12)),
         }
         for name, seconds in slots.items():
             facts += [(second, 20 + second % 7, f"{name} {member}", "click") for second in seconds]
-        walked = dice.sample(range(100, 126), dice.randrange(19, 24)) if member > 3 else range(100, 124)
+        walked = range(100, 124)
+        if member > 3:
+            walked = dice.sample(range(100, 126), dice.randrange(19, 24))
         facts += [(5000 + n, kind, f"crawler {member}", "view") for n, kind in enumerate(walked)]
 
     ids = dice.sample(range(-(2**40), 2**40), len(facts))
@@ -215,8 +227,9 @@ def _event_text(dice: random.Random, time: int, valid_json: bool = False) -> str
     if dice.random() < 0.7:
         return good
     seconds = fields["unix_time"]
+    bad_times = (seconds * 1000 + 7, str(seconds), seconds + 0.0, -1, 10**13)
     changes = [
-        *({"unix_time": bad} for bad in (seconds * 1000 + 7, str(seconds), seconds + 0.0, -1, 10**13)),
+        *({"unix_time": bad} for bad in bad_times),
         *({"category_id": bad} for bad in ("7", 2**63, 1e3, True, None)),
         *({"ip": 5}, {"ip": None}, {"type": {"is": "click"}}, {"type": ["click"]}),
         *({"unix_time": 0}, {"page": {"ip": 1, "slots": [1, None]}}, {"payload": None}),
@@ -224,7 +237,8 @@ def _event_text(dice: random.Random, time: int, valid_json: bool = False) -> str
     texts = [json.dumps({**fields, **change}, sort_keys=True) for change in changes]
     texts += [good.replace('"ip"', '"IP"'), f"[{good}]", json.dumps(good), "{}", "null", "7"]
     if not valid_json:
-        texts += [good[:-1], good + "}", good + good, f"{good},{good}", good.replace('"', "'"), "", " "]
+        texts += [good[:-1], good + "}", good + good, f"{good},{good}", good.replace('"', "'")]
+        texts += ["", " "]
     return dice.choice(texts)
 
 
@@ -235,7 +249,7 @@ def _awkward_records(dice: random.Random) -> list[tuple]:
         text = _event_text(dice, time)
         forms = [text, json.dumps(text), json.dumps({"payload": text}), f'{{"payload":{text}}}']
         value = dice.choice(forms).encode()
-        spoilt = dice.choice([None, value.replace(b"2", b"\xff"), value[:-3], b"\xef\xbb\xbf" + value])
+        spoilt = dice.choice([None, value.replace(b"2", b"\xff"), value[:-3], BOM_UTF8 + value])
         arrivals.append((at(time + _delay(dice)), spoilt if dice.random() < 0.05 else value))
     arrivals.sort(key=lambda arrival: arrival[0])
 
@@ -255,7 +269,8 @@ def _array_log(dice: random.Random) -> str:
     size = dice.randrange(40)
     elements = [_event_text(dice, int(_near_boundary(dice)), valid_json=True) for _ in range(size)]
     text = "[" + ",\n".join(elements) + "]"
-    return dice.choice([text] * 6 + [f" {text}\r\n", text[:-1], text + "]", text + text, "[]", "{}"])
+    odd = [f" {text}\r\n", text[:-1], text + "]", text + text, "[]", "{}"]
+    return dice.choice([text] * 6 + odd)
 
 
 def _awkward_files(dice: random.Random, content) -> list[tuple]:

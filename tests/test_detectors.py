@@ -1,16 +1,14 @@
 from __future__ import annotations
 
-import os
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from clicksieve import cli
 from clicksieve.dispatch import RefusedRequest, Request
 from clicksieve.settings import DEFAULTS
-from clicksieve.sinks.lookup import LookupTable
 from clicksieve.sources import logs
 from clicksieve.sources.topics import FolderTopic, KafkaTopic, as_records
 from clicksieve.streaming.detectors import (
@@ -20,12 +18,7 @@ from clicksieve.streaming.detectors import (
     WallClockBucketDetector,
 )
 from clicksieve.streaming.publish import publish_lines
-from tests.made_up import Inbox, at, event_json, frame, record, rows_of
-
-
-@pytest.fixture
-def topic(spark, tmp_path):
-    return Inbox(spark, tmp_path, "topic_records")
+from tests.made_up import START, Inbox, at, event, event_json, frame, record, rows_of
 
 
 @pytest.fixture
@@ -68,6 +61,37 @@ def test_a_batch_that_fails_halfway_is_raised_and_then_completed(spark, topic, p
     assert entries == [(f"bots_{ip}", end, end + 10) for ip, end in windows]
 
 
+def test_a_repair_between_two_batches_costs_the_detector_no_window(spark, topic, paths):
+    detector = SlidingDetector(spark, paths)
+    detector.run(topic.deliver(record(0), record(610, "Z")))
+    for events in ([event(0), event(1)], [event(0), event(1), event(2)]):
+        detector.registry.rebuild(frame(spark, events, "ad_events"), START.date(), START.date())
+    detector.run(topic.deliver(record(1210, "Y")))
+    assert rows_of(detector.registry.current(), "ip", "events") == [("A", 3)] * 2 + [("Z", 1)] * 2
+
+
+def test_a_clock_far_ahead_can_be_kept_from_closing_windows(spark, topic, paths):
+    detector = SlidingDetector(spark, paths, replace(DEFAULTS, max_clock_lead=timedelta(minutes=2)))
+    detector.run(topic.deliver(record(120, received=0), record(9000, "ahead", received=0)))
+    detector.run(topic.deliver(record(1), record(610, "Z")))
+    assert rows_of(detector.registry.read(), "ip", "events") == [("A", 2)] * 2
+    assert rows_of(spark.read.parquet(paths.quarantine), "reason") == [("clock_ahead",)]
+
+
+def test_a_single_run_leaves_a_snapshot_from_which_a_lasting_one_resumes(spark, topic, paths):
+    detector = SlidingDetector(spark, paths)
+    detector.run(topic.deliver(record(0)))
+    suffixes = {file.suffix for file in Path(paths.checkpoint).rglob("*")}
+    assert ".zip" in suffixes and ".changelog" not in suffixes
+
+    query = detector.start(topic.deliver(record(1), record(610, "Z")), every=timedelta(seconds=1))
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(detector.registry.read(), "ip", "events") == [("A", 2)] * 2
+
+
 def test_the_preview_prints_ten_rows_in_full(spark, topic, paths, capsys):
     long_ip = "2001:db8:0:0:0:0:0:" * 3
     records = [record(0, f"{long_ip}{n}") for n in range(12)]
@@ -154,46 +178,6 @@ def test_a_bad_request_is_refused(args, limits, status):
     assert refusal.value.status == status
 
 
-@pytest.mark.parametrize(
-    "args", [[], ["batch"], ["sstream", "--slide=0"], ["sstream", "--wall-clock"]]
-)
-def test_the_command_line_refuses_before_any_work(tmp_path, args):
-    with pytest.raises(SystemExit, match="2"):
-        cli.main([*args, f"--output={tmp_path}"])
-    assert not list(tmp_path.iterdir())
-
-
-def test_the_command_line_runs_a_detector_with_its_settings(spark, topic, tmp_path):
-    topic.deliver(record(0, "A", 1, "view"), record(59, "A", 2, "view"), record(60, "Z"))
-    settings = tmp_path / "settings"
-    settings.write_text("--window=60\n--slide=60\n--allowed-delay=0\n--categories-rate=1")
-    source = [f"--topic-folder={topic.folder}", "--from-start", "--once"]
-    cli.main([" SStream", f"@{settings}", *source, f"--output={tmp_path}/out", "--lookup-name=deny"])
-    entries = LookupTable(spark, f"{tmp_path}/out/lookup").read()
-    assert rows_of(entries, "lookup_key", "written_at") == [("deny_A", 60)]
-
-
-@pytest.fixture
-def log_folder(tmp_path):
-    """Two logs that were finished 1,000 seconds apart."""
-    folder = tmp_path / "logs"
-    folder.mkdir()
-    for time, ip in [(0, "A"), (1000, "Z")]:
-        log = folder / f"{ip}.json"
-        log.write_text(f"{event_json(time, ip)}\nnot an event\n")
-        os.utime(log, (at(time).timestamp(),) * 2)
-    return folder
-
-
-@pytest.mark.parametrize(
-    ("detector", "table", "rows"), [("sstream", "registry", 2), ("dstream", "totals", 1)]
-)
-def test_either_detector_can_watch_a_log_folder(spark, log_folder, tmp_path, detector, table, rows):
-    cli.main([detector, f"--log-folder={log_folder}", f"--output={tmp_path}/out", "--once"])
-    written = spark.read.parquet(f"{tmp_path}/out/{table}")
-    assert rows_of(written, "ip", "events") == [("A", 1)] * rows
-
-
 def test_log_files_reach_the_lookup_by_way_of_a_topic(spark, log_folder, tmp_path, paths):
     topic = FolderTopic(str(tmp_path / "topic"))
     publish_lines(logs.watch_files(spark, str(log_folder)), topic, str(tmp_path / "publisher"))

@@ -41,7 +41,7 @@ def assert_close_counts(estimated: list[tuple], true: list[tuple], worst: float)
 def test_window_categories(spark, data_dir):
     windows = estimates.approx_window_categories(spark, data_dir)
     assert windows.where("by_categories != (categories_estimate > 5)").isEmpty()
-    estimated = windows.withColumn("window_start", F.unix_micros("window_start")).drop("by_categories")
+    estimated = windows.select("ip", F.unix_micros("window_start"), "events", "categories_estimate")
     true = exact("SELECT ip, w, events, categories FROM windows", data_dir)
     assert_close_counts(rows_of(estimated), true, worst=0.25)
 
@@ -50,7 +50,8 @@ def test_unique_addresses_at_every_level(spark, data_dir):
     true = exact(
         """SELECT ['day_category', 'day', 'category', 'total'][1 + grouping(day, category_id)],
                   day, category_id, count(*), count(DISTINCT ip)
-           FROM (SELECT *, make_timestamp(t)::DATE AS day FROM e) GROUP BY CUBE (day, category_id)""",
+           FROM (SELECT *, make_timestamp(t)::DATE AS day FROM e)
+           GROUP BY CUBE (day, category_id)""",
         data_dir,
     )
     assert_close_counts(rows_of(estimates.approx_unique_ips(spark, data_dir)), true, worst=0.15)

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from datetime import timedelta
 from fractions import Fraction
+from ipaddress import IPv4Address, collapse_addresses
 from itertools import combinations, pairwise
 from unittest.mock import patch
 
@@ -18,6 +19,7 @@ from clicksieve.operators import (
     expiry,
     feed,
     graphs,
+    networks,
     ordered,
     similarity,
     skew,
@@ -25,6 +27,7 @@ from clicksieve.operators import (
     traffic,
 )
 from clicksieve.operators.sessions import visits
+from clicksieve.session import default_conf
 from clicksieve.settings import RuleLimits, WindowShape
 from tests.made_up import event, frame, request, rows_of
 
@@ -127,6 +130,38 @@ def test_a_burst_across_a_window_edge_shows_in_the_trailing_peak(spark):
     assert rows_of(sweeps.trailing_peaks(burst)) == [("A", 6, 700, 6, True)]
 
 
+@pytest.mark.parametrize("seconds", [1, 60, 450, 3600])
+def test_trailing_peaks_agree_with_counting_back_from_every_event(events, seconds):
+    rows = rows_of(events, "ip", "unix_time", "category_id")
+    expected = []
+    for ip in sorted({row[0] for row in rows}):
+        own = [row[1:] for row in rows if row[0] == ip]
+        spans = {end: [kind for time, kind in own if end - seconds < time <= end] for end, _ in own}
+        busiest = max(spans, key=lambda end: len(spans[end]))
+        expected.append((ip, len(spans[busiest]), busiest, max(map(len, map(set, spans.values())))))
+    peaks = sweeps.trailing_peaks(events, timedelta(seconds=seconds))
+    assert rows_of(peaks.drop("over_limit")) == expected
+
+
+@pytest.mark.parametrize("seconds", [0, 60, 1500])
+def test_a_click_is_repeated_also_across_the_edge_of_a_slice(events, seconds):
+    clicks = rows_of(events.where("type = 'click'"), "ip", "category_id", "unix_time")
+    repeats = sum(a[:2] == b[:2] and b[2] - a[2] <= seconds for a, b in pairwise(clicks))
+    report = traffic.repeated_clicks(events, timedelta(seconds=seconds))
+    assert report.agg(F.sum("clicks"), F.sum("repeated_clicks")).first() == (len(clicks), repeats)
+
+
+def test_ranges_hold_exactly_their_addresses_and_are_the_fewest(spark):
+    dice = random.Random(8)
+    starts = [IPv4Address("240.0.0.0") + dice.randrange(9000) for _ in range(9)]
+    addresses = {start + offset for start in starts for offset in range(dice.randrange(600))}
+    addresses |= set(map(IPv4Address, ["0.0.0.0", "255.255.255.254", "255.255.255.255"]))
+    texts = [*map(str, addresses), "0.0.0.01", "0.0.0.1 ", "2001:db8::1", "unknown", ""]
+    ranges = networks.covering_ranges(frame(spark, [[text] for text in texts], "ip string"))
+    expected = [(str(block), block.num_addresses) for block in collapse_addresses(addresses)]
+    assert rows_of(ranges) == sorted(expected)
+
+
 @pytest.mark.usefixtures("everything_is_hot")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_does_not_change_a_join(events, how):
@@ -149,6 +184,13 @@ def test_the_first_write_wins_until_it_expires(spark, monkeypatch, scan_limit):
     ]
 
 
+def test_an_entry_refuses_requests_of_later_arrow_batches(spark):
+    requests = frame(spark, [request(time) for time in range(25)], "lookup_writes")
+    with default_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        entries = rows_of(expiry.first_writes(requests), "written_at", "refused")
+    assert entries == [(0, 9), (10, 9), (20, 4)]
+
+
 def test_the_previous_row_is_found_across_ranges(spark):
     rows = spark.range(1000).select(F.least(F.col("id") % 10, F.lit(3)).alias("key"), "id")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -7,7 +7,6 @@ from pathlib import Path
 
 import pytest
 
-from clicksieve.plans.__main__ import main
 from clicksieve.plans.catalog import QUERIES
 from tests.comparison import assert_same_rows, run_sql
 
@@ -17,6 +16,39 @@ STATEMENTS = {
     if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 }
 
+# A statement also fixes the columns of its query. These are the columns of all other queries.
+COLUMNS = {
+    "approx_blocklist_screen": "ip string, events bigint, maybe_listed boolean",
+    "approx_delay_quantiles": (
+        "hour_start timestamp, events bigint, p50_ms bigint, p95_ms bigint, p99_ms bigint, "
+        "max_ms bigint"
+    ),
+    "approx_similar_crawlers": (
+        "ip_a string, ip_b string, shared_categories bigint, similarity double"
+    ),
+    "approx_unique_ips": (
+        "level string, event_date date, category_id bigint, events bigint, ips_estimate bigint"
+    ),
+    "approx_window_categories": (
+        "ip string, window_start timestamp, events bigint, categories_estimate bigint, "
+        "by_categories boolean"
+    ),
+    "behaviour_clusters": (
+        "ip string, log_clicks double, log_views double, log_categories double, cluster int, "
+        "distance double"
+    ),
+    "bot_classifier": "ip string, trained_on boolean, bot_score double, predicted_bot boolean",
+    "publish_log_lines": (
+        "file_id bigint, line_no bigint, partition_id int, value string, payload string"
+    ),
+    "review_sample": "ip string, score int, stratum_ips bigint, weight double",
+    "stream_heavy_ips": "ip string, events_estimate bigint, total_events bigint",
+    "stream_model_scoring": (
+        "ip string, window_start timestamp, events bigint, clicks bigint, categories bigint, "
+        "bot_score double"
+    ),
+}
+
 
 def check(spark, name: str, data_dir: str) -> int:
     expected = run_sql(STATEMENTS[name], data_dir)
@@ -40,13 +72,9 @@ def test_on_empty_tables(spark, empty_dir, name):
     if name in STATEMENTS:
         check(spark, name, empty_dir)
     else:
-        assert QUERIES[name](spark, empty_dir).collect() == []
-
-
-def test_the_command_writes_the_result_of_a_query(spark, small_sample_dir, tmp_path):
-    output = str(tmp_path / "flags")
-    main(["bot_flags", small_sample_dir, output])
-    assert_same_rows(spark.read.parquet(output), run_sql(STATEMENTS["bot_flags"], small_sample_dir))
+        result = QUERIES[name](spark, empty_dir)
+        assert ", ".join(" ".join(column) for column in result.dtypes) == COLUMNS[name]
+        assert result.collect() == []
 
 
 def test_every_query_is_documented():

@@ -6,6 +6,7 @@ import re
 from contextlib import redirect_stdout
 from io import StringIO
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrame
@@ -27,7 +28,8 @@ def plan_of(rows: DataFrame) -> str:
 
 def test_flagging_reads_four_columns_and_pushes_an_address_filter_down(spark, small_sample_dir):
     plan = plan_of(bot_flags(spark, small_sample_dir).where("ip = '192.0.2.1'"))
-    assert "ReadSchema: struct<unix_time:timestamp,category_id:bigint,ip:string,type:string>" in plan
+    columns = "unix_time:timestamp,category_id:bigint,ip:string,type:string"
+    assert f"ReadSchema: struct<{columns}>" in plan
     assert re.search(r"PushedFilters: .*EqualTo\(ip,192.0.2.1\)", plan)
     assert "partial_count" in plan and not re.search("collect_|Python|Sort", plan)
 
@@ -60,7 +62,8 @@ def test_salting_spreads_even_exact_copies_of_one_row(spark, monkeypatch):
 
 def test_scratch_tables_go_to_the_shared_folder(spark):
     (file,) = materialize(spark.range(1, numPartitions=1), "numbers").inputFiles()
-    assert spark.sparkContext.getCheckpointDir().removeprefix("file:") in file
+    shared = spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())
+    assert urlparse(file).path.startswith(f"{urlparse(shared).path}/clicksieve/")
 
 
 def test_a_cluster_uses_the_folder_it_names_and_never_a_local_one():

@@ -17,7 +17,7 @@ from clicksieve.settings import DEFAULTS
 from clicksieve.sinks.key_value import RedisWriter, Write
 from clicksieve.sinks.lookup import LatestLookupTable, LookupTable
 from clicksieve.sinks.registry import Registry, compact
-from clicksieve.sinks.tables import AppendTable, KeyedTable
+from clicksieve.sinks.tables import FIRST_JOB_COMMIT, AppendTable, KeyedTable
 from clicksieve.sources.tables import read_table
 from clicksieve.streaming.detectors import DetectorPaths
 from tests.made_up import MIDNIGHT, at, event, event_json, frame, request, rows_of
@@ -45,7 +45,9 @@ def test_a_delivery_keeps_its_commit_whatever_its_name(spark, tmp_path):
     names = ["logs/2024-03-01 10:00", "*", "{a,b}[0]%20"]
     for name in names * 2:
         table.append(spark.range(1), table.commit_for(name), [name])
-    assert [table.commit_for(name) for name in names] == table.commits() == [0, 1, 2]
+    numbers = [FIRST_JOB_COMMIT, FIRST_JOB_COMMIT + 1, FIRST_JOB_COMMIT + 2]
+    assert [table.commit_for(name) for name in names] == table.commits() == numbers
+    assert table.tags() == dict(zip(names, numbers))
 
 
 @pytest.mark.parametrize("snapshot_every", [2, 100])
@@ -96,7 +98,7 @@ def test_a_rebuild_replaces_its_dates_and_touches_no_other(spark, tmp_path):
     assert rows_of(registry.current(F.col("ip") == "gone"), "events") == [(1,), (1,)]
 
 
-def test_compaction_accounts_for_every_row_and_then_has_nothing_to_drop(spark, awkward_dir, tmp_path):
+def test_compaction_accounts_for_every_row_and_then_drops_nothing(spark, awkward_dir, tmp_path):
     versions = read_table(spark, awkward_dir, "window_registry")
     once = compact(versions, str(tmp_path / "once"))
     assert once.agg(F.sum(F.col("rows_dropped") + 1)).first()[0] == versions.count()
@@ -106,6 +108,18 @@ def test_compaction_accounts_for_every_row_and_then_has_nothing_to_drop(spark, a
     assert rows_of(twice, *once.columns) == rows_of(once.withColumn("rows_dropped", F.lit(0)))
 
 
+def test_a_compacted_registry_remembers_its_deliveries(spark, tmp_path):
+    registry, events = Registry(spark, str(tmp_path / "old")), frame(spark, [event(0)], "ad_events")
+    for delivery in ("first", "second"):
+        registry.merge(events, delivery)
+    compacted = registry.compact_to(str(tmp_path / "new"))
+    for delivery in ("first", "second", "third"):
+        compacted.merge(events, delivery)
+    assert rows_of(compacted.current(), "events") == [(3,), (3,)]
+    with pytest.raises(FileExistsError):
+        registry.compact_to(str(tmp_path / "new"))
+
+
 def test_a_long_lived_entry_refuses_later_windows_across_batches(spark, tmp_path):
     settings = replace(DEFAULTS, lookup_ttl=timedelta(minutes=15), prefix_keys=False)
     lookup = LookupTable(spark, str(tmp_path))

@@ -6,12 +6,18 @@ from dataclasses import replace
 
 import pytest
 
+from clicksieve.session import default_conf
 from clicksieve.settings import DEFAULTS, RuleLimits
 from clicksieve.streaming.alerts import FirstAlerts, LiveSuspects
 from clicksieve.streaming.blocking import BlockedClicks, LookupCooldown
 from clicksieve.streaming.job import StreamJob, await_all
 from clicksieve.streaming.monitors import ClosedVisits, HourlyBotShare, LateEvents
-from clicksieve.streaming.totals import DeduplicatedBuckets, HeavyAddresses, LifetimeTotals
+from clicksieve.streaming.totals import (
+    STATE_ROW_COUNT,
+    DeduplicatedBuckets,
+    HeavyAddresses,
+    LifetimeTotals,
+)
 from tests.made_up import Inbox, at, event, request, rows_of
 
 
@@ -39,7 +45,8 @@ def run_writing_twice(job: StreamJob, *streams) -> StreamJob:
 
 
 def state_rows(job: StreamJob, stream) -> list[int]:
-    query = job.start(stream)
+    with default_conf(job.spark, {STATE_ROW_COUNT: "true"}):
+        query = job.start(stream)
     await_all([query])
     return [operator.numRowsTotal for operator in query.lastProgress.stateOperators]
 
@@ -143,10 +150,10 @@ def test_an_hour_is_appended_once_also_if_buckets_do_not_divide_it(spark, events
     assert rows_of(job.table.read()) == [(0, 3, 2, 2, 2, 2, 2 / 3)]
 
 
-def test_a_heavy_address_outlasts_any_number_of_light_ones(spark, events, tmp_path):
+def test_a_heavy_address_outlasts_any_number_of_light_ones(spark, events, paths):
     for batch in range(3):
         light = [event(0, f"{batch}-{n % 30}") for n in range(70)]
-        job = HeavyAddresses(spark, str(tmp_path / "checkpoint"), capacity=10)
+        job = HeavyAddresses(spark, **paths, capacity=10)
         run_writing_twice(job, events.deliver(*light, *(event(0, "heavy") for _ in range(30))))
         assert job.summary.latest().count() == 10
     ((ip, estimate, total),) = rows_of(job.above(0.25))

@@ -97,7 +97,8 @@ def test_matching_a_plain_text_gives_what_parsing_it_gives(spark):
 
     events = [GOOD, changed(ip="", category_id=-(10**17)), changed(unix_time=0, ip="2001:db8::1")]
     envelope = '{"schema":{"type":"string","optional":false},"payload":%s}'
-    plain = [form for e in events for form in (e, json.dumps(e), envelope % json.dumps(e))]
+    bare_and_quoted = [*events, *map(json.dumps, events)]
+    plain = bare_and_quoted + [envelope % text for text in bare_and_quoted]
     texts = plain + [damaged(dice.choice(plain)) for _ in range(5000)]
 
     def outcome(values):
@@ -110,6 +111,18 @@ def test_matching_a_plain_text_gives_what_parsing_it_gives(spark):
     assert len(accepted) > 500 and len(rejected) > 500
 
 
+@pytest.mark.parametrize("unit", ["s", "ms", "auto"])
+@pytest.mark.parametrize("decoder", [wire.decode_records, wire.decode_lines])
+def test_skipping_plain_texts_loses_no_rejected_one(spark, decoder, unit):
+    texts = [changed(unix_time=time) for time in (-1, 0, 10**10 - 1, 10**10, 10**13 - 1, 10**13)]
+    texts += [changed(category_id=2**63), GOOD[:-1], f"{GOOD}\n}}"]
+    values = [None, *texts, *map(json.dumps, texts)]
+    rows = frame(spark, enumerate(values), "n int, value string")
+    doubtful = decoder(rows, unit, skip_plain=True)
+    assert rows_of(wire.rejected(doubtful)) == rows_of(wire.rejected(decoder(rows, unit)))
+    assert wire.accepted(doubtful).isEmpty()
+
+
 def test_accepted_and_rejected_records_add_up_to_the_input(spark, awkward_dir):
     records = read_table(spark, awkward_dir, "topic_records")
     decoded = wire.decode_records(records)
