@@ -2,6 +2,7 @@
 
 detect    either detector, on a topic or a log folder (also plain `python -m clicksieve`)
 publish   log files into a topic
+archive   a topic into the stored table of events
 watch     one of the streaming jobs around the detectors
 maintain  batch jobs on a detector's tables: backfill, recover, rebuild, compact, train
 query     a ready-made query

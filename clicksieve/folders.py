@@ -26,6 +26,10 @@ class Folder:
         files, path = self._resolve()
         return files.exists(path)
 
+    def is_file(self) -> bool:
+        files, path = self._resolve()
+        return files.exists(path) and files.getFileStatus(path).isFile()
+
     def size(self) -> int:
         """The bytes in this file, or in all files under this folder."""
         files, path = self._resolve()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.functions.clock import utc_date
@@ -63,10 +63,8 @@ def frequent_items(counts: DataFrame, key: str, count: str, capacity: int) -> Da
     grand total divided by `capacity` (Agarwal et al., "Mergeable summaries", 2012).
     """
     kept = counts.orderBy(F.desc(count), key).limit(capacity)
-    summary = Window.partitionBy()
-    full = F.count("*").over(summary) == capacity
-    floor = F.when(full, F.min(count).over(summary)).otherwise(0)
-    return kept.withColumn(count, F.col(count) - floor)
+    floor = kept.select(F.when(F.count("*") == capacity, F.min(count)).otherwise(0))
+    return kept.withColumn(count, F.col(count) - floor.scalar())
 
 
 def build_bloom_filter(keys: DataFrame) -> DataFrame:

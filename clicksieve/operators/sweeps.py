@@ -38,23 +38,24 @@ def trailing_peaks(
     within that block, so each block knows its starting level and is swept on its own. A task
     sorts only the distinct instants of one address and block, however many events share them.
     """
-    block = Window.partitionBy("ip", "block").orderBy("at")
-    whole_block = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Within an instant, what leaves goes first, so no running sum overshoots.
+    so_far = (
+        Window.partitionBy("ip", "block")
+        .orderBy("at", F.col("events") + F.col("categories"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
 
-    def level(change: str) -> Column:
-        return F.sum(change).over(block) - F.sum(F.least(change, F.lit(0))).over(whole_block)
+    def peak(name: str) -> Column:
+        starting_level = -F.sum(F.least(name, F.lit(0)))
+        return (starting_level + F.max(f"{name}_gained")).alias(name)
 
-    at_peak = F.col("events") == F.max("events").over(whole_block)
+    measures = ("events", "categories")
+    first_at_peak = F.min_by("at", F.struct(-F.col("events_gained"), "at")).alias("at")
     blocks = (
         _span_changes(events, clock.micros(length))
-        .withColumns({"events": level("events"), "categories": level("categories")})
-        .withColumn("peak_at", F.when(at_peak, F.col("at")))
+        .withColumns({f"{name}_gained": F.sum(name).over(so_far) for name in measures})
         .groupBy("ip", "block")
-        .agg(
-            F.max("events").alias("events"),
-            F.min("peak_at").alias("at"),
-            F.max("categories").alias("categories"),
-        )
+        .agg(first_at_peak, *map(peak, measures))
     )
     most_events, most_categories = F.max("events"), F.max("categories")
     over_limit = (most_events > limits.event_rate) | (most_categories > limits.categories_rate)
@@ -110,12 +111,13 @@ def compare_shapes(
     shape = ["window_minutes", "slide_minutes"]
     measures = ("events", "clicks", "categories")
     in_order = Window.partitionBy(*shape, "ip").orderBy("at")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # Between two changes, all windows of an address have the same counts.
     runs = (
         _window_changes(events, shapes)
         .groupBy(*shape, "ip", "at")
         .agg(*(F.sum(name).alias(name) for name in measures))
-        .withColumns({name: F.sum(name).over(in_order) for name in measures})
+        .withColumns({name: F.sum(name).over(so_far) for name in measures})
         .withColumn("windows", F.lead("at").over(in_order) - F.col("at"))
         .withColumn("views", F.col("events") - F.col("clicks"))
         .where(F.col("events") > 0)
@@ -159,13 +161,13 @@ def _window_changes(events: DataFrame, shapes: Sequence[tuple[int, int]]) -> Dat
     hits, clicks = F.col("events"), F.col("clicks")
     category_counts, changes = [], []
     for index, (length, slide) in enumerate(shapes):
-        enters, leaves = _windows_holding("minute", length, slide)
-        _, earlier_leaves = _windows_holding("earlier", length, slide)
-        later_enters, _ = _windows_holding("later", length, slide)
+        enters = clock.floor_div(F.col("minute") - length, slide) + 1
+        leaves = clock.floor_div(F.col("minute"), slide) + 1
+        first_start, last_end = enters * slide, leaves * slide + (length - slide)
         added, taken = f"added_{index}", f"taken_{index}"
         category_counts += [
-            (F.count("*") - F.count_if(earlier_leaves > enters)).alias(added),
-            (F.count("*") - F.count_if(later_enters < leaves)).alias(taken),
+            (F.count("*") - F.count_if(F.col("earlier") >= first_start)).alias(added),
+            (F.count("*") - F.count_if(F.col("later") < last_end)).alias(taken),
         ]
         shape = {"window_minutes": length, "slide_minutes": slide}
         changes += [
@@ -179,9 +181,3 @@ def _window_changes(events: DataFrame, shapes: Sequence[tuple[int, int]]) -> Dat
     # An address now has at most 1,440 rows a day. Gathering them here, before they are multiplied
     # by the shapes, spares all later steps a shuffle.
     return minutes.repartition("ip").select("ip", F.inline(F.array(*changes)))
-
-
-def _windows_holding(minute: str, length: int, slide: int) -> tuple[Column, Column]:
-    """The number of the first window that holds a minute, and of the first after it."""
-    start = F.col(minute)
-    return clock.floor_div(start - length, slide) + 1, clock.floor_div(start, slide) + 1

@@ -14,7 +14,7 @@ from clicksieve.session import scratch_folder
 from clicksieve.sources import logs
 from clicksieve.sources.tables import read_events, read_for_parsing, read_table
 from clicksieve.sources.topics import FolderTopic
-from clicksieve.streaming import publish
+from clicksieve.streaming import archive, publish
 
 _POSITION = ("partition_id", "record_offset")
 
@@ -89,6 +89,25 @@ SELECT partition_id, record_offset,
 FROM e"""
 
 
+def stream_event_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic into a new `ad_events` table, and return what that holds.
+
+    This is where the table comes from that reports, repairs and models read. `record_id` stands
+    for the position in the topic, so a record that is delivered twice can be told from a retry.
+    """
+    folder = scratch_folder(spark, "archive")
+    records = read_for_parsing(spark, data_dir, "topic_records", streaming=True)
+    archive.archive_events(records, folder.path, (folder / "checkpoint").path)
+    return read_table(spark, folder.path, "ad_events")
+
+
+STREAM_EVENT_ARCHIVE_SQL = f"""
+WITH {sql.TOPIC_EVENTS}
+SELECT record_offset * {archive.MAX_PARTITIONS} + partition_id AS record_id,
+       make_timestamp(r) AS received_at, make_timestamp(t) AS unix_time, category_id, ip, type
+FROM e"""
+
+
 def wire_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the undecodable topic records with their bytes, and list them with the reason.
 

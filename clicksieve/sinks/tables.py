@@ -59,6 +59,10 @@ class AppendTable:
         """Whether that commit has been written."""
         return self._folder_of(commit).exists()
 
+    def size(self, commit: int) -> int:
+        """The bytes that a commit takes."""
+        return self._folder_of(commit).size()
+
     def commits(self, tag: str | None = None) -> list[int]:
         """The numbers of all commits, or of those with `tag`, ascending."""
         pattern = f"commit=*/{_tag_entry(tag)}" if tag else "commit=*"
@@ -109,9 +113,10 @@ class AppendTable:
 class KeyedTable:
     """A table with one row per key, which takes inserts, updates and deletes.
 
-    A write stores only its changes, and reading keeps the latest change of each key. Every
-    `snapshot_every` commits a write stores the whole table instead, and reading starts there.
-    Commits before the latest snapshot are never read again, and may be left to expire.
+    A write stores only its changes, and reading keeps the latest change of each key. Now and then
+    a write stores the whole table instead, and reading starts there. That happens at most every
+    `snapshot_every` commits, and only once the changes are half as large as the last snapshot, so
+    a table that keeps growing is not copied over and over.
     """
 
     _SNAPSHOT = "snapshot/"
@@ -132,8 +137,8 @@ class KeyedTable:
         """Apply one change per key. A row with a true `deleted` column removes its key."""
         if "deleted" not in changes.columns:
             changes = changes.withColumn("deleted", F.lit(False))
-        recent = self._recent_commits()
-        if len(recent) >= self.snapshot_every:
+        recent = [] if commit % self.snapshot_every else self._recent_commits()
+        if recent and 2 * sum(map(self.log.size, recent[1:])) >= self.log.size(recent[0]):
             numbered = changes.select(*self.log.schema.names, F.lit(commit).alias("commit"))
             changes = self._settle(self.log.history(since=recent[0]).unionByName(numbered))
             tags = [*tags, self._SNAPSHOT]

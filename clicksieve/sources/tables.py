@@ -1,8 +1,12 @@
-"""The stored tables of a data folder. Each is `<name>.parquet`, a file or a folder of files."""
+"""The stored tables of a data folder.
+
+Each is `<name>.parquet`: a file, or a folder of files that may be partitioned in any way.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from clicksieve.folders import Folder
 from clicksieve.operators.events import complete
@@ -13,9 +17,14 @@ from clicksieve.schemas import SCHEMAS
 _SMALL_BYTES_PER_CORE = 2 << 20
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A standard table, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """A standard table, with just the columns of its declared schema."""
+    schema = StructType.fromDDL(SCHEMAS[name])
+    return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(*schema.names)
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,8 +34,11 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table as a stream, read in place. All that it holds comes in the first batch."""
-    # As a glob the path may be a single file; a plain path would have to be a folder.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    schema, path = StructType.fromDDL(SCHEMAS[name]), table_path(data_dir, name)
+    if Folder(spark, path).is_file():
+        # A stream takes a single file only in the form of a glob.
+        path = f"{data_dir}/{{{name}.parquet}}"
+    return spark.readStream.schema(schema).parquet(path).select(*schema.names)
 
 
 def read_for_parsing(
@@ -35,5 +47,5 @@ def read_for_parsing(
     """A table of raw text, spread over all cores if it is small. A large one is not shuffled."""
     rows = (stream_table if streaming else read_table)(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    small = Folder(spark, f"{data_dir}/{name}.parquet").size() < cores * _SMALL_BYTES_PER_CORE
+    small = Folder(spark, table_path(data_dir, name)).size() < cores * _SMALL_BYTES_PER_CORE
     return rows.repartition(cores) if small else rows

@@ -32,15 +32,26 @@ class LiveSuspects(UpsertingJob):
         timed = events.withWatermark("unix_time", clock.interval(settings.revision_span))
         windows = counts.with_category_count(counts.accumulate_windows(timed, settings.window))
         cleared = ~rules.flagged(settings.limits)
-        return windows.select(*WINDOW_KEY, *counts.COUNTS, cleared.alias("deleted"))
+        # Only a flag for clicks can be withdrawn, so a clear window without any never had one.
+        relevant = windows.where(~cleared | (F.col("clicks") > 0))
+        return relevant.select(*WINDOW_KEY, *counts.COUNTS, cleared.alias("deleted"))
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        """Upsert the flagged windows, and delete those others that are in the table."""
-        oldest = batch.agg(F.min(F.unix_micros("window_start"))).first()[0]
-        recent = self.table.read().where(F.col("window_start") >= F.timestamp_micros(F.lit(oldest)))
-        listed = recent.select(*WINDOW_KEY, F.lit(True).alias("listed"))
-        changes = batch.join(listed, list(WINDOW_KEY), "left").where("listed OR NOT deleted")
-        super().write(changes, batch_id)
+        """Upsert the flagged windows, and delete those others that are in the table.
+
+        The listed windows that can still change are carried along, so the table is never read.
+        """
+        revisable = CarriedState(self.checkpoint / "listed", "ip string, window_start timestamp")
+        key, before = list(WINDOW_KEY), revisable.before(batch_id)
+        compared = batch.join(before.withColumn("listed", F.lit(True)), key, "left")
+        super().write(compared.where("listed OR NOT deleted"), batch_id)
+
+        changes = self.table.log.read_commits(batch_id)
+        listed = before.join(changes, key, "anti").union(changes.where("NOT deleted").select(key))
+        newest = listed.select(F.max("window_start")).scalar()
+        patience = self.settings.revision_span + self.settings.window.length
+        still_open = F.col("window_start") >= clock.shift(newest, -patience)
+        revisable.save(listed.where(still_open), batch_id)
 
 
 class FirstAlerts(AppendingJob):
@@ -51,6 +62,7 @@ class FirstAlerts(AppendingJob):
     """
 
     name = "first-alerts"
+    stateful = False
     schema = (
         "ip string, bucket_start timestamp, rule string, record_id bigint, received_at timestamp"
     )
@@ -73,7 +85,7 @@ class FirstAlerts(AppendingJob):
         with cached(self._advance(open_buckets.before(batch_id), batch)) as buckets:
             alerts = self._rate_alerts(buckets, batch).unionByName(self._category_alerts(buckets))
             super().write(alerts, batch_id)
-            open_buckets.save(self._still_open(buckets, batch), batch_id)
+            open_buckets.save(self._still_open(buckets), batch_id)
 
     def _advance(self, carried: DataFrame, batch: DataFrame) -> DataFrame:
         """Each bucket's `events_before` the batch, its `new_events`, and its first `sightings`.
@@ -90,11 +102,13 @@ class FirstAlerts(AppendingJob):
                 F.sum("events").alias("events_before"),
                 F.count("record_id").alias("new_events"),
                 F.min(F.struct(*_ARRIVAL)).alias("arrival"),
+                F.max("received_at").alias("received_at"),
             )
             .groupBy(*_BUCKET)
             .agg(
                 F.zeroifnull(F.sum("events_before")).alias("events_before"),
                 F.sum("new_events").alias("new_events"),
+                F.max("received_at").alias("last_received"),
                 F.slice(sightings, 1, self.settings.limits.categories_rate + 1).alias("sightings"),
             )
         )
@@ -119,12 +133,12 @@ class FirstAlerts(AppendingJob):
             .select(*_BUCKET, F.lit("event_rate").alias("rule"), *_ARRIVAL)
         )
 
-    def _still_open(self, buckets: DataFrame, batch: DataFrame) -> DataFrame:
+    def _still_open(self, buckets: DataFrame) -> DataFrame:
         """The state of the buckets to which a tolerated event can still be added."""
         settings = self.settings
         bucket = settings.bucket_minutes * clock.MINUTE
         patience = bucket + settings.clock_tolerance + settings.receipt_delay
-        now = batch.agg(F.max(F.unix_micros("received_at"))).first()[0]
+        now = buckets.agg(F.max(F.unix_micros("last_received"))).first()[0]
         return buckets.where(F.unix_micros("bucket_start") >= now - clock.micros(patience)).select(
             *_BUCKET,
             (F.col("events_before") + F.col("new_events")).alias("events"),

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicksieve.functions.clock import micros
 from clicksieve.operators import expiry
 from clicksieve.operators.blocking import listings, with_covering_write
 from clicksieve.operators.events import complete, is_click
 from clicksieve.settings import DEFAULTS, DetectorSettings
 from clicksieve.sinks.lookup import LookupTable
 from clicksieve.sinks.tables import AppendTable
+from clicksieve.streaming.carried import CarriedState
 from clicksieve.streaming.job import AppendingJob, StreamJob
 from clicksieve.streaming.totals import drop_copies
 
@@ -40,9 +42,19 @@ class LookupCooldown(StreamJob):
         return drop_copies(effective, ["write_id"], "written_at", self.settings.allowed_delay)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.lookup.put(batch, batch_id)
+        """Append the accepted requests, and carry on the entries that can still refuse one."""
+        live = CarriedState(
+            self.checkpoint / "standing", "lookup_key string, write_id bigint, expires_at timestamp"
+        )
+        standing, entries = live.before(batch_id), self.lookup.table
+        entries.append(expiry.first_writes(batch, standing), batch_id)
         self.demand.append(batch.groupBy("lookup_key").count(), batch_id)
 
+        now = batch.agg(F.max(F.unix_micros("written_at"))).first()[0]
+        alive = F.unix_micros("expires_at") > now - micros(self.settings.allowed_delay)
+        accepted = entries.read_commits(batch_id).select(standing.columns)
+        live.save(standing.union(accepted).where(alive), batch_id)
+
     def report(self) -> DataFrame:
         """Per key: its accepted and refused requests, its time on the list and its last entry."""
         lifetime = F.unix_seconds("expires_at") - F.unix_seconds("written_at")
@@ -71,6 +83,7 @@ class BlockedClicks(AppendingJob):
 
     name = "blocked-clicks"
     reads = ("ad_events", "lookup_writes")
+    stateful = False
     schema = (
         "record_id bigint, ip string, category_id bigint, received_at timestamp, write_id bigint"
     )
@@ -86,8 +99,10 @@ class BlockedClicks(AppendingJob):
         log.append(batch, batch_id)
         seen, at, until = log.history(), F.col("at"), F.col("until")
 
-        opens, closes = batch.where(until.isNotNull()).agg(F.min(at), F.max(until)).first()
-        affected = seen.where(F.col("commit") == batch_id).union(
+        # New listings may also cover the clicks of earlier batches.
+        fresh = seen.where(F.col("commit") == batch_id)
+        opens, closes = fresh.where(until.isNotNull()).agg(F.min(at), F.max(until)).first()
+        affected = fresh.union(
             seen.where((F.col("commit") < batch_id) & (at >= opens) & (at < closes))
         )
         clicks = affected.where(until.isNull()).select("record_id", "ip", "category_id", at)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
+from contextlib import nullcontext
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,11 +53,15 @@ class StreamJob(ABC):
     the same result when it gets a batch twice. Outputs are numbered by batch, so a checkpoint and
     its outputs belong together: to start over, take new paths for both.
 
-    `reads` names the standard tables whose columns the job's input streams have.
+    Attributes:
+        reads: The standard tables whose columns the job's input streams have.
+        stateful: Whether the plan keeps state in Spark. Its batches are then cached, since each
+            use would update the state again. Others are raw input and cheaper to read twice.
     """
 
     name: str
     reads: tuple[str, ...] = ("ad_events",)
+    stateful = True
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, checkpoint: str, settings: DetectorSettings = DEFAULTS):
@@ -70,9 +75,9 @@ class StreamJob(ABC):
 
     @abstractmethod
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        """Store a batch. It is cached and not empty.
+        """Store a batch, which is not empty.
 
-        Do not join a batch with itself: one side may miss the cache and update the state again.
+        Do not join a stateful batch with itself: one side may miss the cache.
         """
 
     def conf(self) -> dict[str, str]:
@@ -93,9 +98,10 @@ class StreamJob(ABC):
         await_all([self.start(*streams, every=every)])
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with cached(batch) if self.stateful else nullcontext():
             # Counting runs every partition to its end, once, which is what commits its state.
-            if batch.count():
+            has_rows = batch.count() > 0 if self.stateful else not batch.isEmpty()
+            if has_rows:
                 if self.settings.preview:
                     self.preview(batch)
                 self.write(batch, batch_id)

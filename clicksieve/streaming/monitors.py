@@ -58,6 +58,7 @@ class LateEvents(AppendingJob):
     """
 
     name = "late-events"
+    stateful = False
     schema = f"{SCHEMAS['ad_events']}, delivery_date date, missed_windows int"
 
     def plan(self, rows: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from clicksieve.operators import counts
 from clicksieve.operators.events import complete, timely
 from clicksieve.operators.sketches import frequent_items
 from clicksieve.schemas import COUNTS
+from clicksieve.session import cached
 from clicksieve.settings import DEFAULTS, DetectorSettings
 from clicksieve.streaming.carried import CarriedState
 from clicksieve.streaming.job import StreamJob, UpsertingJob
@@ -102,6 +103,7 @@ class HeavyAddresses(StreamJob):
     """Tracks the busiest addresses of a stream in a summary of `capacity` rows."""
 
     name = "heavy-addresses"
+    stateful = False
 
     def __init__(
         self,
@@ -122,15 +124,20 @@ class HeavyAddresses(StreamJob):
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         earlier = self.summary.before(batch_id)
-        total = batch.count() + (earlier.agg(F.max("total_events")).first()[0] or 0)
         added = (
             batch.withColumn("events_estimate", F.lit(1))
-            .unionByName(earlier.drop("total_events"))
+            .unionByName(earlier, allowMissingColumns=True)
             .groupBy("ip")
-            .agg(F.sum("events_estimate").alias("events_estimate"))
+            .agg(
+                F.sum("events_estimate").alias("events_estimate"),
+                F.max("total_events").alias("total_before"),
+                F.count_if(F.col("total_events").isNull()).alias("new_events"),
+            )
         )
-        kept = frequent_items(added, "ip", "events_estimate", self.capacity)
-        self.summary.save(kept.withColumn("total_events", F.lit(total)), batch_id)
+        with cached(added):
+            (total,) = added.agg(F.zeroifnull(F.max("total_before")) + F.sum("new_events")).first()
+            kept = frequent_items(added, "ip", "events_estimate", self.capacity)
+            self.summary.save(kept.withColumn("total_events", F.lit(total)), batch_id)
 
     def above(self, share: float) -> DataFrame:
         """Every address with more than `share` of all events so far.

@@ -26,7 +26,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 "
-        "-XX:ReservedCodeCacheSize=512m",
+        "-XX:ReservedCodeCacheSize=512m -XX:+UseTransparentHugePages "
+        "-XX:+IgnoreUnrecognizedVMOptions",
     }
     session = SparkSession.builder.master("local[*]").config(map=conf).getOrCreate()
     session.sparkContext.setLogLevel("FATAL")

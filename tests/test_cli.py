@@ -6,13 +6,24 @@ import json
 
 import pytest
 
-from clicksieve.cli import detect, maintain, publish, query, watch
+from clicksieve.cli import archive, detect, maintain, publish, query, watch
 from clicksieve.cli.options import kafka_topic_of
 from clicksieve.plans.windows import BOT_FLAGS_SQL
 from clicksieve.sinks.lookup import LookupTable
 from clicksieve.sinks.registry import Registry
+from clicksieve.sources.tables import read_table
 from tests.comparison import assert_same_rows, run_sql
-from tests.made_up import at, event, event_json, record, request, rows_of, write_tables
+from tests.made_up import (
+    MIDNIGHT,
+    at,
+    event,
+    event_json,
+    frame,
+    record,
+    request,
+    rows_of,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -53,7 +64,7 @@ def test_the_command_line_refuses_before_any_work(tmp_path, command, args):
     assert not list(tmp_path.iterdir())
 
 
-@pytest.mark.parametrize("command", [detect, publish, watch, maintain, query])
+@pytest.mark.parametrize("command", [detect, publish, archive, watch, maintain, query])
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit, match="0"):
         command.main(["--help"])
@@ -92,6 +103,19 @@ def test_publishing_again_adds_no_line(spark, log_folder, tmp_path, output):
     assert rows_of(records, "partition_id", "line_no") == [(0, 1), (0, 1), (0, 2), (0, 2)]
 
 
+def test_an_archived_topic_feeds_streaming_jobs_and_queries(spark, topic, tmp_path, output):
+    data_dir, first = str(tmp_path / "data"), record(0)
+    source = [f"--topic-folder={topic.folder}", f"--checkpoint={tmp_path}/progress", "--once"]
+    for records in ([first], [first, record(0), record(1, received=MIDNIGHT)]):
+        topic.deliver(*records)
+        archive.main([data_dir, *source])
+        watch.main(["deduplicated-buckets", data_dir, f"--output={output}", "--once"])
+    assert rows_of(spark.read.parquet(f"{output}/table"), "events") == [(1,), (3,)]
+
+    events = read_table(spark, data_dir, "ad_events")
+    assert events.dtypes == frame(spark, [], "ad_events").dtypes and events.count() == 4
+
+
 @pytest.mark.parametrize("job", sorted(watch.JOBS.keys() - {"scored-windows"}))
 def test_each_streaming_job_can_be_run_by_name(spark, data_dir, output, job):
     watch.main([job, data_dir, f"--output={output}", "--once", "--categories-rate=1"])

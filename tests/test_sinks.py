@@ -62,6 +62,16 @@ def test_a_keyed_table_takes_inserts_updates_and_deletes(spark, tmp_path, snapsh
         assert dict(rows_of(table.read())) == expected
 
 
+def test_a_keyed_table_is_rewritten_only_once_its_changes_weigh_enough(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, n int", ["id"], snapshot_every=2)
+    for commit, size in enumerate([20_000, 1, 1, 20_000, 1]):
+        table.upsert(spark.range(size, numPartitions=1).withColumn("n", F.lit(commit)), commit)
+    sizes = rows_of(table.log.history().groupBy("commit").count())
+    assert sizes == list(enumerate([20_000, 1, 1, 20_000, 20_000]))
+    assert rows_of(table.read().groupBy("n").count()) == [(3, 19_999), (4, 1)]
+    assert all("commit=4" in file for file in table.read().inputFiles())
+
+
 def test_merging_adds_to_stored_windows_once_per_delivery(spark, tmp_path):
     registry = Registry(spark, str(tmp_path))
     registry.merge(frame(spark, [event(0, category=10)], "ad_events"), "first")

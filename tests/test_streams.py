@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +11,7 @@ from clicksieve.session import default_conf
 from clicksieve.settings import DEFAULTS, RuleLimits
 from clicksieve.streaming.alerts import FirstAlerts, LiveSuspects
 from clicksieve.streaming.blocking import BlockedClicks, LookupCooldown
+from clicksieve.streaming.carried import CarriedState
 from clicksieve.streaming.job import StreamJob, await_all
 from clicksieve.streaming.monitors import ClosedVisits, HourlyBotShare, LateEvents
 from clicksieve.streaming.totals import (
@@ -63,6 +65,15 @@ def test_a_suspect_is_listed_at_once_withdrawn_by_views_and_forgotten_in_time(sp
     assert state_rows(LiveSuspects(spark, **paths), events.deliver(event(9000, "Z"))) == [2]
 
 
+def test_the_latest_tolerated_view_still_withdraws_a_flag(spark, events, paths):
+    ahead, late = event(7799, "ahead", received=4199), event(599, kind="view", received=4199)
+    for rows in [[event(599)], [ahead], [late], [event(20_000, "Z")]]:
+        job = run_writing_twice(LiveSuspects(spark, **paths), events.deliver(*rows))
+    assert set(rows_of(job.table.read(), "ip")) == {("ahead",), ("Z",)}
+    carried = CarriedState(job.checkpoint / "listed", "ip string")
+    assert set(rows_of(carried.latest())) == {("Z",)}
+
+
 def test_an_alert_comes_once_and_in_the_batch_of_its_record(spark, events, paths):
     settings = replace(DEFAULTS, limits=RuleLimits(event_rate=3, categories_rate=1))
 
@@ -105,6 +116,21 @@ def test_an_entry_of_one_batch_refuses_requests_of_the_next(spark, tmp_path, pat
     assert rows_of(job.report()) == [("bots_A", 2, 3, 70, -1, 70)]
 
 
+def test_throttling_carries_only_live_entries_however_many_batches_pass(spark, tmp_path, paths):
+    requests = Inbox(spark, tmp_path, "lookup_writes")
+    for rows in [[request(0, ttl=900)], [request(100, key="B")], [request(899)]]:
+        job = run_writing_twice(LookupCooldown(spark, **paths), requests.deliver(*rows))
+    assert rows_of(job.lookup.read(), "written_at") == [(0,), (100,)]
+    carried = CarriedState(job.checkpoint / "standing", "lookup_key string")
+    assert rows_of(carried.latest()) == [("bots_A",)]
+
+
+@pytest.mark.parametrize("kind", [LateEvents, FirstAlerts, HeavyAddresses])
+def test_a_batch_without_a_complete_event_is_passed_over(spark, events, paths, kind):
+    kind(spark, **paths).run(events.deliver(event(0, ip=None)))
+    assert not Path(paths["output"]).exists()
+
+
 def test_throttling_updates_its_state_once_per_batch(spark, tmp_path, paths):
     requests = Inbox(spark, tmp_path, "lookup_writes").deliver(request(0), request(4))
     query = LookupCooldown(spark, **paths).start(requests)
