@@ -23,8 +23,9 @@ from clicksieve.settings import DEFAULTS, DetectorSettings
 
 _SLICE_MICROS = micros(5 * MINUTE)
 
-# Cell widths of the grids on which listings are laid out. None is shorter than the first.
-_CELL_MICROS = tuple(micros(seconds * SECOND) for seconds in (1, 10, 300))
+# Cell widths of the grids on which listings are laid out. No listing is shorter than the first,
+# and each divides a slice.
+_CELL_MICROS = (micros(SECOND), micros(10 * SECOND), _SLICE_MICROS)
 
 
 def listings(requests: DataFrame, prefix: str | None = DEFAULTS.key_prefix) -> DataFrame:
@@ -108,54 +109,59 @@ def _merged(spans: Column) -> Column:
 def with_covering_write(rows: DataFrame, listed: DataFrame, first: int, last: int) -> DataFrame:
     """The rows whose `ip` is listed at their `at`, with the smallest `write_id` that covers them.
 
-    A listing is cut along the coarsest grid whose cells are no longer than itself. Each piece
-    then reaches the start or the end of its cell, so one running minimum in each direction
-    settles every instant of the cell. All rows must lie between the instants `first` and `last`;
-    no pieces are cut outside them.
+    Listings are cut into pieces that each reach the start or the end of a cell, so one running
+    minimum in each direction settles every instant of that cell. All rows must lie between the
+    instants `first` and `last`; no pieces are cut outside them.
     """
-    at, until, width = F.col("at"), F.col("until"), F.col("width")
-    cell = ["ip", "width", "cell"]
-    cell_start = F.col("cell") * width
-    to_cell_end = until >= cell_start + width
-    reach = (F.greatest(at, F.lit(first)), F.least(until - 1, F.lit(last)))
-    pieces = (
-        listed.where((at <= last) & (until > first))
-        .withColumn("width", _coarsest_fit(until - at))
-        .withColumn("cell", F.explode(F.sequence(*(floor_div(end, width) for end in reach))))
-        .select(
-            *cell,
-            F.when(to_cell_end, F.greatest(at, cell_start)).otherwise(until - 1).alias("at"),
-            F.when(to_cell_end, F.col("write_id")).alias("from_here"),
-            F.when(~to_cell_end, F.col("write_id")).alias("up_to_here"),
-        )
-    )
-    probes = rows.select("ip", "at", F.explode(F.lit(list(_CELL_MICROS))).alias("width"))
-    probes = probes.withColumns({"cell": floor_div(at, width), "probe": F.lit(True)})
-
-    in_cell = Window.partitionBy(*cell)
+    at, width = F.col("at"), F.col("width")
+    instants = rows.groupBy("ip", "at").agg(F.count("*").alias("load"))
+    # A piece lies on one grid, and an instant is looked up on all.
+    grids = F.when(width.isNull(), F.lit(list(_CELL_MICROS))).otherwise(F.array(width))
+    in_cell = Window.partitionBy("ip", "slice", "width", "cell")
     smallest = F.least(
         F.min("from_here").over(in_cell.orderBy(at)),
         F.min("up_to_here").over(in_cell.orderBy(at.desc())),
     )
     answers = (
-        probes.unionByName(pieces, allowMissingColumns=True)
-        .groupBy(*cell, "at")
-        .agg(
-            F.count("probe").alias("load"),
-            F.min("from_here").alias("from_here"),
-            F.min("up_to_here").alias("up_to_here"),
-        )
+        instants.unionByName(_pieces(listed, first, last), allowMissingColumns=True)
+        .withColumn("slice", floor_div(at, _SLICE_MICROS))
+        .repartition("ip", "slice")
+        .withColumn("width", F.explode(grids))
+        .withColumn("cell", floor_div(at, width))
         .withColumn("write_id", smallest)
-        .where(F.col("load") > 0)
-        .groupBy("ip", "at")
-        .agg(F.min("write_id").alias("write_id"), F.max("load").alias("load"))
+        .where(F.col("load").isNotNull())
+        .groupBy("ip", "slice", "at", "load")
+        .agg(F.min("write_id").alias("write_id"))
+        .drop("slice")
     )
-    answered = skew.join_back(rows, materialize(answers, "covers"), ["ip", "at"], "load")
-    return answered.where(F.col("write_id").isNotNull()).drop("load")
+    # A crowded instant is kept even if nothing covers it, so that the join can spread it.
+    covered = F.col("write_id").isNotNull()
+    wanted = materialize(answers.where(covered | (F.col("load") > skew.HOT_KEY_ROWS)), "covers")
+    return skew.join_back(rows, wanted, ["ip", "at"], "load").where(covered).drop("load")
 
 
-def _coarsest_fit(length: Column) -> Column:
-    return F.greatest(*(F.when(length >= width, width) for width in _CELL_MICROS))
+def _pieces(listed: DataFrame, first: int, last: int) -> DataFrame:
+    """Cut each listing along the coarsest grid whose cell `width` is no more than its length.
+
+    A piece covers its cell from `at` to the end, or from the start up to `at`. Equal pieces are
+    merged, keeping the smallest `write_id` as `from_here` or `up_to_here`.
+    """
+    at, until, width = F.col("at"), F.col("until"), F.col("width")
+    coarsest_fit = F.greatest(*(F.when(until - at >= size, size) for size in _CELL_MICROS))
+    reach = (F.greatest(at, F.lit(first)), F.least(until - 1, F.lit(last)))
+    cell_start = F.col("cell") * width
+    to_cell_end = until >= cell_start + width
+    edge = F.when(to_cell_end, F.greatest(at, cell_start)).otherwise(until - 1)
+    return (
+        listed.where((at <= last) & (until > first))
+        .withColumn("width", coarsest_fit)
+        .withColumn("cell", F.explode(F.sequence(*(floor_div(end, width) for end in reach))))
+        .groupBy("ip", "width", edge.alias("at"))
+        .agg(
+            F.min(F.when(to_cell_end, F.col("write_id"))).alias("from_here"),
+            F.min(F.when(~to_cell_end, F.col("write_id"))).alias("up_to_here"),
+        )
+    )
 
 
 def blocking_by_lifetime(

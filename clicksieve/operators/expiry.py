@@ -20,7 +20,7 @@ from clicksieve.operators.skew import join_back, latest_rows
 from clicksieve.session import materialize
 from clicksieve.settings import DEFAULTS
 
-# A key with more requests than this is not scanned by a single task.
+# No task scans more than this many rows of one key.
 SCAN_LIMIT = 2_000_000
 
 _BEFORE_ALL_TIME = -(2**62)
@@ -43,8 +43,8 @@ def first_writes(requests: DataFrame, standing: DataFrame | None = None) -> Data
     already; they refuse the requests that come before their `expires_at`, and are not returned.
 
     Whether a request is accepted depends on all decisions before it, which no window function
-    can express. Ordinary keys are sorted and scanned; keys with more than `SCAN_LIMIT` requests
-    are resolved by joins.
+    can express. Ordinary keys are sorted and scanned. A hot key is first reduced to its distinct
+    instants, and resolved by joins if even those are too many.
     """
     requests = effective(requests).select(
         "write_id",
@@ -61,19 +61,10 @@ def first_writes(requests: DataFrame, standing: DataFrame | None = None) -> Data
         )
         requests = requests.unionByName(blockers, allowMissingColumns=True)
 
-    hot_keys = requests.groupBy("lookup_key").count().where(F.col("count") > SCAN_LIMIT)
-    once = requests.distinct()
-    if hot_keys.isEmpty():
-        entries = _entries_by_scan(once)
-    else:
-        hot_keys = materialize(hot_keys, "hot-keys")
-        ordinary, hot = (
-            join_back(once, hot_keys, ["lookup_key"], "count", how)
-            for how in ("left_anti", "left_semi")
-        )
-        entries = _entries_by_scan(ordinary).unionByName(_entries_by_chain(hot))
-
-    return entries.where(F.col("at") > _BEFORE_ALL_TIME).select(
+    once = requests.distinct().withColumn("requests", F.lit(1).cast("long"))
+    resolve = _entries_by_scan if _hot_keys(requests).isEmpty() else _entries_with_hot_keys
+    fresh = resolve(once).where(F.col("at") > _BEFORE_ALL_TIME)
+    return fresh.select(
         "write_id",
         "lookup_key",
         "summary",
@@ -83,8 +74,26 @@ def first_writes(requests: DataFrame, standing: DataFrame | None = None) -> Data
     )
 
 
+def _hot_keys(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("lookup_key").count().where(F.col("count") > SCAN_LIMIT)
+
+
+def _entries_with_hot_keys(requests: DataFrame) -> DataFrame:
+    """Of the requests of one instant only the first can be accepted, so it stands for them all."""
+    smallest_id, crowd = F.bitwise_not("write_id"), F.count("*").alias("requests")
+    instants = materialize(
+        latest_rows(requests.drop("requests"), ["lookup_key", "at"], smallest_id, crowd), "instants"
+    )
+    still_hot = materialize(_hot_keys(instants), "hot-keys")
+    if still_hot.isEmpty():
+        return _entries_by_scan(instants)
+    ordinary = join_back(instants, still_hot, ["lookup_key"], "count", "left_anti")
+    hot = join_back(instants, still_hot, ["lookup_key"], "count", "left_semi")
+    return _entries_by_scan(ordinary).unionByName(_entries_by_chain(materialize(hot, "instants")))
+
+
 def _entries_by_scan(requests: DataFrame) -> DataFrame:
-    """The accepted requests, each with the number that it `refused`."""
+    """The accepted rows, with the number that each `refused`. A row stands for its `requests`."""
     schema = requests.withColumn("refused", F.lit(0).cast("long")).schema
     in_order = requests.repartition("lookup_key").sortWithinPartitions(
         "lookup_key", "at", "write_id"
@@ -98,14 +107,14 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, refused = [], []
     for batch in batches:
         accepted = []
-        columns = (batch[name].to_pylist() for name in ("lookup_key", "at", "until"))
-        for key, at, until in zip(*columns):
+        columns = (batch[name].to_pylist() for name in ("lookup_key", "at", "until", "requests"))
+        for key, at, until, requests in zip(*columns):
             accepted.append(key != entry_key or at >= entry_until)
             if accepted[-1]:
                 entry_key, entry_until = key, until
-                refused.append(0)
+                refused.append(requests - 1)
             else:
-                refused[-1] += 1
+                refused[-1] += requests
         entries = pa.concat_batches([*held, batch.filter(pa.array(accepted, pa.bool_()))])
         yield entries[:-1].append_column("refused", pa.array(refused[:-1], pa.int64()))
         held, refused = [entries[-1:]], refused[-1:]
@@ -113,18 +122,13 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield last.append_column("refused", pa.array(refused, pa.int64()))
 
 
-def _entries_by_chain(requests: DataFrame) -> DataFrame:
-    """`_entries_by_scan` without any step that sees a whole key.
+def _entries_by_chain(instants: DataFrame) -> DataFrame:
+    """`_entries_by_scan` for distinct instants, without any step that sees a whole key.
 
     If a request is accepted, so is the first one at or after its expiry. That links requests into
     chains, and the entries are the chain that starts at a key's first request.
     """
     key, at = ["lookup_key"], F.col("at")
-    smallest_id = F.bitwise_not("write_id")
-    instants = materialize(
-        latest_rows(requests, [*key, "at"], smallest_id, F.count("*").alias("requests")), "instants"
-    )
-
     # With time negated, "the first at or after" becomes a running maximum.
     backwards = instants.select(*key, (-at).alias("back"), (-at).alias("offer")).unionByName(
         instants.select(*key, (-F.col("until")).alias("back"), at), allowMissingColumns=True
@@ -142,7 +146,7 @@ def _entries_by_chain(requests: DataFrame) -> DataFrame:
     assigned = with_running_max(marked, key, "at", "accepted_at", "entry_at")
     refused = (F.sum("requests") - 1).alias("refused")
     entries = latest_rows(assigned, [*key, "entry_at"], -at, refused)
-    return entries.select(*requests.columns, "refused")
+    return entries.select(*instants.columns, "refused")
 
 
 def alive_at(entries: DataFrame, moments: DataFrame, step: timedelta = clock.HOUR) -> DataFrame:

@@ -23,7 +23,8 @@ from clicksieve.session import materialize
 # Where many addresses meet on one join key, a task takes about this many of them.
 TILE_ROWS = 500
 
-_SLOT = ["category_id", "second"]
+# The slots of an address are compared in lists of about this many at most.
+LIST_SLOTS = 10_000
 
 # Equally crowded slots are ranked in this many lots. More lots give a tighter prefix.
 _LOTS = 8
@@ -115,22 +116,19 @@ def lockstep_graph(
     """
     likeness = _Likeness(min_shared, threshold)
     second = spans_since_epoch("unix_time", SECOND).alias("second")
-    slots = materialize(
-        events.where(is_click()).select("ip", "category_id", second).distinct(), "slots"
-    )
-    crowds = slots.groupBy(*_SLOT).agg(F.count("*").alias("crowd")).where("crowd > 1")
-    shared = materialize(
-        join_back(slots, materialize(crowds, "crowds"), _SLOT, "crowd"), "shared-slots"
+    clicks = materialize(
+        events.where(is_click()).select("ip", "category_id", second).distinct(), "clicks"
     )
+    shared = _shared_slots(clicks)
 
     # Slots that nobody else has matter only by their number. The rest are compared by a 128-bit
     # fingerprint, which needs no task to hold the slots of an address.
-    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), *_SLOT)) for seed in (1, 2)))
+    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "slot")) for seed in (1, 2)))
     size, overlap = F.col("size"), F.col("overlap")
     addresses = (
         shared.groupBy("ip")
         .agg(F.count("*").alias("overlap"), fingerprint.alias("fingerprint"))
-        .join(slots.groupBy("ip").agg(F.count("*").alias("size")), "ip")
+        .join(clicks.groupBy("ip").agg(F.count("*").alias("size")), "ip")
         .where(likeness.possible(overlap, size))
     )
     members = _fold_twins(addresses, ["size", "overlap", "fingerprint"])
@@ -140,28 +138,41 @@ def lockstep_graph(
     among_twins = leaders.where(F.col("twins") > 1).select(
         *_side_columns(own, "a"), *_side_columns(own, "b"), "overlap"
     )
-    links = _shared_slot_counts(_slots_of(leaders, shared), likeness).unionByName(among_twins)
+    links = _leader_overlaps(leaders, shared, likeness).unionByName(among_twins)
     alike = links.where(likeness.reached(overlap, F.col("size_a"), F.col("size_b")))
     return SimilarityGraph(members.select("ip", "leader", "twins"), materialize(alike, "links"))
 
 
-def _slots_of(leaders: DataFrame, shared: DataFrame) -> DataFrame:
-    """The shared slots of the leaders. All addresses enter the join, so that it can spread any."""
+def _shared_slots(clicks: DataFrame) -> DataFrame:
+    """Each `ip` in each `slot` that has several, with their number as `crowd`."""
+    place = ["category_id", "second"]
+    crowds = clicks.groupBy(*place).agg(F.count("*").alias("crowd")).where("crowd > 1")
+    # The numbers differ from run to run, so they are written down before they are used.
+    numbered = materialize(crowds.withColumn("slot", F.monotonically_increasing_id()), "slots")
+    shared = join_back(clicks, numbered, place, "crowd").select("ip", "slot", "crowd")
+    return materialize(shared, "shared-slots")
+
+
+def _leader_overlaps(leaders: DataFrame, shared: DataFrame, likeness: _Likeness) -> DataFrame:
+    """The exact `overlap` of every pair of leaders that may be alike."""
+    # All addresses enter the join, so that it can spread a busy one that is no leader.
     loads = shared.groupBy("ip").count().join(leaders, "ip", "left")
     led = join_back(shared, loads, ["ip"], "count").where(F.col("leader").isNotNull())
-    return materialize(led.select("leader", "size", "twins", *_SLOT, "crowd"), "leader-slots")
+    slots = materialize(led.select("leader", "size", "twins", "slot", "crowd"), "leader-slots")
 
+    # Slots are dealt to as many lists as the busiest leader needs, alike for all leaders.
+    most_slots = leaders.agg(F.max("overlap")).first()[0] or 0
+    part = F.pmod(F.xxhash64("slot"), F.lit(1 + most_slots // LIST_SLOTS)).alias("part")
+    lists = slots.groupBy("leader", part).agg(F.collect_list("slot").alias("slots"))
+    lists_a = lists.select("part", *_side_columns(["leader", "slots"], "a"))
+    lists_b = lists.select("part", *_side_columns(["leader", "slots"], "b"))
 
-def _shared_slot_counts(slots: DataFrame, likeness: _Likeness) -> DataFrame:
-    """The exact `overlap` of every pair of leaders that may be alike."""
     candidates = _prefix_candidates(slots, likeness)
-    slots_a = slots.select(*_SLOT, *_side_columns(["leader", "size"], "a"))
-    slots_b = slots.select(*_SLOT, *_side_columns(["leader"], "b"))
     return (
-        _tiled_join(candidates, slots_a, ["leader_a"], "size_a", *_SLOT)
-        .join(slots_b, ["leader_b", *_SLOT], "left_semi")
+        candidates.join(lists_a, "leader_a")
+        .join(lists_b, ["leader_b", "part"])
         .groupBy(*candidates.columns)
-        .agg(F.count("*").alias("overlap"))
+        .agg(F.sum(F.size(F.array_intersect("slots_a", "slots_b"))).alias("overlap"))
     )
 
 
@@ -175,20 +186,20 @@ def _prefix_candidates(slots: DataFrame, likeness: _Likeness) -> DataFrame:
     detection" (2008). Slots are ranked in tiers, so that those of a busy address need no sorting.
     """
     tier = ["leader", "crowd", "lot"]
-    tiered = slots.withColumn("lot", F.pmod(F.xxhash64(*_SLOT), F.lit(_LOTS)))
+    tiered = slots.withColumn("lot", F.pmod(F.xxhash64("slot"), F.lit(_LOTS)))
     from_here = Window.partitionBy("leader").orderBy(F.desc("crowd"), F.desc("lot"))
     tiers = tiered.groupBy(*tier).count().withColumn("left", F.sum("count").over(from_here))
     ranked = join_back(tiered, tiers, tier, "count")
 
     left, size = F.col("left"), F.col("size")
     prefixes = materialize(ranked.where(likeness.possible(left, size)), "prefixes")
-    own, common = ("leader", "size", "twins", "left"), (*_SLOT, "crowd")
+    own, common = ("leader", "size", "twins", "left"), ("slot", "crowd")
     # The smaller side meets only sets of its own size or more, so a shorter prefix will do.
     smaller = prefixes.where(likeness.reached(left, size, size))
     side_a = smaller.select(*common, *_side_columns(own, "a"))
     side_b = prefixes.select(*common, *_side_columns(own, "b"))
     return (
-        _tiled_join(side_a, side_b, _SLOT, "crowd", "leader_b")
+        _tiled_join(side_a, side_b, ["slot"], "crowd", "leader_b")
         .where("size_a < size_b or (size_a = size_b and leader_a < leader_b)")
         .where(likeness.reached(F.least("left_a", "left_b"), F.col("size_a"), F.col("size_b")))
         .drop(*common, "left_a", "left_b")

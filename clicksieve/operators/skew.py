@@ -26,17 +26,19 @@ def join_back(
 
     `facts` must have one row per key. It is read twice, so materialize it if it is costly.
     """
-    copies = F.least(F.ceil(F.greatest(weight, F.lit(1)) / HOT_KEY_ROWS), F.lit(MAX_SPREAD))
+    copies = f"least(ceil(greatest(`{weight}`, 1) / {HOT_KEY_ROWS}), {MAX_SPREAD})"
+    # The limit is what bounds the broadcast. A key beyond it joins its first copy, unsalted.
     hot_keys = (
-        facts.where(F.col(weight) > HOT_KEY_ROWS)
+        facts.where(f"`{weight}` > {HOT_KEY_ROWS}")
         .orderBy(F.desc(weight))
         .limit(MAX_SPREAD)
-        .select(*keys, copies.alias("_copies"))
+        .select(*keys, F.expr(f"{copies} AS _copies"))
     )
     # The partition id separates even exact copies of a row, and is the same when a task is rerun.
-    salt = F.expr("coalesce(spark_partition_id() % _copies, 0)").alias("_salt")
-    salted_rows = rows.join(F.broadcast(hot_keys), list(keys), "left").select(*rows.columns, salt)
-    salted_facts = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
+    salted_rows = rows.join(F.broadcast(hot_keys), list(keys), "left").selectExpr(
+        "* EXCEPT (_copies)", "coalesce(spark_partition_id() % _copies, 0) AS _salt"
+    )
+    salted_facts = facts.selectExpr("*", f"explode(sequence(0, {copies} - 1)) AS _salt")
     return salted_rows.join(salted_facts, [*keys, "_salt"], how).drop("_salt")
 
 

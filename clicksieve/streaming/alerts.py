@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from clicksieve import schemas
 from clicksieve.functions import clock, rules
-from clicksieve.operators import counts
+from clicksieve.operators import counts, skew
 from clicksieve.operators.events import complete, timely
-from clicksieve.operators.skew import join_back, top_rows
 from clicksieve.operators.versions import WINDOW_KEY
 from clicksieve.session import cached
 from clicksieve.streaming.carried import CarriedState
@@ -123,12 +122,14 @@ class FirstAlerts(AppendingJob):
 
     def _rate_alerts(self, buckets: DataFrame, batch: DataFrame) -> DataFrame:
         deepest_rank = self.settings.limits.event_rate + 1
-        passing = buckets.select(
+        passes_limit = F.col("needed").between(1, F.col("new_events"))
+        # A flood is kept even long after its alert, so that the join can spread it.
+        wanted = buckets.select(
             *_BUCKET, "new_events", (deepest_rank - F.col("events_before")).alias("needed")
-        ).where(F.col("needed").between(1, F.col("new_events")))
-        records = join_back(batch, passing, _BUCKET, "new_events")
+        ).where(passes_limit | (F.col("new_events") > skew.HOT_KEY_ROWS))
+        records = skew.join_back(batch, wanted, _BUCKET, "new_events").where(passes_limit)
         return (
-            top_rows(records, _BUCKET, _ARRIVAL, deepest_rank)
+            skew.top_rows(records, _BUCKET, _ARRIVAL, deepest_rank)
             .where(F.col("place") == F.col("needed"))
             .select(*_BUCKET, F.lit("event_rate").alias("rule"), *_ARRIVAL)
         )

@@ -80,6 +80,7 @@ def everything_is_hot(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 4)
     monkeypatch.setattr(skew, "MAX_SPREAD", 7)
     monkeypatch.setattr(similarity, "TILE_ROWS", 3)
+    monkeypatch.setattr(similarity, "LIST_SLOTS", 10)
     monkeypatch.setattr(graphs, "PEEL_CHUNK_ROWS", 50)
     monkeypatch.setattr(expiry, "SCAN_LIMIT", 100)
     monkeypatch.setattr(tuning, "PROFILES_PER_PASS", 2)

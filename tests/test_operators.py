@@ -171,7 +171,7 @@ def test_salting_does_not_change_a_join(events, how):
     assert rows_of(skew.join_back(events, facts, keys, "count", how)) == rows_of(plain)
 
 
-@pytest.mark.parametrize("scan_limit", [0, 1000])
+@pytest.mark.parametrize("scan_limit", [0, 5, 1000])
 def test_the_first_write_wins_until_it_expires(spark, monkeypatch, scan_limit):
     monkeypatch.setattr(expiry, "SCAN_LIMIT", scan_limit)
     requests = [request(time, write_id=time) for time in (0, 4, 10, 19, 20)]
