@@ -113,6 +113,7 @@ def add_topic(parser: ArgumentParser) -> None:
 
 
 def kafka_topic_of(options: Namespace) -> KafkaTopic:
+    """The topic on a broker that the options of `add_topic` name."""
     return KafkaTopic(options.servers, options.topic, options=dict(options.kafka_option or ()))
 
 

@@ -40,6 +40,7 @@ JOBS = {
 
 
 def build_job(spark: SparkSession, options: Namespace, settings: DetectorSettings) -> StreamJob:
+    """The named job, with its table and its checkpoint under the output folder."""
     table, checkpoint = f"{options.output}/table", f"{options.output}/checkpoint"
     model = {"model_path": options.model} if options.model else {}
     return JOBS[options.job](spark, table, checkpoint, settings=settings, **model)

@@ -17,6 +17,7 @@ DAY = timedelta(days=1)
 
 
 def micros(span: timedelta) -> int:
+    """`span` in whole microseconds."""
     return span // timedelta(microseconds=1)
 
 
@@ -48,6 +49,7 @@ def shift(time: Column | str, span: timedelta, times: Column | int = 1) -> Colum
 
 
 def utc_date(time: Column | str) -> Column:
+    """The date of `time` in UTC. A cast would use the session's time zone."""
     return F.date_from_unix_date(spans_since_epoch(time, DAY).cast("int"))
 
 
@@ -81,6 +83,7 @@ def bucket_horizon(time: Column | str, minutes: int) -> Column:
 
 
 def sliding_window(time: Column | str, shape: WindowShape) -> Column:
+    """A `window` struct, which repeats the row once for each window that holds `time`."""
     return F.window(time, interval(shape.length), interval(shape.slide))
 
 

@@ -18,4 +18,5 @@ def each_of(rows: Iterable[Sequence[object]], schema: str) -> Column:
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
+    """`rows` as a DataFrame."""
     return spark.range(1, numPartitions=1).select(each_of(rows, schema))

@@ -23,7 +23,8 @@ def backfill(
 
     Each of quarantine, registry and lookup takes the name `delivery` once, so a rerun completes
     what is missing and otherwise changes nothing. A window that is stored already is added to,
-    and keeps the lookup entry that it may have.
+    and keeps the lookup entry that it may have. Leave out the windows that a running detector
+    still has open, since it replaces them when it closes them.
     """
     registry = Registry(decoded.sparkSession, paths.registry, settings.window)
     with cached(_without_good_text(decoded)) as rows:

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 
 
 def training_verdicts(labels: DataFrame) -> DataFrame:
+    """The decided verdicts that a model may learn from."""
     return labels.where("is_bot is not null and not holdout").select("ip", "is_bot")
 
 
 def holdout_verdicts(labels: DataFrame) -> DataFrame:
+    """The decided verdicts that are kept for measuring it."""
     return labels.where("is_bot is not null and holdout").select("ip", "is_bot")

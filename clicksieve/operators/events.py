@@ -16,6 +16,7 @@ EVENT_FIELDS = ("unix_time", "category_id", "ip", "type")
 
 
 def is_complete() -> Column:
+    """Whether a row has all four event fields."""
     return reduce(operator.and_, (F.col(field).isNotNull() for field in EVENT_FIELDS))
 
 

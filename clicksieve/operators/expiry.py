@@ -33,6 +33,7 @@ def effective(requests: DataFrame) -> DataFrame:
 
 
 def write_order() -> Column:
+    """The order in which requests reach the store: by time, then by id."""
     return F.struct("written_at", "write_id")
 
 

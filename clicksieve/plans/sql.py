@@ -1,7 +1,12 @@
 """Building blocks of the DuckDB statements beside the queries.
 
-Times are epoch microseconds until they are returned. The table `e` always holds complete events,
-with `t` for their own time and `r` for their arrival.
+Times are epoch microseconds until they are returned. These names mean the same everywhere:
+
+    e    the table of complete events, whichever source they come from
+    t    an event's own time
+    r    the time of its arrival
+    w    the start of a sliding window
+    b    the start of a ten-minute bucket
 """
 
 from __future__ import annotations
@@ -16,14 +21,17 @@ DELAY = 10 * SECOND
 
 
 def floor(value: str, step: int | str) -> str:
+    """`value` cut down to a multiple of `step`, also if it is negative."""
     return f"(({value}) - (({value}) % ({step}) + ({step})) % ({step}))"
 
 
 def total(value: str, where: str = "true") -> str:
+    """A sum that is a BIGINT, and 0 if there is nothing to add."""
     return f"coalesce(sum({value}) FILTER ({where}), 0)::BIGINT"
 
 
 def id_text(ids: str) -> str:
+    """A list of ids as a set in comma-joined text."""
     return f"coalesce(array_to_string(list_sort(list_distinct({ids})), ','), '')"
 
 
@@ -52,11 +60,13 @@ _COMPLETE = """
 EVENTS = f"e AS ({_COMPLETE})"
 TIMELY_EVENTS = f"e AS (FROM ({_COMPLETE}) WHERE abs(r - t) <= {HOUR})"
 
+# `placed` has each event once per window that holds it, and `windows` their counts.
 WINDOWS = f"""
     placed AS (
         SELECT *, unnest([{floor("t", SLIDE)}, {floor("t", SLIDE)} - {SLIDE}]) AS w FROM e),
     windows AS (SELECT ip, w, {COUNTS} FROM placed GROUP BY ip, w)"""
 
+# Whether a stream of all the events closes a window.
 CLOSED = f"w + {WINDOW + DELAY} <= (SELECT max(t) FROM e)"
 
 BUCKETS = f"buckets AS (SELECT ip, {floor('t', WINDOW)} AS b, {COUNTS} FROM e GROUP BY ip, b)"
@@ -80,10 +90,12 @@ def sessions(keys: str, time: str) -> str:
 
 
 def json_or_null(text: str) -> str:
+    """`text` as JSON; null if it is none."""
     return f"(CASE WHEN json_valid({text}) THEN {text} END)::JSON"
 
 
 def json_integer(document: str, field: str) -> str:
+    """A field if it is written as an integer that fits 64 bits; null otherwise."""
     return f"""CASE WHEN json_type({document}, '$.{field}') IN ('BIGINT', 'UBIGINT')
         THEN try_cast({document} ->> '$.{field}' AS BIGINT) END"""
 
@@ -92,6 +104,7 @@ def _json_string(field: str) -> str:
     return f"CASE WHEN json_type(event, '$.{field}') = 'VARCHAR' THEN event ->> '$.{field}' END"
 
 
+# From JSON in `raw.event` to `fields` as found, the well `typed` ones, and the events in range.
 _DECODED = f"""
     fields AS (
         SELECT *, {json_integer("event", "unix_time")} AS sent,
@@ -142,7 +155,7 @@ REQUESTS = f"""
                epoch_us(written_at) + ttl_seconds::BIGINT * {SECOND} AS expires
         FROM lookup_writes WHERE ttl_seconds >= 1)"""
 
-# Needs WITH RECURSIVE.
+# `entries`: the accepted requests, found by taking each key's in turn. Needs WITH RECURSIVE.
 ENTRIES = f"""{REQUESTS},
     queue AS MATERIALIZED (
         SELECT *, row_number() OVER (PARTITION BY lookup_key ORDER BY written, write_id) AS turn

@@ -110,6 +110,7 @@ class DetectorSettings:
 
     @property
     def key_prefix(self) -> str | None:
+        """What lookup keys have before `_<ip>`; None for bare addresses."""
         return self.lookup_name if self.prefix_keys else None
 
     @property

@@ -21,12 +21,16 @@ CHUNK_ROWS = 1000
 
 
 class Write(NamedTuple):
+    """One entry, or one member for the set named `key`."""
+
     key: str
     value: str
     ttl_seconds: int
 
 
 class StoreWriter(Protocol):
+    """One task's connection to a store. Implement this to deliver to a store of your own."""
+
     def put_if_absent(self, writes: Sequence[Write]) -> None:
         """Set each key that is not there to its value, to expire after its lifetime."""
 

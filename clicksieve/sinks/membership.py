@@ -38,12 +38,14 @@ class MembershipTable:
         self.table = KeyedTable(spark, path, schema, ["set_name", "member"])
 
     def add(self, additions: DataFrame, commit: int) -> None:
+        """Store rows of `set_additions` as write number `commit`, once."""
         members = additions.groupBy("set_name", "member").agg(
             F.max("written_at").alias("written_at"), F.max("ttl_seconds").alias("ttl_seconds")
         )
         self.table.upsert(members, commit)
 
     def members(self) -> DataFrame:
+        """Every `member` that each `set_name` has ever had."""
         return self.table.read().select("set_name", "member")
 
     def sets(self) -> DataFrame:

@@ -123,6 +123,7 @@ class Registry:
 
 
 def with_window_date(windows: DataFrame) -> DataFrame:
+    """Add the UTC date by which the registry is partitioned."""
     return windows.withColumn("window_date", clock.utc_date("window_start"))
 
 

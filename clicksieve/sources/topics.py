@@ -20,6 +20,8 @@ from clicksieve.sinks.tables import AppendTable
 
 
 class Topic(Protocol):
+    """What jobs need of a topic, wherever it is kept."""
+
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """The stream of the topic's records."""
 
@@ -44,6 +46,7 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def reader_options(self) -> dict[str, str]:
+        """The options for Spark's Kafka source."""
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import abstractmethod
 from dataclasses import dataclass, fields
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +37,7 @@ class DetectorPaths:
 
     @classmethod
     def under(cls, folder: str) -> DetectorPaths:
+        """All paths as subfolders of one `folder`, named after their fields."""
         return cls(*(f"{folder}/{field.name}" for field in fields(cls)))
 
 
@@ -81,10 +82,12 @@ class SlidingDetector(Detector):
 
     @cached_property
     def registry(self) -> Registry:
+        """Every closed window."""
         return Registry(self.spark, self.paths.registry, self.settings.window)
 
     @cached_property
     def lookup(self) -> LookupTable:
+        """The entries of the flagged windows."""
         return LookupTable(self.spark, self.paths.lookup)
 
     @staticmethod
@@ -135,11 +138,13 @@ class BucketDetector(Detector):
 
     @cached_property
     def totals(self) -> AppendTable:
+        """Every closed total."""
         schema = f"ip string, bucket_start timestamp, last_received timestamp, {schemas.COUNTS}"
         return AppendTable(self.spark, self.paths.totals, schema)
 
     @cached_property
     def sets(self) -> MembershipTable:
+        """The summaries of all closed totals, and of the flagged ones."""
         return MembershipTable(self.spark, self.paths.sets)
 
     @staticmethod
@@ -187,16 +192,23 @@ class WallClockBucketDetector(BucketDetector):
         """Run until the input has been silent for long enough to close every total."""
         query = self.start(raw, every=every)
         try:
-            # Looking often lets the stop fall between two batches and not into a write.
-            while not query.awaitTermination(0.05) and not _only_heartbeats_left(query):
-                pass
+            _await_silence(query, self.settings.idle_gap)
         finally:
             query.stop()
 
 
-def _only_heartbeats_left(query: StreamingQuery) -> bool:
-    progress = query.lastProgress
-    if progress is None or not progress.stateOperators:
-        return False
-    *inputs, heartbeats = (source.numInputRows for source in progress.sources)
-    return not any(inputs) and heartbeats > 0 and progress.stateOperators[0].numRowsTotal == 1
+def _await_silence(query: StreamingQuery, gap: timedelta) -> None:
+    """Wait for a batch whose watermark is `gap` past the last one with more than heartbeats."""
+    seen = last_arrival = None
+    # Looking often lets the stop fall between two batches and not into a write.
+    while not query.awaitTermination(0.05):
+        batch = query.lastProgress
+        if batch is None or batch.batchId == seen or "max" not in batch.eventTime:
+            continue
+        *inputs, _heartbeats = batch.sources
+        # A batch that went by unseen may have had input too.
+        if seen != batch.batchId - 1 or any(source.numInputRows for source in inputs):
+            last_arrival = datetime.fromisoformat(batch.eventTime["max"])
+        elif datetime.fromisoformat(batch.eventTime["watermark"]) >= last_arrival + gap:
+            return
+        seen = batch.batchId

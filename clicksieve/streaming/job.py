@@ -85,6 +85,7 @@ class StreamJob(ABC):
         return {}
 
     def preview(self, batch: DataFrame) -> None:
+        """Print the first rows of a batch in full."""
         batch.show(PREVIEW_ROWS, truncate=False)
 
     def start(self, *streams: DataFrame, every: timedelta | None = None) -> StreamingQuery:

@@ -1,8 +1,10 @@
-"""Compare a Spark result with what DuckDB computes from the same tables."""
+"""Compare a Spark result with what DuckDB computes from the same tables, and show its plan."""
 
 from __future__ import annotations
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -22,6 +24,12 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def assert_same_rows(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Both have the same columns, types and rows, in any order; doubles may differ by 1e-9."""
     actual = _comparable(result if isinstance(result, pa.Table) else result.toArrow())

@@ -130,6 +130,13 @@ def test_totals_close_by_the_wall_clock_while_the_topic_is_silent(spark, topic,
     assert rows_of(detector.totals.read(), "bucket_start", "events") == [(0, 1), (0, 2), (600, 1)]
 
 
+def test_draining_ends_also_if_batches_are_further_apart_than_the_gap(spark, topic, paths):
+    settings = replace(DEFAULTS, idle_gap=timedelta(seconds=1))
+    detector = WallClockBucketDetector(spark, paths, settings)
+    detector.drain(topic.deliver(record(0)), every=timedelta(seconds=2))
+    assert rows_of(detector.totals.read(), "ip", "events") == [("A", 1)]
+
+
 def test_a_subscriber_skips_the_backlog_and_no_line_is_published_twice(spark, tmp_path, paths):
     files, folder = Inbox(spark, tmp_path, "line_logs"), str(tmp_path / "topic")
     subscription = FolderTopic(folder, bookmark=str(tmp_path / "bookmark"))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import inspect
+import re
 from pathlib import Path
 
 import pytest
 
 from clicksieve.plans.catalog import QUERIES
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, plan_of, run_sql
 
 STATEMENTS = {
     name: statement
@@ -51,8 +52,9 @@ COLUMNS = {
 
 
 def check(spark, name: str, data_dir: str) -> int:
-    expected = run_sql(STATEMENTS[name], data_dir)
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    result, expected = QUERIES[name](spark, data_dir), run_sql(STATEMENTS[name], data_dir)
+    assert_same_rows(result, expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
     return expected.num_rows
 
 

@@ -3,13 +3,10 @@
 from __future__ import annotations
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
 from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.operators import skew, wire
@@ -17,15 +14,10 @@ from clicksieve.plans.windows import bot_flags
 from clicksieve.session import default_conf, materialize, scratch_folder
 from clicksieve.sinks.registry import Registry
 from clicksieve.sources.tables import read_table
+from tests.comparison import plan_of
 from tests.made_up import MIDNIGHT, event, frame
 
 
-def plan_of(rows: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
-
-
 def test_flagging_reads_four_columns_and_pushes_an_address_filter_down(spark, small_sample_dir):
     plan = plan_of(bot_flags(spark, small_sample_dir).where("ip = '192.0.2.1'"))
     columns = "unix_time:timestamp,category_id:bigint,ip:string,type:string"
