@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clicksieve.operators import wire
 from clicksieve.operators.events import EVENT_FIELDS, complete, is_complete
 from clicksieve.operators.traffic import mark_invalid
-from clicksieve.session import cached
+from clicksieve.session import scratch_folder
 from clicksieve.settings import DEFAULTS, DetectorSettings
 from clicksieve.sinks.lookup import LookupTable
 from clicksieve.sinks.registry import Registry
@@ -26,11 +26,13 @@ def backfill(
     and keeps the lookup entry that it may have. Leave out the windows that a running detector
     still has open, since it replaces them when it closes them.
     """
-    registry = Registry(decoded.sparkSession, paths.registry, settings.window)
-    with cached(_without_good_text(decoded)) as rows:
-        quarantine(rows, paths.quarantine, delivery)
-        commit = registry.merge(wire.accepted(rows), delivery)
-    _list_flagged(registry, commit, paths, settings)
+    spark = decoded.sparkSession
+    registry = Registry(spark, paths.registry, settings.window)
+    if not registry.table.commits(delivery):
+        loaded = load_events(decoded, scratch_folder(spark, "backfill").path)
+        quarantine(loaded["quarantine"], paths.quarantine, delivery)
+        registry.merge(loaded["events"], delivery)
+    _list_flagged(registry, registry.table.commit_for(delivery), paths, settings)
     return registry
 
 
@@ -70,7 +72,9 @@ def quarantine(decoded: DataFrame, path: str, delivery: str) -> DataFrame:
 def load_events(decoded: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Write decoded rows to the tables `events` and `quarantine` of a new `folder`, in one pass."""
     good = F.col("reason").isNull()
-    tables = save_split(_without_good_text(decoded), folder, events=good, quarantine=~good)
+    # Only a rejected row needs the text that it came from.
+    rows = decoded.withColumn("value", F.when(~good, F.col("value")))
+    tables = save_split(rows, folder, events=good, quarantine=~good)
     return {
         "events": tables["events"].select(*EVENT_FIELDS),
         "quarantine": wire.rejected(tables["quarantine"]),
@@ -97,8 +101,3 @@ def _list_flagged(
     lookup = LookupTable(registry.table.spark, paths.lookup)
     unlisted = lookup.unlisted(registry.table.read_commits(commit), settings)
     lookup.put_windows(unlisted, commit, settings)
-
-
-def _without_good_text(decoded: DataFrame) -> DataFrame:
-    """Only a rejected row needs the text that it came from."""
-    return decoded.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))

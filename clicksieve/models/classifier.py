@@ -149,6 +149,7 @@ def holdout_quality(scored: DataFrame, labels: DataFrame) -> Quality:
             F.try_divide(hits, F.count_if(predicted)),
             F.try_divide(hits, F.count_if(is_bot)),
         ).first()
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol="bot_score")
+        # By default the curve is thinned to 1,000 points, which makes the area an estimate.
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="bot_score", numBins=0)
         roc_area = evaluator.evaluate(judged) if bots and others else None
     return Quality(bots, others, precision, recall, roc_area)

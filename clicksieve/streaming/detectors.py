@@ -107,7 +107,9 @@ class SlidingDetector(Detector):
         return windows.unionByName(rejects, allowMissingColumns=True)
 
     def preview(self, batch: DataFrame) -> None:
-        super().preview(_windows_of(batch))
+        windows = _windows_of(batch)
+        if not windows.isEmpty():
+            super().preview(windows)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         window_count, reject_count = batch.selectExpr("count(ip)", "count(rejected)").first()

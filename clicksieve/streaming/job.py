@@ -35,7 +35,7 @@ CONTINUOUS_CONF = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointin
 
 # On a local disk Hadoop already keeps a checksum beside each file, and Spark's default file
 # manager starts several child processes for every rename.
-LOCAL_STREAM_CONF = {
+LOCAL_DISK_CONF = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing."
@@ -165,10 +165,7 @@ def start_query(
     if every is not None:
         defaults |= CONTINUOUS_CONF
     if is_local(spark):
-        # Each partition has its own state stores. Spark's default of 200 would swamp one machine.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        if checkpoint.uri().startswith("file:"):
-            defaults |= LOCAL_STREAM_CONF
+        defaults |= _local_conf(checkpoint)
     defaults |= conf or {}
 
     trigger = {"availableNow": True} if every is None else {"processingTime": interval(every)}
@@ -177,6 +174,17 @@ def start_query(
         return named.trigger(**trigger).start(checkpointLocation=checkpoint.path)
 
 
+def _local_conf(checkpoint: Folder) -> dict[str, str]:
+    """Settings that make a stream quicker to start and to commit on a single machine."""
+    conf = {
+        # Each partition has its own state stores. Spark's default of 200 would swamp the machine.
+        "spark.sql.shuffle.partitions": str(checkpoint.spark.sparkContext.defaultParallelism),
+        # Otherwise every start compiles its code anew and launches Python workers of its own.
+        "spark.sql.artifact.isolation.enabled": "false",
+    }
+    return conf | LOCAL_DISK_CONF if checkpoint.uri().startswith("file:") else conf
+
+
 def await_all(queries: Iterable[StreamingQuery]) -> None:
     """Wait until all queries end. If one fails, stop the others and raise its failure."""
     running = []
