@@ -176,12 +176,8 @@ def start_query(
 
 def _local_conf(checkpoint: Folder) -> dict[str, str]:
     """Settings that make a stream quicker to start and to commit on a single machine."""
-    conf = {
-        # Each partition has its own state stores. Spark's default of 200 would swamp the machine.
-        "spark.sql.shuffle.partitions": str(checkpoint.spark.sparkContext.defaultParallelism),
-        # Otherwise every start compiles its code anew and launches Python workers of its own.
-        "spark.sql.artifact.isolation.enabled": "false",
-    }
+    # Each partition has its own state stores. Spark's default of 200 would swamp the machine.
+    conf = {"spark.sql.shuffle.partitions": str(checkpoint.spark.sparkContext.defaultParallelism)}
     return conf | LOCAL_DISK_CONF if checkpoint.uri().startswith("file:") else conf
 
 
