@@ -1,11 +1,12 @@
-"""JSON parsing that is strict enough to validate with.
+"""JSON parsing that is strict enough to validate with, and blind to fields that nobody asks for.
 
 A plain `from_json` turns any value into a string, and returns the leading part of a broken
-document. Values are therefore parsed as variants, which keep their JSON type.
+document. Wanted fields are therefore read as variants, which keep their JSON type. All others
+are only checked for their syntax, so repeated keys or huge numbers in them do no harm.
 
 Spark's parsers also stop after the first value and ignore what follows. A text is therefore
-*sealed*: it is parsed as the first element of an array whose second is the text's hash. The hash
-comes second only if nothing else does.
+*sealed*: it is parsed as the first element of an array whose second holds the text's hash. The
+hash comes second only if nothing else does.
 
 Functions here take and give SQL expressions, which are much quicker to build than deep columns.
 """
@@ -14,31 +15,51 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-_STANDARD_SYNTAX = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STANDARD_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_NO_LIMITS = dict.fromkeys(("maxNumLen", "maxNestingDepth", "maxStringLen"), 2**31 - 1)
+_OPTIONS = ", ".join(f"'{key}', '{to}'" for key, to in (_STANDARD_SYNTAX | _NO_LIMITS).items())
 
 
-def with_value(rows: DataFrame, name: str, text: str, as_type: str = "variant") -> DataFrame:
-    """Add `text` as a value of `as_type`; null unless all of the text is one JSON value."""
-    intact = "try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64(_text)"
-    value = f"try_variant_get(_sealed, '$[0]', '{as_type}')"
-    return (
-        rows.selectExpr("*", f"try_validate_utf8({text}) AS _text")
-        .selectExpr("*", "try_parse_json(concat('[', _text, ',', xxhash64(_text), ']')) AS _sealed")
-        .selectExpr("* EXCEPT (_text, _sealed)", f"if({intact}, {value}, NULL) AS {name}")
-    )
+def with_object(rows: DataFrame, name: str, text: str, fields: str) -> DataFrame:
+    """Add a struct of `fields`, like `a: variant`; null unless all of `text` is one JSON object."""
+    kind = f"struct<{fields}, _seal: string>"
+    return _with_sealed(rows, name, text, kind, seal='{"_seal":"#"}', found="#._seal")
+
+
+def with_string(rows: DataFrame, name: str, text: str) -> DataFrame:
+    """Add what `text` holds; null unless all of it is one JSON string."""
+    return _with_sealed(rows, name, text, "string", seal='"#"', found="#")
 
 
 def with_elements(rows: DataFrame, name: str, text: str) -> DataFrame:
-    """Add the elements of `text` as variants; null unless all of the text is one JSON array.
+    """Add the texts of the elements; null unless all of `text` is one JSON array.
 
-    Elements are parsed one by one, so the size limit of a variant does not apply to the array.
+    Spark gives a string element without its quotes. One that could then pass for an object gets
+    them back. It is told by parsing once more without escapes, which leaves no quote in a string.
     """
-    sealed = "concat('[', _text, ',[', xxhash64(_text), ']]')"
-    parsed = f"from_json({sealed}, 'array<array<variant>>', {_STANDARD_SYNTAX})"
-    intact = "try_cast(get(get(_sealed, 1), 0) AS bigint) = xxhash64(_text)"
+    array = {"kind": "array<string>", "seal": '["#"]', "found": "get(#, 0)"}
+    unescaped = rf"""if({text} RLIKE r'"(\s|\\[tnr])*+(\{{|\\u)',
+        regexp_replace({text}, r'\\.', '_'), NULL)"""
+    rows = _with_sealed(rows, "_elements", text, **array)
+    rows = _with_sealed(rows, "_unescaped", unescaped, **array)
+    requoted = r"""zip_with(_elements, coalesce(_unescaped, _elements), (element, plain) -> CASE
+        WHEN startswith(plain, '{"') OR element = '{}' THEN element
+        WHEN element RLIKE r'\A\s*\{' THEN btrim(to_json(array(element)), '[]')
+        ELSE coalesce(element, 'null') END)"""
+    return rows.selectExpr("* EXCEPT (_elements, _unescaped)", f"{requoted} AS {name}")
+
+
+def _with_sealed(
+    rows: DataFrame, name: str, text: str, kind: str, seal: str, found: str
+) -> DataFrame:
+    """`seal` is JSON of `kind` around the hash `#`, and `found` takes it from the value `#`."""
+    before, after = seal.split("#")
+    fitting = rf"if({text} RLIKE r'\A\s*\{seal[0]}', try_validate_utf8({text}), NULL)"
+    sealed = f"concat('[', _text, ',{before}', xxhash64(_text), '{after}]')"
+    intact = f"{found.replace('#', 'get(_sealed, 1)')} = string(xxhash64(_text))"
     return (
-        rows.selectExpr("*", f"try_validate_utf8({text}) AS _text")
-        .selectExpr("*", f"{parsed} AS _sealed")
+        rows.selectExpr("*", f"{fitting} AS _text")
+        .selectExpr("*", f"from_json({sealed}, 'array<{kind}>', map({_OPTIONS})) AS _sealed")
         .selectExpr("* EXCEPT (_text, _sealed)", f"if({intact}, _sealed[0], NULL) AS {name}")
     )
 

@@ -17,9 +17,9 @@ parser, which would give the same result for the plain ones.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
-from typing import Literal, Protocol
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +32,8 @@ from clicksieve.operators.strict_json import computed_once, exactly, is_present,
 
 EpochUnit = Literal["s", "ms", "auto"]
 WireForm = Literal["bare", "string", "envelope"]
+# `decode_records` or `decode_lines`, with its unit fixed.
+Decoder = Callable[[DataFrame], DataFrame]
 
 # The declared schema of an event on the wire.
 WIRE_TYPES = {"unix_time": "BIGINT", "category_id": "BIGINT", "ip": "STRING", "type": "STRING"}
@@ -40,13 +42,7 @@ WIRE_TYPES = {"unix_time": "BIGINT", "category_id": "BIGINT", "ip": "STRING", "t
 MAX_SECONDS = 9_999_999_999
 MAX_MILLIS = 9_999_999_999_999
 
-_UNCHECKED_EVENT = "struct<" + ", ".join(f"{name}: variant" for name in WIRE_TYPES) + ">"
-
-
-class Decoder(Protocol):
-    """`decode_records` or `decode_lines`, with its unit fixed."""
-
-    def __call__(self, raw: DataFrame, /, *, skip_plain: bool = False) -> DataFrame: ...
+_UNCHECKED = ", ".join(f"{name}: variant" for name in WIRE_TYPES)
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
@@ -75,36 +71,29 @@ def decode_records(
     `skip_plain` leaves out the plain records, for callers that want only the rejected ones.
     """
     rows = _match_plain(records, EVERY_WRAPPING, unit, skip_plain)
-    rows = (
-        strict_json.with_value(rows, "_record", "_unmatched")
-        .selectExpr("*", "try_variant_get(_record, '$.payload') AS _payload")
-        .selectExpr("*", f"if({is_present('_payload')}, _payload, _record) AS _content")
-        .selectExpr("*", f"try_cast(_content AS {_UNCHECKED_EVENT}) AS _object")
-    )
-    quoted_text = "if(_object IS NULL, try_cast(_content AS string), NULL)"
-    rows = strict_json.with_value(rows, "_unquoted", quoted_text, _UNCHECKED_EVENT)
-    wire_form = f"""CASE
+    rows = strict_json.with_object(rows, "_record", "_unmatched", f"{_UNCHECKED}, payload: string")
+    rows = strict_json.with_string(rows, "_quoted", "_unmatched")
+    rows = strict_json.with_object(rows, "_inner", "coalesce(_record.payload, _quoted)", _UNCHECKED)
+    wire_form = """CASE
         WHEN _plain IS NOT NULL THEN CASE
-            WHEN startswith(string(value), '{{"schema"') THEN 'envelope'
+            WHEN startswith(string(value), '{"schema"') THEN 'envelope'
             WHEN startswith(string(value), '"') THEN 'string'
             ELSE 'bare' END
-        WHEN {is_present("_payload")} THEN 'envelope'
-        WHEN _object IS NULL THEN 'string'
+        WHEN _record.payload IS NOT NULL THEN 'envelope'
+        WHEN _record IS NULL THEN 'string'
         ELSE 'bare' END"""
-    rows = rows.selectExpr("*", "coalesce(_object, _unquoted) AS _event").select(
-        *records.columns,
-        F.expr(wire_form).alias("wire_form"),
-        F.expr(f"coalesce(_plain, {_typed('_event')})").alias("_fields"),
+    is_bare = "_record IS NOT NULL AND _record.payload IS NULL"
+    fields = f"coalesce(_plain, if({is_bare}, {_typed('_record')}, {_typed('_inner')}))"
+    rows = rows.select(
+        *records.columns, F.expr(wire_form).alias("wire_form"), F.expr(fields).alias("_fields")
     )
     return _check_fields(rows, unit, fault="if(value IS NULL, 'no_value', NULL)")
 
 
 def decode_lines(lines: DataFrame, unit: EpochUnit = "s", *, skip_plain: bool = False) -> DataFrame:
     """`decode_records` for log lines, which hold only bare events. Blank lines are skipped."""
-    rows = _match_plain(lines.where(F.col("value").rlike(r"\S")), [BARE], unit, skip_plain)
-    rows = strict_json.with_value(rows, "_event", "_unmatched", _UNCHECKED_EVENT)
-    fields = F.expr(f"coalesce(_plain, {_typed('_event')})").alias("_fields")
-    return _check_fields(rows.select(*lines.columns, fields), unit)
+    filled = lines.where(F.col("value").rlike(r"\S"))
+    return _check_fields(_with_bare_fields(filled, unit, skip_plain), unit)
 
 
 def decode_array_files(files: DataFrame, unit: EpochUnit = "s") -> DataFrame:
@@ -121,13 +110,11 @@ def decode_array_files(files: DataFrame, unit: EpochUnit = "s") -> DataFrame:
     elements = (
         strict_json.with_elements(files, "_array", "content")
         .selectExpr("* EXCEPT (content)", verdict)
-        .selectExpr("* EXCEPT (_array)", "posexplode_outer(_array) AS (_index, _element)")
+        .selectExpr("* EXCEPT (_array)", "posexplode_outer(_array) AS (_index, value)")
         .where("_index IS NOT NULL OR _fault IS NOT NULL")
-        .selectExpr("*", f"try_cast(_element AS {_UNCHECKED_EVENT}) AS _event")
-        .selectExpr("*", f"{_typed('_event')} AS _fields")
     )
-    rejected_text = "if(reason IS NULL, NULL, coalesce(_broken_text, to_json(_element)))"
-    return _check_fields(elements, unit, fault="_fault").select(
+    rejected_text = "if(reason IS NULL, NULL, coalesce(_broken_text, value))"
+    return _check_fields(_with_bare_fields(elements, unit), unit, fault="_fault").select(
         *others,
         F.expr("_index + 1").alias("element_no"),
         F.expr(rejected_text).alias("value"),
@@ -137,6 +124,13 @@ def decode_array_files(files: DataFrame, unit: EpochUnit = "s") -> DataFrame:
     )
 
 
+def _with_bare_fields(texts: DataFrame, unit: EpochUnit, skip_plain: bool = False) -> DataFrame:
+    """Add the `_fields` of each `value` that is a bare JSON object."""
+    rows = _match_plain(texts, [BARE], unit, skip_plain)
+    rows = strict_json.with_object(rows, "_event", "_unmatched", _UNCHECKED)
+    return rows.select(*texts.columns, F.expr(f"coalesce(_plain, {_typed('_event')}) AS _fields"))
+
+
 def _match_plain(
     rows: DataFrame, wrappings: Sequence[Wrapping], unit: EpochUnit, skip: bool
 ) -> DataFrame:

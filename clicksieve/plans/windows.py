@@ -117,7 +117,7 @@ def activity_log_bot_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     events. This one is sparse, so its windows are a day long and its event limit is low.
     """
     log = read_table(spark, data_dir, "events")
-    parsed = strict_json.with_value(log, "properties", "props", "struct<k: variant>")
+    parsed = strict_json.with_object(log, "properties", "props", "k: variant")
     category = strict_json.exactly("properties.k", "BIGINT")
     events = as_events(
         parsed.selectExpr("*", strict_json.computed_once(k=category)),

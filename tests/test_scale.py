@@ -29,7 +29,7 @@ def test_flagging_reads_four_columns_and_pushes_an_address_filter_down(spark, sm
 def test_filters_on_decoded_records_do_not_repeat_the_decoding(spark, small_sample_dir):
     decoded = wire.decode_records(read_table(spark, small_sample_dir, "topic_records"))
     plan = plan_of(wire.accepted(decoded).where("type = 'click' AND category_id > 5"))
-    assert (plan.count("regexp_replace("), plan.count("parseJson")) == (1, 2)
+    assert (plan.count("regexp_replace("), plan.count("from_json(")) == (1, 3)
 
 
 def test_reading_one_date_of_the_registry_skips_the_others(spark, tmp_path):

@@ -175,3 +175,29 @@ def test_every_line_is_published_in_an_envelope(spark, awkward_dir):
     assert all(json.loads(r.value) == {"schema": schema, "payload": r.payload} for r in records)
     sizes = Counter(record.partition_id for record in records)
     assert sorted(sizes) == [0, 1, 2] and min(sizes.values()) > len(records) / 4
+
+
+@pytest.mark.parametrize(
+    "extra",
+    ['"x": {"a": 1, "a": 2}', '"x": 1, "x": 2', f'"x": {"9" * 1200}', '"_seal": [1e999]'],
+    ids=["repeated inner key", "repeated key", "long number", "name of the seal"],
+)
+def test_no_extra_field_harms_an_event_or_its_neighbours(spark, extra):
+    odd = f"{GOOD[:-1]}, {extra}}}"
+    forms = [odd, json.dumps(odd), json.dumps({"payload": odd}), f'{{{extra}, "payload": {odd}}}']
+    event = (0, 1, "A", "click", None)
+    assert rows_of(decode(spark, forms), *EVENT_FIELDS, "reason") == [event] * 4
+    lines = wire.decode_lines(frame(spark, [[odd]], "value string"))
+    assert rows_of(lines, *EVENT_FIELDS, "reason") == [event]
+    elements = wire.decode_array_files(frame(spark, [[f"[{GOOD},{odd},{GOOD}]"]], "content string"))
+    assert rows_of(elements, *EVENT_FIELDS, "reason") == [event] * 3
+
+
+def test_a_string_element_never_passes_for_an_object(spark):
+    escaped = '"' + "".join(f"\\u{ord(character):04x}" for character in GOOD) + '"'
+    strings = [json.dumps(GOOD), json.dumps(f" \n{GOOD}"), escaped, '"{}"', '"{"', "null"]
+    mistyped = GOOD.replace('"A"', '{"a": 1, "a": 2}')
+    files = [(n, f"[{text}, {GOOD}]") for n, text in enumerate([*strings, mistyped])]
+    decoded = wire.decode_array_files(frame(spark, files, "n int, content string"))
+    assert rows_of(wire.accepted(decoded), "n", "element_no") == [(n, 2) for n, _ in files]
+    assert rows_of(wire.rejected(decoded), "n", "element_no") == [(n, 1) for n, _ in files]
