@@ -6,25 +6,19 @@ A *request* asks for a lookup entry. It has `write_id`, `lookup_key`, `summary`,
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksieve.functions import clock
 from clicksieve.functions.addresses import listed_ip
-from clicksieve.operators.ordered import follow_chains, with_running_max
+from clicksieve.operators.first_wins import with_holders
+from clicksieve.operators.ordered import with_running_max
 from clicksieve.operators.skew import join_back, latest_rows
 from clicksieve.session import materialize
 from clicksieve.settings import DEFAULTS
 
-# No task scans more than this many rows of one key.
-SCAN_LIMIT = 2_000_000
-
-_BEFORE_ALL_TIME = -(2**62)
-
 
 def effective(requests: DataFrame) -> DataFrame:
     """The requests that live for at least a second, with their `expires_at`."""
@@ -41,33 +35,21 @@ def first_writes(requests: DataFrame, standing: DataFrame | None = None) -> Data
     """The requests that become entries if a key's first write wins until it expires.
 
     `refused` counts the requests that an entry turned away. `standing` entries are in the lookup
-    already; they refuse the requests that come before their `expires_at`, and are not returned.
-
-    Whether a request is accepted depends on all decisions before it, which no window function
-    can express. Ordinary keys are sorted and scanned. A hot key is first reduced to its distinct
-    instants, and resolved by joins if even those are too many.
+    already and are not returned. They refuse just the requests whose life would overlap theirs,
+    so older requests may be added later.
     """
-    requests = effective(requests).select(
-        "write_id",
-        "lookup_key",
-        "summary",
-        F.unix_micros("written_at").alias("at"),
-        F.unix_micros("expires_at").alias("until"),
-    )
+    once = effective(requests).select("write_id", "summary", *_life()).distinct()
     if standing is not None:
-        blockers = standing.groupBy("lookup_key").agg(
-            F.max("write_id").alias("write_id"),
-            F.lit(_BEFORE_ALL_TIME).alias("at"),
-            F.unix_micros(F.max("expires_at")).alias("until"),
-        )
-        requests = requests.unionByName(blockers, allowMissingColumns=True)
+        once = _clear_of(once, standing.select(*_life()))
 
-    once = requests.distinct().withColumn("requests", F.lit(1).cast("long"))
-    resolve = _entries_by_scan if _hot_keys(requests).isEmpty() else _entries_with_hot_keys
-    fresh = resolve(once).where(F.col("at") > _BEFORE_ALL_TIME)
-    return fresh.select(
+    # Of the requests of one instant only the first can be accepted, so it stands for them all.
+    smallest_id, crowd = F.bitwise_not("write_id"), F.count("*").alias("requests")
+    instants = materialize(latest_rows(once, ["key", "at"], smallest_id, crowd), "instants")
+    refused = (F.sum("requests") - 1).alias("refused")
+    entries = latest_rows(with_holders(instants), ["key", "held_until"], -F.col("at"), refused)
+    return entries.select(
         "write_id",
-        "lookup_key",
+        F.col("key").alias("lookup_key"),
         "summary",
         F.timestamp_micros("at").alias("written_at"),
         F.timestamp_micros("until").alias("expires_at"),
@@ -75,79 +57,21 @@ def first_writes(requests: DataFrame, standing: DataFrame | None = None) -> Data
     )
 
 
-def _hot_keys(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("lookup_key").count().where(F.col("count") > SCAN_LIMIT)
+def _life() -> list[Column]:
+    return [
+        F.col("lookup_key").alias("key"),
+        F.unix_micros("written_at").alias("at"),
+        F.unix_micros("expires_at").alias("until"),
+    ]
 
 
-def _entries_with_hot_keys(requests: DataFrame) -> DataFrame:
-    """Of the requests of one instant only the first can be accepted, so it stands for them all."""
-    smallest_id, crowd = F.bitwise_not("write_id"), F.count("*").alias("requests")
-    instants = materialize(
-        latest_rows(requests.drop("requests"), ["lookup_key", "at"], smallest_id, crowd), "instants"
-    )
-    still_hot = materialize(_hot_keys(instants), "hot-keys")
-    if still_hot.isEmpty():
-        return _entries_by_scan(instants)
-    ordinary = join_back(instants, still_hot, ["lookup_key"], "count", "left_anti")
-    hot = join_back(instants, still_hot, ["lookup_key"], "count", "left_semi")
-    return _entries_by_scan(ordinary).unionByName(_entries_by_chain(materialize(hot, "instants")))
-
-
-def _entries_by_scan(requests: DataFrame) -> DataFrame:
-    """The accepted rows, with the number that each `refused`. A row stands for its `requests`."""
-    schema = requests.withColumn("refused", F.lit(0).cast("long")).schema
-    in_order = requests.repartition("lookup_key").sortWithinPartitions(
-        "lookup_key", "at", "write_id"
+def _clear_of(requests: DataFrame, entries: DataFrame) -> DataFrame:
+    """The requests by whose start all entries have ended that begin before their end."""
+    time_line = requests.withColumn("time", F.col("until")).unionByName(
+        entries.selectExpr("key", "at AS time", "until AS taken"), allowMissingColumns=True
     )
-    return in_order.mapInArrow(_scan, schema)
-
-
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The latest entry is always held back, since it may refuse requests of the next batch."""
-    entry_key, entry_until = None, 0
-    held, refused = [], []
-    for batch in batches:
-        accepted = []
-        columns = (batch[name].to_pylist() for name in ("lookup_key", "at", "until", "requests"))
-        for key, at, until, requests in zip(*columns):
-            accepted.append(key != entry_key or at >= entry_until)
-            if accepted[-1]:
-                entry_key, entry_until = key, until
-                refused.append(requests - 1)
-            else:
-                refused[-1] += requests
-        entries = pa.concat_batches([*held, batch.filter(pa.array(accepted, pa.bool_()))])
-        yield entries[:-1].append_column("refused", pa.array(refused[:-1], pa.int64()))
-        held, refused = [entries[-1:]], refused[-1:]
-    for last in held:
-        yield last.append_column("refused", pa.array(refused, pa.int64()))
-
-
-def _entries_by_chain(instants: DataFrame) -> DataFrame:
-    """`_entries_by_scan` for distinct instants, without any step that sees a whole key.
-
-    If a request is accepted, so is the first one at or after its expiry. That links requests into
-    chains, and the entries are the chain that starts at a key's first request.
-    """
-    key, at = ["lookup_key"], F.col("at")
-    # With time negated, "the first at or after" becomes a running maximum.
-    backwards = instants.select(*key, (-at).alias("back"), (-at).alias("offer")).unionByName(
-        instants.select(*key, (-F.col("until")).alias("back"), at), allowMissingColumns=True
-    )
-    links = (
-        with_running_max(backwards, key, "back", "offer", "next")
-        .where(at.isNotNull())
-        .withColumn("next", -F.col("next"))
-    )
-    heads = instants.groupBy(*key).agg(F.min(at).alias("at"))
-    accepted = follow_chains(links, heads, key, "at", "next").withColumn("accepted_at", at)
-    marked = instants.join(accepted, [*key, "at"], "left")
-
-    # Each instant belongs to the latest accepted one, which is the earliest of its group.
-    assigned = with_running_max(marked, key, "at", "accepted_at", "entry_at")
-    refused = (F.sum("requests") - 1).alias("refused")
-    entries = latest_rows(assigned, [*key, "entry_at"], -at, refused)
-    return entries.select(*instants.columns, "refused")
+    rated = with_running_max(time_line, ["key"], "time", "taken", "taken_until", strict=True)
+    return rated.where("at >= coalesce(taken_until, at)").select(*requests.columns)
 
 
 def alive_at(entries: DataFrame, moments: DataFrame, step: timedelta = clock.HOUR) -> DataFrame:

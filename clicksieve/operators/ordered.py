@@ -86,28 +86,3 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         .join(handed_over, piece, "left")
         .select(*rows.columns, F.coalesce("_in_range", "_last").alias("previous"))
     )
-
-
-def follow_chains(
-    links: DataFrame, heads: DataFrame, keys: Sequence[str], node: str, successor: str
-) -> DataFrame:
-    """Every `node` that is reached from the one head of each key by following `successor`.
-
-    Each pass doubles the stride of the links, so a chain of n nodes takes log2(n) passes. Links
-    that start at a node which nothing can reach any more are dropped on the way.
-    """
-    place = [*keys, node]
-    reached = heads.select(*place)
-    strides = links.where(F.col(successor).isNotNull()).select(*place, successor)
-    while True:
-        strides = materialize(strides, "strides")
-        target = [*keys, F.col(successor).alias(node)]
-        found = strides.join(reached, place, "left_semi").select(*target)
-        if found.isEmpty():
-            return reached
-        reached = materialize(reached.union(found), "reached")
-        useful = strides.join(strides.select(*target).union(reached).distinct(), place, "left_semi")
-        onward = strides.toDF(*keys, successor, "_onward")
-        strides = useful.join(onward, [*keys, successor]).select(
-            *place, F.col("_onward").alias(successor)
-        )

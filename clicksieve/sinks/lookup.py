@@ -47,10 +47,12 @@ class LookupTable:
         return windows.join(entries, same_key & (entries.written_at == windows.window_end), "anti")
 
     def put(self, requests: DataFrame, commit: int) -> None:
-        """Add the requests that find their key free. Batches must come in order of time."""
-        earliest = requests.agg(F.min(F.unix_micros("written_at"))).first()[0]
-        # As a constant, this bound lets Parquet skip the files of entries that have expired.
-        standing = self.read().where(F.col("expires_at") > F.timestamp_micros(F.lit(earliest)))
+        """Add the requests that find their key free for their whole life, however old they are."""
+        bounds = F.min(F.unix_micros("written_at")), F.max(F.unix_micros("expires_at"))
+        # As constants, these bounds let Parquet skip the files of entries from other times.
+        span = expiry.effective(requests).agg(*bounds).first()
+        since, until = (F.timestamp_micros(F.lit(bound)) for bound in span)
+        standing = self.read().where((F.col("expires_at") > since) & (F.col("written_at") < until))
         self.table.append(expiry.first_writes(requests, standing), commit)
 
     def put_windows(self, windows: DataFrame, commit: int, settings: DetectorSettings) -> None:

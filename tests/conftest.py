@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from clicksieve.models import propagation
-from clicksieve.operators import expiry, graphs, similarity, skew, tuning
+from clicksieve.operators import first_wins, graphs, similarity, skew, tuning
 from tests import made_up
 
 
@@ -36,14 +36,20 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder of the sample tables")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -81,6 +87,6 @@ def everything_is_hot(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(similarity, "TILE_ROWS", 3)
     monkeypatch.setattr(similarity, "LIST_SLOTS", 10)
     monkeypatch.setattr(graphs, "PEEL_CHUNK_ROWS", 50)
-    monkeypatch.setattr(expiry, "SCAN_LIMIT", 100)
+    monkeypatch.setattr(first_wins, "SLICE_MICROS", 25_000_000)
     monkeypatch.setattr(tuning, "PROFILES_PER_PASS", 2)
     monkeypatch.setattr(propagation, "BROADCAST_CATEGORIES", 0)
