@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksieve.functions.addresses import ipv4_number, ipv4_text
+from clicksieve.session import materialize
 
-# No range is wider than a /16. That is also the most, 65,536 addresses, that one task must order.
-_MAX_HOST_BITS = 16
+# Addresses are merged within their /16, and then the full /16s among each other. Either way a
+# task orders at most 65,536 rows.
+_HALF_BITS = 16
 
 
 def covering_ranges(addresses: DataFrame, *aggregates: Column) -> DataFrame:
@@ -17,27 +19,36 @@ def covering_ranges(addresses: DataFrame, *aggregates: Column) -> DataFrame:
     A range has its `cidr`, its number of `ips`, and `aggregates` over their rows.
     """
     number = F.col("_number")
-    in_order = Window.partitionBy("_network").orderBy(number)
-    run = Window.partitionBy("_network", "_run")
     # The explode keeps the filter here. Pushed down, it would parse the address of every event.
-    runs = (
-        addresses.withColumn("_number", F.explode(F.array(ipv4_number(F.col("ip")))))
-        .where(number.isNotNull())
-        .withColumn("_network", F.shiftright(number, _MAX_HOST_BITS))
-        .withColumn("_run", number - F.row_number().over(in_order))
-        .withColumns({"_first": F.min(number).over(run), "_last": F.max(number).over(run)})
+    plain = addresses.withColumn("_number", F.explode(F.array(ipv4_number(F.col("ip")))))
+    hosts = materialize(_with_block(plain.where(number.isNotNull()), "_number", "_hosts"), "hosts")
+    hosts = hosts.withColumn("_network", F.shiftright(number, _HALF_BITS))
+    full = hosts.where(F.col("_hosts") == 2**_HALF_BITS).select("_network").distinct()
+    networks = _with_block(full, "_network", "_networks")
+
+    size = F.col("_hosts") * F.coalesce("_networks", F.lit(1))
+    cidr = F.concat_ws("/", ipv4_text(number - number % size), 32 - F.bit_count(size - 1))
+    return (
+        hosts.join(F.broadcast(networks), "_network", "left")
+        .groupBy(cidr.alias("cidr"))
+        .agg(F.count("*").alias("ips"), *aggregates)
     )
 
+
+def _with_block(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """Add the size of the widest aligned block around each number that the numbers fill."""
+    number = F.col(column)
+    in_order = Window.partitionBy("_upper").orderBy(number)
+    run = Window.partitionBy("_upper", "_run")
+
     def size_if_within_run(size: int) -> Column:
         start = number - number % size
         return F.when((start >= F.col("_first")) & (start + size - 1 <= F.col("_last")), size)
 
-    # An address belongs to the widest aligned range around it that its unbroken run fills.
-    size = F.greatest(*(size_if_within_run(2**bits) for bits in range(_MAX_HOST_BITS + 1)))
-    prefix_length = 32 - F.bit_count(F.col("_size") - 1)
-    cidr = F.concat_ws("/", ipv4_text(number - number % F.col("_size")), prefix_length)
+    size = F.greatest(*(size_if_within_run(2**bits) for bits in range(_HALF_BITS + 1)))
     return (
-        runs.withColumn("_size", size)
-        .groupBy(cidr.alias("cidr"))
-        .agg(F.count("*").alias("ips"), *aggregates)
+        rows.withColumn("_upper", F.shiftright(number, _HALF_BITS))
+        .withColumn("_run", number - F.row_number().over(in_order))
+        .withColumns({"_first": F.min(number).over(run), "_last": F.max(number).over(run)})
+        .select(*rows.columns, size.cast("long").alias(name))
     )

@@ -183,9 +183,9 @@ plain AS (
     SELECT string_split(ip, '.') AS octets, count(*) AS flags FROM flags
     WHERE len(octets) = 4 AND list_has_all(range(256)::VARCHAR[], octets) GROUP BY octets),
 enclosed AS (
-    SELECT ((o[1] * 256 + o[2]) * 256 + o[3]) * 256 + o[4] AS n, flags, 1 << bits AS size,
+    SELECT ((o[1] * 256 + o[2]) * 256 + o[3]) * 256 + o[4] AS n, flags, 1::BIGINT << bits AS size,
            n - n % size AS base
-    FROM (SELECT octets::BIGINT[] AS o, flags, unnest(range(17)) AS bits FROM plain)),
+    FROM (SELECT octets::BIGINT[] AS o, flags, unnest(range(33)) AS bits FROM plain)),
 filled AS (FROM enclosed QUALIFY count(*) OVER (PARTITION BY base, size) = size)
 SELECT concat_ws('.', base >> 24, base >> 16 & 255, base >> 8 & 255, base & 255)
            || '/' || (32 - log2(size)::INT) AS cidr,
