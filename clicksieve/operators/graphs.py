@@ -67,6 +67,19 @@ def _are_stars(edges: DataFrame) -> bool:
     return ends.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
 
 
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Join the sets of each pair within a task. `roots` maps every number to its set's smallest."""
+    while True:
+        left, right = roots[left], roots[right]
+        apart = left != right
+        if not apart.any():
+            return
+        left, right = left[apart], right[apart]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(higher := roots[roots], roots):
+            roots[:] = higher
+
+
 def bipartite_core(edges: DataFrame, *sides: Side) -> DataFrame:
     """The greatest subset of distinct `edges` in which every node keeps enough edges.
 

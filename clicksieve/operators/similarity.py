@@ -7,24 +7,33 @@ a crowded token nor a large group of copies causes a comparison of all with all.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksieve.functions.clock import SECOND, spans_since_epoch
 from clicksieve.operators.events import is_click
-from clicksieve.operators.graphs import connected_components
+from clicksieve.operators.graphs import connected_components, unite
+from clicksieve.operators.overlaps import LINK, link_tiles
 from clicksieve.operators.skew import join_back, spread
 from clicksieve.session import materialize
 
 # Where many addresses meet on one join key, a task takes about this many of them.
 TILE_ROWS = 500
 
-# The slots of an address are compared in lists of about this many at most.
-LIST_SLOTS = 10_000
+# The slots of a block of addresses are compared in lists of about this many at most.
+LIST_SLOTS = 50_000
+
+# Links are tallied in chunks of this many Arrow batches.
+_TALLIED_BATCHES = 100
+_TALLY = "leader string, twins bigint, partners bigint, first string"
 
 # Equally crowded slots are ranked in this many lots. More lots give a tighter prefix.
 _LOTS = 8
@@ -65,18 +74,15 @@ class SimilarityGraph:
 
     def groups(self) -> DataFrame:
         """Each linked `ip`, the smallest address of its connected `group`, the number of that
-        group's `members`, and the number of its own direct `partners`. Pairs are never listed.
+        group's `members`, and the number of its own direct `partners`.
+
+        Links are neither shuffled nor stored. The task that finds them keeps only each leader's
+        number of partners, and one edge to the first leader that they connect it with.
         """
-        ends = F.expr(
-            """inline(if(leader_a = leader_b,
-                array(named_struct('leader', leader_a, 'twins', twins_a, 'partners', twins_a - 1)),
-                array(named_struct('leader', leader_a, 'twins', twins_a, 'partners', twins_b),
-                      named_struct('leader', leader_b, 'twins', twins_b, 'partners', twins_a))))"""
-        )
-        roots = connected_components(self.links.select("leader_a", "leader_b"))
+        tally = materialize(self.links.mapInArrow(_tally_links, _TALLY), "link-tally")
+        roots = connected_components(tally.select("leader", "first").distinct())
         leaders = materialize(
-            self.links.select(ends)
-            .groupBy("leader", "twins")
+            tally.groupBy("leader", "twins")
             .agg(F.sum("partners").alias("partners"))
             .join(roots.toDF("leader", "group"), "leader", "left")
             .withColumn("group", F.coalesce("group", "leader")),
@@ -89,6 +95,22 @@ class SimilarityGraph:
         )
 
 
+def _tally_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    batches = filter(len, batches)
+    while chunk := list(islice(batches, _TALLIED_BATCHES)):
+        links = pa.concat_batches(chunk)
+        names = pa.concat_arrays([links["leader_a"], links["leader_b"]]).dictionary_encode()
+        leaders, (a, b) = names.dictionary, names.indices.to_numpy().reshape(2, -1)
+        twins, first = np.zeros(len(leaders), np.int64), np.arange(len(leaders))
+        twins[a], twins[b] = links["twins_a"], links["twins_b"]
+        # A link from a leader to itself makes partners of its other twins.
+        partners = np.bincount(a, twins[b] - (a == b), len(leaders))
+        partners += np.bincount(b, twins[a] * (a != b), len(leaders))
+        unite(first, a, b)
+        columns = [leaders, twins, partners.astype(np.int64), leaders.take(first)]
+        yield pa.record_batch(columns, ["leader", "twins", "partners", "first"])
+
+
 @dataclass(frozen=True)
 class _Likeness:
     """How much two sets must have in common: so many members, and such a share of their union."""
@@ -125,9 +147,10 @@ def lockstep_graph(
     # fingerprint, which needs no task to hold the slots of an address.
     fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "slot")) for seed in (1, 2)))
     size, overlap = F.col("size"), F.col("overlap")
+    anchor = F.min(F.xxhash64("slot")).alias("anchor")
     addresses = (
         shared.groupBy("ip")
-        .agg(F.count("*").alias("overlap"), fingerprint.alias("fingerprint"))
+        .agg(F.count("*").alias("overlap"), fingerprint.alias("fingerprint"), anchor)
         .join(clicks.groupBy("ip").agg(F.count("*").alias("size")), "ip")
         .where(likeness.possible(overlap, size))
     )
@@ -138,9 +161,9 @@ def lockstep_graph(
     among_twins = leaders.where(F.col("twins") > 1).select(
         *_side_columns(own, "a"), *_side_columns(own, "b"), "overlap"
     )
-    links = _leader_overlaps(leaders, shared, likeness).unionByName(among_twins)
+    links = _leader_links(leaders, shared, likeness).unionByName(among_twins)
     alike = links.where(likeness.reached(overlap, F.col("size_a"), F.col("size_b")))
-    return SimilarityGraph(members.select("ip", "leader", "twins"), materialize(alike, "links"))
+    return SimilarityGraph(members.select("ip", "leader", "twins"), alike)
 
 
 def _shared_slots(clicks: DataFrame) -> DataFrame:
@@ -153,31 +176,51 @@ def _shared_slots(clicks: DataFrame) -> DataFrame:
     return materialize(shared, "shared-slots")
 
 
-def _leader_overlaps(leaders: DataFrame, shared: DataFrame, likeness: _Likeness) -> DataFrame:
-    """The exact `overlap` of every pair of leaders that may be alike."""
+def _leader_links(leaders: DataFrame, shared: DataFrame, likeness: _Likeness) -> DataFrame:
+    """The pairs of different leaders that are alike, with their exact `overlap`.
+
+    Leaders with the same `anchor`, the least hash of their slots, form *blocks* of bounded size.
+    That gathers most of a ring in a few blocks. Candidates are sought between blocks, and each
+    pair of blocks is then compared in one matrix product, so slots move once per pair of blocks
+    and not once per pair of addresses.
+    """
+    crowds = leaders.groupBy("anchor").agg(F.count("*").alias("crowd"))
+    lot = F.pmod(F.xxhash64("leader"), F.ceil(F.col("crowd") / TILE_ROWS))
+    seated = materialize(
+        join_back(leaders, crowds, ["anchor"], "crowd")
+        .withColumn("block", F.xxhash64("anchor", lot))
+        .withColumn("seat", F.row_number().over(Window.partitionBy("block").orderBy("leader")) - 1),
+        "seats",
+    )
     # All addresses enter the join, so that it can spread a busy one that is no leader.
-    loads = shared.groupBy("ip").count().join(leaders, "ip", "left")
+    loads = shared.groupBy("ip").count().join(seated.drop("crowd"), "ip", "left")
     led = join_back(shared, loads, ["ip"], "count").where(F.col("leader").isNotNull())
-    slots = materialize(led.select("leader", "size", "twins", "slot", "crowd"), "leader-slots")
+    slots = materialize(led.select("leader", "size", "block", "seat", "slot", "crowd"), "slots")
 
-    # Slots are dealt to as many lists as the busiest leader needs, alike for all leaders.
-    most_slots = leaders.agg(F.max("overlap")).first()[0] or 0
+    rosters = seated.groupBy("block").agg(
+        F.sort_array(F.collect_list(F.struct("leader", "size", "twins"))).alias("roster"),
+        F.sum("overlap").alias("slots"),
+    )
+    # Slots are dealt to as many lists as the busiest block needs, alike for all blocks.
+    most_slots = rosters.agg(F.max("slots")).first()[0] or 0
     part = F.pmod(F.xxhash64("slot"), F.lit(1 + most_slots // LIST_SLOTS)).alias("part")
-    lists = slots.groupBy("leader", part).agg(F.collect_list("slot").alias("slots"))
-    lists_a = lists.select("part", *_side_columns(["leader", "slots"], "a"))
-    lists_b = lists.select("part", *_side_columns(["leader", "slots"], "b"))
-
-    candidates = _prefix_candidates(slots, likeness)
-    return (
-        candidates.join(lists_a, "leader_a")
-        .join(lists_b, ["leader_b", "part"])
-        .groupBy(*candidates.columns)
-        .agg(F.sum(F.size(F.array_intersect("slots_a", "slots_b"))).alias("overlap"))
+    lists = (
+        slots.groupBy("block", part)
+        .agg(F.collect_list(F.struct("seat", "slot")).alias("slots"))
+        .join(rosters.drop("slots"), "block")
     )
+    own = ("block", "roster", "slots")
+    tiles = (
+        _prefix_candidates(slots, likeness)
+        .join(lists.select("part", *_side_columns(own, "a")), "block_a")
+        .join(lists.select("part", *_side_columns(own, "b")), ["block_b", "part"])
+    )
+    in_order = spread(tiles, "block_a", "block_b").sortWithinPartitions("block_a", "block_b")
+    return in_order.mapInArrow(partial(link_tiles, alike=likeness.reached), LINK)
 
 
 def _prefix_candidates(slots: DataFrame, likeness: _Likeness) -> DataFrame:
-    """Pairs of leaders that may be similar, side `a` being the one with fewer slots.
+    """Each pair of blocks, once, that may hold two similar leaders.
 
     Take each leader's slots from the rarest to the most crowded. If two are similar, then from
     their first common slot on both still have enough slots `left` to reach the threshold. Only
@@ -193,16 +236,20 @@ def _prefix_candidates(slots: DataFrame, likeness: _Likeness) -> DataFrame:
 
     left, size = F.col("left"), F.col("size")
     prefixes = materialize(ranked.where(likeness.possible(left, size)), "prefixes")
-    own, common = ("leader", "size", "twins", "left"), ("slot", "crowd")
+    extremes = F.max(left).alias("left"), F.min(size).alias("size"), F.max(size).alias("largest")
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        """For each block in a slot, the values that favour a link the most."""
+        best = rows.groupBy("slot", "crowd", "block").agg(*extremes)
+        return best.select("slot", "crowd", *_side_columns(best.columns[2:], name))
+
     # The smaller side meets only sets of its own size or more, so a shorter prefix will do.
     smaller = prefixes.where(likeness.reached(left, size, size))
-    side_a = smaller.select(*common, *_side_columns(own, "a"))
-    side_b = prefixes.select(*common, *_side_columns(own, "b"))
     return (
-        _tiled_join(side_a, side_b, ["slot"], "crowd", "leader_b")
-        .where("size_a < size_b or (size_a = size_b and leader_a < leader_b)")
+        _tiled_join(side(smaller, "a"), side(prefixes, "b"), ["slot"], "crowd", "block_b")
+        .where("size_a <= largest_b")
         .where(likeness.reached(F.least("left_a", "left_b"), F.col("size_a"), F.col("size_b")))
-        .drop(*common, "left_a", "left_b")
+        .selectExpr("least(block_a, block_b) AS block_a", "greatest(block_a, block_b) AS block_b")
         .distinct()
     )
 

@@ -10,14 +10,17 @@ from ipaddress import IPv4Address, collapse_addresses
 from itertools import combinations, pairwise
 from unittest.mock import patch
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from clicksieve.functions import rules
+from clicksieve.functions.addresses import ipv4_text
 from clicksieve.operators import (
     counts,
     expiry,
     feed,
+    first_wins,
     graphs,
     networks,
     ordered,
@@ -171,9 +174,9 @@ def test_salting_does_not_change_a_join(events, how):
     assert rows_of(skew.join_back(events, facts, keys, "count", how)) == rows_of(plain)
 
 
-@pytest.mark.parametrize("scan_limit", [0, 5, 1000])
-def test_the_first_write_wins_until_it_expires(spark, monkeypatch, scan_limit):
-    monkeypatch.setattr(expiry, "SCAN_LIMIT", scan_limit)
+@pytest.mark.parametrize("slice_seconds", [1, 15, 1200])
+def test_the_first_write_wins_until_it_expires(spark, monkeypatch, slice_seconds):
+    monkeypatch.setattr(first_wins, "SLICE_MICROS", slice_seconds * 1_000_000)
     requests = [request(time, write_id=time) for time in (0, 4, 10, 19, 20)]
     requests += [requests[1], request(-1, ttl=0), request(20, ttl=99, write_id=21)]
     entries = expiry.first_writes(frame(spark, requests, "lookup_writes"))
@@ -191,6 +194,37 @@ def test_an_entry_refuses_requests_of_later_arrow_batches(spark):
     assert entries == [(0, 9), (10, 9), (20, 4)]
 
 
+@pytest.mark.parametrize("slice_seconds", [7, 100])
+def test_chains_that_cross_slices_agree_with_taking_requests_in_turn(
+    spark, monkeypatch, slice_seconds
+):
+    monkeypatch.setattr(first_wins, "SLICE_MICROS", slice_seconds * 1_000_000)
+    dice, lifetimes = random.Random(6), [1, 10, 10, 10, 10, 25, 250]
+    requests = [
+        request(dice.randrange(4000) / 2, dice.choice(lifetimes), dice.choice("AAAAAAAAABBC"))
+        for _ in range(1500)
+    ]
+    entries, holder = {}, {}
+    for write_id, key, _, time, ttl in sorted(requests, key=lambda row: (row[3], row[0])):
+        if key not in holder or time >= holder[key][1]:
+            holder[key], entries[write_id] = (write_id, time + timedelta(seconds=ttl)), -1
+        entries[holder[key][0]] += 1
+    with default_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        found = expiry.first_writes(frame(spark, requests, "lookup_writes"))
+        assert rows_of(found, "write_id", "refused") == sorted(entries.items())
+
+
+def test_full_networks_merge_into_wider_ranges(spark):
+    start = int(IPv4Address("10.0.0.0"))
+    addresses = spark.range(start - 1, start + 3 * 2**16 + 2).select(ipv4_text(F.col("id")))
+    assert rows_of(networks.covering_ranges(addresses.toDF("ip"))) == [
+        ("10.0.0.0/15", 2**17),
+        ("10.2.0.0/16", 2**16),
+        ("10.3.0.0/31", 2),
+        ("9.255.255.255/32", 1),
+    ]
+
+
 def test_the_previous_row_is_found_across_ranges(spark):
     rows = spark.range(1000).select(F.least(F.col("id") % 10, F.lit(3)).alias("key"), "id")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -268,3 +302,24 @@ def test_a_large_botnet_is_grouped_without_listing_its_pairs(spark):
     assert graph.links.count() == 1
     kinds = graph.groups().groupBy("group", "members", "partners").count()
     assert rows_of(kinds) == [("00000", members, members - 1, members)]
+
+
+def test_a_ring_of_near_twins_has_exact_partners_and_stores_few_edges(spark):
+    members = 2000
+    zeal = np.linspace(0.3, 0.9, members)[:, None]
+    clicked = np.random.default_rng(9).random((members, 40)) < zeal
+    overlap, sizes = clicked.astype(float) @ clicked.T, clicked.sum(axis=1)
+    linked = (overlap >= 10) & (4 * overlap >= sizes + sizes[:, None])
+    np.fill_diagonal(linked, False)
+    rows = [event(slot, f"{n:04}") for n, slot in np.argwhere(clicked).tolist()]
+
+    graph, stored = similarity.lockstep_graph(frame(spark, rows, "ad_events")), []
+
+    def counting(rows, purpose):
+        stored.append(graphs.materialize(rows, purpose))
+        return stored[-1]
+
+    with patch.object(similarity, "materialize", counting):
+        partners = rows_of(graph.groups(), "ip", "partners")
+    assert partners == [(f"{n:04}", count) for n, count in enumerate(linked.sum(axis=1)) if count]
+    assert linked.sum() / 2 > 500 * members > 50 * max(table.count() for table in stored)
