@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+# No normalised path has this in it.
+_BETWEEN_PATHS = "/./"
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -18,9 +23,9 @@ class Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def uri(self) -> str:
-        """The absolute path with its scheme, such as `file:` or `hdfs:`."""
+        """The absolute path with its scheme, such as `file:` or `hdfs:`, and nothing escaped."""
         files, path = self._resolve()
-        return files.makeQualified(path).toUri().toString()
+        return files.makeQualified(path).toString()
 
     def exists(self) -> bool:
         files, path = self._resolve()
@@ -44,8 +49,13 @@ class Folder:
         """The paths under this folder that match `pattern`, relative to this folder."""
         files, glob = (self / pattern)._resolve()
         depth = pattern.count("/") + 1
-        found = (status.getPath().toString() for status in files.globStatus(glob) or [])
-        return ["/".join(path.split("/")[-depth:]) for path in found]
+        statuses = files.globStatus(glob)
+        if not statuses:
+            return []
+        # All paths come over from the JVM as one string, and not in a round trip each.
+        paths = self.spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+        found = self.spark._jvm.scala.Predef.genericWrapArray(paths).mkString(_BETWEEN_PATHS)
+        return ["/".join(path.split("/")[-depth:]) for path in found.split(_BETWEEN_PATHS)]
 
     def move_to(self, target: Folder) -> None:
         """Rename this folder. The target must not exist."""
@@ -54,6 +64,16 @@ class Folder:
         if files.exists(destination) or not files.rename(source, destination):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def remove(self) -> None:
+        """Delete this folder with all that it holds. Only for folders that the caller has made."""
+        files, path = self._resolve()
+        files.delete(path, True)
+
     def _resolve(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+def open_in_task(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and the path of a `Folder.uri`, for Python code that runs on executors."""
+    return fs.FileSystem.from_uri(quote(uri, safe=":/@").replace("s3a://", "s3://", 1))

@@ -3,7 +3,7 @@
 A stream repeats its last batch after a failure, and a scheduler may rerun a job. Every write
 therefore has a number and its own folder `commit=<number>`. The folder is filled under a hidden
 name and then renamed, so readers see all of it or nothing, and a repeated write finds it there
-and is skipped. Nothing is overwritten or deleted.
+and is skipped. Nothing is overwritten, and a writer deletes only superseded writes of its own.
 
 A stream numbers its writes by batch. Batch jobs name theirs, and get numbers from a range of their
 own, so one of them at a time may add to a table that a stream is writing to.
@@ -12,6 +12,7 @@ own, so one of them at a time may add to a table that a stream is writing to.
 from __future__ import annotations
 
 import uuid
+from collections import deque
 from collections.abc import Sequence
 from urllib.parse import quote, unquote
 
@@ -27,6 +28,7 @@ from clicksieve.session import save_table, write_parquet
 FIRST_JOB_COMMIT = 10**12
 
 _TAG_PREFIX = "_tag-"
+_SNAPSHOT = "snapshot/"
 
 
 class AppendTable:
@@ -43,6 +45,7 @@ class AppendTable:
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = list(partition_by)
+        self._own_commits: deque[int] = deque()
 
     def append(self, rows: DataFrame, commit: int, tags: Sequence[str] = ()) -> None:
         """Write `rows` as number `commit`, unless that exists. `tags` help to find it again."""
@@ -54,6 +57,13 @@ class AppendTable:
         for tag in tags:
             (staging / _tag_entry(tag)).create()
         staging.move_to(self._folder_of(commit))
+        if set(tags) <= {_SNAPSHOT}:
+            self._own_commits.append(commit)
+
+    def retire_before(self, commit: int) -> None:
+        """Remove the earlier commits that this very instance wrote, unless they name a delivery."""
+        while self._own_commits and self._own_commits[0] < commit:
+            self._folder_of(self._own_commits.popleft()).remove()
 
     def has(self, commit: int) -> bool:
         """Whether that commit has been written."""
@@ -114,13 +124,12 @@ class KeyedTable:
     """A table with one row per key, which takes inserts, updates and deletes.
 
     A write stores only its changes, and reading keeps the latest change of each key. Now and then
-    a write stores the whole table instead, and reading starts there. That happens at most every
-    `snapshot_every` commits, and only once the changes are half as large as the last snapshot, so
-    a table that keeps growing is not copied over and over.
+    a write stores the whole table instead, and reading starts there. That happens once there have
+    been `snapshot_every` writes since the last snapshot and they are half as large as it, so a
+    table that keeps growing is not copied over and over. The writer then removes what it wrote
+    before the last snapshot; a reader that started from that one can still finish.
     """
 
-    _SNAPSHOT = "snapshot/"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -132,17 +141,27 @@ class KeyedTable:
         self.log = AppendTable(spark, path, f"{schema}, deleted boolean")
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
+        # The sizes of the latest snapshot and the commits after it, listed once by a writer.
+        self._sizes: dict[int, int] = {}
 
     def upsert(self, changes: DataFrame, commit: int, tags: Sequence[str] = ()) -> None:
         """Apply one change per key. A row with a true `deleted` column removes its key."""
+        if self.log.has(commit):
+            return
         if "deleted" not in changes.columns:
             changes = changes.withColumn("deleted", F.lit(False))
-        recent = [] if commit % self.snapshot_every else self._recent_commits()
-        if recent and 2 * sum(map(self.log.size, recent[1:])) >= self.log.size(recent[0]):
+        self._sizes = self._sizes or {n: self.log.size(n) for n in self._recent_commits()}
+        sizes = list(self._sizes.values())
+        if len(sizes) >= self.snapshot_every and 2 * sum(sizes[1:]) >= sizes[0]:
+            previous = min(self._sizes)
             numbered = changes.select(*self.log.schema.names, F.lit(commit).alias("commit"))
-            changes = self._settle(self.log.history(since=recent[0]).unionByName(numbered))
-            tags = [*tags, self._SNAPSHOT]
-        self.log.append(changes, commit, tags)
+            whole = self._settle(self.log.history(since=previous).unionByName(numbered))
+            self.log.append(whole, commit, [*tags, _SNAPSHOT])
+            self.log.retire_before(previous)
+            self._sizes = {}
+        else:
+            self.log.append(changes, commit, tags)
+        self._sizes[commit] = self.log.size(commit)
 
     def read(self) -> DataFrame:
         """The current rows. A filter on the keys reaches the files."""
@@ -155,7 +174,7 @@ class KeyedTable:
 
     def _recent_commits(self) -> list[int]:
         """The latest snapshot and the commits after it."""
-        snapshot = max(self.log.commits(self._SNAPSHOT), default=0)
+        snapshot = max(self.log.commits(_SNAPSHOT), default=0)
         return [commit for commit in self.log.commits() if commit >= snapshot]
 
     def _settle(self, changes: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """State that a job carries from batch to batch as a table.
 
 Spark's keyed state suits aggregates. Logic that needs the order of a key's rows, or a view across
-keys, would have to send all those rows to one task. With its state in a table, such a job can use
-the ordinary batch operators, which pre-aggregate and spread hot keys.
+keys, would have to send all those rows to one task, and rows behind the watermark never reach it.
+With its state in a table, such a job can use the ordinary batch operators, which pre-aggregate
+and spread hot keys.
 """
 
 from __future__ import annotations
@@ -16,11 +17,12 @@ from clicksieve.sinks.tables import AppendTable
 class CarriedState:
     """One snapshot per batch. A repeated batch starts from the same snapshot as the first time.
 
-    Only the latest two snapshots are ever read again; older ones may be left to expire.
+    Only the latest two snapshots are ever read again, so an instance removes its older ones.
     """
 
     def __init__(self, folder: Folder, schema: str) -> None:
         self._snapshots = AppendTable(folder.spark, folder.path, schema)
+        self._last_saved = -1
 
     def before(self, batch_id: int) -> DataFrame:
         """The state that earlier batches left; empty at first."""
@@ -29,10 +31,18 @@ class CarriedState:
         earlier = [commit for commit in self._snapshots.commits() if commit < batch_id]
         return self._snapshots.read_commits(*earlier[-1:])
 
+    def has(self, batch_id: int) -> bool:
+        """Whether the state after that batch is stored."""
+        return self._snapshots.has(batch_id)
+
     def latest(self) -> DataFrame:
         """The state after all batches so far."""
         return self._snapshots.read_commits(*self._snapshots.commits()[-1:])
 
-    def save(self, state: DataFrame, batch_id: int) -> None:
-        """Store the state after a batch, once."""
+    def save(self, state: DataFrame, batch_id: int) -> DataFrame:
+        """Store the state after a batch, once, and return it as stored."""
         self._snapshots.append(state, batch_id)
+        if batch_id > self._last_saved:
+            self._snapshots.retire_before(self._last_saved)
+            self._last_saved = batch_id
+        return self._snapshots.read_commits(batch_id)
