@@ -11,21 +11,25 @@ import json
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
-from itertools import islice
+from itertools import chain
 from typing import NamedTuple, Protocol
 
-from pyarrow import fs
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clicksieve.folders import open_in_task
 
 CHUNK_ROWS = 1000
 
 
 class Write(NamedTuple):
-    """One entry, or one member for the set named `key`."""
+    """One entry, or one member for the set named `key`, and when it fell due."""
 
     key: str
     value: str
     ttl_seconds: int
+    epoch_micros: int
 
 
 class StoreWriter(Protocol):
@@ -47,24 +51,25 @@ Connect = Callable[[], StoreWriter]
 def deliver_entries(requests: DataFrame, connect: Connect) -> None:
     """Send lookup requests. Those of one key go oldest first, so that the first one wins."""
     in_order = requests.repartition("lookup_key").sortWithinPartitions("written_at")
-    _deliver(in_order.select("lookup_key", "summary", "ttl_seconds"), connect, "put_if_absent")
+    _deliver(in_order, "lookup_key", "summary", connect, "put_if_absent")
 
 
 def deliver_members(additions: DataFrame, connect: Connect) -> None:
     """Send set additions, from all tasks at once."""
-    _deliver(additions.select("set_name", "member", "ttl_seconds"), connect, "add_to_sets")
+    _deliver(additions, "set_name", "member", connect, "add_to_sets")
 
 
-def _deliver(writes: DataFrame, connect: Connect, operation: str) -> None:
-    def send(rows: Iterator[Row]) -> None:
-        pending = map(Write._make, rows)
-        if chunk := list(islice(pending, CHUNK_ROWS)):
+def _deliver(rows: DataFrame, key: str, value: str, connect: Connect, operation: str) -> None:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks = (b.slice(at, CHUNK_ROWS) for b in batches for at in range(0, len(b), CHUNK_ROWS))
+        if first := next(chunks, None):
             with closing(connect()) as writer:
-                while chunk:
-                    getattr(writer, operation)(chunk)
-                    chunk = list(islice(pending, CHUNK_ROWS))
+                for chunk in chain([first], chunks):
+                    getattr(writer, operation)(list(map(Write, *chunk.to_pydict().values())))
+        return iter(())
 
-    writes.foreachPartition(send)
+    writes = rows.select(key, value, "ttl_seconds", F.unix_micros("written_at"))
+    writes.mapInArrow(send, "sent long").write.format("noop").mode("append").save()
 
 
 class RedisWriter:
@@ -102,18 +107,20 @@ class RedisWriter:
 class JournalWriter:
     """A `StoreWriter` that notes its writes in a shared folder, to see what a store would get."""
 
-    SCHEMA = "operation string, key string, value string, ttl_seconds int"
+    SCHEMA = "operation string, key string, value string, ttl_seconds int, epoch_micros bigint"
 
     def __init__(self, folder_uri: str) -> None:
-        self._files, path = fs.FileSystem.from_uri(folder_uri)
+        self._files, path = open_in_task(folder_uri)
         name = f"{uuid.uuid4().hex}.json"
         self._unfinished, self._finished = f"{path}/_{name}", f"{path}/{name}"
         self._stream = self._files.open_output_stream(self._unfinished)
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> DataFrame:
-        """The distinct writes in a journal."""
-        return spark.read.schema(cls.SCHEMA).json(folder).distinct()
+        """Every write in a journal, as often as it was sent, with its time as `written_at`."""
+        writes = spark.read.schema(cls.SCHEMA).json(folder)
+        timed = writes.withColumn("written_at", F.timestamp_micros("epoch_micros"))
+        return timed.drop("epoch_micros")
 
     def put_if_absent(self, writes: Sequence[Write]) -> None:
         self._note("put_if_absent", writes)
