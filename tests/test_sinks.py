@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from clicksieve import jobs
+from clicksieve import jobs, retention
 from clicksieve.operators import wire
 from clicksieve.operators.counts import accumulate_windows
 from clicksieve.settings import DEFAULTS
@@ -177,8 +177,8 @@ def test_clean_bot_and_incomplete_rows_add_up_to_the_input(spark, awkward_dir, t
 def test_redis_gets_conditional_sets_and_one_expiry_per_set():
     client = Mock()
     writer = RedisWriter(client)
-    writer.put_if_absent([Write("bots_A", "line", 10)])
-    writer.add_to_sets([Write("logs", "one", 20), Write("logs", "two", 20)])
+    writer.put_if_absent([Write("bots_A", "line", 10, 0)])
+    writer.add_to_sets([Write("logs", "one", 20, 0), Write("logs", "two", 20, 0)])
     assert client.pipeline.return_value.mock_calls == [
         call.set("bots_A", "line", nx=True, ex=10),
         call.execute(),
@@ -187,3 +187,53 @@ def test_redis_gets_conditional_sets_and_one_expiry_per_set():
         call.expire("logs", 20),
         call.execute(),
     ]
+
+
+def test_sparse_writes_get_snapshots_and_leave_few_folders(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, n int", ["id"], snapshot_every=3)
+    for commit in range(1, 60, 3):
+        table.upsert(frame(spark, [(commit % 2, commit)], "id bigint, n int"), commit)
+        assert len(table.log.commits()) <= 6
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 3
+    assert rows_of(table.read()) == [(0, 58), (1, 55)]
+
+
+def test_backfills_a_month_apart_give_the_same_entries_in_either_order(spark, tmp_path):
+    settings, month = replace(DEFAULTS, lookup_ttl=timedelta(seconds=600)), 30 * 86_400
+    for order in permutations([-month, 0]):
+        paths = DetectorPaths.under(str(tmp_path / str(order[0])))
+        for time in order:
+            files = frame(spark, [(1, at(time), f"[{event_json(time)}]")], "array_logs")
+            jobs.backfill(wire.decode_array_files(files), paths, str(time), settings)
+        entries = rows_of(LookupTable(spark, paths.lookup).read(), "written_at", "expires_at")
+        assert entries == [(300 - month, 900 - month), (300, 900)]
+
+
+def test_an_older_request_is_refused_only_if_it_would_overlap_an_entry(spark, tmp_path):
+    lookup = LookupTable(spark, str(tmp_path))
+    lookup.put(frame(spark, [request(100)], "lookup_writes"), 0)
+    older = [request(0, ttl=200), request(89, ttl=12), request(90), request(109), request(110)]
+    lookup.put(frame(spark, older, "lookup_writes"), 1)
+    assert rows_of(lookup.read(), "written_at") == [(90,), (100,), (110,)]
+
+
+def test_a_purge_keeps_recent_rows_and_evidence_and_a_second_writes_nothing(spark, tmp_path):
+    limit = -36 * 3600
+    stay = [request(0, key="new"), request(limit, key="edge"), request(limit - 1, key="bot")]
+    stay += [request(-9 * 86_400, key="bots_bot")] * 2
+    go = [request(limit - 0.000001, key=key) for key in ("bots_bots_bot", "person", "undecided")]
+    rows = frame(spark, [*stay, *go, request(-5 * 86_400, key="Bot")], "lookup_writes")
+    verdicts = [("bot", True, True), ("person", False, False), ("undecided", None, False)]
+    labels, store = frame(spark, verdicts, "ip_labels"), retention.STORES["lookup_writes"]
+
+    first = retention.purge(rows, store, labels, str(tmp_path / "first"))
+    stored = spark.read.parquet(str(tmp_path / "first"))
+    assert rows_of(stored) == rows_of(frame(spark, stay, "lookup_writes"))
+    assert [(day.day, *rest) for day, *rest in rows_of(first.report)] == [
+        (20, 2, 2, 2, -9 * 86_400),
+        (24, 1, 0, 0, None),
+        (28, 5, 1, 2, limit - 1),
+        (29, 1, 0, 1, 0),
+    ]
+    second = retention.purge(stored, store, labels, str(tmp_path / "second"))
+    assert not second.rewritten and not (tmp_path / "second").exists()
