@@ -1,9 +1,11 @@
 """The commands. Run one as `python -m clicksieve.cli.<name>`, or hand its file to `spark-submit`.
 
 detect    either detector, on a topic or a log folder (also plain `python -m clicksieve`)
-publish   log files into a topic
+publish   line logs, finished or growing, into a topic
+load      array logs into a table of events
 archive   a topic into the stored table of events
 watch     one of the streaming jobs around the detectors
 maintain  batch jobs on a detector's tables: backfill, recover, rebuild, compact, train
+purge     a store of the rows that have outlived the retention period
 query     a ready-made query
 """

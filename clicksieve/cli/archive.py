@@ -8,24 +8,30 @@ from dataclasses import replace
 from clicksieve.cli import options as shared
 from clicksieve.session import build_session
 from clicksieve.sources.topics import FolderTopic
-from clicksieve.streaming.archive import archive_events
+from clicksieve.streaming.archive import DEFAULT_PARTITIONS, archive_events
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = shared.new_parser("clicksieve-archive", __doc__)
     parser.add_argument("data_dir", help="folder that holds the standard tables")
     parser.add_argument("--checkpoint", required=True, help="where the offsets read are noted")
+    meaning = "the most partitions that the topic will have; never change it for a table"
+    parser.add_argument("--partitions", type=int, default=DEFAULT_PARTITIONS, help=meaning)
     shared.add_unit(parser)
     shared.add_schedule(parser, every=60)
     shared.add_topic(parser)
     options = parser.parse_args(argv)
+    if options.partitions < 1:
+        parser.error("a topic has at least one partition")
 
     if options.topic_folder:
         topic = FolderTopic(options.topic_folder)
     else:
         topic = replace(shared.kafka_topic_of(options), from_start=True)
     records, every = topic.subscribe(build_session(parser.prog)), shared.schedule_of(options)
-    archive_events(records, options.data_dir, options.checkpoint, options.unit, every)
+    archive_events(
+        records, options.data_dir, options.checkpoint, options.unit, every, options.partitions
+    )
 
 
 if __name__ == "__main__":

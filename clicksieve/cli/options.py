@@ -70,6 +70,7 @@ def add_settings(parser: ArgumentParser) -> None:
     add("--registry-name", default=DEFAULTS.registry_name, help="the set of all summaries")
     add("--lookup-name", default=DEFAULTS.lookup_name, help="the flagged set and the key prefix")
     add("--prefix-keys", action=argparse.BooleanOptionalAction, default=True, help="of the lookup")
+    add("--query-name", help="the name under which monitoring sees the stream")
     add("--preview", action="store_true", help="print ten rows of each batch of a stream")
 
 
@@ -80,6 +81,8 @@ def settings_of(parser: ArgumentParser, options: Namespace) -> DetectorSettings:
         return DetectorSettings(
             limits=RuleLimits(**{name: given[name] for name in _LIMITS}),
             window=WindowShape(options.window, options.slide),
+            query_name=options.query_name,
+            topic_name=given.get("topic", DEFAULTS.topic_name),
             **{name: given[name] for name in (*_SPANS, *_OTHER_SETTINGS)},
         )
     except InvalidSettings as error:

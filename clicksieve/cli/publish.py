@@ -2,30 +2,44 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
+from pyspark.sql import functions as F
+
 from clicksieve.cli import options as shared
+from clicksieve.functions.clock import shift
 from clicksieve.session import build_session
-from clicksieve.sources.logs import watch_files
 from clicksieve.sources.topics import FolderTopic
-from clicksieve.streaming.publish import publish_lines
+from clicksieve.streaming.follow import LogFollower
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = shared.new_parser("clicksieve-publish", __doc__)
-    parser.add_argument("log_folder", help="folder into which finished log files are moved")
+    parser.add_argument("log_folder", help="folder of JSON-lines logs")
     parser.add_argument("--checkpoint", required=True, help="where published files are noted")
     parser.add_argument("--partitions", type=int, default=3, help="how many the topic has")
+    parser.add_argument(
+        "--quiet-for",
+        type=shared.seconds,
+        help="follow files as they grow, and take one for finished when unchanged for this long",
+    )
     shared.add_schedule(parser)
     shared.add_topic(parser)
     options = parser.parse_args(argv)
     if options.partitions < 1:
         parser.error("a topic has at least one partition")
 
-    folder = options.topic_folder
+    folder, spark = options.topic_folder, build_session(parser.prog)
     topic = FolderTopic(folder) if folder else shared.kafka_topic_of(options)
-    files = watch_files(build_session(parser.prog), options.log_folder)
-    publish_lines(files, topic, options.checkpoint, options.partitions, shared.schedule_of(options))
+    follower = LogFollower(spark, options.log_folder, topic, options.checkpoint, options.partitions)
+    finished = True
+    if options.quiet_for is not None:
+        finished = shift("received_at", options.quiet_for) <= F.current_timestamp()
+    follower.run(finished)
+    while not options.once:
+        time.sleep(options.every.total_seconds())
+        follower.run(finished)
 
 
 if __name__ == "__main__":

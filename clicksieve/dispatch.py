@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
@@ -13,19 +11,15 @@ from pyspark.sql import functions as F
 
 from clicksieve.functions.literals import literal_table
 from clicksieve.operators import tuning, wire
+from clicksieve.session import materialize
 from clicksieve.settings import DEFAULTS, DetectorSettings, InvalidSettings
 from clicksieve.sinks.key_value import Connect
 from clicksieve.streaming.detectors import BucketDetector, Detector, DetectorPaths, SlidingDetector
 
-log = logging.getLogger(__name__)
-
 DETECTORS = {"dstream": BucketDetector, "sstream": SlidingDetector}
 
-# Requests are control data and are checked one by one. A longer queue is refused as a whole.
-MAX_REQUESTS = 100_000
-
 _PADDING = "".join(map(chr, range(ord(" ") + 1)))
-_OUTCOME = "request_id bigint, status string, windows bigint, flagged_windows bigint"
+_OUTCOME = "detector string, profile_id bigint, windows bigint, flagged_windows bigint"
 
 
 class RefusedRequest(ValueError):
@@ -86,26 +80,25 @@ def run_requests(
     """Run a queue of requests on stored events; gives each one's `status` and its counts.
 
     A request has `request_id`, `args` and the `profile_id` of its limits. Nothing is run for a
-    refused one. The others share one pass over the events for each detector that they name.
+    refused one. The others share one pass over the events for each detector that they name, and
+    each profile in use is judged once. The checks are those of `Request.parse`.
     """
-    queue = requests.join(profiles, "profile_id", "left").take(MAX_REQUESTS + 1)
-    if len(queue) > MAX_REQUESTS:
-        raise ValueError(f"split the queue into runs of at most {MAX_REQUESTS} requests")
-
-    refused, accepted = [], defaultdict(list)
-    for row in queue:
-        limits = {name: row[name] for name in tuning.LIMIT_NAMES}
-        try:
-            request = Request.parse(row.args, limits, settings)
-        except RefusedRequest as refusal:
-            log.info("request %s is refused: %s", row.request_id, refusal)
-            refused.append((row.request_id, refusal.status, None, None))
-        else:
-            accepted[request.detector].append((row.request_id, request.settings.limits))
-
-    outcomes = literal_table(events.sparkSession, refused, _OUTCOME)
-    for detector, limits_by_request in accepted.items():
-        flags = tuning.count_flags(detector.count(events, settings), limits_by_request)
-        done = flags.withColumnRenamed("profile_id", "request_id").withColumn("status", F.lit("ok"))
-        outcomes = outcomes.unionByName(done)
-    return outcomes
+    name = F.btrim(F.lower(F.get("args", 0)), F.lit(_PADDING))
+    status = (
+        F.when(~F.array_size("args").eqNullSafe(1), "bad_count")
+        .when(~name.isin(*DETECTORS).eqNullSafe(True), "bad_name")
+        .when(F.exists(F.array(*tuning.LIMIT_NAMES), F.isnull), "bad_settings")
+        .otherwise("ok")
+    )
+    queue = requests.join(profiles, "profile_id", "left").withColumn("status", status)
+    chosen = F.when(F.col("status") == "ok", name)
+    queue = materialize(queue.withColumn("detector", chosen), "queue")
+
+    outcomes = literal_table(events.sparkSession, [], _OUTCOME)
+    for detector_name, detector in DETECTORS.items():
+        in_use = queue.where(F.col("detector") == detector_name).select(*profiles.columns)
+        if limits := list(tuning.complete_profiles(in_use.distinct())):
+            flags = tuning.count_flags(detector.count(events, settings), limits)
+            outcomes = outcomes.unionByName(flags.withColumn("detector", F.lit(detector_name)))
+    answered = queue.join(materialize(outcomes, "outcomes"), ["detector", "profile_id"], "left")
+    return answered.select("request_id", "status", "windows", "flagged_windows")

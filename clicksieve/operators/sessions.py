@@ -14,11 +14,16 @@ from clicksieve.settings import DEFAULTS
 
 
 def accumulate_sessions(
-    events: DataFrame, keys: Sequence[str], clock: str, gap: timedelta
+    events: DataFrame,
+    keys: Sequence[str],
+    clock: str,
+    gap: timedelta,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """One accumulator per key and run of events that are at most `gap` apart on column `clock`.
 
-    `first_time` and `last_time` bound the run. A stream needs a watermark on `clock`.
+    `first_time` and `last_time` bound the run. A stream needs a watermark on `clock`. The events
+    of a table may instead continue the `earlier` result of this function.
     """
     bounds = [F.min(clock).alias("first_time"), F.max(clock).alias("last_time")]
     if events.isStreaming:
@@ -27,11 +32,13 @@ def accumulate_sessions(
 
     # No session can end inside a slice as long as the gap. Only slices need to be put in order,
     # and how many a key has depends on the calendar (144 a day), not on its traffic.
-    slices = events.groupBy(*keys, spans_since_epoch(clock, gap).alias("_slice")).agg(
-        *bounds, *accumulator()
-    )
-    in_order = Window.partitionBy(*keys).orderBy("_slice")
-    after_pause = F.col("first_time") > shift(F.lag("last_time").over(in_order), gap)
+    sliced = events.groupBy(*keys, spans_since_epoch(clock, gap).alias("_slice"))
+    slices = sliced.agg(*bounds, *accumulator()).drop("_slice")
+    if earlier is not None:
+        slices = slices.unionByName(earlier)
+    in_order = Window.partitionBy(*keys).orderBy("first_time")
+    reached = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    after_pause = F.col("first_time") > shift(reached, gap)
     numbered = slices.withColumn("_session", F.count_if(after_pause).over(in_order))
     return merge_accumulators(
         numbered,
@@ -47,13 +54,19 @@ def visits(events: DataFrame, gap: timedelta = DEFAULTS.idle_gap) -> DataFrame:
 
 
 def idle_bucket_totals(
-    events: DataFrame, minutes: int = DEFAULTS.bucket_minutes, gap: timedelta = DEFAULTS.idle_gap
+    events: DataFrame,
+    minutes: int = DEFAULTS.bucket_minutes,
+    gap: timedelta = DEFAULTS.idle_gap,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Total each address per bucket, for as long as events of that bucket keep arriving.
 
     The bucket goes by `unix_time` and the pause by `received_at`, so a late event is never lost:
-    it opens a fresh total. `last_received` is the total's latest arrival.
+    it opens a fresh total. `last_received` is the total's latest arrival. The events may
+    continue `earlier` totals.
     """
+    if earlier is not None:
+        earlier = earlier.withColumnRenamed("last_received", "last_time")
     bucketed = events.withColumn("bucket_start", bucket_start("unix_time", minutes))
-    totals = accumulate_sessions(bucketed, ["ip", "bucket_start"], "received_at", gap)
-    return totals.drop("first_time").withColumnRenamed("last_time", "last_received")
+    totals = accumulate_sessions(bucketed, ["ip", "bucket_start"], "received_at", gap, earlier)
+    return totals.withColumnRenamed("last_time", "last_received")

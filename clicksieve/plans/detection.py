@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,15 +20,17 @@ from clicksieve.sinks.key_value import JournalWriter
 from clicksieve.sinks.registry import Registry
 from clicksieve.sources import logs
 from clicksieve.sources.replay import Replay
-from clicksieve.sources.tables import read_events, read_for_parsing, read_table
+from clicksieve.sources.tables import read_events, read_table, stream_table
 from clicksieve.sources.topics import FolderTopic
 from clicksieve.streaming.detectors import (
     BucketDetector,
+    Detector,
     DetectorPaths,
     SlidingDetector,
     WallClockBucketDetector,
 )
 from clicksieve.streaming.job import await_all
+from clicksieve.streaming.progress import ProgressLog
 
 
 def _new_paths(spark: SparkSession) -> DetectorPaths:
@@ -44,7 +45,7 @@ def _judged(registry: Registry, settings: DetectorSettings) -> DataFrame:
 
 
 def _whole_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "topic_records", streaming=True)
+    return stream_table(spark, data_dir, "topic_records")
 
 
 def _topic_by_day(spark: SparkSession, data_dir: str) -> Replay:
@@ -166,17 +167,17 @@ def stream_wall_clock_idle_close(
     spark: SparkSession,
     data_dir: str,
     settings: DetectorSettings = DEFAULTS,
-    idle_gap: timedelta = timedelta(seconds=2),
+    skip_silence: bool = True,
 ) -> DataFrame:
-    """The totals that close in real time, in one-second batches, after the topic falls silent.
+    """The totals that close by the clock, in one-second batches, after the topic falls silent.
 
-    A detector that tells time by its input would hold them until traffic resumes. Live, this one
-    waits ten minutes. Stored records arrive all at once, so any `idle_gap` gives the same totals
-    here, and a short one gives them sooner.
+    A detector that tells time by its input would hold them until traffic resumes. This one closes
+    them after the idle gap of `settings`. Nothing follows the stored records, so `skip_silence`
+    puts the clock forward over that gap; without it, the gap passes in real time.
     """
-    hurried = replace(settings, idle_gap=idle_gap)
-    detector = WallClockBucketDetector(spark, _new_paths(spark), hurried)
-    detector.drain(_whole_topic(spark, data_dir))
+    detector = WallClockBucketDetector(spark, _new_paths(spark), settings)
+    skip = partial(detector.clock.advance, settings.idle_gap) if skip_silence else None
+    detector.drain(_whole_topic(spark, data_dir), when_silent=skip)
     totals = detector.totals.read().drop("last_received")
     return totals.withColumn("flagged", rules.flagged(settings.limits))
 
@@ -197,7 +198,7 @@ def log_file_detection_job(
     each address its closed `windows`, how many were flagged, and when the last of those ended.
     """
     folder = scratch_folder(spark, "line-logs").path
-    logs.restore_line_logs(read_for_parsing(spark, data_dir, "line_logs"), folder)
+    logs.restore_line_logs(read_table(spark, data_dir, "line_logs"), folder)
     detector = SlidingDetector(spark, _new_paths(spark), settings, decode=wire.decode_lines)
     detector.run(logs.watch_lines(spark, folder))
     return (
@@ -226,7 +227,9 @@ def array_log_backfill_job(
     This fills in the time before the live detector ran. An archive is complete, so all of its
     windows are written. Flagged ones also go to the lookup, and bad input to the quarantine.
     """
-    decoded = wire.decode_array_files(read_for_parsing(spark, data_dir, "array_logs"))
+    files = scratch_folder(spark, "array-files").path
+    logs.restore_files(read_table(spark, data_dir, "array_logs"), files)
+    decoded = wire.decode_array_files(logs.read_files(spark, files))
     registry = jobs.backfill(decoded, _new_paths(spark), "array_logs", settings)
     return _judged(registry, settings).select(
         "ip", "window_start", "window_date", *TALLIES, "category_ids", "flagged"
@@ -249,7 +252,7 @@ def quarantine_recovery(
     again with both units allowed, and what that recovers is merged into the registry.
     """
     paths = _new_paths(spark)
-    records = read_for_parsing(spark, data_dir, "topic_records")
+    records = read_table(spark, data_dir, "topic_records")
     jobs.backfill(wire.decode_records(records), paths, "topic_records", settings)
     changed = with_category_count(jobs.recover_millisecond_times(spark, paths, settings))
     flagged = rules.flagged(settings.limits).alias("flagged")
@@ -271,39 +274,109 @@ SELECT ip, make_timestamp(w) AS window_start, events, clicks, views, categories,
 FROM counted"""
 
 
-def live_topic_subscription(
+def _subscribe(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings, *kinds: type[Detector]
+) -> list[Detector]:
+    """Run detectors that join a topic after its first day, and catch up after each further one."""
+    records = read_table(spark, data_dir, "topic_records")
+    feed = Replay.daily(records, "received_at", settings.topic_name)
+    detectors = [kind(spark, _new_paths(spark), settings) for kind in kinds]
+    for _ in feed.batches():
+        for detector in detectors:
+            topic = FolderTopic(feed.path, bookmark=f"{detector.paths.checkpoint}/bookmark")
+            detector.run(topic.subscribe(spark))
+    return detectors
+
+
+_AFTER_THE_FIRST_DAY = f"""
+    dated AS (SELECT *, {sql.floor("epoch_us(received_at)", sql.DAY)} AS day FROM topic_records),
+    topic_records AS (SELECT * EXCLUDE (day) FROM dated WHERE day > (SELECT min(day) FROM dated))"""
+
+
+def sliding_subscription_job(
     spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
 ) -> DataFrame:
-    """The closed totals of a bucket detector that joins a running topic at its latest offsets.
+    """The registry of a sliding detector that joins a running topic at its latest offsets.
 
     The topic is a folder that receives the stored records day by day. The detector subscribes
-    once the first day is there, so it skips that backlog. It then stops after every day and
-    resumes where it was. With a broker, `KafkaTopic` takes the place of `FolderTopic`; either
-    can feed either detector.
+    once the first day is there, so it skips that backlog. Each further day arrives while it is
+    stopped, and it resumes where it was. With a broker, `KafkaTopic` takes the folder's place.
     """
-    feed, paths = _topic_by_day(spark, data_dir), _new_paths(spark)
-    topic = FolderTopic(feed.path, bookmark=f"{paths.checkpoint}/bookmark")
-    detector = BucketDetector(spark, paths, settings)
-    for _ in feed.batches():
-        detector.run(topic.subscribe(spark))
-    return detector.totals.read()
+    (detector,) = _subscribe(spark, data_dir, settings, SlidingDetector)
+    return _judged(detector.registry, settings).select("ip", "window_start", *COUNTS, "flagged")
+
+
+SLIDING_SUBSCRIPTION_JOB_SQL = f"""
+WITH {_AFTER_THE_FIRST_DAY}
+SELECT * EXCLUDE (category_ids), len(string_split(category_ids, ',')) AS categories,
+       {sql.FLAGGED} AS flagged
+FROM ({SLIDING_DETECTION_RESTART_SQL})"""
+
+
+def live_topic_subscription(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """What each `detector` closes when both subscribe to one running topic, each at its own pace.
+
+    They join and resume as in `sliding_subscription_job`. `span_start` is the start of a window
+    of `sstream`, or of the bucket of a total of `dstream`.
+    """
+    sliding, bucket = _subscribe(spark, data_dir, settings, SlidingDetector, BucketDetector)
+    windows = with_category_count(sliding.registry.read())
+    totals = bucket.totals.read().selectExpr("'dstream'", "ip", "bucket_start", *COUNTS)
+    labelled = ("'sstream' AS detector", "ip", "window_start AS span_start", *COUNTS)
+    return windows.selectExpr(*labelled).union(totals)
 
 
 LIVE_TOPIC_SUBSCRIPTION_SQL = f"""
-WITH dated AS (SELECT *, {sql.floor("epoch_us(received_at)", sql.DAY)} AS day FROM topic_records),
-backlog AS (
-    SELECT partition_id, max(record_offset) AS backlog_end FROM dated
-    WHERE day = (SELECT min(day) FROM dated) GROUP BY partition_id),
-topic_records AS (
-    FROM dated LEFT JOIN backlog USING (partition_id)
-    WHERE backlog_end IS NULL OR record_offset > backlog_end)
-FROM ({TUMBLING_DETECTION_RESTART_SQL})"""
+SELECT 'sstream' AS detector, ip, window_start AS span_start, events, clicks, views, categories
+FROM ({SLIDING_SUBSCRIPTION_JOB_SQL})
+UNION ALL
+SELECT 'dstream', ip, bucket_start, events, clicks, views, categories
+FROM (WITH {_AFTER_THE_FIRST_DAY} FROM ({TUMBLING_DETECTION_RESTART_SQL}))"""
+
+
+def stream_progress_log(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """What a sliding detector read, rejected, closed and left open with each day's delivery.
+
+    Monitoring can tell from it a feed that has dried up, a producer that sends garbage, and state
+    that keeps growing. The detector runs as `ad_watch` unless the settings give it a name.
+    """
+    named = replace(settings, query_name=settings.query_name or "ad_watch")
+    detector = SlidingDetector(spark, _new_paths(spark), named)
+    log = ProgressLog(detector, scratch_folder(spark, "progress").path)
+    for day, stream in _topic_by_day(spark, data_dir).dated():
+        log.run(stream, day)
+    return log.table.read()
+
+
+STREAM_PROGRESS_LOG_SQL = f"""
+WITH {sql.TOPIC_EVENTS}, {sql.WINDOWS},
+days AS (
+    SELECT day, input_rows, input_rows - coalesce(kept, 0) AS rejected_rows,
+           max(latest) OVER (ORDER BY day) - {sql.DELAY} AS mark
+    FROM (SELECT {sql.floor("epoch_us(received_at)", sql.DAY)} AS day, count(*) AS input_rows
+          FROM topic_records GROUP BY day)
+    LEFT JOIN (SELECT {sql.floor("r", sql.DAY)} AS day, count(*) AS kept, max(t) AS latest
+               FROM e GROUP BY day) USING (day)),
+marks AS (SELECT *, lag(mark) OVER (ORDER BY day) AS earlier FROM days),
+opened AS (
+    SELECT ip, w + {sql.WINDOW} AS ends, min(day) AS since
+    FROM placed JOIN marks ON day = {sql.floor("r", sql.DAY)}
+    WHERE (ends > earlier) IS NOT false GROUP BY ip, ends)
+SELECT make_timestamp(day)::DATE AS delivery_date, 'ad_watch' AS query_name, input_rows,
+       rejected_rows, make_timestamp(mark) AS watermark,
+       count(*) FILTER (ends <= mark AND (ends > earlier) IS NOT false) AS closed_windows,
+       count(*) FILTER (ends > mark) AS open_windows
+FROM marks LEFT JOIN opened ON since <= day GROUP BY day, input_rows, rejected_rows, mark"""
 
 
 def live_store_delivery(
     spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
 ) -> DataFrame:
-    """Every write that the two detectors send to an external store, with its lifetime.
+    """Every write that the two detectors send to an external store, with its time and lifetime.
 
     Ad servers cannot query Parquet, so entries and members also go to a key-value store that
     expires them. The writer given here keeps a journal; `RedisWriter` would go in its place.
@@ -312,16 +385,21 @@ def live_store_delivery(
     store = partial(JournalWriter, journal.uri())
     records = _whole_topic(spark, data_dir)
     await_all(
-        detector(spark, _new_paths(spark), settings, store=store).start(records)
+        query
         for detector in (SlidingDetector, BucketDetector)
+        for query in detector(spark, _new_paths(spark), settings, store=store).start(records)
     )
     return JournalWriter.read(spark, journal.path)
 
 
 LIVE_STORE_DELIVERY_SQL = f"""
-SELECT 'put_if_absent' AS operation, lookup_key AS key, summary AS value, 10 AS ttl_seconds
+SELECT 'put_if_absent' AS operation, lookup_key AS key, summary AS value, 10 AS ttl_seconds,
+       written_at
 FROM ({SLIDING_DETECTION_LOOKUP_SQL})
-UNION SELECT 'add_to_set', set_name, member, 10 FROM ({TUMBLING_DETECTION_JOB_SQL})"""
+UNION ALL
+SELECT 'add_to_set', unnest(if({sql.FLAGGED}, ['logs', 'bots'], ['logs'])), {sql.SUMMARY}, 10,
+       last_received + INTERVAL 10 MINUTE
+FROM ({TUMBLING_DETECTION_RESTART_SQL})"""
 
 
 def run_job_by_name(

@@ -10,11 +10,13 @@ from clicksieve.operators import wire
 from clicksieve.operators.counts import TALLIES
 from clicksieve.operators.events import EVENT_FIELDS, with_counters
 from clicksieve.plans import sql
-from clicksieve.session import scratch_folder
+from clicksieve.session import materialize, scratch_folder
 from clicksieve.sources import logs
-from clicksieve.sources.tables import read_events, read_for_parsing, read_table
+from clicksieve.sources.replay import Replay
+from clicksieve.sources.tables import read_events, read_table, stream_table
 from clicksieve.sources.topics import FolderTopic
 from clicksieve.streaming import archive, publish
+from clicksieve.streaming.loading import ArrayFolderLoader
 
 _POSITION = ("partition_id", "record_offset")
 
@@ -27,7 +29,7 @@ def read_line_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = scratch_folder(spark, "line-logs")
     files = (folder / "files").path
-    logs.restore_line_logs(read_for_parsing(spark, data_dir, "line_logs"), files)
+    logs.restore_line_logs(read_table(spark, data_dir, "line_logs"), files)
     decoded = wire.decode_lines(logs.read_lines(spark, files))
     return jobs.load_events(decoded, (folder / "tables").path)["events"]
 
@@ -40,9 +42,11 @@ def read_array_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load logs that are one JSON array each into a table of events.
 
     A broken file is quarantined whole, so that loading its repaired copy counts nothing twice.
-    In a sound file, only the bad elements are.
+    In a sound file, only the bad elements are. The archived logs are first put back into files.
     """
-    decoded = wire.decode_array_files(read_for_parsing(spark, data_dir, "array_logs"))
+    files = scratch_folder(spark, "array-files").path
+    logs.restore_files(read_table(spark, data_dir, "array_logs"), files)
+    decoded = wire.decode_array_files(logs.read_files(spark, files))
     return jobs.load_events(decoded, scratch_folder(spark, "array-logs").path)["events"]
 
 
@@ -50,6 +54,38 @@ READ_ARRAY_LOGS_SQL = f"""
 WITH {sql.ARRAY_EVENTS} SELECT make_timestamp(t) AS unix_time, category_id, ip, type FROM e"""
 
 
+def array_folder_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load array logs from a drop folder as they arrive day by day, and return the ledger.
+
+    Senders resend files when in doubt, and loading one twice would double its traffic. The ledger
+    tells of each file whether it was `loaded`, `broken` or `resent`, and what it added.
+    """
+    folder = scratch_folder(spark, "array-folder")
+    files = (folder / "files").path
+    loader = ArrayFolderLoader(spark, (folder / "tables").path, (folder / "checkpoint").path)
+    days = Replay.daily(read_table(spark, data_dir, "array_logs"), "received_at")
+    for _, delivery in days.batches():
+        logs.restore_files(delivery, files)
+        loader.run(logs.watch_files(spark, files))
+    return loader.ledger.read().drop("received_at", "digest")
+
+
+ARRAY_FOLDER_INGEST_JOB_SQL = f"""
+WITH {sql.ARRAY_EVENTS},
+files AS (
+    SELECT file_id, {sql.json_or_null("content")} AS document,
+           nullif(first(file_id) OVER (PARTITION BY content ORDER BY received_at, file_id), file_id)
+               AS copy_of,
+           CASE WHEN copy_of IS NOT NULL THEN 'resent'
+                WHEN json_type(document) = 'ARRAY' THEN 'loaded' ELSE 'broken' END AS status,
+           if(status = 'loaded', json_array_length(document), 0)::BIGINT AS elements
+    FROM array_logs WHERE content <> '')
+SELECT files.file_id, status, copy_of, count(t) AS events, elements - count(t) AS rejected,
+       make_timestamp(max(t)) AS last_time
+FROM files LEFT JOIN e ON e.file_id = files.file_id AND status = 'loaded'
+GROUP BY files.file_id, status, copy_of, elements"""
+
+
 def publish_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every log line to a three-partition topic, and read the records back.
 
@@ -58,7 +94,7 @@ def publish_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = scratch_folder(spark, "publish")
     topic = FolderTopic((folder / "topic").path)
-    files = read_for_parsing(spark, data_dir, "line_logs", streaming=True)
+    files = stream_table(spark, data_dir, "line_logs")
     publish.publish_lines(files, topic, (folder / "checkpoint").path)
 
     value = F.col("value").cast("string")
@@ -77,7 +113,7 @@ def wire_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     Producers send the `bare` object, a JSON `string` of it, or an `envelope` around either;
     `wire_form` tells which. `wire_quarantine` has all other records.
     """
-    decoded = wire.decode_records(read_for_parsing(spark, data_dir, "topic_records"))
+    decoded = wire.decode_records(read_table(spark, data_dir, "topic_records"))
     return wire.accepted(decoded).select(*_POSITION, "wire_form", *EVENT_FIELDS)
 
 
@@ -96,14 +132,14 @@ def stream_event_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     for the position in the topic, so a record that is delivered twice can be told from a retry.
     """
     folder = scratch_folder(spark, "archive")
-    records = read_for_parsing(spark, data_dir, "topic_records", streaming=True)
+    records = stream_table(spark, data_dir, "topic_records")
     archive.archive_events(records, folder.path, (folder / "checkpoint").path)
     return read_table(spark, folder.path, "ad_events")
 
 
 STREAM_EVENT_ARCHIVE_SQL = f"""
 WITH {sql.TOPIC_EVENTS}
-SELECT record_offset * {archive.MAX_PARTITIONS} + partition_id AS record_id,
+SELECT record_offset * {archive.DEFAULT_PARTITIONS} + partition_id AS record_id,
        make_timestamp(r) AS received_at, make_timestamp(t) AS unix_time, category_id, ip, type
 FROM e"""
 
@@ -143,7 +179,7 @@ def epoch_unit_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     milliseconds, and `unit` tells which it was. The instant is also given back in both units. To
     fix the unit instead, pass it to `wire.decode_records`.
     """
-    decoded = wire.decode_records(read_for_parsing(spark, data_dir, "topic_records"), unit="auto")
+    decoded = wire.decode_records(read_table(spark, data_dir, "topic_records"), unit="auto")
     return wire.accepted(decoded).select(
         *_POSITION,
         "unit",
@@ -171,6 +207,7 @@ def wire_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     string and envelope forms.
     """
     lines = read_events(spark, data_dir).select("record_id", wire.encode_event().alias("value"))
+    lines = materialize(lines, "encoded")
     lines.select("value").write.text(scratch_folder(spark, "export").path)
     fields = ", ".join(f"{name} {kind}" for name, kind in wire.WIRE_TYPES.items())
     parsed = lines.select("*", F.inline(F.array(F.from_json("value", fields))))

@@ -140,12 +140,13 @@ LINES = r"""
         WHERE line_no < last_no OR line <> '')"""
 
 LINE_EVENTS = f"""{LINES},
-    raw AS MATERIALIZED (SELECT received_at, {json_or_null("line")} AS event FROM lines),
+    raw AS MATERIALIZED (SELECT * EXCLUDE (line), {json_or_null("line")} AS event FROM lines),
     {_DECODED}"""
 
 ARRAY_EVENTS = f"""
     raw AS MATERIALIZED (
-        SELECT received_at, unnest(json_extract({json_or_null("content")}, '$[*]')) AS event
+        SELECT file_id, received_at,
+               unnest(json_extract({json_or_null("content")}, '$[*]')) AS event
         FROM array_logs),
     {_DECODED}"""
 

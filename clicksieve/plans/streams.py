@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.functions.categories import category_text
+from clicksieve.functions.clock import DAY
 from clicksieve.plans import sql
 from clicksieve.session import scratch_folder
 from clicksieve.settings import DEFAULTS, DetectorSettings
 from clicksieve.sources.replay import Replay
 from clicksieve.sources.tables import read_table, stream_table
 from clicksieve.streaming import alerts, blocking, monitors, totals
+from clicksieve.streaming.blocklist import BlocklistFeed
 
 HEAVY_SHARE = 0.002
 
@@ -193,6 +197,41 @@ FROM e JOIN requests ON lookup_key = 'bots_' || ip AND written <= r AND r < expi
 WHERE click GROUP BY record_id, ip, category_id, r"""
 
 
+def stream_blocklist_changes(
+    spark: SparkSession,
+    data_dir: str,
+    settings: DetectorSettings = DEFAULTS,
+    period: timedelta = DAY,
+) -> DataFrame:
+    """The addresses that each day's delivery adds to the blocklist, or removes from it.
+
+    Ad servers apply these changes and never reload the whole list. An address stays listed for
+    `period` after its last flagged window, unless analysts have cleared it.
+    """
+    feed = BlocklistFeed(spark, **_new_paths(spark), settings=settings, period=period)
+    for day, stream in _events_by_day(spark, data_dir).dated():
+        feed.run(stream, read_table(spark, data_dir, "ip_labels"), day)
+    return feed.changes.read()
+
+
+STREAM_BLOCKLIST_CHANGES_SQL = f"""
+WITH {sql.EVENTS}, {sql.WINDOWS},
+clocks AS (
+    SELECT *, lag(clock) OVER (ORDER BY day) AS earlier
+    FROM (SELECT {sql.floor("r", sql.DAY)} AS day,
+                 max(max(t)) OVER (ORDER BY day) - {sql.DELAY} AS clock FROM e GROUP BY day)),
+flags AS (
+    FROM (SELECT ip, w + {sql.WINDOW} AS ends, {sql.COUNTS}
+          FROM placed JOIN clocks ON day = {sql.floor("r", sql.DAY)}
+          WHERE (ends > earlier) IS NOT false GROUP BY ip, ends)
+    WHERE {sql.FLAGGED} AND ip NOT IN (SELECT ip FROM ip_labels WHERE NOT is_bot)),
+states AS (
+    SELECT day, ip, bool_or(ends <= clock AND ends > clock - {sql.DAY}) AS listed
+    FROM clocks, flags GROUP BY day, ip)
+SELECT make_timestamp(day)::DATE AS delivery_date, ip, if(listed, 'add', 'remove') AS change
+FROM states QUALIFY listed <> lag(listed, 1, false) OVER (PARTITION BY ip ORDER BY day)"""
+
+
 def stream_ip_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lifetime totals of each address, folded from a stream of accumulators.
 

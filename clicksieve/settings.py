@@ -77,6 +77,9 @@ class DetectorSettings:
         lookup_ttl: How long a lookup entry, or the flagged set, lives.
         prefix_keys: If false, a lookup key is the bare address.
         preview: Print the first ten rows of each batch, untruncated.
+        query_name: The name under which monitoring sees the stream that reads a job's input. By
+            default it is the kind of job, with a suffix that tells its checkpoints apart.
+        topic_name: The topic that events are published to and read from.
     """
 
     limits: RuleLimits = RuleLimits()
@@ -93,6 +96,8 @@ class DetectorSettings:
     lookup_ttl: timedelta = timedelta(seconds=10)
     prefix_keys: bool = True
     preview: bool = False
+    query_name: str | None = None
+    topic_name: str = "events-standalone-line"
 
     def __post_init__(self) -> None:
         if not isinstance(self.limits, RuleLimits) or not isinstance(self.window, WindowShape):
@@ -107,6 +112,8 @@ class DetectorSettings:
             raise InvalidSettings(f"bucket_minutes must be 1 to 60, not {self.bucket_minutes!r}")
         if not self.registry_name or not self.lookup_name or self.registry_name == self.lookup_name:
             raise InvalidSettings("registry_name and lookup_name must be two different names")
+        if self.query_name == "" or not self.topic_name:
+            raise InvalidSettings("query_name and topic_name must not be empty")
 
     @property
     def key_prefix(self) -> str | None:

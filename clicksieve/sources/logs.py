@@ -1,24 +1,35 @@
 """Folders of ad logs, with one JSON event per line or one JSON array of events per file.
 
 Rows carry the path of their `file`, and the time at which it was last changed as `received_at`.
-A file must be complete when it appears in a watched folder; it is read only once.
+A file must be complete when it appears in a watched folder; it is read only once. For files that
+are still being written, see `streaming.follow`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Iterator
+from datetime import timedelta
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicksieve.folders import Folder, open_in_task
+from clicksieve.sources.watching import ANY_AGE, watcher
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all files, each as a `value`. Large files are split among tasks."""
     return _with_origin(spark.read.text(folder))
 
 
-def watch_lines(spark: SparkSession, folder: str, max_bytes: int | None = None) -> DataFrame:
+def watch_lines(
+    spark: SparkSession, folder: str, max_bytes: int | None = None, max_age: timedelta = ANY_AGE
+) -> DataFrame:
     """`read_lines` as a stream of arriving files, about `max_bytes` of them per batch."""
     options = {} if max_bytes is None else {"maxBytesPerTrigger": max_bytes}
-    return _with_origin(spark.readStream.options(**options).text(folder))
+    return _with_origin(watcher(spark, max_age).options(**options).text(folder))
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,9 +37,46 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
     return _as_files(spark.read.text(folder, wholetext=True))
 
 
-def watch_files(spark: SparkSession, folder: str) -> DataFrame:
+def watch_files(spark: SparkSession, folder: str, max_age: timedelta = ANY_AGE) -> DataFrame:
     """`read_files` as a stream of arriving files."""
-    return _as_files(spark.readStream.text(folder, wholetext=True))
+    return _as_files(watcher(spark, max_age).text(folder, wholetext=True))
+
+
+def restore_files(archive: DataFrame, folder: str) -> None:
+    """Write each archived log that has any content as a file of its own.
+
+    The file's name keeps its `file_id` and `received_at`, which `read_files` takes from there.
+    """
+    uri = Folder(archive.sparkSession, folder).create().uri()
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = open_in_task(uri)
+        unfinished = f"{root}/_{uuid.uuid4().hex}"
+        for batch in batches:
+            for name, content in zip(batch["name"], batch["content"]):
+                with files.open_output_stream(unfinished) as file:
+                    file.write(content.as_buffer())
+                files.move(unfinished, f"{root}/{name}")
+        return iter(())
+
+    named = archive.where("content != ''").select(archived_name().alias("name"), "content")
+    named.mapInArrow(write, "files long").write.format("noop").mode("append").save()
+
+
+def archived_name() -> Column:
+    """The name of the file that an archived log is restored to."""
+    return F.expr("concat('log_', file_id, '_at_', unix_micros(received_at), '.json')")
+
+
+def with_file_id(files: DataFrame) -> DataFrame:
+    """Add a `file_id` made from the path. A restored log gets its own id and arrival back."""
+
+    def from_name(group: int) -> Column:
+        return F.regexp_extract("file", r"/log_(-?\d+)_at_(-?\d+)\.json$", group).try_cast("long")
+
+    identified = files.select(F.coalesce(from_name(1), F.xxhash64("file")).alias("file_id"), "*")
+    arrival = F.coalesce(F.timestamp_micros(from_name(2)), "received_at")
+    return identified.withColumn("received_at", arrival)
 
 
 def restore_line_logs(archive: DataFrame, folder: str) -> None:
@@ -49,5 +97,4 @@ def _with_origin(text: DataFrame) -> DataFrame:
 
 
 def _as_files(whole_texts: DataFrame) -> DataFrame:
-    files = _with_origin(whole_texts).withColumnRenamed("value", "content")
-    return files.select(F.xxhash64("file").alias("file_id"), "*")
+    return with_file_id(_with_origin(whole_texts).withColumnRenamed("value", "content"))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 
 from clicksieve.functions.clock import DAY, spans_since_epoch
 from clicksieve.session import scratch_folder, write_parquet
+from clicksieve.sources.watching import watcher
 
 # With short row groups, several tasks can share even a delivery that is a single file.
 _SHORT_ROW_GROUPS = {"parquet.block.row.count.limit": "30000"}
@@ -23,19 +25,19 @@ class Replay:
             detector.run(stream)
     """
 
-    def __init__(self, rows: DataFrame, delivery: Column) -> None:
-        """`delivery` is an integer; deliveries are made in its ascending order."""
+    def __init__(self, rows: DataFrame, delivery: Column, name: str = "inbox") -> None:
+        """`delivery` is an integer; deliveries go to the folder `name` in its ascending order."""
         folder = scratch_folder(rows.sparkSession, "replay")
         self._spark, self._schema = rows.sparkSession, rows.schema
-        self._waiting, self._inbox = folder / "waiting", folder / "inbox"
+        self._waiting, self._inbox = folder / "waiting", folder / "delivered" / name
         (self._inbox / "start").create()
         numbered = rows.withColumn("delivery", delivery)
         write_parquet(numbered, self._waiting.path, ["delivery"], _SHORT_ROW_GROUPS)
 
     @classmethod
-    def daily(cls, rows: DataFrame, time: str) -> Replay:
+    def daily(cls, rows: DataFrame, time: str, name: str = "inbox") -> Replay:
         """One delivery per UTC date of column `time`, oldest first."""
-        return cls(rows, spans_since_epoch(time, DAY))
+        return cls(rows, spans_since_epoch(time, DAY), name)
 
     @property
     def path(self) -> str:
@@ -50,5 +52,11 @@ class Replay:
             yield name, self._spark.read.schema(self._schema).parquet((self._inbox / name).path)
 
     def __iter__(self) -> Iterator[DataFrame]:
-        stream = self._spark.readStream.schema(self._schema).parquet(self.path)
-        return (stream for _ in self.batches())
+        return (self._stream() for _ in self.batches())
+
+    def dated(self) -> Iterator[tuple[date, DataFrame]]:
+        """Iterate over a `daily` replay, with the date of each delivery."""
+        return ((date(1970, 1, 1) + int(name) * DAY, self._stream()) for name, _ in self.batches())
+
+    def _stream(self) -> DataFrame:
+        return watcher(self._spark).schema(self._schema).parquet(self.path)

@@ -11,10 +11,7 @@ from pyspark.sql.types import StructType
 from clicksieve.folders import Folder
 from clicksieve.operators.events import complete
 from clicksieve.schemas import SCHEMAS
-
-# Raw text compresses so well that a table with less than this per core still takes long to parse,
-# while it has too few row groups to occupy the cores.
-_SMALL_BYTES_PER_CORE = 2 << 20
+from clicksieve.sources.watching import watcher
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -38,14 +35,4 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if Folder(spark, path).is_file():
         # A stream takes a single file only in the form of a glob.
         path = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(schema).parquet(path).select(*schema.names)
-
-
-def read_for_parsing(
-    spark: SparkSession, data_dir: str, name: str, *, streaming: bool = False
-) -> DataFrame:
-    """A table of raw text, spread over all cores if it is small. A large one is not shuffled."""
-    rows = (stream_table if streaming else read_table)(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    small = Folder(spark, table_path(data_dir, name)).size() < cores * _SMALL_BYTES_PER_CORE
-    return rows.repartition(cores) if small else rows
+    return watcher(spark).schema(schema).parquet(path).select(*schema.names)

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from clicksieve.schemas import SCHEMAS
+from clicksieve.settings import DEFAULTS
 from clicksieve.sinks.tables import AppendTable
+from clicksieve.sources.watching import watcher
 
 
 class Topic(Protocol):
@@ -28,6 +30,9 @@ class Topic(Protocol):
     def writer(self, records: DataFrame) -> DataStreamWriter:
         """A writer that publishes a stream of `partition_id` and `value` to the topic."""
 
+    def publish(self, records: DataFrame, number: int) -> None:
+        """Publish a batch of such records. A folder takes each `number` only once."""
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -40,7 +45,7 @@ class KafkaTopic:
     """
 
     servers: str = "localhost:9092"
-    name: str = "events-standalone-line"
+    name: str = DEFAULTS.topic_name
     group_id: str = "events_default_group"
     from_start: bool = False
     options: Mapping[str, str] = field(default_factory=dict)
@@ -59,9 +64,17 @@ class KafkaTopic:
         return as_records(spark.readStream.format("kafka").options(**self.reader_options()).load())
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        messages = records.select(F.col("partition_id").cast("int").alias("partition"), "value")
-        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
-        return messages.writeStream.format("kafka").options(**options)
+        return _as_messages(records).writeStream.format("kafka").options(**self._writer_options())
+
+    def publish(self, records: DataFrame, number: int) -> None:
+        _as_messages(records).write.format("kafka").options(**self._writer_options()).save()
+
+    def _writer_options(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
+
+
+def _as_messages(records: DataFrame) -> DataFrame:
+    return records.select(F.col("partition_id").cast("int").alias("partition"), "value")
 
 
 def as_records(kafka_rows: DataFrame) -> DataFrame:
@@ -76,34 +89,32 @@ def as_records(kafka_rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files that keep arriving under `path`.
+    """A topic kept as Parquet files that keep arriving under `path`, from one publisher.
 
     Attributes:
-        bookmark: Where this subscriber notes how far each partition reached when it first
-            subscribed. Without one it reads the topic from the start.
+        bookmark: Where this subscriber notes which files were there when it first subscribed.
+            Without one it reads the topic from the start.
+        schema: The columns to read, for files that have more than a record's.
     """
 
     path: str
     bookmark: str | None = None
+    schema: str = SCHEMAS["topic_records"]
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        schema = SCHEMAS["topic_records"]
-        records = spark.readStream.schema(schema).parquet(self.path)
+        source = {"format": "parquet", "schema": self.schema, "recursiveFileLookup": True}
+        records = watcher(spark).load(self.path, **source)
         if self.bookmark is None:
             return records
 
-        # Published log lines have no offsets; their arrival time orders them.
-        position = F.struct("record_offset", "received_at")
-        backlog = spark.read.schema(schema).parquet(self.path)
-        ends = backlog.groupBy("partition_id").agg(F.max(position).alias("backlog_end"))
-        noted = AppendTable(spark, self.bookmark, ends.schema)
-        noted.append(ends, 0)
-        return (
-            records.join(noted.read(), "partition_id", "left")
-            .where(F.col("backlog_end").isNull() | (position > F.col("backlog_end")))
-            .select(*records.columns)
-        )
+        file = F.col("_metadata.file_path").alias("_file")
+        backlog = AppendTable(spark, self.bookmark, "_file string")
+        if not backlog.has(0):
+            backlog.append(spark.read.load(self.path, **source).select(file).distinct(), 0)
+        return records.select("*", file).join(backlog.read(), "_file", "anti").drop("_file")
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        writer = records.writeStream.format("parquet").partitionBy("partition_id")
-        return writer.option("path", self.path)
+        return records.writeStream.format("parquet").option("path", self.path)
+
+    def publish(self, records: DataFrame, number: int) -> None:
+        AppendTable(records.sparkSession, self.path, records.schema).append(records, number)

@@ -11,7 +11,6 @@ from clicksieve.operators import counts, skew
 from clicksieve.operators.events import complete, timely
 from clicksieve.operators.versions import WINDOW_KEY
 from clicksieve.session import cached
-from clicksieve.streaming.carried import CarriedState
 from clicksieve.streaming.job import AppendingJob, UpsertingJob
 
 _BUCKET = ["ip", "bucket_start"]
@@ -40,7 +39,7 @@ class LiveSuspects(UpsertingJob):
 
         The listed windows that can still change are carried along, so the table is never read.
         """
-        revisable = CarriedState(self.checkpoint / "listed", "ip string, window_start timestamp")
+        revisable = self.carried("listed", "ip string, window_start timestamp")
         key, before = list(WINDOW_KEY), revisable.before(batch_id)
         compared = batch.join(before.withColumn("listed", F.lit(True)), key, "left")
         super().write(compared.where("listed OR NOT deleted"), batch_id)
@@ -77,8 +76,8 @@ class FirstAlerts(AppendingJob):
         return events.select("ip", start.alias("bucket_start"), "category_id", *_ARRIVAL)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        open_buckets = CarriedState(
-            self.checkpoint / "buckets",
+        open_buckets = self.carried(
+            "buckets",
             "ip string, bucket_start timestamp, events bigint, category_ids array<bigint>",
         )
         with cached(self._advance(open_buckets.before(batch_id), batch)) as buckets:

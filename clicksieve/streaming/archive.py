@@ -12,26 +12,28 @@ from clicksieve.functions.clock import utc_date
 from clicksieve.operators import wire
 from clicksieve.operators.events import EVENT_FIELDS
 from clicksieve.sources.tables import table_path
-from clicksieve.streaming.job import await_all, start_query
+from clicksieve.streaming.job import await_all, default_name, start_query
 
-# A `record_id` has room for this many topic partitions.
-MAX_PARTITIONS = 1024
+DEFAULT_PARTITIONS = 1024
 
 
-def event_rows(records: DataFrame, unit: wire.EpochUnit = "s") -> DataFrame:
+def event_rows(
+    records: DataFrame, unit: wire.EpochUnit = "s", partitions: int = DEFAULT_PARTITIONS
+) -> DataFrame:
     """The good events among topic records, with the columns of `ad_events`.
 
-    Equal ids mark copies, so a record whose position gives no id of its own is an error.
+    Equal ids mark copies. `record_id` numbers the positions of a topic with up to `partitions`
+    partitions, which must stay the same for the life of a table. A position beyond that numbering
+    gets a negative hash for its id, so that no record can stop the job.
     """
+    if partitions < 1:
+        raise ValueError("a topic has at least one partition")
     partition, offset = F.col("partition_id"), F.col("record_offset")
-    placed = partition.between(0, MAX_PARTITIONS - 1) & offset.isNotNull()
-    complaint = f"a record needs an offset, and a partition below {MAX_PARTITIONS}"
-    record_id = F.when(placed, offset * MAX_PARTITIONS + partition)
-    return wire.accepted(wire.decode_records(records, unit)).select(
-        record_id.otherwise(F.raise_error(complaint)).alias("record_id"),
-        "received_at",
-        *EVENT_FIELDS,
-    )
+    numbered = F.try_add(F.try_multiply(offset, F.lit(partitions)), partition)
+    hashed = F.xxhash64(partition, offset, "received_at", "value").bitwiseOR(F.lit(-(2**63)))
+    record_id = F.coalesce(F.when(partition.between(0, partitions - 1), numbered), hashed)
+    events = wire.accepted(wire.decode_records(records, unit))
+    return events.select(record_id.alias("record_id"), "received_at", *EVENT_FIELDS)
 
 
 def archive_events(
@@ -40,16 +42,18 @@ def archive_events(
     checkpoint: str,
     unit: wire.EpochUnit = "s",
     every: timedelta | None = None,
+    partitions: int = DEFAULT_PARTITIONS,
 ) -> None:
     """Append the events of a stream of topic records to `ad_events`, each batch exactly once.
 
     The table has a folder per UTC date of arrival, so that late events never touch old folders.
     """
-    rows = event_rows(records, unit).withColumn("received_date", utc_date("received_at"))
+    events = event_rows(records, unit, partitions)
+    rows = events.withColumn("received_date", utc_date("received_at"))
     writer = (
         rows.writeStream.format("parquet")
         .partitionBy("received_date")
         .option("path", table_path(data_dir, "ad_events"))
     )
     progress = Folder(records.sparkSession, checkpoint)
-    await_all([start_query(writer, "archive-events", progress, every)])
+    await_all([start_query(writer, default_name("archive-events", checkpoint), progress, every)])

@@ -2,20 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from clicksieve.functions.clock import micros
+from clicksieve.functions.clock import DAY, HOUR, floor_div, micros
 from clicksieve.operators import expiry
 from clicksieve.operators.blocking import listings, with_covering_write
 from clicksieve.operators.events import complete, is_click
+from clicksieve.session import cached
 from clicksieve.settings import DEFAULTS, DetectorSettings
 from clicksieve.sinks.lookup import LookupTable
 from clicksieve.sinks.tables import AppendTable
-from clicksieve.streaming.carried import CarriedState
 from clicksieve.streaming.job import AppendingJob, StreamJob
 from clicksieve.streaming.totals import drop_copies
 
+# The span of time that one folder of the log has for each kind of row. A listing is filed by its
+# start under the first kind that it does not outlast, so it ends in that span or the next.
+_SPANS = {
+    "click": micros(HOUR),
+    "hour": micros(HOUR),
+    "week": micros(7 * DAY),
+    "era": micros(100 * 365 * DAY),
+}
+_LISTING_KINDS = ("hour", "week", "era")
+
 
 class LookupCooldown(StreamJob):
     """Passes a key's first request to the lookup and holds back the rest until that expires.
@@ -43,8 +55,8 @@ class LookupCooldown(StreamJob):
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         """Append the accepted requests, and carry on the entries that can still refuse one."""
-        live = CarriedState(
-            self.checkpoint / "standing", "lookup_key string, write_id bigint, expires_at timestamp"
+        live = self.carried(
+            "standing", "lookup_key string, written_at timestamp, expires_at timestamp"
         )
         standing, entries = live.before(batch_id), self.lookup.table
         entries.append(expiry.first_writes(batch, standing), batch_id)
@@ -78,7 +90,8 @@ class BlockedClicks(AppendingJob):
 
     Either stream may run ahead by any amount. Spark's stream-stream join would then keep both
     in state for good, and pair all clicks of a busy address with all of its listings. Here both
-    are logged to a table, and each batch reads back just the span of time that it affects.
+    are logged in a folder per kind and hour, and a batch opens only the hours that it affects.
+    Listings that outlast an hour are filed by week instead, and those that outlast that by era.
     """
 
     name = "blocked-clicks"
@@ -92,24 +105,61 @@ class BlockedClicks(AppendingJob):
         at = F.unix_micros("received_at").alias("at")
         clicks = complete(rows).where(is_click()).select("record_id", "ip", "category_id", at)
         listed = listings(requests, self.settings.key_prefix)
-        return clicks.unionByName(listed, allowMissingColumns=True)
+        life = F.col("until") - F.col("at")
+        kind = F.coalesce(*(F.when(life <= _SPANS[name], name) for name in _LISTING_KINDS))
+        span = F.coalesce(*(F.when(F.col("kind") == name, size) for name, size in _SPANS.items()))
+        return (
+            clicks.withColumn("kind", F.lit("click"))
+            .unionByName(listed.withColumn("kind", kind), allowMissingColumns=True)
+            .withColumn("slot", floor_div(F.col("at"), span))
+        )
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        log = AppendTable(self.spark, (self.checkpoint / "seen").path, batch.schema)
-        log.append(batch, batch_id)
-        seen, at, until = log.history(), F.col("at"), F.col("until")
-
-        # New listings may also cover the clicks of earlier batches.
-        fresh = seen.where(F.col("commit") == batch_id)
-        opens, closes = fresh.where(until.isNotNull()).agg(F.min(at), F.max(until)).first()
-        affected = fresh.union(
-            seen.where((F.col("commit") < batch_id) & (at >= opens) & (at < closes))
-        )
-        clicks = affected.where(until.isNull()).select("record_id", "ip", "category_id", at)
-        first, last = clicks.agg(F.min(at), F.max(at)).first()
-        if first is not None:
-            covered = with_covering_write(clicks, seen.where(until.isNotNull()), first, last)
-            super().write(covered.withColumn("received_at", F.timestamp_micros(at)), batch_id)
+        at, last_instant = F.col("at"), F.coalesce(F.col("until") - 1, "at")
+        with cached(batch):
+            bounds = F.min(at).alias("first"), F.max(last_instant).alias("last")
+            folders = batch.groupBy("kind", "slot").agg(*bounds).collect()
+            # New listings may also cover the clicks of earlier batches.
+            reopened = self._logged_hours([each for each in folders if each.kind != "click"])
+            if hours := reopened | {each.slot for each in folders if each.kind == "click"}:
+                first, last = min(f.first for f in folders), max(f.last for f in folders)
+                last = min(last, (max(hours) + 1) * _SPANS["click"] - 1)
+                rows = batch.unionByName(self._read_log(batch, reopened, hours))
+                clicks = rows.where((F.col("kind") == "click") & at.between(first, last))
+                clicks = clicks.select("record_id", "ip", "category_id", at)
+                covered = with_covering_write(clicks, rows.where("kind != 'click'"), first, last)
+                super().write(covered.withColumn("received_at", F.timestamp_micros(at)), batch_id)
+            # A repeated batch is logged twice, which changes no result.
+            files = batch.hint("rebalance", "kind", "slot").write.partitionBy("kind", "slot")
+            files.parquet((self.checkpoint / "seen").path, mode="append")
+
+    def _logged_hours(self, spans: list[Row]) -> set[int]:
+        """The hours with logged clicks that lie from `first` to `last` of any of `spans`."""
+        width = _SPANS["click"]
+        reached = [range(span.first // width, span.last // width + 1) for span in spans]
+        if any(span.kind == "era" for span in spans):
+            slots = {"*"}
+        else:
+            slots = {hour for hours in reached for hour in hours}
+        logged = (int(path.rpartition("=")[2]) for path in self._logged("click", slots))
+        return {hour for hour in logged if any(hour in hours for hours in reached)}
+
+    def _logged(self, kind: str, slots: Iterable[int | str]) -> list[str]:
+        log = self.checkpoint / "seen" / f"kind={kind}"
+        if not log.exists():
+            return []
+        return [(log / name).path for slot in slots for name in log.glob(f"slot={slot}")]
+
+    def _read_log(self, like: DataFrame, click_hours: set[int], hours: set[int]) -> DataFrame:
+        """The logged clicks of `click_hours`, and the listings that may reach into `hours`."""
+        paths = self._logged("click", click_hours)
+        for kind in _LISTING_KINDS:
+            slots = {hour * _SPANS["click"] // _SPANS[kind] for hour in hours}
+            paths += self._logged(kind, slots | {slot - 1 for slot in slots})
+        if not paths:
+            return like.limit(0)
+        reader = self.spark.read.schema(like.schema)
+        return reader.option("basePath", (self.checkpoint / "seen").path).parquet(*paths)
 
     def covered_clicks(self) -> DataFrame:
         """Each covered click once, with the smallest `write_id` of the requests that cover it."""

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, fields
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clicksieve import schemas
-from clicksieve.functions.clock import SECOND, interval
+from clicksieve.functions.clock import DAY, SECOND, interval, shift
 from clicksieve.operators import counts, wire
+from clicksieve.operators.events import EVENT_FIELDS
 from clicksieve.operators.sessions import idle_bucket_totals
 from clicksieve.settings import DEFAULTS, DetectorSettings
 from clicksieve.sinks.key_value import Connect, deliver_entries, deliver_members
@@ -21,7 +23,14 @@ from clicksieve.sinks.lookup import LookupTable, lookup_requests
 from clicksieve.sinks.membership import MembershipTable, set_additions
 from clicksieve.sinks.registry import Registry
 from clicksieve.sinks.tables import AppendTable
-from clicksieve.streaming.job import StreamJob
+from clicksieve.sources.watching import ANY_AGE, watcher
+from clicksieve.streaming.carried import CarriedState
+from clicksieve.streaming.job import StreamJob, await_all, start_query
+
+# A running detector forgets staged files this long after it has counted them.
+_STAGING_MEMORY = DAY
+
+_TOTAL = "ip string, bucket_start timestamp, last_received timestamp"
 
 
 @dataclass(frozen=True)
@@ -74,8 +83,11 @@ class SlidingDetector(Detector):
 
     A window closes once event time has passed its end by the allowed delay; events that come
     later no longer count in it. Every closed window goes to the registry, and every flagged one
-    to the lookup. Input that cannot be decoded goes to the quarantine as it came. All outputs
-    share one query, so they share one copy of the state and one position in the input.
+    to the lookup. Input that cannot be decoded goes to the quarantine as it came.
+
+    Spark reads a source once for each branch of a plan. So that the input is read and decoded only
+    once, a first query stages it as a Parquet table in the checkpoint. A second takes windows and
+    rejects from their own folders of that table, and feeds all outputs from one copy of the state.
     """
 
     name = "sliding-detector"
@@ -94,16 +106,54 @@ class SlidingDetector(Detector):
     def count(events: DataFrame, settings: DetectorSettings = DEFAULTS) -> DataFrame:
         return counts.count_windows(events, settings.window)
 
-    def plan(self, raw: DataFrame) -> DataFrame:
+    def start(self, raw: DataFrame, every: timedelta | None = None) -> list[StreamingQuery]:
+        """Start both queries. For a single run, the first has ended when this returns."""
+        staged, staging = self.stage(raw), (self.checkpoint / "staged").create().path
+        sink = staged.writeStream.format("parquet").partitionBy("kind").option("path", staging)
+        reader = watcher(self.spark, ANY_AGE if every is None else 2 * _STAGING_MEMORY)
+        results = self.plan(reader.schema(staged.schema).parquet(staging))
+        intake = (self.query_name, self.checkpoint / "intake", every)
+        counting = (results, f"{self.query_name}-windows", every)
+        if every is None:
+            reading = start_query(sink, *intake)
+            await_all([reading])
+            return [reading, self.start_writing(*counting)]
+
+        # What an earlier run has staged must be counted before it can be forgotten.
+        writing = self.start_writing(*counting)
+        try:
+            writing.processAllAvailable()
+            forgetful = sink.option("retention", f"{_STAGING_MEMORY // SECOND}s")
+            return [start_query(forgetful, *intake), writing]
+        except BaseException:
+            writing.stop()
+            raise
+
+    def stage(self, raw: DataFrame) -> DataFrame:
+        """Each input row by its `kind`: as just an event, or as just a `rejected` struct.
+
+        The query's progress reports `rejected_rows` and the `latest_event` under `input`.
+        """
+        decoded = self.decode(raw)
+        if self.settings.max_clock_lead is not None:
+            decoded = wire.reject_future(decoded, self.settings.max_clock_lead)
+        good = F.col("reason").isNull()
+        return decoded.select(
+            *(F.when(good, F.col(name)).alias(name) for name in EVENT_FIELDS),
+            F.when(~good, F.struct(*wire.rejected(decoded).columns)).alias("rejected"),
+            F.when(good, "event").otherwise("reject").alias("kind"),
+        ).observe(
+            "input",
+            F.count("rejected").alias("rejected_rows"),
+            F.max(F.unix_micros("unix_time")).alias("latest_event"),
+        )
+
+    def plan(self, staged: DataFrame) -> DataFrame:
         """Closed windows, and beside them rows that have nothing but a `rejected` input row."""
-        if self.settings.max_clock_lead is None:
-            decoded, doubtful = self.decode(raw), self.decode(raw, skip_plain=True)
-        else:
-            decoded = doubtful = wire.reject_future(self.decode(raw), self.settings.max_clock_lead)
         delay = interval(self.settings.allowed_delay)
-        events = wire.accepted(decoded).withWatermark("unix_time", delay)
+        events = staged.where("kind = 'event'").withWatermark("unix_time", delay)
         windows = counts.accumulate_windows(events, self.settings.window)
-        rejects = wire.rejected(doubtful).select(F.struct("*").alias("rejected"))
+        rejects = staged.where("kind = 'reject'").select("rejected")
         return windows.unionByName(rejects, allowMissingColumns=True)
 
     def preview(self, batch: DataFrame) -> None:
@@ -134,83 +184,137 @@ class BucketDetector(Detector):
     Time is told by the records' `received_at`, so a replay gives the same totals as the live run.
     Closed totals go to a table, and their summaries to the two sets. Input that cannot be decoded
     is dropped.
+
+    No event is ever too late. One that lags behind the others joins its total if that is still
+    open, and otherwise makes a fresh one. Spark's session windows would drop it, so the open
+    totals are carried as a table, at the price of rewriting them with each batch.
     """
 
     name = "bucket-detector"
+    stateful = False
 
     @cached_property
     def totals(self) -> AppendTable:
         """Every closed total."""
-        schema = f"ip string, bucket_start timestamp, last_received timestamp, {schemas.COUNTS}"
-        return AppendTable(self.spark, self.paths.totals, schema)
+        return AppendTable(self.spark, self.paths.totals, f"{_TOTAL}, {schemas.COUNTS}")
 
     @cached_property
     def sets(self) -> MembershipTable:
         """The summaries of all closed totals, and of the flagged ones."""
         return MembershipTable(self.spark, self.paths.sets)
 
+    @property
+    def state(self) -> CarriedState:
+        """The totals after each batch: the open ones, and those that it closed."""
+        return self.carried("totals", f"{_TOTAL}, first_time timestamp, {schemas.ACCUMULATOR}")
+
     @staticmethod
     def count(events: DataFrame, settings: DetectorSettings = DEFAULTS) -> DataFrame:
         return counts.count_buckets(events, settings.bucket_minutes)
 
-    def arrivals(self, raw: DataFrame) -> DataFrame:
-        """The events, with the `received_at` by which they fall idle."""
-        return wire.accepted(self.decode(raw))
-
     def plan(self, raw: DataFrame) -> DataFrame:
-        settings = self.settings
-        timed = self.arrivals(raw).withWatermark("received_at", interval(settings.receipt_delay))
-        totals = idle_bucket_totals(timed, settings.bucket_minutes, settings.idle_gap)
-        return counts.with_category_count(totals).drop("category_ids")
+        return wire.accepted(self.decode(raw)).select("received_at", *EVENT_FIELDS)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        additions = set_additions(batch, self.settings)
-        self.totals.append(batch, batch_id)
+        settings, before = self.settings, self.state.before(batch_id)
+        still_open = before.where(~self.is_idle(_latest_arrival(before)))
+        totals = idle_bucket_totals(batch, settings.bucket_minutes, settings.idle_gap, still_open)
+        totals = self.state.save(totals, batch_id)
+        idle = totals.where(self.is_idle(_latest_arrival(totals)) & F.col("ip").isNotNull())
+        closed = counts.with_category_count(idle).select(*self.totals.schema.names)
+        if closed.isEmpty():
+            return
+        if settings.preview:
+            super().preview(closed)
+        additions = set_additions(closed, settings)
+        self.totals.append(closed, batch_id)
         self.sets.add(additions, batch_id)
         if self.store:
             deliver_members(additions, self.store)
 
+    def preview(self, batch: DataFrame) -> None:
+        """A batch holds events. It is the totals that they close that `write` prints."""
+
+    def is_idle(self, now: Column) -> Column:
+        """Whether a total has closed by `now`."""
+        return shift("last_received", self.settings.idle_gap + self.settings.receipt_delay) <= now
+
+
+def _latest_arrival(totals: DataFrame) -> Column:
+    return F.timestamp_micros(F.lit(totals.agg(F.max(F.unix_micros("last_received"))).first()[0]))
+
+
+class WallClock:
+    """Real time, which its owner may put forward in order not to have to wait."""
+
+    def __init__(self) -> None:
+        self._lead = timedelta(0)
+
+    def now(self) -> datetime:
+        return datetime.now(UTC) + self._lead
+
+    def advance(self, span: timedelta) -> None:
+        self._lead += span
+
 
 class WallClockBucketDetector(BucketDetector):
-    """A bucket detector whose totals fall idle in real time, even while the topic is silent.
+    """A bucket detector whose totals fall idle by its `clock`, even while the topic is silent.
 
-    Events are stamped with the time of their batch. A heartbeat row each second moves the
-    watermark on, so that Spark's session windows do the closing and no Python runs per key.
+    Events are stamped with the time of their batch. A heartbeat row without an address comes each
+    second, so that there are batches when there are no events.
     """
 
-    def arrivals(self, raw: DataFrame) -> DataFrame:
+    @cached_property
+    def clock(self) -> WallClock:
+        """The clock that stamps the batches."""
+        return WallClock()
+
+    def plan(self, raw: DataFrame) -> DataFrame:
         pulse = self.spark.readStream.format("rate").option("numPartitions", 1).load()
         heartbeats = pulse.select(F.lit(None).cast("string").alias("ip"))
-        both = super().arrivals(raw).unionByName(heartbeats, allowMissingColumns=True)
-        return both.withColumn("received_at", F.current_timestamp())
+        return super().plan(raw).unionByName(heartbeats, allowMissingColumns=True)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        # After a long stop even the heartbeats' own total closes.
-        totals = batch.where(F.col("ip").isNotNull())
-        if not totals.isEmpty():
-            super().write(totals, batch_id)
-
-    def drain(self, raw: DataFrame, every: timedelta = SECOND) -> None:
-        """Run until the input has been silent for long enough to close every total."""
-        query = self.start(raw, every=every)
+        now = F.lit(self.clock.now())
+        has_events = not batch.where("ip IS NOT NULL").isEmpty()
+        before = self.state.before(batch_id)
+        if has_events or not self._open_totals(before).where(self.is_idle(now)).isEmpty():
+            super().write(batch.withColumn("received_at", now), batch_id)
+
+    def drain(
+        self,
+        raw: DataFrame,
+        every: timedelta = SECOND,
+        when_silent: Callable[[], None] | None = None,
+    ) -> None:
+        """Run until the input is silent and every total has closed.
+
+        `when_silent` is called after each batch without input that leaves totals open.
+        """
+        (query,) = self.start(raw, every=every)
         try:
-            _await_silence(query, self.settings.idle_gap)
+            for batch_id in _silent_batches(query):
+                if self._open_totals(self.state.before(batch_id + 1)).isEmpty():
+                    return
+                if when_silent:
+                    when_silent()
         finally:
             query.stop()
 
+    def _open_totals(self, totals: DataFrame) -> DataFrame:
+        return totals.where(~self.is_idle(_latest_arrival(totals)) & F.col("ip").isNotNull())
+
 
-def _await_silence(query: StreamingQuery, gap: timedelta) -> None:
-    """Wait for a batch whose watermark is `gap` past the last one with more than heartbeats."""
-    seen = last_arrival = None
-    # Looking often lets the stop fall between two batches and not into a write.
+def _silent_batches(query: StreamingQuery) -> Iterator[int]:
+    """Wait for each batch that had nothing but heartbeats, and give its id."""
+    seen = None
+    # Looking often lets a stop fall between two batches and not into a write.
     while not query.awaitTermination(0.05):
         batch = query.lastProgress
-        if batch is None or batch.batchId == seen or "max" not in batch.eventTime:
+        if batch is None or batch.batchId == seen or "addBatch" not in batch.durationMs:
             continue
         *inputs, _heartbeats = batch.sources
-        # A batch that went by unseen may have had input too.
-        if seen != batch.batchId - 1 or any(source.numInputRows for source in inputs):
-            last_arrival = datetime.fromisoformat(batch.eventTime["max"])
-        elif datetime.fromisoformat(batch.eventTime["watermark"]) >= last_arrival + gap:
-            return
+        # The first batch may only repeat one that an earlier run left unfinished.
+        if seen is not None and all(source.startOffset == source.endOffset for source in inputs):
+            yield batch.batchId
         seen = batch.batchId

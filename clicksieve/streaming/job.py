@@ -8,7 +8,8 @@ from collections.abc import Iterable, Mapping
 from contextlib import nullcontext
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clicksieve.folders import Folder
@@ -17,6 +18,7 @@ from clicksieve.operators.events import complete
 from clicksieve.session import TUNING, cached, default_conf, is_local
 from clicksieve.settings import DEFAULTS, DetectorSettings
 from clicksieve.sinks.tables import AppendTable, KeyedTable
+from clicksieve.streaming.carried import CarriedState
 
 STREAM_CONF = {
     **TUNING,
@@ -68,6 +70,8 @@ class StreamJob(ABC):
         self.spark = spark
         self.checkpoint = Folder(spark, checkpoint)
         self.settings = settings
+        self.query_name = settings.query_name or default_name(self.name, checkpoint)
+        self._carried: dict[str, CarriedState] = {}
 
     @abstractmethod
     def plan(self, *streams: DataFrame) -> DataFrame:
@@ -88,15 +92,36 @@ class StreamJob(ABC):
         """Print the first rows of a batch in full."""
         batch.show(PREVIEW_ROWS, truncate=False)
 
-    def start(self, *streams: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-        """Start the job, with a batch `every` so often, or else only for the input there is."""
-        writer = self.plan(*streams).writeStream.outputMode(self.output_mode)
-        progress = self.checkpoint / "query"
-        return start_query(writer.foreachBatch(self._take), self.name, progress, every, self.conf())
+    def start(self, *streams: DataFrame, every: timedelta | None = None) -> list[StreamingQuery]:
+        """Start the job, with a batch `every` so often, or else only for the input there is.
 
-    def run(self, *streams: DataFrame, every: timedelta | None = None) -> None:
+        Returns its queries, beginning with the one that reads the input.
+        """
+        return [self.start_writing(self.plan(*streams), self.query_name, every)]
+
+    def run(self, *streams: DataFrame, every: timedelta | None = None) -> list[StreamingQuery]:
         """`start` the job, wait for its end and raise its failure."""
-        await_all([self.start(*streams, every=every)])
+        queries = self.start(*streams, every=every)
+        await_all(queries)
+        return queries
+
+    def start_writing(self, rows: DataFrame, name: str, every: timedelta | None) -> StreamingQuery:
+        """Start the query that hands the batches of `rows` to `write`."""
+        writer = rows.writeStream.outputMode(self.output_mode).foreachBatch(self._take)
+        return start_query(writer, name, self.checkpoint / "query", every, self.conf())
+
+    def watermark(self) -> Column:
+        """The watermark in the checkpoint. A query reports it only if it has just had input."""
+        commits = self.checkpoint / "query" / "commits"
+        latest = [(commits / name).path for name in sorted(commits.glob("[0-9]*"), key=int)[-1:]]
+        noted = self.spark.read.json(latest, "nextBatchWatermarkMs bigint")
+        return F.timestamp_millis(F.lit(noted.agg(F.max("nextBatchWatermarkMs")).first()[0]))
+
+    def carried(self, name: str, schema: str) -> CarriedState:
+        """The table of state with that name in this job's checkpoint."""
+        if name not in self._carried:
+            self._carried[name] = CarriedState(self.checkpoint / name, schema)
+        return self._carried[name]
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) if self.stateful else nullcontext():
@@ -152,6 +177,11 @@ class UpsertingJob(StreamJob):
         self.table.upsert(batch, batch_id)
 
 
+def default_name(kind: str, checkpoint: str) -> str:
+    """A name for a query with a suffix, so that one session can run a kind of job several times."""
+    return f"{kind}-{zlib.crc32(checkpoint.encode()):08x}"
+
+
 def start_query(
     writer: DataStreamWriter,
     name: str,
@@ -159,7 +189,7 @@ def start_query(
     every: timedelta | None,
     conf: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Start a query. Its name gets a suffix, so that one session can run a job several times."""
+    """Start a query with this library's settings, where the session has none of its own."""
     spark = checkpoint.spark
     defaults = dict(STREAM_CONF)
     if every is not None:
@@ -169,9 +199,8 @@ def start_query(
     defaults |= conf or {}
 
     trigger = {"availableNow": True} if every is None else {"processingTime": interval(every)}
-    named = writer.queryName(f"{name}-{zlib.crc32(checkpoint.path.encode()):08x}")
     with default_conf(spark, defaults):
-        return named.trigger(**trigger).start(checkpointLocation=checkpoint.path)
+        return writer.queryName(name).trigger(**trigger).start(checkpointLocation=checkpoint.path)
 
 
 def _local_conf(checkpoint: Folder) -> dict[str, str]:

@@ -9,7 +9,6 @@ from clicksieve.functions import clock, rules
 from clicksieve.operators.events import complete
 from clicksieve.operators.sessions import visits
 from clicksieve.schemas import ACCUMULATOR, SCHEMAS
-from clicksieve.streaming.carried import CarriedState
 from clicksieve.streaming.job import AppendingJob
 from clicksieve.streaming.totals import accumulate_buckets
 
@@ -65,7 +64,7 @@ class LateEvents(AppendingJob):
         return complete(rows)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        fronts = CarriedState(self.checkpoint / "front", "front bigint")
+        fronts = self.carried("front", "front bigint")
         earlier = fronts.before(batch_id)
         front = F.timestamp_micros(F.lit(earlier.agg(F.max("front")).first()[0]))
         watermark = clock.shift(front, -self.settings.allowed_delay)

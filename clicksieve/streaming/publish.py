@@ -10,20 +10,26 @@ from pyspark.sql import functions as F
 from clicksieve.folders import Folder
 from clicksieve.operators.wire import envelope, split_lines
 from clicksieve.sources.topics import Topic
-from clicksieve.streaming.job import await_all, start_query
+from clicksieve.streaming.job import await_all, default_name, start_query
 
-PUBLISHED = "file_id bigint, line_no bigint, received_at timestamp, value binary, partition_id int"
+PUBLISHED = (
+    "file_id bigint, line_no bigint, record_offset bigint, received_at timestamp, value binary, "
+    "partition_id int"
+)
 
 
-def line_records(files: DataFrame, partitions: int = 3) -> DataFrame:
-    """One enveloped record per line of each file, whatever the line holds.
+def line_records(lines: DataFrame, partitions: int = 3) -> DataFrame:
+    """One enveloped record per `line`, whatever it holds.
 
-    Lines are hashed to partitions one by one, so even a single huge file fills them evenly.
+    Lines are hashed to partitions one by one, so even a single huge file fills them evenly. In a
+    folder, where no broker numbers the records, that hash also stands for the offset.
     """
-    partition = F.pmod(F.xxhash64("file_id", "line_no"), F.lit(partitions))
-    return split_lines(files).select(
+    position = F.xxhash64("file_id", "line_no")
+    partition = F.pmod(position, F.lit(partitions))
+    return lines.select(
         "file_id",
         "line_no",
+        position.alias("record_offset"),
         "received_at",
         envelope(F.col("line")).cast("binary").alias("value"),
         partition.cast("int").alias("partition_id"),
@@ -37,11 +43,12 @@ def publish_lines(
     partitions: int = 3,
     every: timedelta | None = None,
 ) -> None:
-    """Publish the lines of a stream of files, such as `sources.logs.watch_files` gives.
+    """Publish the lines of a stream of logs that each fit in a row, such as archived ones.
 
+    For a folder of files, which may be of any size, use `streaming.follow`.
     A restart goes on with the files that are new. A folder gets every line exactly once; a broker
     may get those of one batch again if the job fails in the middle of it.
     """
-    writer = topic.writer(line_records(files, partitions))
+    writer = topic.writer(line_records(split_lines(files), partitions))
     progress = Folder(files.sparkSession, checkpoint)
-    await_all([start_query(writer, "publish-lines", progress, every)])
+    await_all([start_query(writer, default_name("publish-lines", checkpoint), progress, every)])

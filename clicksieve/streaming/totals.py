@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,19 +33,10 @@ def drop_copies(
 
     With a `time` column, in which copies must agree too, a key is remembered only until the
     stream has moved on by `memory`; rows older than that are dropped. Otherwise it is for good.
-
-    Spark shuffles every copy to the task that holds its key. Copies are therefore thinned out in
-    the reading task first, in case a producer is stuck on sending one record again and again.
     """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(~batch.select(keys).to_pandas().duplicated()))
-
-    thinned = stream.mapInArrow(thin, stream.schema)
     if time is None:
-        return thinned.dropDuplicates(list(keys))
-    return thinned.withWatermark(time, interval(memory)).dropDuplicates([*keys, time])
+        return stream.dropDuplicates(list(keys))
+    return stream.withWatermark(time, interval(memory)).dropDuplicates([*keys, time])
 
 
 def accumulate_buckets(events: DataFrame, minutes: int) -> DataFrame:

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import math
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from clicksieve.schemas import SCHEMAS
 
@@ -30,6 +33,19 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Collect the plan of every DataFrame that is written while the block runs."""
+    plans, write = [], ClassicDataFrame.write.fget
+
+    def noting(rows: DataFrame):
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        return write(rows)
+
+    with patch.object(ClassicDataFrame, "write", property(noting)):
+        yield plans
+
+
 def assert_same_rows(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Both have the same columns, types and rows, in any order; doubles may differ by 1e-9."""
     actual = _comparable(result if isinstance(result, pa.Table) else result.toArrow())

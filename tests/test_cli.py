@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 import pytest
 
-from clicksieve.cli import archive, detect, maintain, publish, query, watch
+from clicksieve.cli import archive, detect, load, maintain, publish, purge, query, watch
 from clicksieve.cli.options import kafka_topic_of
 from clicksieve.plans.windows import BOT_FLAGS_SQL
 from clicksieve.sinks.lookup import LookupTable
@@ -64,7 +65,7 @@ def test_the_command_line_refuses_before_any_work(tmp_path, command, args):
     assert not list(tmp_path.iterdir())
 
 
-@pytest.mark.parametrize("command", [detect, publish, archive, watch, maintain, query])
+@pytest.mark.parametrize("command", [detect, publish, load, archive, watch, maintain, purge, query])
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit, match="0"):
         command.main(["--help"])
@@ -103,6 +104,31 @@ def test_publishing_again_adds_no_line(spark, log_folder, tmp_path, output):
     assert rows_of(records, "partition_id", "line_no") == [(0, 1), (0, 1), (0, 2), (0, 2)]
 
 
+def test_published_lines_can_be_archived(spark, log_folder, tmp_path, output):
+    topic = [f"--topic-folder={tmp_path}/topic", "--once"]
+    publish.main([str(log_folder), *topic, f"--checkpoint={tmp_path}/published", "--quiet-for=60"])
+    archive.main([output, *topic, f"--checkpoint={tmp_path}/archived"])
+    events = read_table(spark, output, "ad_events")
+    assert rows_of(events.dropDuplicates(["record_id"]), "ip") == [("A",), ("Z",)]
+
+
+def test_no_position_stops_the_archive(spark, topic, tmp_path, output):
+    places = [(3, 5), (4, 5), (4, 5), (0, 6), (5000, 5), (0, 2**62)]
+    topic.deliver(*((*place, *record(0)[2:]) for place in places))
+    source = [f"--topic-folder={topic.folder}", f"--checkpoint={tmp_path}/progress", "--once"]
+    archive.main([output, *source, "--partitions=4"])
+    ids = [row[0] for row in rows_of(read_table(spark, output, "ad_events"), "record_id")]
+    assert (len(ids), len(set(ids)), ids[-2:]) == (6, 5, [23, 24])
+
+
+def test_a_store_is_purged_by_name(spark, data_dir, output):
+    purge.main(["ad_events", data_dir, output, "--period=60"])
+    assert not Path(output).exists()
+    write_tables(Path(data_dir), {"ad_events": [event(0), event(61, "Z")]})
+    purge.main(["ad_events", data_dir, output, "--period=60"])
+    assert rows_of(spark.read.parquet(output), "ip") == [("Z",)]
+
+
 def test_an_archived_topic_feeds_streaming_jobs_and_queries(spark, topic, tmp_path, output):
     data_dir, first = str(tmp_path / "data"), record(0)
     source = [f"--topic-folder={topic.folder}", f"--checkpoint={tmp_path}/progress", "--once"]

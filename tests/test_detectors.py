@@ -1,13 +1,15 @@
 from __future__ import annotations
 
+import os
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from clicksieve.dispatch import RefusedRequest, Request
+from clicksieve.dispatch import RefusedRequest, Request, run_requests
+from clicksieve.operators.wire import decode_lines
 from clicksieve.settings import DEFAULTS
 from clicksieve.sources import logs
 from clicksieve.sources.topics import FolderTopic, KafkaTopic, as_records
@@ -17,6 +19,7 @@ from clicksieve.streaming.detectors import (
     SlidingDetector,
     WallClockBucketDetector,
 )
+from clicksieve.streaming.progress import ProgressLog
 from clicksieve.streaming.publish import publish_lines
 from tests.made_up import START, Inbox, at, event, event_json, frame, record, rows_of
 
@@ -84,11 +87,13 @@ def test_a_single_run_leaves_a_snapshot_from_which_a_lasting_one_resumes(spark,
     suffixes = {file.suffix for file in Path(paths.checkpoint).rglob("*")}
     assert ".zip" in suffixes and ".changelog" not in suffixes
 
-    query = detector.start(topic.deliver(record(1), record(610, "Z")), every=timedelta(seconds=1))
+    queries = detector.start(topic.deliver(record(1), record(610, "Z")), every=timedelta(seconds=1))
     try:
-        query.processAllAvailable()
+        for query in queries:
+            query.processAllAvailable()
     finally:
-        query.stop()
+        for query in queries:
+            query.stop()
     assert rows_of(detector.registry.read(), "ip", "events") == [("A", 2)] * 2
 
 
@@ -192,3 +197,77 @@ def test_log_files_reach_the_lookup_by_way_of_a_topic(spark, log_folder, tmp_pat
     detector.run(topic.subscribe(spark))
     assert rows_of(detector.lookup.read(), "lookup_key") == [("bots_A",)] * 2
     assert rows_of(spark.read.parquet(paths.quarantine), "reason") == [("not_object",)] * 2
+
+
+def test_the_topic_is_read_once_under_the_name_from_the_settings(spark, topic, paths):
+    # The last record is made up to be undecodable.
+    stream = topic.deliver(record(0), record(1), record(610, "Z"), (0, 0, at(0), b"{oops"))
+    detector = SlidingDetector(spark, paths, replace(DEFAULTS, query_name="night watch"))
+    reading, counting = detector.run(stream)
+    assert (reading.name, counting.name) == ("night watch", "night watch-windows")
+    assert sum(report.numInputRows for report in reading.recentProgress) == 4
+    assert all("staged" in source.description for source in counting.lastProgress.sources)
+    assert spark.read.parquet(paths.quarantine).count() == 1
+
+
+def test_the_progress_log_has_one_row_for_each_delivery(spark, topic, paths, tmp_path):
+    empty = (0, 0, at(0), None)
+    deliveries = [[empty], [record(0), record(310, "Z"), empty], [record(-1), record(1, "B")], []]
+    for day, records in enumerate(deliveries, 1):
+        detector = SlidingDetector(spark, paths, replace(DEFAULTS, query_name="watch"))
+        log = ProgressLog(detector, str(tmp_path / "log"))
+        log.run(topic.deliver(*records) if records else topic.stream, date(2024, 3, day))
+    assert [(day.day, *rest) for day, *rest in rows_of(log.table.read())] == [
+        (1, "watch", 1, 1, None, 0, 0),
+        (2, "watch", 3, 1, 300, 1, 3),
+        (3, "watch", 2, 0, 300, 0, 4),
+    ]
+
+
+def test_a_record_from_a_lagging_partition_is_counted(spark, topic, paths):
+    detector = BucketDetector(spark, paths)
+    detector.run(topic.deliver(record(0, "open", received=700), record(1000, "Z")))
+    detector.run(topic.deliver(record(1001, "Z")))
+    detector.run(topic.deliver(record(100, "alone"), record(100, "open")))
+    assert rows_of(detector.totals.read(), "ip", "events") == [("alone", 1)]
+    detector.run(topic.deliver(record(1300, "Z")))
+    assert rows_of(detector.totals.read(), "ip", "events") == [("alone", 1), ("open", 2)]
+
+
+def test_a_total_closes_to_the_microsecond(spark, topic, paths):
+    arrivals = {"closed": 0.0005, "open": 0.000501, "Z": 600.0005}
+    detector = BucketDetector(spark, paths)
+    detector.run(topic.deliver(*(record(0, ip, received=time) for ip, time in arrivals.items())))
+    assert rows_of(detector.totals.read(), "ip") == [("closed",)]
+
+
+def test_a_log_is_counted_however_long_ago_it_was_changed(spark, log_folder, paths):
+    detector = BucketDetector(spark, paths, decode=decode_lines)
+    detector.run(logs.watch_lines(spark, str(log_folder)))
+    old = log_folder / "old.json"
+    old.write_text(event_json(0, "old"))
+    os.utime(old, (at(-30 * 86_400).timestamp(),) * 2)
+    detector.run(logs.watch_lines(spark, str(log_folder)))
+    assert rows_of(detector.totals.read(), "ip") == [("A",), ("old",)]
+
+
+def test_the_wall_clock_waits_the_whole_ten_minutes(spark, topic, paths):
+    detector, closed_at = WallClockBucketDetector(spark, paths), []
+
+    def skip_four_minutes():
+        closed_at.append(detector.totals.read().count())
+        detector.clock.advance(timedelta(minutes=4))
+
+    detector.drain(topic.deliver(record(0)), when_silent=skip_four_minutes)
+    assert closed_at[:3] == [0, 0, 0]
+    assert rows_of(detector.totals.read(), "ip", "events") == [("A", 1)]
+
+
+def test_a_queue_of_any_length_is_answered(spark):
+    requests = spark.range(150_000).selectExpr(
+        "id AS request_id", "array(if(id % 3 = 0, 'batch', 'SStream ')) AS args", "1L AS profile_id"
+    )
+    profiles = frame(spark, [(1, 1000, 3, 5)], "rule_profiles")
+    answers = run_requests(requests, profiles, frame(spark, [event(0)], "ad_events"))
+    kinds = answers.groupBy("status", "windows", "flagged_windows").count()
+    assert rows_of(kinds) == [("bad_name", None, None, 50_000), ("ok", 2, 2, 100_000)]

@@ -9,7 +9,10 @@ from pathlib import Path
 import pytest
 
 from clicksieve.plans.catalog import QUERIES
-from tests.comparison import assert_same_rows, plan_of, run_sql
+from clicksieve.session import materialize
+from tests.comparison import assert_same_rows, plan_of, run_sql, written_plans
+
+UNSCALABLE = "CartesianProduct|NestedLoopJoin|BatchEvalPython"
 
 STATEMENTS = {
     name: statement
@@ -54,13 +57,27 @@ COLUMNS = {
 def check(spark, name: str, data_dir: str) -> int:
     result, expected = QUERIES[name](spark, data_dir), run_sql(STATEMENTS[name], data_dir)
     assert_same_rows(result, expected)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert not re.search(UNSCALABLE, plan_of(result))
     return expected.num_rows
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_sample_tables(spark, small_sample_dir, name):
-    check(spark, name, small_sample_dir)
+    with written_plans() as plans:
+        check(spark, name, small_sample_dir)
+    assert not re.search(UNSCALABLE, "".join(plans))
+
+
+def test_the_plan_check_sees_what_is_written_on_the_way(spark):
+    with written_plans() as plans:
+        table = materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")), "pairs")
+    assert re.search(UNSCALABLE, "".join(plans)) and not re.search(UNSCALABLE, plan_of(table))
+
+
+def test_events_are_encoded_once_for_export_and_result(spark, awkward_dir):
+    with written_plans() as plans:
+        result = QUERIES["wire_encode"](spark, awkward_dir)
+    assert sum("unix_time#" in plan for plan in [*plans, plan_of(result)]) == 1
 
 
 @pytest.mark.usefixtures("everything_is_hot")

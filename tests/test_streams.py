@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 
+from clicksieve.folders import Folder
 from clicksieve.session import default_conf
 from clicksieve.settings import DEFAULTS, RuleLimits
 from clicksieve.streaming.alerts import FirstAlerts, LiveSuspects
 from clicksieve.streaming.blocking import BlockedClicks, LookupCooldown
+from clicksieve.streaming.blocklist import BlocklistFeed
 from clicksieve.streaming.carried import CarriedState
-from clicksieve.streaming.job import StreamJob, await_all
+from clicksieve.streaming.job import StreamJob
 from clicksieve.streaming.monitors import ClosedVisits, HourlyBotShare, LateEvents
 from clicksieve.streaming.totals import (
     STATE_ROW_COUNT,
@@ -20,7 +23,7 @@ from clicksieve.streaming.totals import (
     HeavyAddresses,
     LifetimeTotals,
 )
-from tests.made_up import Inbox, at, event, request, rows_of
+from tests.made_up import Inbox, at, event, frame, request, rows_of
 
 
 @pytest.fixture
@@ -48,8 +51,7 @@ def run_writing_twice(job: StreamJob, *streams) -> StreamJob:
 
 def state_rows(job: StreamJob, stream) -> list[int]:
     with default_conf(job.spark, {STATE_ROW_COUNT: "true"}):
-        query = job.start(stream)
-    await_all([query])
+        (query,) = job.run(stream)
     return [operator.numRowsTotal for operator in query.lastProgress.stateOperators]
 
 
@@ -133,8 +135,7 @@ def test_a_batch_without_a_complete_event_is_passed_over(spark, events, paths, k
 
 def test_throttling_updates_its_state_once_per_batch(spark, tmp_path, paths):
     requests = Inbox(spark, tmp_path, "lookup_writes").deliver(request(0), request(4))
-    query = LookupCooldown(spark, **paths).start(requests)
-    await_all([query])
+    (query,) = LookupCooldown(spark, **paths).run(requests)
     assert query.recentProgress[0].stateOperators[0].numRowsUpdated == 2
 
 
@@ -184,3 +185,58 @@ def test_a_heavy_address_outlasts_any_number_of_light_ones(spark, events, paths)
         assert job.summary.latest().count() == 10
     ((ip, estimate, total),) = rows_of(job.above(0.25))
     assert (ip, total) == ("heavy", 300) and 90 - total / 10 <= estimate <= 90
+
+
+def test_dropping_copies_needs_no_python(spark, events, paths, capsys):
+    (query,) = DeduplicatedBuckets(spark, **paths).run(events.deliver(event(0)))
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StreamingDeduplicate" in plan and "Arrow" not in plan and "Python" not in plan
+
+
+def test_blocked_clicks_open_only_the_hours_that_a_batch_affects(spark, tmp_path, events, paths):
+    requests, day = Inbox(spark, tmp_path, "lookup_writes"), 86_400
+    job = BlockedClicks(spark, **paths)
+    lasting = [request(0, 2 * day, "bots_B", write_id=1), request(0, 2**31 - 1, "bots_C", 2)]
+    job.run(events.deliver(event(0), event(day - 1)), requests.deliver(request(50), *lasting))
+
+    # The files of the first hour are made unreadable for this test.
+    first_hour = int(at(0).timestamp()) // 3600
+    spoilt = list(Path(paths["checkpoint"]).glob(f"seen/*/slot={first_hour}/*.parquet"))
+    for file in spoilt:
+        file.write_text("not Parquet")
+    clicks = events.deliver(*(event(day, ip) for ip in "ABCD"))
+    run_writing_twice(job, clicks, requests.deliver(request(day - 5, write_id=3)))
+    covered = [("A", day - 1, 3), ("A", day, 3), ("B", day, 1), ("C", day, 2)]
+    assert len(spoilt) == 2
+    assert rows_of(job.covered_clicks(), "ip", "received_at", "write_id") == covered
+
+
+def test_carried_state_keeps_two_snapshots_of_its_own_and_all_of_others(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    CarriedState(folder, "id bigint").save(spark.range(1), 0)
+    state = CarriedState(folder, "id bigint")
+    for batch_id in (1, 4, 5, 9, 9):
+        state.save(spark.range(batch_id), batch_id)
+    assert sorted(folder.glob("commit=*")) == ["commit=0", "commit=5", "commit=9"]
+    assert state.before(9).count() == 5
+
+
+def test_the_blocklist_feed_adds_removes_and_spares_cleared_addresses(spark, events, paths):
+    labels = frame(spark, [("cleared", False, True), ("A", None, False)], "ip_labels")
+    deliveries = [
+        [event(0), event(0, "cleared"), event(310, "Z", kind="view")],
+        [event(4209.9995, "Z", kind="view")],
+        [event(4210, "Z", kind="view"), event(4210)],
+        [event(4510, "Z", kind="view")],
+    ]
+    for day, rows in enumerate(deliveries, 1):
+        feed = BlocklistFeed(spark, **paths, period=timedelta(hours=1))
+        stream = events.deliver(*rows)
+        if day == 3:
+            # As if the job had failed between counting and publishing.
+            feed.flags.run(stream)
+        feed.run(stream, labels, date(2024, 3, day))
+    feed.run(stream, labels, date(2024, 3, day))
+    changes = [(day.day, ip, change) for day, ip, change in rows_of(feed.changes.read())]
+    assert changes == [(1, "A", "add"), (3, "A", "remove"), (4, "A", "add")]
