@@ -62,16 +62,3 @@ class Tries:
                 higher, lower = np.where(swap, right, left), np.where(swap, left, right)
                 children = np.concatenate([self._zero[higher], self._one[higher]])
                 pending.append((children, np.tile(lower, 2)))
-
-
-def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Join the sets of each pair. `roots` maps every position to the smallest one in its set."""
-    while True:
-        left, right = roots[left], roots[right]
-        apart = left != right
-        if not apart.any():
-            return
-        left, right = left[apart], right[apart]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(higher := roots[roots], roots):
-            roots[:] = higher

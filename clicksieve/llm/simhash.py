@@ -31,8 +31,8 @@ from clicksieve.llm.blocks import (
     split_words,
     text_of,
 )
-from clicksieve.llm.hamming_trie import Tries, unite
-from clicksieve.operators.graphs import connected_components
+from clicksieve.llm.hamming_trie import Tries
+from clicksieve.operators.graphs import connected_components, unite
 from clicksieve.operators.skew import join_back, spread
 from clicksieve.session import materialize
 

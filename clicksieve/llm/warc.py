@@ -19,15 +19,13 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain, groupby
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from clicksieve.folders import Folder
+from clicksieve.folders import Folder, open_in_task
 from clicksieve.llm import warc_format
 from clicksieve.llm.blocks import batches_of, rows_of
 from clicksieve.operators.skew import join_back
@@ -177,15 +175,11 @@ def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
     return materialize(revisits, "revisits")
 
 
-def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(quote(uri, safe=":/@%").replace("s3a://", "s3://", 1))
-
-
 def _write_files(
     batches: Iterator[pa.RecordBatch], folder: str, date: str, max_file_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     def entries(pages: Iterator[dict]) -> Iterator[dict]:
-        files, root = _open_folder(folder)
+        files, root = open_in_task(folder)
         for first_page in pages:
             name = f"{uuid.uuid4().hex}.warc.gz"
             with files.open_output_stream(f"{root}/{name}", None, buffer_size=1 << 20) as out:
@@ -276,7 +270,7 @@ def _read_ranges(
     batches: Iterator[pa.RecordBatch], folder: str, reads: RangeReads
 ) -> Iterator[pa.RecordBatch]:
     def records(groups: Iterator[list[dict]]) -> Iterator[dict]:
-        files, root = _open_folder(folder)
+        files, root = open_in_task(folder)
         for name, groups_of_file in groupby(groups, lambda group: group[0]["file"]):
             with files.open_input_file(f"{root}/{name}") as source:
                 for group in groups_of_file:
