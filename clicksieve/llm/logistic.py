@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -16,17 +16,20 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LinearModel:
+    """Log odds that are linear in the features between `low` and `high`, and flat beyond."""
+
     weights: np.ndarray
     bias: float
+    low: np.ndarray | float = -np.inf
+    high: np.ndarray | float = np.inf
 
     def log_odds(self, features: np.ndarray) -> np.ndarray:
-        # Unlike a matrix product, this gives a row the same sum whatever rows are around it.
-        return (features * self.weights).sum(axis=1) + self.bias
+        return np.clip(features, self.low, self.high) @ self.weights + self.bias
 
     def rescaled(self, scaling: LinearModel) -> LinearModel:
         """This model followed by `scaling`, whose one feature is this model's output."""
         (slope,) = scaling.weights
-        return LinearModel(slope * self.weights, slope * self.bias + scaling.bias)
+        return replace(self, weights=slope * self.weights, bias=slope * self.bias + scaling.bias)
 
 
 def fit_logistic(

@@ -132,6 +132,8 @@ def _fit_view(view: str, labelled: pa.Table, taught: pa.Table) -> tuple[LinearMo
     average = LinearModel(
         np.mean([model.weights for model in models], axis=0),
         np.mean([model.bias for model in models]),
+        # A text far longer than any example must not be judged by its length alone.
+        *((features.min(axis=0), features.max(axis=0)) if real else ()),
     )
     return average.rescaled(scaling), scaling.log_odds(held_out)
 
@@ -156,8 +158,10 @@ def _most_confident(
 
 
 def _log_odds(model: LinearModel, features: Column) -> Column:
-    weights = F.expr(f"array({', '.join(f'{weight!r}D' for weight in model.weights.tolist())})")
-    products = F.zip_with(features, weights, lambda value, weight: value * weight)
+    table = np.column_stack(np.broadcast_arrays(model.weights, model.low, model.high))
+    rows = (", ".join(f"'{value}'" for value in row) for row in table.tolist())
+    terms = F.expr(f"array(array({'), array('.join(rows)}))").cast("array<array<double>>")
+    products = F.zip_with(features, terms, lambda x, t: t[0] * F.least(F.greatest(x, t[1]), t[2]))
     return F.aggregate(products, F.lit(float(model.bias)), lambda total, product: total + product)
 
 
