@@ -130,8 +130,8 @@ def _check_supported(spec: dict) -> None:
 class Encoder:
     """Encodes texts piece by piece, and remembers a bounded number of pieces.
 
-    A piece begins at each space that is followed by something other than white space. No word
-    of the usual split patterns, and no step of normalising, reaches across such a place.
+    A piece begins at each space or line break that is followed by something other than white
+    space. No word of the usual split patterns, and no step of normalising, reaches across there.
     """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
@@ -175,7 +175,7 @@ class Encoder:
 
 
 def _piece_begins(data: np.ndarray) -> np.ndarray:
-    begins = data == ord(" ")
+    begins = (data == ord(" ")) | (data == ord("\n"))
     begins[:-1] &= ~_MAY_START_SPACE[data[1:]]
     begins[-1:] = False
     return begins

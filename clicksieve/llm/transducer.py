@@ -45,7 +45,7 @@ def sufficient_lookahead(merges: Sequence[Merge]) -> int:
 class Transducer:
     """Turns the symbols of words into tokens, holding `lookahead + step` symbols of each."""
 
-    def __init__(self, merges: Sequence[Merge], vocabulary_size: int, step: int = 512) -> None:
+    def __init__(self, merges: Sequence[Merge], vocabulary_size: int, step: int = 2048) -> None:
         self.lookahead = sufficient_lookahead(merges)
         self._size = vocabulary_size
         self._lengths = np.ones(vocabulary_size, np.int64)
