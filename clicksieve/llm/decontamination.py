@@ -40,6 +40,8 @@ _WORD_BYTES = byte_set([*(string.ascii_lowercase + string.digits).encode(), *ran
 # Weights are whole multiples of this fraction, so that sums do not depend on their order.
 _FULL_SCORE = 1 << 24
 
+_PASSAGES_AT_ONCE = 4096
+
 
 @dataclass(frozen=True)
 class LeakSearch:
@@ -203,12 +205,13 @@ class _Shard:
         threshold = max(1, math.ceil(self._search.min_score * _FULL_SCORE))
 
         retrieved = defaultdict(list)
-        for hit, entry, score in self._index.search(
-            owners(sizes), term[ranges(first, sizes)], threshold
-        ):
-            pairs = zip(text[hit].tolist(), self._item_of[entry].tolist())
-            for pair, passage in zip(pairs, zip(start[hit].tolist(), score.tolist())):
-                retrieved[pair].append(passage)
+        for at in range(0, len(text), _PASSAGES_AT_ONCE):
+            part = slice(at, at + _PASSAGES_AT_ONCE)
+            queries, terms = at + owners(sizes[part]), term[ranges(first[part], sizes[part])]
+            for hit, entry, score in self._index.search(queries, terms, threshold):
+                pairs = zip(text[hit].tolist(), self._item_of[entry].tolist())
+                for pair, passage in zip(pairs, zip(start[hit].tolist(), score.tolist())):
+                    retrieved[pair].append(passage)
         return retrieved
 
     def _verify(self, words: pa.Array, item: int, passages: list[tuple[int, int]]) -> dict | None:
