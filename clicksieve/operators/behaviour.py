@@ -19,22 +19,25 @@ from clicksieve.settings import DEFAULTS, DetectorSettings, RuleLimits, WindowSh
 
 def profiles(events: DataFrame) -> DataFrame:
     """One row per address over its whole history: counts, active span and spread of interests."""
-    interests = events.groupBy("ip", "category_id").agg(*tallies())
-    hits, total = F.col("events"), F.sum("events")
-    entropy = F.log2(total) - F.sum(hits * F.log2(hits)) / total
-    by_category = interests.groupBy("ip").agg(
-        *(F.sum(name).alias(name) for name in TALLIES),
-        F.count("*").alias("categories"),
-        F.min_by("category_id", F.struct(-hits, "category_id")).alias("top_category_id"),
-        F.when(F.count("*") == 1, 0.0).otherwise(entropy).alias("category_entropy"),
-    )
-    by_time = events.groupBy("ip").agg(
-        F.count_distinct(clock.utc_date("unix_time")).alias("active_days"),
-        F.min("unix_time").alias("first_time"),
-        F.max("unix_time").alias("last_time"),
-    )
-    return by_category.join(by_time, "ip").select(
-        "ip", *TALLIES, "categories", *by_time.columns[1:], "top_category_id", "category_entropy"
+    time = F.col("unix_time")
+    # One scan gives a row per category and a row per day of each address.
+    parts = (
+        events.withColumn("day", clock.utc_date(time))
+        .groupingSets([["ip", "category_id"], ["ip", "day"]], "ip", "category_id", "day")
+        .agg(*tallies(), F.min(time).alias("first_time"), F.max(time).alias("last_time"))
+    )
+    per_category = {name: F.when(F.col("day").isNull(), F.col(name)) for name in TALLIES}
+    hits = per_category["events"]
+    entropy = F.log2(F.sum(hits)) - F.sum(hits * F.log2(hits)) / F.sum(hits)
+    popularity = F.when(hits > 0, F.struct(-hits, "category_id"))
+    return parts.groupBy("ip").agg(
+        *(F.sum(count).alias(name) for name, count in per_category.items()),
+        F.count(hits).alias("categories"),
+        F.count("day").alias("active_days"),
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+        F.min_by("category_id", popularity).alias("top_category_id"),
+        F.when(F.count(hits) == 1, 0.0).otherwise(entropy).alias("category_entropy"),
     )
 
 
