@@ -27,7 +27,7 @@ from clicksieve.sources.watching import ANY_AGE, watcher
 from clicksieve.streaming.carried import CarriedState
 from clicksieve.streaming.job import StreamJob, await_all, start_query
 
-# A running detector forgets staged files this long after it has counted them.
+# A running detector stops listing staged files after this long, so its batches stay cheap.
 _STAGING_MEMORY = DAY
 
 _TOTAL = "ip string, bucket_start timestamp, last_received timestamp"

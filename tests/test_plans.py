@@ -77,7 +77,7 @@ def test_the_plan_check_sees_what_is_written_on_the_way(spark):
 def test_events_are_encoded_once_for_export_and_result(spark, awkward_dir):
     with written_plans() as plans:
         result = QUERIES["wire_encode"](spark, awkward_dir)
-    assert sum("unix_time#" in plan for plan in [*plans, plan_of(result)]) == 1
+    assert sum("StructsToJson" in plan for plan in [*plans, plan_of(result)]) == 1
 
 
 @pytest.mark.usefixtures("everything_is_hot")
