@@ -12,7 +12,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,17 +26,19 @@ from clicksieve.session import materialize
 
 VIEWS = ("content", "metadata")
 _FOLDS = 3
+# Certainties count as equal if their log odds are within about one percent.
+_GRADES_PER_DOUBLING = 64
 
 
 @dataclass(frozen=True)
 class CoTraining:
-    """How to train. A model sees at most `max_labelled + rounds * per_round` rows."""
+    """How to train. A model sees at most `max_labelled + 2 * rounds * per_round` rows."""
 
     # More labelled documents than this are sampled by a hash of their ids.
     max_labelled: int = 20_000
     rounds: int = 3
-    # Pseudo-labels that a view hands over in a round: at most this, and at most half as many
-    # as there are real labels. They are shared between the classes as the real labels are.
+    # Pseudo-labels that a view hands over in a round: about this, or half as many as there are
+    # real labels if that is less. They are shared between the classes as the real labels are.
     per_round: int = 2_000
     # The least calibrated probability of a pseudo-label.
     confidence: float = 0.95
@@ -85,13 +86,7 @@ def train_quality_model(
         .where("label IN (0, 1)")
     )
     features = materialize(features.join(verdicts, "id", "left"), "quality-examples")
-    labelled = (
-        features.where("label IS NOT NULL")
-        .withColumn("fold", F.pmod(F.hash("id"), F.lit(_FOLDS)))
-        .orderBy(F.xxhash64("id"), "id")
-        .limit(training.max_labelled)
-        .toArrow()
-    )
+    labelled = _sample(features.where("label IS NOT NULL"), training.max_labelled)
     unlabelled = features.where("label IS NULL")
 
     taught = labelled.drop_columns("fold").slice(0, 0).append_column("teacher", pa.array([], "str"))
@@ -101,8 +96,8 @@ def train_quality_model(
         used = docs.sparkSession.createDataFrame(taught.select(["id"]).combine_chunks())
         # `used` has at most 2 * rounds * per_round rows.
         pool = unlabelled.join(F.broadcast(used), "id", "left_anti")
-        picks = [_most_confident(pool, view, fits[view][0], labelled, training) for view in VIEWS]
-        new = reduce(DataFrame.union, picks).toArrow().cast(taught.schema)
+        models = {view: fits[view][0] for view in VIEWS}
+        new = _most_confident(pool, models, labelled, training).toArrow().cast(taught.schema)
         if not len(new):
             break
         exchanged.append({view: new["teacher"].to_pylist().count(view) for view in VIEWS})
@@ -138,23 +133,49 @@ def _fit_view(view: str, labelled: pa.Table, taught: pa.Table) -> tuple[LinearMo
     return average.rescaled(scaling), scaling.log_odds(held_out)
 
 
+def _draw() -> Column:
+    """A number from 0 to 1 that is fixed for each id and otherwise as good as random."""
+    return F.pmod(F.xxhash64("id"), F.lit(1 << 53)) / (1 << 53)
+
+
+def _sample(rows: DataFrame, size: int) -> pa.Table:
+    """About `size` rows and no more, each with its `fold`."""
+    # Filtering first keeps every partition from sending `size` rows of its own.
+    drawn = rows.where(_draw() < size / max(rows.count(), 1)).orderBy(_draw(), "id").limit(size)
+    return drawn.withColumn("fold", F.pmod(F.hash("id"), F.lit(_FOLDS))).toArrow()
+
+
 def _most_confident(
-    pool: DataFrame, view: str, model: LinearModel, labelled: pa.Table, training: CoTraining
+    pool: DataFrame, models: dict[str, LinearModel], labelled: pa.Table, training: CoTraining
 ) -> DataFrame:
-    """The rows of `pool` that one view is surest about, with its verdict as their label."""
-    quota = min(training.per_round, math.ceil(len(labelled) / 2))
-    good = round(quota * pc.mean(labelled["label"]).as_py())
+    """The rows of `pool` that each view is surest about, with its verdict as their label.
+
+    A histogram of the verdicts tells the lowest grade of certainty that a quota reaches, and what
+    share of that grade fits in. So only about as many rows as are wanted ever leave their tasks.
+    """
     least = math.log(training.confidence / (1 - training.confidence))
-    log_odds = _log_odds(model, F.col(view))
-    picks = [
-        pool.withColumn("certainty", certainty)
-        .orderBy(F.desc("certainty"), "id")
-        .limit(count)
-        .where(F.col("certainty") >= least)
-        .select("id", *VIEWS, F.lit(label).alias("label"), F.lit(view).alias("teacher"))
-        for label, certainty, count in [(1.0, log_odds, good), (0.0, -log_odds, quota - good)]
-    ]
-    return picks[0].union(picks[1])
+    log_odds = (F.struct(F.lit(view), _log_odds(models[view], F.col(view))) for view in VIEWS)
+    verdicts = (
+        pool.select("id", *VIEWS, F.inline(F.array(*log_odds)).alias("teacher", "odds"))
+        .where(F.abs("odds") >= least)
+        .withColumn("label", (F.col("odds") > 0).cast("double"))
+        .withColumn("grade", F.floor(_GRADES_PER_DOUBLING * F.log2(1 + F.abs("odds"))))
+    )
+    total = min(training.per_round, math.ceil(len(labelled) / 2))
+    good = round(total * pc.mean(labelled["label"]).as_py())
+    room = {(view, label): n for view in VIEWS for label, n in [(1, good), (0, total - good)]}
+
+    cutoffs = {}
+    grades = verdicts.groupBy("teacher", "label", "grade").count().collect()
+    for view, label, grade, count in sorted(grades, reverse=True):
+        if room[view, label] > 0:
+            cutoffs[view, label] = grade + max(0, 1 - room[view, label] / count)
+            room[view, label] -= count
+    picked, rank = F.lit(False), F.col("grade") + _draw()
+    for (view, label), cutoff in cutoffs.items():
+        picked |= (F.col("teacher") == view) & (F.col("label") == label) & (rank >= cutoff)
+    best = verdicts.where(picked).orderBy(_draw(), "teacher").limit(len(VIEWS) * total)
+    return best.select("id", *VIEWS, "label", "teacher")
 
 
 def _log_odds(model: LinearModel, features: Column) -> Column:
