@@ -21,17 +21,23 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from clicksieve.llm.blocks import lists_from, matrix_of, ranges, run_starts
 from clicksieve.llm.kd_tree import KdTree
-from clicksieve.operators.skew import top_rows
+from clicksieve.operators.skew import spread, top_rows
 
+_QUERIES_AT_ONCE = 4096
 _PAIRS_AT_ONCE = 1024
 _HELD_PAIRS = 1 << 19
 
 # Shells overlap by this much, so that rounding cannot lose a point between two of them.
 _OVERLAP = 1e-9
 
+_FOUND = pa.schema(
+    {"query_id": pa.int64(), "best": pa.list_(pa.struct({"id": pa.int64(), "score": pa.float64()}))}
+)
+
 
 @dataclass(frozen=True)
 class ProjectedSearch:
@@ -41,9 +47,9 @@ class ProjectedSearch:
     projections: int = 12
     seed: int = 0
     leaf_size: int = 128
-    shard_rows: int = 32_768
+    # A shard, and a block of queries, has vectors with about this many components in all.
+    tile_components: int = 4_000_000
     min_shards: int = 4
-    block_rows: int = 8_192
 
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
@@ -81,8 +87,7 @@ def nearest_neighbours(
     repeated rows count once. If either table is empty, so is the result.
     """
     vectors, queries = (_usable(rows, id_col, vector_col) for rows in (vectors, queries))
-    shards = max(search.min_shards, math.ceil(vectors.count() / search.shard_rows))
-    blocks = max(1, math.ceil(queries.count() / search.block_rows))
+    shards, blocks = max(search.min_shards, _parts(vectors, search)), _parts(queries, search)
 
     def tiles(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
         copies = rows.selectExpr(
@@ -90,7 +95,7 @@ def nearest_neighbours(
             f"pmod(xxhash64(id), {own_count}) AS {own}",
             f"explode(sequence(0L, {other_count - 1}L)) AS {other}",
         ).selectExpr("id", "vector", f"block * {shards} + shard AS tile", "size(vector) AS width")
-        return copies.repartition(4 * shards * blocks, "tile").groupBy("tile", "width")
+        return spread(copies, "tile", "width").groupBy("tile", "width")
 
     def search_tile(shard, block):
         return _search_tile(shard, block, k, search)
@@ -98,7 +103,7 @@ def nearest_neighbours(
     found = (
         tiles(vectors, "shard", shards, "block", blocks)
         .cogroup(tiles(queries, "block", blocks, "shard", shards))
-        .applyInArrow(search_tile, "query_id long, best array<struct<id: long, score: double>>")
+        .applyInArrow(search_tile, from_arrow_schema(_FOUND))
         .select("query_id", F.inline("best"))
     )
     return top_rows(found, ["query_id"], [F.desc("score"), "id"], k).select(
@@ -114,21 +119,29 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     )
 
 
+def _parts(rows: DataFrame, search: ProjectedSearch) -> int:
+    (components,) = rows.agg(F.sum(F.size("vector"))).first()
+    return math.ceil((components or 1) / search.tile_components)
+
+
 def _distinct_vectors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     ids, first = np.unique(rows["id"].to_numpy(), return_index=True)
     return ids, matrix_of(rows["vector"], len(rows["vector"][0]))[first].astype(np.float64)
 
 
 def _search_tile(shard: pa.Table, block: pa.Table, k: int, search: ProjectedSearch) -> pa.Table:
-    query_ids = ids = np.zeros(0, np.int64)
-    best = _Best(0, k)
+    results = [_FOUND.empty_table()]
     if len(shard) and len(block):
-        (ids, points), (query_ids, queries) = _distinct_vectors(shard), _distinct_vectors(block)
-        best = search_shard(ids, points, query_ids, queries, k, search)
-    first = run_starts(best.query)
-    found = pa.StructArray.from_arrays([ids[best.point], best.score], ["id", "score"])
-    lists = lists_from(found, np.append(first, len(found)))
-    return pa.table({"query_id": query_ids[best.query[first]], "best": lists})
+        index = ProjectedIndex(*_distinct_vectors(shard), search)
+        query_ids, queries = _distinct_vectors(block)
+        for start in range(0, len(queries), _QUERIES_AT_ONCE):
+            part = slice(start, start + _QUERIES_AT_ONCE)
+            best = index.nearest(query_ids[part], queries[part], k)
+            first = run_starts(best.query)
+            found = pa.StructArray.from_arrays([index.ids[best.point], best.score], ["id", "score"])
+            columns = [query_ids[part][best.query[first]], lists_from(found, [*first, len(found)])]
+            results.append(pa.table(columns, schema=_FOUND))
+    return pa.concat_tables(results)
 
 
 class _Best:
@@ -163,39 +176,45 @@ class _Best:
         self._offers, self._offered = [], 0
 
 
-def search_shard(
-    ids: np.ndarray,
-    points: np.ndarray,
-    query_ids: np.ndarray,
-    queries: np.ndarray,
-    k: int,
-    search: ProjectedSearch,
-) -> _Best:
-    """Index `points`, which are in the order of their `ids`, and search them for all queries."""
-    norms, query_norms = np.hypot.reduce(np.abs(points), 1), np.hypot.reduce(np.abs(queries), 1)
-    longest = norms.max()
-    lifted = np.column_stack([points / longest, np.sqrt(1 - (norms / longest) ** 2)])
-    random = np.random.default_rng(search.seed)
-    directions = random.normal(size=(lifted.shape[1], search.projections))
-    tree = KdTree(lifted @ directions, search.leaf_size)
-    projected = (queries / query_norms[:, None]) @ directions[:-1]
-
-    quantile = chi_square_quantile(search.confidence, search.projections)
-    best, asking = _Best(len(queries), k), np.arange(len(queries))
-    inner, outer = np.zeros(len(queries)), np.full(len(queries), search.projections / 8)
-    # All vectors now have length 1, so no projected distance exceeds this.
-    farthest = 4 * np.linalg.norm(directions, 2) ** 2
-    while len(asking):
-        for query, point in tree.shell(projected, inner - _OVERLAP, outer + _OVERLAP, asking):
-            other = query_ids[query] != ids[point]
-            query, point = query[other], point[other]
-            best.offer(query, point, _inner_products(queries, query, points, point))
-        best.settle()
-        kth_distance = np.maximum(2 - 2 * best.kth / query_norms / longest, _OVERLAP)
-        enough = np.minimum(quantile * kth_distance, farthest)
-        asking = asking[outer[asking] < enough[asking]]
-        inner, outer = outer, np.minimum(2 * outer, enough)
-    return best
+class ProjectedIndex:
+    """A kd-tree over the projections of `points`, which must be in the order of their `ids`."""
+
+    def __init__(self, ids: np.ndarray, points: np.ndarray, search: ProjectedSearch) -> None:
+        self.ids, self._points = ids, points
+        lengths = _lengths(points)
+        self._longest = lengths.max()
+        padding = np.sqrt(1 - (lengths / self._longest) ** 2)
+        lifted = np.column_stack([points / self._longest, padding])
+        random = np.random.default_rng(search.seed)
+        self._directions = random.normal(size=(lifted.shape[1], search.projections))
+        self._tree = KdTree(lifted @ self._directions, search.leaf_size)
+        self._quantile = chi_square_quantile(search.confidence, search.projections)
+        # All vectors now have length 1, so no squared projected distance exceeds this.
+        self._farthest = 4 * np.linalg.norm(self._directions, 2) ** 2
+
+    def nearest(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> _Best:
+        """Verify ever wider shells around each query, until its stopping test holds."""
+        lengths = _lengths(queries)
+        projected = (queries / lengths[:, None]) @ self._directions[:-1]
+        best, asking = _Best(len(queries), k), np.arange(len(queries))
+        inner, outer = np.zeros(len(queries)), np.full(len(queries), projected.shape[1] / 8)
+        while len(asking):
+            shell = self._tree.shell(projected, inner - _OVERLAP, outer + _OVERLAP, asking)
+            for query, point in shell:
+                other = query_ids[query] != self.ids[point]
+                query, point = query[other], point[other]
+                best.offer(query, point, _inner_products(queries, query, self._points, point))
+            best.settle()
+            kth_distance = np.maximum(2 - 2 * best.kth / lengths / self._longest, _OVERLAP)
+            enough = np.minimum(self._quantile * kth_distance, self._farthest)
+            asking = asking[outer[asking] < enough[asking]]
+            inner, outer = outer, np.minimum(2 * outer, enough)
+        return best
+
+
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    """Euclidean lengths, without the overflow or underflow of squaring."""
+    return np.hypot.reduce(np.abs(vectors), axis=1)
 
 
 def _inner_products(

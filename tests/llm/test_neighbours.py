@@ -5,12 +5,13 @@ import math
 import numpy as np
 import pytest
 
+from clicksieve.llm import neighbours
 from clicksieve.llm.kd_tree import KdTree
 from clicksieve.llm.neighbours import (
+    ProjectedIndex,
     ProjectedSearch,
     chi_square_quantile,
     nearest_neighbours,
-    search_shard,
 )
 from tests.llm.made_up import table, with_clashes
 
@@ -39,7 +40,7 @@ def test_recall_is_high_and_clusters_let_the_search_stop_early(spread, lengths,
     points = random.normal(size=(40, 48)).repeat(100, 0) + random.normal(0, spread, (4000, 48))
     points *= random.lognormal(0, lengths, (4000, 1)) / np.linalg.norm(points, axis=1)[:, None]
     ids = np.arange(4000)
-    best = search_shard(ids, points, ids[::20], points[::20], 20, ProjectedSearch())
+    best = ProjectedIndex(ids, points, ProjectedSearch()).nearest(ids[::20], points[::20], 20)
     scores = points[::20] @ points.T
     scores[np.arange(200), ids[::20]] = -np.inf
     twentieth = np.sort(scores)[:, -20]
@@ -47,14 +48,15 @@ def test_recall_is_high_and_clusters_let_the_search_stop_early(spread, lengths,
     assert len(best.score) == 200 * 20 and best.verified <= most_verified * scores.size
 
 
-def test_full_confidence_gives_the_exact_ranking_with_ties_and_odd_rows(spark):
+def test_full_confidence_gives_the_exact_ranking_with_ties_and_odd_rows(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_QUERIES_AT_ONCE", 3)
     random = np.random.default_rng(3)
     usable = dict(enumerate(random.choice([-2.0, -1.0, 1.0, 3.0], (150, 3)).tolist()))
     usable |= {200: [1.0], 201: [-5.0]}
     odd = [None, [], [0.0] * 3, *([1.0, 1.0, bad] for bad in (None, math.nan, -math.inf))]
     rows = [*usable.items(), (0, usable[0]), (None, [9.0] * 3), *zip(range(300, 999, 10), odd)]
     vectors = with_clashes(table(spark, rows, VECTORS), "vector", "score")
-    search = ProjectedSearch(confidence=1, leaf_size=4, shard_rows=30, block_rows=8)
+    search = ProjectedSearch(confidence=1, leaf_size=4, tile_components=40)
     found = nearest_neighbours(vectors, vectors.where("vec_id % 10 = 0"), 7, search).collect()
 
     expected = []
