@@ -20,9 +20,12 @@ CORPUS_TOKENIZER = "word_bpe_49k.json"
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every document. A fifth of them is `held_out` of training, to measure it."""
+    """The language of every document.
+
+    To measure it by, a fifth of the ids is `held_out` of training, and so are rows without an id.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    held_out = F.zeroifnull(F.crc32(F.col("doc_id").cast("string"))) % 5 == 0
     model = train_language_model(docs.where(~held_out))
     return identify_languages(docs, model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score", "code_bits"

@@ -16,10 +16,11 @@ from tokenizers import Tokenizer
 from clicksieve.llm import queries
 from clicksieve.llm.tokenizer_files import read_tokenizer
 from tests.comparison import assert_same_rows
-from tests.llm.made_up import by_key, collected
+from tests.llm.made_up import DOCUMENTS, ODD_TEXTS, by_key, collected, table, with_clashes
 from tests.llm.test_licenses import plain_phrase_places, words_of
 from tests.llm.test_secret_scan import plain_shape_spans
 from tests.llm.test_simhash import close_pairs, plain_components, plain_fingerprint
+from tests.llm.test_warc import PAGES
 
 
 def stored(folder: str, name: str) -> list[dict]:
@@ -121,3 +122,37 @@ def test_nearest_embeddings_have_exact_scores_and_high_recall(spark, sample_dir)
     assert np.mean([(row["query_id"], row["vec_id"]) in truth for row in found]) >= 0.9
     exact = [vectors[row["query_id"]] @ vectors[row["vec_id"]] for row in found]
     assert [row["score"] for row in found] == pytest.approx(exact, abs=1e-14)
+
+
+@pytest.fixture(scope="module")
+def odd_dir(spark, tmp_path_factory):
+    """Tables with a row of nothing but nulls, and with extra columns named like results."""
+    folder, numbered = tmp_path_factory.mktemp("odd"), [*enumerate(ODD_TEXTS), (None, None)]
+    tables = {
+        "documents": ([(n, text, text and "aa", None, None) for n, text in numbered], DOCUMENTS),
+        "labels": ([(n, n and n % 2) for n, _ in numbered], "doc_id long, quality int"),
+        "benchmark": (numbered, "item_id long, text string"),
+        "pages": ([(n, text, text) for n, text in numbered], PAGES),
+    }
+    for name, (rows, schema) in tables.items():
+        clashing = with_clashes(table(spark, rows, schema), "score", "labels", "spans", "held_out")
+        clashing.coalesce(1).write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.document_languages,
+        queries.document_quality,
+        queries.benchmark_contamination,
+        queries.archived_pages,
+        queries.secret_findings,
+        queries.token_digests,
+        queries.near_duplicate_groups,
+        queries.license_findings,
+    ],
+)
+def test_every_odd_row_gets_a_result(spark, odd_dir, query):
+    ids = [row[0] for row in query(spark, odd_dir).collect()]
+    assert sorted(ids, key=str) == [*range(len(ODD_TEXTS)), None]
