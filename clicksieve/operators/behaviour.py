@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clicksieve.functions import clock, rules
 from clicksieve.functions.addresses import canonical, ipv4_subnet
 from clicksieve.operators import skew
-from clicksieve.operators.counts import TALLIES, aggregate_windows, counts, flag_windows, tallies
+from clicksieve.operators.counts import TALLIES, aggregate_windows, counts, tallies
 from clicksieve.operators.events import is_click
 from clicksieve.operators.ordered import own_and_next_slice
 from clicksieve.session import materialize
@@ -192,20 +192,23 @@ def flagged_but_human(
     That is: no more clicks than views, and four fifths of the clicks are `considered_clicks`,
     which come between one second and the idle gap after a view of their category.
     """
-    flags = flag_windows(events, settings.window, settings.limits)
+    # An event lies in the first slide of just one of its windows, so these add up to all views.
+    in_first_slide = F.col("unix_time") < clock.shift("window.start", settings.window.slide)
     often_flagged = (
-        flags.groupBy("ip")
-        .agg(F.count("*").alias("flagged_windows"))
+        events.withColumn("window", clock.sliding_window("unix_time", settings.window))
+        .groupBy("ip", "window")
+        .agg(*counts(), F.count_if(in_first_slide & ~is_click()).alias("own_views"))
+        .groupBy("ip")
+        .agg(
+            F.count_if(rules.flagged(settings.limits)).alias("flagged_windows"),
+            F.sum("own_views").alias("views"),
+        )
         .where(F.col("flagged_windows") >= min_flags)
     )
-    views = events.groupBy("ip").agg(F.count_if(~is_click()).alias("views"))
     considered = F.expr("clicks - unmatched_clicks - instant_clicks").alias("considered_clicks")
     clicks = click_leads(events, settings.idle_gap).select("ip", "clicks", considered)
-    return (
-        often_flagged.join(views, "ip")
-        .join(clicks, "ip")
-        .where("clicks <= views AND 5 * considered_clicks >= 4 * clicks")
-    )
+    human = "clicks <= views AND 5 * considered_clicks >= 4 * clicks"
+    return often_flagged.join(clicks, "ip").where(human)
 
 
 def click_spikes(
