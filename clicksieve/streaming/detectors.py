@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import abstractmethod
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, fields
@@ -30,6 +31,8 @@ from clicksieve.streaming.job import StreamJob, await_all, start_query
 # A running detector stops listing staged files after this long, so its batches stay cheap.
 _STAGING_MEMORY = DAY
 
+_LONGEST_QUIET_BATCH_SECONDS = 30
+
 _TOTAL = "ip string, bucket_start timestamp, last_received timestamp"
 
 
@@ -206,7 +209,8 @@ class BucketDetector(Detector):
     @property
     def state(self) -> CarriedState:
         """The totals after each batch: the open ones, and those that it closed."""
-        return self.carried("totals", f"{_TOTAL}, first_time timestamp, {schemas.ACCUMULATOR}")
+        times = "first_time timestamp, closes_at timestamp"
+        return self.carried("totals", f"{_TOTAL}, {times}, {schemas.ACCUMULATOR}")
 
     @staticmethod
     def count(events: DataFrame, settings: DetectorSettings = DEFAULTS) -> DataFrame:
@@ -215,33 +219,37 @@ class BucketDetector(Detector):
     def plan(self, raw: DataFrame) -> DataFrame:
         return wire.accepted(self.decode(raw)).select("received_at", *EVENT_FIELDS)
 
+    def take(self, batch: DataFrame, batch_id: int) -> None:
+        """Write every batch. Looking first whether it is empty would read the input again."""
+        self.write(batch, batch_id)
+
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        settings, before = self.settings, self.state.before(batch_id)
-        still_open = before.where(~self.is_idle(_latest_arrival(before)))
+        settings = self.settings
+        still_open = _open_totals(self.state.before(batch_id)).drop("closes_at")
         totals = idle_bucket_totals(batch, settings.bucket_minutes, settings.idle_gap, still_open)
-        totals = self.state.save(totals, batch_id)
-        idle = totals.where(self.is_idle(_latest_arrival(totals)) & F.col("ip").isNotNull())
+        closes_at = shift("last_received", settings.idle_gap + settings.receipt_delay)
+        totals = self.state.save(totals.withColumn("closes_at", closes_at), batch_id)
+        idle = totals.where(_is_closed(totals)).dropna(subset="ip")
         closed = counts.with_category_count(idle).select(*self.totals.schema.names)
         if closed.isEmpty():
             return
         if settings.preview:
-            super().preview(closed)
+            self.preview(closed)
         additions = set_additions(closed, settings)
         self.totals.append(closed, batch_id)
         self.sets.add(additions, batch_id)
         if self.store:
             deliver_members(additions, self.store)
 
-    def preview(self, batch: DataFrame) -> None:
-        """A batch holds events. It is the totals that they close that `write` prints."""
 
-    def is_idle(self, now: Column) -> Column:
-        """Whether a total has closed by `now`."""
-        return shift("last_received", self.settings.idle_gap + self.settings.receipt_delay) <= now
+def _is_closed(totals: DataFrame) -> Column:
+    """Whether a total has closed by the latest arrival among all `totals`."""
+    (now,) = totals.agg(F.max(F.unix_micros("last_received"))).first()
+    return F.col("closes_at") <= F.timestamp_micros(F.lit(now))
 
 
-def _latest_arrival(totals: DataFrame) -> Column:
-    return F.timestamp_micros(F.lit(totals.agg(F.max(F.unix_micros("last_received"))).first()[0]))
+def _open_totals(totals: DataFrame) -> DataFrame:
+    return totals.where(~_is_closed(totals)).dropna(subset="ip") if totals.inputFiles() else totals
 
 
 class WallClock:
@@ -264,10 +272,10 @@ class WallClockBucketDetector(BucketDetector):
     second, so that there are batches when there are no events.
     """
 
-    @cached_property
-    def clock(self) -> WallClock:
-        """The clock that stamps the batches."""
-        return WallClock()
+    def __init__(self, *args, clock: WallClock | None = None, **kwargs) -> None:
+        super().__init__(*args, **kwargs)
+        self.clock = clock or WallClock()
+        self._written = threading.Event()
 
     def plan(self, raw: DataFrame) -> DataFrame:
         pulse = self.spark.readStream.format("rate").option("numPartitions", 1).load()
@@ -278,8 +286,9 @@ class WallClockBucketDetector(BucketDetector):
         now = F.lit(self.clock.now())
         has_events = not batch.where("ip IS NOT NULL").isEmpty()
         before = self.state.before(batch_id)
-        if has_events or not self._open_totals(before).where(self.is_idle(now)).isEmpty():
+        if has_events or not _open_totals(before).where(F.col("closes_at") <= now).isEmpty():
             super().write(batch.withColumn("received_at", now), batch_id)
+        self._written.set()
 
     def drain(
         self,
@@ -294,22 +303,21 @@ class WallClockBucketDetector(BucketDetector):
         (query,) = self.start(raw, every=every)
         try:
             for batch_id in _silent_batches(query):
-                if self._open_totals(self.state.before(batch_id + 1)).isEmpty():
+                if _open_totals(self.state.before(batch_id + 1)).isEmpty():
+                    # Let the stop fall between two batches and not into a write.
+                    self._written.clear()
+                    self._written.wait(_LONGEST_QUIET_BATCH_SECONDS)
                     return
                 if when_silent:
                     when_silent()
         finally:
             query.stop()
 
-    def _open_totals(self, totals: DataFrame) -> DataFrame:
-        return totals.where(~self.is_idle(_latest_arrival(totals)) & F.col("ip").isNotNull())
-
 
 def _silent_batches(query: StreamingQuery) -> Iterator[int]:
     """Wait for each batch that had nothing but heartbeats, and give its id."""
     seen = None
-    # Looking often lets a stop fall between two batches and not into a write.
-    while not query.awaitTermination(0.05):
+    while not query.awaitTermination(0.1):
         batch = query.lastProgress
         if batch is None or batch.batchId == seen or "addBatch" not in batch.durationMs:
             continue

@@ -107,7 +107,7 @@ class StreamJob(ABC):
 
     def start_writing(self, rows: DataFrame, name: str, every: timedelta | None) -> StreamingQuery:
         """Start the query that hands the batches of `rows` to `write`."""
-        writer = rows.writeStream.outputMode(self.output_mode).foreachBatch(self._take)
+        writer = rows.writeStream.outputMode(self.output_mode).foreachBatch(self.take)
         return start_query(writer, name, self.checkpoint / "query", every, self.conf())
 
     def watermark(self) -> Column:
@@ -123,7 +123,8 @@ class StreamJob(ABC):
             self._carried[name] = CarriedState(self.checkpoint / name, schema)
         return self._carried[name]
 
-    def _take(self, batch: DataFrame, batch_id: int) -> None:
+    def take(self, batch: DataFrame, batch_id: int) -> None:
+        """Preview and `write` a batch, unless it is empty."""
         with cached(batch) if self.stateful else nullcontext():
             # Counting runs every partition to its end, once, which is what commits its state.
             has_rows = batch.count() > 0 if self.stateful else not batch.isEmpty()

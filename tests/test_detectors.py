@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from clicksieve.dispatch import RefusedRequest, Request, run_requests
+from clicksieve.functions.clock import MINUTE
 from clicksieve.operators.wire import decode_lines
 from clicksieve.settings import DEFAULTS
 from clicksieve.sources import logs
@@ -228,12 +229,20 @@ def test_a_record_from_a_lagging_partition_is_counted(spark, topic, paths):
     detector = BucketDetector(spark, paths)
     detector.run(topic.deliver(record(0, "open", received=700), record(1000, "Z")))
     detector.run(topic.deliver(record(1001, "Z")))
-    detector.run(topic.deliver(record(100, "alone"), record(100, "open")))
+    (query,) = detector.run(topic.deliver(record(100, "alone"), record(100, "open")))
+    assert query.lastProgress.numInputRows == 2
     assert rows_of(detector.totals.read(), "ip", "events") == [("alone", 1)]
     detector.run(topic.deliver(record(1300, "Z")))
     assert rows_of(detector.totals.read(), "ip", "events") == [("alone", 1), ("open", 2)]
 
 
+def test_a_new_idle_gap_neither_repeats_nor_loses_a_total(spark, topic, paths):
+    for minutes, time, ip in [(10, 0, "A"), (10, 600, "B"), (60, 700, "C"), (1, 800, "D")]:
+        detector = BucketDetector(spark, paths, replace(DEFAULTS, idle_gap=minutes * MINUTE))
+        detector.run(topic.deliver(record(time, ip)))
+    assert rows_of(detector.totals.read(), "ip") == [("A",), ("B",), ("C",)]
+
+
 def test_a_total_closes_to_the_microsecond(spark, topic, paths):
     arrivals = {"closed": 0.0005, "open": 0.000501, "Z": 600.0005}
     detector = BucketDetector(spark, paths)
