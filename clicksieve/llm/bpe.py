@@ -237,3 +237,14 @@ def decode(ids: str | Column, vocabulary: Vocabulary) -> Column:
     """
     present = F.coalesce(ids, F.array().cast("array<int>"))
     return block_udf(Decoder(vocabulary).decode, "string")(present)
+
+
+def round_trip(text: str | Column, vocabulary: Vocabulary) -> Column:
+    """A struct of a text's `ids` and their `decoded` text, computed in one Python worker."""
+    encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = encoder.encode(texts)
+        return pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"])
+
+    return block_udf(both, "ids array<int>, decoded string")(text_of(text))

@@ -102,11 +102,12 @@ def token_digests(
     """Encode and decode every document, and give its number of tokens and digests of both."""
     vocabulary = bpe.Vocabulary(read_tokenizer(CORPUS_TOKENIZER, tokenizer_dir))
     docs = read_corpus_table(spark, data_dir, "documents")
-    return docs.select("doc_id", bpe.encode("text", vocabulary).alias("ids")).select(
+    coded = bpe.round_trip("text", vocabulary).alias("coded")
+    return docs.select("doc_id", coded).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.expr("sha2(array_join(cast(coded.ids AS array<string>), ' '), 256) AS ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 
