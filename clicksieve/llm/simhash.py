@@ -16,7 +16,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -203,9 +203,15 @@ def drop_near_duplicates(docs: DataFrame, groups: DataFrame, id_col: str = "doc_
 
     Of repeated rows one stays. Rows without an id belong to no component and all stay.
     """
-    surplus = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("id"))
-    packed = docs.select(F.col(id_col).cast("long").alias("id"), F.struct("*").alias("row"))
-    # The window needs no shuffle beyond that of the join.
-    copy = F.row_number().over(Window.partitionBy("id").orderBy("id"))
-    kept = packed.where("id IS NOT NULL").join(surplus, "id", "left_anti").withColumn("copy", copy)
-    return kept.where("copy = 1").select("row.*").union(docs.where(F.col(id_col).isNull()))
+    # As a written table this has a known size, so Spark shuffles no text if it is small.
+    affected = materialize(
+        groups.groupBy(F.col(id_col).alias("_id"))
+        .agg(F.count("*").alias("rows"), F.min("component_id").alias("component_id"))
+        .where("_id != component_id OR rows > 1"),
+        "surplus",
+    )
+    listed, repeated = docs[id_col] == affected["_id"], affected.where("_id = component_id")
+    single = docs.join(affected, listed, "left_anti")
+    if repeated.isEmpty():
+        return single
+    return single.union(docs.join(repeated, listed, "left_semi").dropDuplicates([id_col]))
