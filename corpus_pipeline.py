@@ -56,11 +56,14 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     uses the same vocabulary.
     """
     vocabulary = bpe.Vocabulary(read_tokenizer(CORPUS_TOKENIZER))
-    ids = bpe.encode("text", vocabulary).alias("token_ids")
-    return docs.select("doc_id", "lang", "source", ids).select(
-        "*",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
+    coded = bpe.round_trip("text", vocabulary)
+    return docs.select(
+        "doc_id",
+        "lang",
+        "source",
+        coded["ids"].alias("token_ids"),
+        F.size(coded["ids"]).cast("long").alias("n_tokens"),
+        F.sha2(coded["decoded"], 256).alias("decoded_sha256"),
     )
 
 
