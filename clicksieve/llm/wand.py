@@ -35,21 +35,26 @@ class BlockMaxIndex:
         terms, entries = np.divmod(self._keys, self._end + 1)
 
         heads = run_starts(terms)
-        blocks = np.flatnonzero(
-            ((np.arange(len(terms)) - heads[terms]) % block_size == 0) | (entries == self._end)
-        )
+        within_list = np.arange(len(terms)) - heads[terms]
+        opens_block = (within_list % block_size == 0) | (entries == self._end)
+        blocks = np.flatnonzero(opens_block)
         lasts = np.append(blocks[1:], len(terms)) - 1
+        self._block_of = np.cumsum(opens_block) - 1
         self._block_keys, self._block_last = self._keys[lasts], entries[lasts]
         self._block_max = np.maximum.reduceat(self._weights, blocks)
 
         # A cursor is its query and its posting's place in the order of entries, in one integer.
         # Sorting these integers therefore sorts the cursors of every query by their entries.
-        by_entry = np.argsort(entries, kind="stable")
-        self._place = np.argsort(by_entry)
+        self._posting_at = np.argsort(entries, kind="stable")
+        self._place = np.argsort(self._posting_at)
         self._first_place = self._place[heads]
-        self._term_at, self._entry_at = terms[by_entry], entries[by_entry]
-        self._term_max_at = np.maximum.reduceat(self._weights, heads)[self._term_at]
+        self._term_at, self._entry_at = terms[self._posting_at], entries[self._posting_at]
+        self._last_entry_at = entries[np.flatnonzero(entries == self._end) - 1][self._term_at]
         self._places_of = running_total(np.bincount(entries))
+        # A cursor's upper bound is the greatest weight from its posting to the end of its list.
+        lift = (len(heads) - terms) * (int(weights.max()) + 1)
+        ahead = np.maximum.accumulate((self._weights + lift)[::-1])[::-1] - lift
+        self._bound_at = ahead[self._posting_at]
 
     def _key(self, terms: np.ndarray, entries: np.ndarray | int) -> np.ndarray:
         return terms.astype(np.int64, copy=False) * (self._end + 1) + entries
@@ -76,23 +81,26 @@ class BlockMaxIndex:
 
         # The pivot is the first entry at which the terms' upper bounds reach the threshold.
         # A query without one is finished.
-        bounds = running_total(self._term_max_at[place])
+        bounds = running_total(self._bound_at[place])
         at_pivot = np.searchsorted(bounds, bounds[first] + threshold) - 1
         unfinished = at_pivot < stop
         first, stop = first[unfinished], stop[unfinished]
         pivot, asker = self._entry_at[place[at_pivot[unfinished]]], query[first]
         beyond = np.searchsorted(cursors, asker << _POSTING_BITS | self._places_of[pivot + 1])
 
-        # The blocks that would hold the pivot bound its score more tightly.
-        leading = beyond - first
-        starts, owner = running_total(leading)[:-1], owners(leading)
-        term_keys = self._key(self._term_at[place[ranges(first, leading)]], 0)
+        # Lists that end before the pivot are done. In the others, the blocks that would hold the
+        # pivot bound its score more tightly.
+        leading, owner = place[ranges(first, beyond - first)], owners(beyond - first)
+        reaching = np.flatnonzero(self._last_entry_at[leading] >= pivot[owner])
+        leading, owner = leading[reaching], owner[reaching]
+        starts, current = run_starts(owner), self._posting_at[leading]
+        term_keys = self._key(self._term_at[leading], 0)
         wanted = term_keys + pivot[owner]
-        block = np.searchsorted(self._block_keys, wanted)
+        block = _seek(self._block_keys, self._block_of[current], wanted)
         promising = np.add.reduceat(self._block_max[block], starts) >= threshold
 
         read = np.flatnonzero(promising[owner])
-        posting = np.searchsorted(self._keys, wanted[read])
+        posting = _seek(self._keys, current[read], wanted[read])
         weights = self._weights[posting] * (self._keys[posting] == wanted[read])
         score = np.bincount(owner[read], weights, len(pivot)).astype(np.int64)
         hit = score >= threshold
@@ -105,7 +113,14 @@ class BlockMaxIndex:
             np.where(beyond < stop, next_entry, self._end),
         )
         target = np.where(promising, pivot + 1, skip_to)
-        moved = self._place[np.searchsorted(self._keys, term_keys + target[owner])]
+        moved = self._place[_seek(self._keys, current + 1, term_keys + target[owner])]
         moved = (asker[owner] << _POSTING_BITS | moved)[moved < self._places_of[self._end]]
         cursors = np.sort(np.concatenate([moved, cursors[ranges(beyond, stop - beyond)]]))
         return cursors, (asker[hit], pivot[hit], score[hit])
+
+
+def _seek(keys: np.ndarray, starts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The first place from each start on that has at least the wanted key. Mostly the start."""
+    found, further = starts.copy(), np.flatnonzero(keys[starts] < wanted)
+    found[further] = np.searchsorted(keys, wanted[further])
+    return found
