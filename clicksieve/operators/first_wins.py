@@ -46,12 +46,14 @@ def with_holders(spans: DataFrame) -> DataFrame:
     carried = _in_order(gates, ["key"]).mapInArrow(
         _carry, "key string, slice long, held_until long"
     )
-    entered = spans.withColumn("slice", begins).join(carried, piece)
+    # Not a join: after one on the same keys Spark omits the repartitioning, and may then turn the
+    # join into a broadcast that leaves a slice scattered over tasks.
+    entered = spans.withColumn("slice", begins).unionByName(carried, allowMissingColumns=True)
     return _in_order(entered, piece).mapInArrow(_follow, entered.schema).drop("slice")
 
 
 def _in_order(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    return rows.repartition(*group).sortWithinPartitions("key", "at", "until")
+    return rows.repartition(*group).sortWithinPartitions("key", "slice", "at", "until")
 
 
 def _gates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,8 +78,12 @@ def _carry(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for spans, group in _whole_groups(batches, ["key", "slice"]):
-        held = _Chains(spans, group).held_until(spans["held_until"].to_numpy())
+    """Each slice begins with a row that has no `at`, but the `held_until` carried into it."""
+    for rows, group in _whole_groups(batches, ["key", "slice"]):
+        is_span = rows["at"].is_valid().to_numpy(zero_copy_only=False)
+        spans, group = rows.filter(is_span), group[is_span]
+        carried = rows["held_until"].drop_null().to_numpy()[group - 1]
+        held = _Chains(spans, group).held_until(carried)
         yield spans.drop_columns("held_until").append_column("held_until", pa.array(held))
 
 
@@ -122,7 +128,7 @@ def _group_starts(rows: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
 def _whole_groups(
     batches: Iterator[pa.RecordBatch], columns: Sequence[str]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Regroup sorted rows so that no group is divided, and number the groups of each batch."""
+    """Regroup sorted rows so that no group is divided, and number each batch's groups from 1."""
 
     def numbered(parts: list[pa.RecordBatch]) -> tuple[pa.RecordBatch, np.ndarray]:
         rows = pa.concat_batches(parts)

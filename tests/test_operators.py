@@ -214,6 +214,20 @@ def test_chains_that_cross_slices_agree_with_taking_requests_in_turn(
         assert rows_of(found, "write_id", "refused") == sorted(entries.items())
 
 
+def test_a_slice_stays_in_one_task_whatever_adaptive_execution_does(spark):
+    requests = spark.range(30_000).selectExpr(
+        *("id AS write_id", "'A' AS lookup_key", "'' AS summary", "10 AS ttl_seconds"),
+        "timestamp_millis(100 * id) AS written_at",
+    )
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "10k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with default_conf(spark, as_if_large):
+        assert rows_of(expiry.first_writes(requests).groupBy("refused").count()) == [(99, 300)]
+
+
 def test_full_networks_merge_into_wider_ranges(spark):
     start = int(IPv4Address("10.0.0.0"))
     addresses = spark.range(start - 1, start + 3 * 2**16 + 2).select(ipv4_text(F.col("id")))
