@@ -42,8 +42,8 @@ _BYTE_OF = {chr(byte): byte for byte in _VISIBLE_BYTES} | {
 # Within a word, an added token is one symbol, written as a character from here on.
 _FIRST_ADDED = 0x200
 
-# The first bytes of all white-space characters, and of a few others.
-_MAY_START_SPACE = byte_set([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# By their length in bytes, the first bytes of all white-space characters and of a few others.
+_MAY_START_SPACE = {1: byte_set(range(0x21)), 2: byte_set([0xC2]), 3: byte_set([0xE1, 0xE2, 0xE3])}
 
 # An encoder forgets the pieces that it has seen when they take about this much memory.
 _CACHE_BYTES = 80 << 20
@@ -121,6 +121,8 @@ def _check_supported(spec: dict) -> None:
         raise ValueError("the decoder must be byte-level or absent")
     if any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges"))):
         raise ValueError("dropout, subword prefixes and ignore_merges are not supported")
+    if last_step.get("add_prefix_space"):
+        raise ValueError("add_prefix_space is not supported")
     for token in spec["added_tokens"]:
         flags = ("single_word", "lstrip", "rstrip", *(["normalized"] if spec["normalizer"] else []))
         if " " in token["content"] or any(map(token.get, flags)):
@@ -130,8 +132,9 @@ def _check_supported(spec: dict) -> None:
 class Encoder:
     """Encodes texts piece by piece, and remembers a bounded number of pieces.
 
-    A piece begins at each space or line break that is followed by something other than white
-    space. No word of the usual split patterns, and no step of normalising, reaches across there.
+    A piece begins at each space or line break that follows something other than white space. No
+    word of the usual split patterns, and no step of normalising, reaches across there. A run of
+    white space stays in one piece, since how it is split depends on what comes after it.
     """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
@@ -176,8 +179,9 @@ class Encoder:
 
 def _piece_begins(data: np.ndarray) -> np.ndarray:
     begins = (data == ord(" ")) | (data == ord("\n"))
-    begins[:-1] &= ~_MAY_START_SPACE[data[1:]]
-    begins[-1:] = False
+    at = np.flatnonzero(begins)
+    for length, first_bytes in _MAY_START_SPACE.items():
+        begins[at[first_bytes[data.take(at - length, mode="clip")]]] = False
     return begins
 
 

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import json
 import random
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -67,6 +67,15 @@ def test_texts_and_streams_are_encoded_as_the_library_does(both, texts):
     assert list(encoder.encode_stream(texts)) == joined
 
 
+def test_every_short_run_of_white_space_is_split_as_the_library_does(both):
+    vocabulary, library = both
+    ends = ["", "a", "é", ".", "<|endoftext|>"]
+    spaces = ["", *" \n\t\x85\xa0\u1680\u2003\u3000"]
+    texts = list(map("".join, product(ends, spaces, spaces, spaces, ends)))
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert bpe.Encoder(vocabulary).encode(pa.array(texts)).to_pylist() == expected
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(0, 520) | st.integers(49_400, 50_300)))
 def test_ids_fed_one_by_one_are_decoded_as_the_library_does(both, ids):
@@ -96,8 +105,11 @@ def test_null_ids_and_empty_tables(spark, both):
     assert documents(spark, []).select(bpe.encode("text", vocabulary)).collect() == []
 
 
-def test_a_vocabulary_that_would_be_encoded_wrongly_is_refused():
+@pytest.mark.parametrize(
+    ("part", "option"), [("model", "ignore_merges"), ("pre_tokenizer", "add_prefix_space")]
+)
+def test_a_vocabulary_that_would_be_encoded_wrongly_is_refused(part, option):
     spec = json.loads(read_tokenizer("byte_bpe_50k.json"))
-    spec["model"]["ignore_merges"] = True
+    spec[part][option] = True
     with pytest.raises(ValueError, match="not supported"):
         bpe.Vocabulary(json.dumps(spec))
