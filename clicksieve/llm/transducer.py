@@ -8,7 +8,10 @@ tokenization", 2023). So a word of any length is encoded in a window of fixed si
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import cached_property
+from heapq import heapify, heappop, heappush
+from itertools import islice, pairwise
 
 import numpy as np
 
@@ -17,6 +20,8 @@ from clicksieve.llm.blocks import owners, ranges, run_starts, running_total
 # The ids of a merge's left token, its right token and its result.
 Merge = tuple[int, int, int]
 
+_NO_TOKEN = -1
+
 
 def sufficient_lookahead(merges: Sequence[Merge]) -> int:
     """How many symbols must follow a token before no further input can change it.
@@ -60,33 +65,72 @@ class Transducer:
         self._ranks = np.argsort(pairs)
         self._pairs = pairs[self._ranks]
 
+    def stream(self, symbols: Iterable[int]) -> Iterator[int]:
+        """The tokens of one word of any length.
+
+        The word fills the window, the stable tokens are emitted, and the window goes on after the
+        last of them. The end of the word makes all of its tokens stable.
+        """
+        unread, held = iter(symbols), []
+        while True:
+            held += islice(unread, self.window - len(held))
+            tokens = self._merge_window(held)
+            if len(held) < self.window:
+                yield from tokens
+                return
+            ends = np.cumsum(self._lengths[tokens])
+            stable = np.searchsorted(ends, self.window - self.lookahead, "right")
+            yield from tokens[:stable]
+            del held[: ends[stable - 1]]
+
     def run(self, symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of consecutive words with the given sizes, and how many each word has.
 
-        All words advance together. Each fills its window, emits the tokens that are stable, and
-        goes on after the last of them. The end of a word makes all of its tokens stable.
+        A word that ends within the lookahead emits nothing before its end, so all such words are
+        merged side by side. The others are streamed.
+        """
+        bounds, word = running_total(sizes), owners(sizes)
+        short = sizes[word] <= self.lookahead
+        parts = [self._merge_together(symbols[short], word[short])]
+        for number in np.flatnonzero(sizes > self.lookahead):
+            own = memoryview(symbols[bounds[number] : bounds[number + 1]])
+            tokens = np.fromiter(self.stream(own), np.int64)
+            parts.append((tokens, np.full(len(tokens), number)))
+        tokens, word = map(np.concatenate, zip(*parts))
+        return tokens[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(sizes))
+
+    @cached_property
+    def _rules(self) -> dict[tuple[int, int], tuple[int, int]]:
+        """The place in the merge list and the result of each pair that merges."""
+        ranks = self._ranks[:-1]
+        pairs = (divmod(pair, self._size) for pair in self._pairs[:-1].tolist())
+        return dict(zip(pairs, zip(ranks.tolist(), self._results[ranks].tolist())))
+
+    def _merge_window(self, symbols: list[int]) -> list[int]:
+        """Apply merges from a queue, earliest and then leftmost first, to a ring of tokens."""
+        rules, tokens = self._rules, [*symbols, _NO_TOKEN]
+        before, after = [*range(-1, len(symbols))], [*range(1, len(tokens)), 0]
+        queue = [(rules[pair], at) for at, pair in enumerate(pairwise(symbols)) if pair in rules]
+        heapify(queue)
+        while queue:
+            rule, at = heappop(queue)
+            right = after[at]
+            if rules.get((tokens[at], tokens[right])) is rule:
+                tokens[at], tokens[right] = rule[1], _NO_TOKEN
+                after[at], before[after[right]] = after[right], at
+                for left in (before[at], at):
+                    if rule := rules.get((tokens[left], tokens[after[left]])):
+                        heappush(queue, (rule, left))
+        return [token for token in tokens if token != _NO_TOKEN]
+
+    def _merge_together(
+        self, tokens: np.ndarray, word: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Apply the earliest merge of every word, until none is left in any.
+
+        Gives the tokens and the word of each. Words come in the order in which they were finished.
         """
-        bounds = running_total(sizes)
-        position, end = bounds[:-1].copy(), bounds[1:]
-        emitted, emitters = [symbols[:0]], [bounds[:0]]
-        active = np.flatnonzero(sizes)
-        while len(active):
-            rest = end[active] - position[active]
-            held = np.minimum(rest, self.window)
-            tokens, word = self._merge(symbols[ranges(position[active], held)], owners(held))
-            settled = running_total(held)[1:] - self.lookahead * (rest > held)
-            stable = np.cumsum(self._lengths[tokens]) <= settled[word]
-            emitted.append(tokens[stable])
-            emitters.append(active[word[stable]])
-            np.add.at(position, emitters[-1], self._lengths[emitted[-1]])
-            active = active[rest > held]
-        word = np.concatenate(emitters)
-        tokens = np.concatenate(emitted)[np.argsort(word, kind="stable")]
-        return tokens, np.bincount(word, minlength=len(sizes))
-
-    def _merge(self, tokens: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Apply the earliest merge of every window, until none is left in any."""
-        done_tokens, done_words = [], []
+        done_tokens, done_words = [tokens[:0]], [word[:0]]
         ranks = self._ranks_at(np.arange(len(tokens)), tokens, word)
         while len(tokens):
             first = run_starts(word)
@@ -106,9 +150,7 @@ class Transducer:
             tokens, word, ranks = tokens[kept], word[kept], ranks[kept]
             changed = np.flatnonzero(ranks < 0)
             ranks[changed] = self._ranks_at(changed, tokens, word)
-        word = np.concatenate(done_words)
-        order = np.argsort(word, kind="stable")
-        return np.concatenate(done_tokens)[order], word[order]
+        return np.concatenate(done_tokens), np.concatenate(done_words)
 
     def _ranks_at(self, at: np.ndarray, tokens: np.ndarray, word: np.ndarray) -> np.ndarray:
         """The place in the merge list of the pairs that start at the given positions."""

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import json
 import random
-from itertools import pairwise, product
+from itertools import count, islice, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +54,14 @@ def test_the_smallest_window_gives_the_tokens_of_the_whole_word(seed):
     tokens, counts = transducer.run(np.array(sum(words, [])), np.array(list(map(len, words))))
     expected = [merge_whole_word(word, merges) for word in words]
     assert (tokens.tolist(), counts.tolist()) == (sum(expected, []), list(map(len, expected)))
+    assert [list(transducer.stream(word)) for word in words] == expected
+
+
+def test_an_endless_word_gives_tokens_after_one_window():
+    transducer, read = Transducer([(0, 1, 2), (2, 2, 3)], 4, step=8), count()
+    tokens = transducer.stream(position % 2 for position in read)
+    assert list(islice(tokens, 1000)) == [3] * 1000
+    assert next(read) <= 4 * 1000 + transducer.window
 
 
 @settings(deadline=None, database=None)
