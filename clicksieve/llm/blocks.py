@@ -132,16 +132,21 @@ def rows_of(batches: Iterable[pa.RecordBatch], rows_at_once: int = 256) -> Itera
             yield from batch.slice(start, rows_at_once).to_pylist()
 
 
-def batches_of(
-    rows: Iterable[dict], schema: pa.Schema, size_of: Callable[[dict], int] = lambda row: 0
-) -> Iterator[pa.RecordBatch]:
-    """Pack `rows` into batches of about `BLOCK_SIZE`. `size_of` counts a row's long values."""
+def row_blocks(rows: Iterable[dict], size_of: Callable[[dict], int]) -> Iterator[list[dict]]:
+    """Consecutive lists of `rows` of about `BLOCK_SIZE`. `size_of` counts a row's long values."""
     held, size = [], 0
     for row in rows:
         held.append(row)
         size += size_of(row) + 32 * len(row)
         if size >= BLOCK_SIZE:
-            yield pa.RecordBatch.from_pylist(held, schema)
+            yield held
             held, size = [], 0
     if held:
-        yield pa.RecordBatch.from_pylist(held, schema)
+        yield held
+
+
+def batches_of(
+    rows: Iterable[dict], schema: pa.Schema, size_of: Callable[[dict], int] = lambda row: 0
+) -> Iterator[pa.RecordBatch]:
+    """A batch for each of the `row_blocks`."""
+    return (pa.RecordBatch.from_pylist(block, schema) for block in row_blocks(rows, size_of))

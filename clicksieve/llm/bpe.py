@@ -86,6 +86,17 @@ class Vocabulary:
             spellings[number] = self.separator + spelling
         self._spellings = pa.array(spellings, pa.binary())
 
+        # Whether the tokens of any text spell exactly that text.
+        self.is_lossless = (
+            not (self._normalizer or suffix or self.separator)
+            and spec["pre_tokenizer"]["type"] == "ByteLevel"
+            and all(spellings[number] == token.encode() for token, number in added.items())
+        )
+
+    def widths(self) -> np.ndarray:
+        """How many bytes `spell` gives for each id."""
+        return np.diff(offsets_of(self._spellings))
+
     def tokens(self, pieces: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all UTF-8 `pieces`, and where those of each piece start."""
         words: list[str] = []
@@ -123,6 +134,10 @@ def _check_supported(spec: dict) -> None:
         raise ValueError("dropout, subword prefixes and ignore_merges are not supported")
     if last_step.get("add_prefix_space"):
         raise ValueError("add_prefix_space is not supported")
+    if not splitter.get("use_regex", True):
+        raise ValueError("merges across words are not supported")
+    if not model["vocab"].keys() >= _BYTE_OF.keys():
+        raise ValueError("the vocabulary must have a token for every byte")
     for token in spec["added_tokens"]:
         flags = ("single_word", "lstrip", "rstrip", *(["normalized"] if spec["normalizer"] else []))
         if " " in token["content"] or any(map(token.get, flags)):

@@ -8,7 +8,7 @@ turn. The markers are special tokens, which keeps any token from straddling the
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import cached_property, partial
 from itertools import groupby
 from operator import itemgetter
@@ -20,8 +20,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from clicksieve.llm.blocks import batches_of, rows_of, text_of
+from clicksieve.llm.blocks import (
+    batches_of,
+    lists_from,
+    ranges,
+    row_blocks,
+    rows_of,
+    running_total,
+    text_of,
+)
 from clicksieve.llm.chat_template import MARKERS, ChatTemplate, Turn
+from clicksieve.llm.token_offsets import offset_encoder
 from clicksieve.operators.skew import join_back, spread
 from clicksieve.session import materialize
 
@@ -78,30 +87,49 @@ class ChatFormat:
         # A post-processor may trim white space off the offsets.
         tokenizer.post_processor = None
         self.tokenizer_json = tokenizer.to_str()
+        self._encoder = offset_encoder(self.tokenizer_json)
         self._loss_role, self._learn_to_stop = loss_role, learn_to_stop
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
         return Tokenizer.from_str(self.tokenizer_json)
 
-    def encode(self, turns: list[Turn], begin: bool = True) -> dict:
-        """The `text`, `input_ids`, `token_starts`, `token_ends` and `loss_mask` of some turns."""
+    def render(self, turns: Sequence[Turn], begin: bool = True) -> dict:
+        """The formatted `text` of some turns, and the spans of it that are `learned`."""
         text, spans = self.template.render(turns, begin)
-        encoding = self.tokenizer.encode(text, add_special_tokens=False)
-        starts, ends = np.array(encoding.offsets, np.int32).reshape(-1, 2).T.copy()
         learned = [span for span, turn in zip(spans, turns) if turn.role == self._loss_role]
-        span_starts, span_ends = np.array(learned, np.int32).reshape(-1, 2).T
-        firsts = np.searchsorted(ends, span_starts, "right")
-        stops = np.searchsorted(starts, span_ends, "left") + self._learn_to_stop
-        mask = np.zeros(len(starts), bool)
-        for first, stop in zip(firsts, stops):
-            mask[first:stop] = True
+        return {"text": text, "learned": learned}
+
+    def encode_rendered(self, rendered: Sequence[dict]) -> dict[str, pa.Array]:
+        """The columns `text`, `input_ids`, `token_starts`, `token_ends` and `loss_mask`.
+
+        The texts are laid end to end, so one binary search serves the turns of them all.
+        """
+        texts = pa.array([each["text"] for each in rendered], pa.string())
+        origins = running_total([len(each["text"]) for each in rendered])[:-1]
+        spans = np.array([span for each in rendered for span in each["learned"]], np.int64)
+        span_origins = origins.repeat([len(each["learned"]) for each in rendered])
+        span_starts, span_ends = spans.reshape(-1, 2).T + span_origins
+
+        tokens = self._encoder.encode(texts)
+        token_origins = origins.repeat(np.diff(tokens.bounds))
+        firsts = np.searchsorted(tokens.ends + token_origins, span_starts, "right")
+        stops = np.searchsorted(tokens.starts + token_origins, span_ends, "left")
+        mask = np.zeros(len(tokens.ids), bool)
+        mask[ranges(firsts, stops + self._learn_to_stop - firsts)] = True
         return {
-            "text": text,
-            "input_ids": np.array(encoding.ids, np.int32),
-            "token_starts": starts,
-            "token_ends": ends,
-            "loss_mask": mask,
+            "text": texts,
+            "input_ids": lists_from(tokens.ids, tokens.bounds),
+            "token_starts": lists_from(tokens.starts.astype(np.int32), tokens.bounds),
+            "token_ends": lists_from(tokens.ends.astype(np.int32), tokens.bounds),
+            "loss_mask": lists_from(mask, tokens.bounds),
+        }
+
+    def encode(self, turns: Sequence[Turn], begin: bool = True) -> dict:
+        """One conversation's row of `encode_rendered`, as a string and numpy arrays."""
+        columns = self.encode_rendered([self.render(turns, begin)])
+        return {"text": columns.pop("text")[0].as_py()} | {
+            name: lists.values.to_numpy(zero_copy_only=False) for name, lists in columns.items()
         }
 
 
@@ -160,12 +188,14 @@ def _format_sections(
             "section": section,
             "piece": piece,
             "whole": undivided and piece == 0 and is_last,
-            **chat.encode(turns, begin=section == piece == 0),
+            **chat.render(turns, begin=section == piece == 0),
         }
         for (conv_id, section, undivided), rows in sections
         for piece, (turns, is_last) in enumerate(_pieces(rows, max_chars))
     )
-    return batches_of(examples, _FORMATTED, lambda example: len(example["text"]))
+    for block in row_blocks(examples, lambda example: len(example["text"])):
+        places = {name: [example[name] for example in block] for name in _PLACE}
+        yield pa.record_batch(places | chat.encode_rendered(block), _FORMATTED)
 
 
 def _pieces(rows: Iterable[dict], max_chars: int) -> Iterator[tuple[list[Turn], bool]]:

@@ -50,7 +50,7 @@ class ChatTemplate:
         return self._control.sub(lambda match: f"{match[0][0]}\\{match[0][1:]}", doubled)
 
     def unescape(self, text: str) -> str:
-        return re.sub(r"\\(.)", r"\1", text)
+        return re.sub(r"\\(.)", r"\1", text) if "\\" in text else text
 
     def render(
         self, turns: Iterable[Turn], begin: bool = True

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -56,6 +57,20 @@ def test_no_text_forges_a_marker_and_the_mask_holds_just_the_answers(chat, turns
     assert chat.tokenizer.decode(learned, skip_special_tokens=False) == "".join(answers)
 
 
+@settings(deadline=None, database=None, max_examples=30)
+@given(st.lists(CONVERSATIONS, min_size=1, max_size=4))
+def test_a_block_of_conversations_gets_the_masks_of_a_search_through_all_spans(chat, block):
+    rendered = list(map(chat.render, block))
+    examples = pa.table(chat.encode_rendered(rendered)).to_pylist()
+    for source, example in zip(rendered, examples, strict=True):
+        tokens = chat.tokenizer.encode(source["text"], add_special_tokens=False)
+        assert example["input_ids"] == tokens.ids
+        assert example["loss_mask"] == [
+            any(start < last and first < end for first, last in source["learned"])
+            for start, end in tokens.offsets
+        ]
+
+
 def test_the_closing_marker_can_be_learned_too():
     chat = ChatFormat(read_tokenizer("byte_bpe_50k.json"), learn_to_stop=True)
     example = chat.encode([Turn("user", "</s>"), Turn("assistant", "Yes."), Turn("assistant", "")])
