@@ -45,9 +45,8 @@ _FIRST_ADDED = 0x200
 # By their length in bytes, the first bytes of all white-space characters and of a few others.
 _MAY_START_SPACE = {1: byte_set(range(0x21)), 2: byte_set([0xC2]), 3: byte_set([0xE1, 0xE2, 0xE3])}
 
-# An encoder forgets the pieces that it has seen when they take about this much memory.
-_CACHE_BYTES = 80 << 20
-_BYTES_PER_ENTRY = 120
+# An encoder remembers the pieces that it has met last, and their ids, in this many bytes.
+_CACHE_BYTES = 16 << 20
 
 
 class Vocabulary:
@@ -97,12 +96,12 @@ class Vocabulary:
         """How many bytes `spell` gives for each id."""
         return np.diff(offsets_of(self._spellings))
 
-    def tokens(self, pieces: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all UTF-8 `pieces`, and where those of each piece start."""
+    def tokens(self, pieces: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all `pieces`, and where those of each piece start."""
         words: list[str] = []
         first_words = [0]
         for piece in pieces:
-            for part in self._around_added.split(piece.decode()):
+            for part in self._around_added.split(piece):
                 if part in self._added:
                     words.append(self._added[part])
                 else:
@@ -154,8 +153,7 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._vocabulary = vocabulary
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._known = pa.record_batch(dict.fromkeys(("piece", "ids"), pa.array([], pa.binary())))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each of the non-null `texts`."""
@@ -180,16 +178,26 @@ class Encoder:
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         """The ids of each piece, as the bytes of 32-bit integers."""
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
         coded = pc.dictionary_encode(pieces.cast(pa.binary()))
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [piece for piece in distinct if piece not in self._known]
-        ids, starts = self._vocabulary.tokens(new)
-        packed, starts = ids.tobytes(), (4 * starts).tolist()
-        self._known.update(zip(new, [packed[a:b] for a, b in zip(starts, starts[1:])]))
-        self._known_bytes += len(packed) + sum(map(len, new)) + _BYTES_PER_ENTRY * len(new)
-        return pa.array(list(map(self._known.get, distinct)), pa.binary()).take(coded.indices)
+        distinct = coded.dictionary
+        place = pc.index_in(self._known["piece"], distinct)
+        hits = place.drop_null().to_numpy()
+        misses = np.delete(np.arange(len(distinct)), hits)
+        new = self._encode_anew(distinct.take(misses))
+        met = pa.concat_batches([self._known.filter(place.is_valid()), new])
+        self._remember(met, self._known.filter(place.is_null()))
+        row = np.argsort(np.concatenate([hits, misses]))
+        return met["ids"].take(row[coded.indices.to_numpy()])
+
+    def _encode_anew(self, pieces: pa.Array) -> pa.RecordBatch:
+        ids, starts = self._vocabulary.tokens(pieces.cast(pa.string()).to_numpy(False))
+        packed = strings_from(ids.view(np.uint8), 4 * starts).view(pa.binary())
+        return pa.record_batch({"piece": pieces, "ids": packed})
+
+    def _remember(self, latest: pa.RecordBatch, earlier: pa.RecordBatch) -> None:
+        known = pa.concat_batches([latest, earlier])
+        used = offsets_of(known["piece"]) + offsets_of(known["ids"]) + 8 * np.arange(len(known) + 1)
+        self._known = known.slice(0, np.searchsorted(used, _CACHE_BYTES, "right") - 1)
 
 
 def _piece_begins(data: np.ndarray) -> np.ndarray:

@@ -93,6 +93,17 @@ def test_ids_fed_one_by_one_are_decoded_as_the_library_does(both, ids):
     assert text == library.decode(ids, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("cache_bytes", [0, 2000, 1 << 20])
+def test_ids_do_not_depend_on_what_the_encoder_remembers(both, monkeypatch, cache_bytes):
+    monkeypatch.setattr(bpe, "_CACHE_BYTES", cache_bytes)
+    vocabulary, library = both
+    encoder = bpe.Encoder(vocabulary)
+    for seed, lang in [(1, "aa"), (1, "aa"), (2, "cc"), (3, "aa"), (2, "cc")]:
+        text = prose(seed, 500, lang)
+        expected = library.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(pa.array([text])).to_pylist() == [expected]
+
+
 def test_odd_and_very_long_rows(spark, both, monkeypatch):
     monkeypatch.setattr(bpe, "_CACHE_BYTES", 1000)
     vocabulary, library = both
