@@ -72,11 +72,11 @@ def count_windows(events: DataFrame, shape: WindowShape = DEFAULTS.window) -> Da
 
 def accumulate_windows(events: DataFrame, shape: WindowShape = DEFAULTS.window) -> DataFrame:
     """The accumulator of each address and sliding window, for a table or a stream."""
-    if events.isStreaming or shape.slide == shape.length:
+    if events.isStreaming or shape.length <= 2 * shape.slide:
         return aggregate_windows(events, shape, *accumulator())
 
-    # Building sets is the costly part, so an event enters only the set of its pane. A window then
-    # unites the few panes that it consists of.
+    # Where many windows overlap, a second shuffle costs less than adding an event to all their
+    # sets. So it enters only the set of its pane, and a window unites the panes it consists of.
     pane = floor_time("unix_time", shape.pane).alias("unix_time")
     return aggregate_windows(
         events.groupBy("ip", pane).agg(*accumulator()),
