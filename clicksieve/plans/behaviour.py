@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicksieve.functions.addresses import NARROW_CHARACTERS, WIDE_CHARACTERS
 from clicksieve.operators import behaviour, graphs, similarity
 from clicksieve.plans import sql
 from clicksieve.settings import DEFAULTS, DetectorSettings
@@ -68,14 +67,9 @@ def address_spelling_evasion(
     return behaviour.spelling_evasion(events, settings.window, settings.limits)
 
 
-ADDRESS_SPELLING_EVASION_SQL = rf"""
+ADDRESS_SPELLING_EVASION_SQL = f"""
 WITH {sql.EVENTS}, {sql.WINDOWS},
-spelt AS (
-    SELECT ip, count(*) AS events, regexp_replace(
-        translate(trim(split_part(ip, ',', 1), E' \t\r\n"'),
-                  '{WIDE_CHARACTERS}ABCDEF', '{NARROW_CHARACTERS}abcdef'),
-        '^(?:([0-9.]+)|\[([0-9a-f:.]+)\]):[0-9]+$', '\1\2') AS address
-    FROM e GROUP BY ip),
+spelt AS (SELECT ip, count(*) AS events, {sql.CANONICAL_IP} AS address FROM e GROUP BY ip),
 joint AS (SELECT address, w, {sql.COUNTS} FROM placed JOIN spelt USING (ip) GROUP BY address, w),
 flags AS (SELECT address, w FROM joint WHERE {sql.FLAGGED}),
 hidden AS (

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve import jobs
+from clicksieve.functions.addresses import canonical
 from clicksieve.operators import networks, traffic
 from clicksieve.operators.counts import flag_windows
 from clicksieve.operators.events import is_click
@@ -172,13 +173,29 @@ def blocklist_ranges(
     Firewalls take only so many rules, and bots often fill neighbouring addresses. A range has its
     number of `ips` and their `flagged_windows`, by which to choose if there are still too many.
     """
-    flags = flag_windows(read_events(spark, data_dir), settings.window, settings.limits)
-    addresses = flags.groupBy("ip").count()
+    return _flagged_ranges(read_events(spark, data_dir), settings)
+
+
+def evasion_blocklist(
+    spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """The CIDR ranges that block the senders of `evasion_events`, who dodge counting by address.
+
+    Some take turns among spellings of one address, so all spellings are judged together. Click
+    farms use each of many neighbouring addresses once, and come out as a few wide ranges that
+    leave out the people in between. The columns are those of `blocklist_ranges`.
+    """
+    events = read_events(spark, data_dir, "evasion_events")
+    return _flagged_ranges(events.withColumn("ip", canonical(F.col("ip"))), settings)
+
+
+def _flagged_ranges(events: DataFrame, settings: DetectorSettings) -> DataFrame:
+    addresses = flag_windows(events, settings.window, settings.limits).groupBy("ip").count()
     return networks.covering_ranges(addresses, F.sum("count").alias("flagged_windows"))
 
 
-BLOCKLIST_RANGES_SQL = f"""
-WITH {_MARKED},
+_FLAGGED_RANGES = f"""{sql.WINDOWS},
+flags AS (FROM windows WHERE {sql.FLAGGED}),
 plain AS (
     SELECT string_split(ip, '.') AS octets, count(*) AS flags FROM flags
     WHERE len(octets) = 4 AND list_has_all(range(256)::VARCHAR[], octets) GROUP BY octets),
@@ -191,3 +208,9 @@ SELECT concat_ws('.', base >> 24, base >> 16 & 255, base >> 8 & 255, base & 255)
            || '/' || (32 - log2(size)::INT) AS cidr,
        count(*) AS ips, {sql.total("flags")} AS flagged_windows
 FROM (FROM filled QUALIFY size = max(size) OVER (PARTITION BY n)) GROUP BY base, size"""
+
+BLOCKLIST_RANGES_SQL = f"WITH {sql.EVENTS}, {_FLAGGED_RANGES}"
+
+EVASION_BLOCKLIST_SQL = f"""
+WITH e AS (SELECT * REPLACE ({sql.CANONICAL_IP} AS ip) FROM ({sql.complete("evasion_events")})),
+{_FLAGGED_RANGES}"""

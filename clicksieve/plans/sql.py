@@ -11,6 +11,8 @@ Times are epoch microseconds until they are returned. These names mean the same
 
 from __future__ import annotations
 
+from clicksieve.functions.addresses import NARROW_CHARACTERS, WIDE_CHARACTERS
+
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
 SLIDE = 5 * MINUTE
@@ -50,15 +52,24 @@ COUNTS = f"""count(*) AS events, count(*) FILTER (click) AS clicks,
     count(*) FILTER (NOT click) AS views, count(DISTINCT category_id) AS categories,
     {id_text("list(category_id)")} AS category_ids"""
 
-_COMPLETE = """
+CANONICAL_IP = rf"""regexp_replace(
+    translate(trim(split_part(ip, ',', 1), E' \t\r\n"'),
+              '{WIDE_CHARACTERS}ABCDEF', '{NARROW_CHARACTERS}abcdef'),
+    '^(?:([0-9.]+)|\[([0-9a-f:.]+)\]):[0-9]+$', '\1\2')"""
+
+
+def complete(table: str) -> str:
+    """The complete rows of a table of events."""
+    return f"""
     SELECT record_id, epoch_us(received_at) AS r, epoch_us(unix_time) AS t, category_id, ip, type,
            type = 'click' AS click
-    FROM ad_events
+    FROM {table}
     WHERE unix_time IS NOT NULL AND category_id IS NOT NULL
         AND ip IS NOT NULL AND type IS NOT NULL"""
 
-EVENTS = f"e AS ({_COMPLETE})"
-TIMELY_EVENTS = f"e AS (FROM ({_COMPLETE}) WHERE abs(r - t) <= {HOUR})"
+
+EVENTS = f"e AS ({complete('ad_events')})"
+TIMELY_EVENTS = f"e AS (FROM ({complete('ad_events')}) WHERE abs(r - t) <= {HOUR})"
 
 # `placed` has each event once per window that holds it, and `windows` their counts.
 WINDOWS = f"""

@@ -9,6 +9,8 @@ ACCUMULATOR = "events bigint, clicks bigint, views bigint, category_ids array<bi
 SCHEMAS = {
     # Decoded events, not yet validated. A redelivered record is an exact copy.
     "ad_events": f"record_id bigint, received_at timestamp, {EVENT}",
+    # Further such events, of senders that respell their address or spread over many.
+    "evasion_events": f"record_id bigint, received_at timestamp, {EVENT}",
     # Raw records of the event topic.
     "topic_records": (
         "partition_id bigint, record_offset bigint, received_at timestamp, value binary"

@@ -24,9 +24,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(*schema.names)
 
 
-def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complete rows of `ad_events`."""
-    return complete(read_table(spark, data_dir, "ad_events"))
+def read_events(spark: SparkSession, data_dir: str, name: str = "ad_events") -> DataFrame:
+    """The complete rows of a table of events."""
+    return complete(read_table(spark, data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

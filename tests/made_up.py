@@ -160,6 +160,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             *((12, ["dstream"], 99), (13, ["SSTREAM"], 3)),
         ],
     }
+    tables["evasion_events"] = tables["ad_events"]
     return {name: dice.sample(rows, len(rows)) for name, rows in tables.items()}
 
 

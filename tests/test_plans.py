@@ -11,6 +11,7 @@ import pytest
 from clicksieve.plans.catalog import QUERIES
 from clicksieve.session import materialize
 from tests.comparison import assert_same_rows, plan_of, run_sql, written_plans
+from tests.made_up import event, rows_of, write_tables
 
 UNSCALABLE = "CartesianProduct|NestedLoopJoin|BatchEvalPython"
 
@@ -80,6 +81,20 @@ def test_events_are_encoded_once_for_export_and_result(spark, awkward_dir):
     assert sum("StructsToJson" in plan for plan in [*plans, plan_of(result)]) == 1
 
 
+def test_a_respelled_flood_and_a_click_farm_are_blocked_but_no_person(spark, tmp_path):
+    spellings = ["192.0.2.9", ' "192.0.2.9"', "192.0.2.9:80", "１９２.0.2.9, 10.0.0.1"]
+    flood = [event(0, ip, kind="view") for ip in spellings for _ in range(251)]
+    farm = [event(0, f"198.51.100.{host}") for host in range(8)]
+    person = event(0, "198.51.100.5:443", kind="view")
+    data_dir = write_tables(tmp_path, {"evasion_events": [*flood, *farm, person]})
+    assert rows_of(QUERIES["evasion_blocklist"](spark, data_dir)) == [
+        ("192.0.2.9/32", 1, 2),
+        ("198.51.100.0/30", 4, 8),
+        ("198.51.100.4/32", 1, 2),
+        ("198.51.100.6/31", 2, 4),
+    ]
+
+
 @pytest.mark.usefixtures("everything_is_hot")
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_awkward_tables(spark, awkward_dir, name):
