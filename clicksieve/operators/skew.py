@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # A key with more rows than this is spread over several tasks.
@@ -14,6 +15,9 @@ HOT_KEY_ROWS = 200_000
 # key that is left over holds less than one part in this many of all rows.
 MAX_SPREAD = 10_000
 
+# A task that sorts or hashes all of its rows gets about this many.
+TASK_ROWS = 1_000_000
+
 
 def join_back(
     rows: DataFrame, facts: DataFrame, keys: Sequence[str], weight: str, how: str = "inner"
@@ -50,6 +54,20 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def tasks_for(spark: SparkSession, count: int) -> int:
+    """The number of tasks that gives each `TASK_ROWS` of `count` rows, and leaves no core idle."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(count / TASK_ROWS))
+
+
+def portion(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """Partition `rows` by `keys` for a step that holds about `count` rows in all.
+
+    Adaptive execution sizes tasks by compressed bytes, which tell little of the memory that narrow
+    rows take. Here more input makes more tasks, and not larger ones.
+    """
+    return rows.repartition(tasks_for(rows.sparkSession, count), *keys)
+
+
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:

@@ -7,17 +7,26 @@ category. A running sum of these changes gives every window's counts.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksieve.functions import clock, rules
 from clicksieve.functions.literals import literal_table
+from clicksieve.operators import skew
 from clicksieve.operators.counts import tallies
 from clicksieve.settings import DEFAULTS, RuleLimits
 
+# Shapes are compared in blocks of time that are this many times as long as the longest window.
+_BLOCK_LENGTHS = 4
+
+_RUN_COLUMNS = ("window_minutes", "slide_minutes", "windows", "events", "clicks", "categories")
+
 
 def _change(at: Column, **amounts: Column | int) -> Column:
     return F.struct(
@@ -109,19 +118,7 @@ def compare_shapes(
     """How many windows and flags each pair of window length and slide, in minutes, would give."""
     shapes = sorted(set(shapes))
     shape = ["window_minutes", "slide_minutes"]
-    measures = ("events", "clicks", "categories")
-    in_order = Window.partitionBy(*shape, "ip").orderBy("at")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # Between two changes, all windows of an address have the same counts.
-    runs = (
-        _window_changes(events, shapes)
-        .groupBy(*shape, "ip", "at")
-        .agg(*(F.sum(name).alias(name) for name in measures))
-        .withColumns({name: F.sum(name).over(so_far) for name in measures})
-        .withColumn("windows", F.lead("at").over(in_order) - F.col("at"))
-        .withColumn("views", F.col("events") - F.col("clicks"))
-        .where(F.col("events") > 0)
-    )
+    runs = _window_runs(events, shapes).withColumn("views", F.col("events") - F.col("clicks"))
     addresses = runs.groupBy(*shape, "ip").agg(
         F.sum("windows").alias("windows"),
         F.sum(F.when(rules.flagged(limits), F.col("windows"))).alias("flagged_windows"),
@@ -143,41 +140,83 @@ def compare_shapes(
     )
 
 
-def _window_changes(events: DataFrame, shapes: Sequence[tuple[int, int]]) -> DataFrame:
-    """What each active minute of an address adds `at` its first window, and takes after its last.
+def _window_runs(events: DataFrame, shapes: Sequence[tuple[int, int]]) -> DataFrame:
+    """Per shape and `ip`, each run of consecutive non-empty `windows` with the counts they share.
 
-    A category is added only if no earlier minute still holds it there, and taken only if no later
-    minute already does.
+    A *cell* totals one address, category and minute. A block gets the cells of all windows that
+    start in it, and is swept on its own. Cells are sorted once, however many shapes there are.
     """
-    same_category = Window.partitionBy("ip", "category_id").orderBy("minute")
+    longest = max(length for length, _ in shapes)
+    span = _BLOCK_LENGTHS * longest
     minute = clock.spans_since_epoch("unix_time", clock.MINUTE).alias("minute")
+    reach = (clock.floor_div(F.col("minute") - back, span) for back in (longest - 1, 0))
     cells = (
         events.groupBy("ip", "category_id", minute)
         .agg(*tallies())
-        .withColumn("earlier", F.lag("minute").over(same_category))
-        .withColumn("later", F.lead("minute").over(same_category))
+        .drop("views")
+        .withColumn("block", F.explode(F.sequence(*reach)))
+    )
+    schema = ", ".join(["ip string", *(f"{name} bigint" for name in _RUN_COLUMNS)])
+    return (
+        skew.portion(cells, events.count(), "ip", "block")
+        .sortWithinPartitions("ip", "block", "category_id", "minute")
+        .mapInArrow(partial(_sweep_blocks, shapes=shapes, span=span), schema)
     )
 
-    hits, clicks = F.col("events"), F.col("clicks")
-    category_counts, changes = [], []
-    for index, (length, slide) in enumerate(shapes):
-        enters = clock.floor_div(F.col("minute") - length, slide) + 1
-        leaves = clock.floor_div(F.col("minute"), slide) + 1
-        first_start, last_end = enters * slide, leaves * slide + (length - slide)
-        added, taken = f"added_{index}", f"taken_{index}"
-        category_counts += [
-            (F.count("*") - F.count_if(F.col("earlier") >= first_start)).alias(added),
-            (F.count("*") - F.count_if(F.col("later") < last_end)).alias(taken),
+
+def _sweep_blocks(
+    batches: Iterator[pa.RecordBatch], shapes: Sequence[tuple[int, int]], span: int
+) -> Iterator[pa.RecordBatch]:
+    """Sweep sorted cells as they come, holding back only the block that may still go on."""
+    held = []
+    for batch in filter(len, batches):
+        last = np.flatnonzero(_differs(batch["ip"]) | _differs(batch["block"]))[-1]
+        if last:
+            yield from _sweep(pa.concat_batches([*held, batch.slice(0, last)]), shapes, span)
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield from _sweep(pa.concat_batches(held), shapes, span)
+
+
+def _sweep(
+    cells: pa.RecordBatch, shapes: Sequence[tuple[int, int]], span: int
+) -> Iterator[pa.RecordBatch]:
+    """The runs of whole blocks, whose windows are numbered along one line, block after block."""
+    opens = _differs(cells["ip"]) | _differs(cells["block"])
+    seen_before = ~(opens | _differs(cells["category_id"]))
+    addresses, origin = cells["ip"].filter(opens), (np.cumsum(opens) - 1) * (span + 1)
+    block, minute = cells["block"].to_numpy(), cells["minute"].to_numpy()
+    for length, slide in shapes:
+        first, end = (-(-edge * span // slide) for edge in (block, block + 1))
+        reach = np.clip(np.stack([minute - length, minute]) // slide + 1, first, end)
+        changes, places = np.unique(origin + reach - first, return_inverse=True)
+        enters, leaves = places.reshape(2, -1)
+        # A category enters only where its previous cell no longer holds it.
+        enters_anew = np.where(seen_before, np.maximum(enters, np.roll(leaves, 1)), enters)
+        levels = [
+            _levels(enters, leaves, cells["events"].to_numpy()),
+            _levels(enters, leaves, cells["clicks"].to_numpy()),
+            _levels(enters_anew, leaves, 1),
         ]
-        shape = {"window_minutes": length, "slide_minutes": slide}
-        changes += [
-            _change(enters, **shape, events=hits, clicks=clicks, categories=F.col(added)),
-            _change(leaves, **shape, events=-hits, clicks=-clicks, categories=-F.col(taken)),
+        runs = np.flatnonzero(levels[0])
+        columns = [
+            addresses.take(changes[runs] // (span + 1)),
+            *(np.full(runs.size, minutes, np.int64) for minutes in (length, slide)),
+            *(values[runs] for values in (np.diff(changes), *levels)),
         ]
+        yield pa.record_batch(columns, names=["ip", *_RUN_COLUMNS])
 
-    minutes = cells.groupBy("ip", "minute").agg(
-        F.sum(hits).alias("events"), F.sum(clicks).alias("clicks"), *category_counts
-    )
-    # An address now has at most 1,440 rows a day. Gathering them here, before they are multiplied
-    # by the shapes, spares all later steps a shuffle.
-    return minutes.repartition("ip").select("ip", F.inline(F.array(*changes)))
+
+def _levels(enters: np.ndarray, leaves: np.ndarray, amounts: np.ndarray | int) -> np.ndarray:
+    """At each place, the sum of the amounts that have entered and not yet left."""
+    steps = np.zeros(leaves.max() + 1, np.int64)
+    np.add.at(steps, enters, amounts)
+    np.subtract.at(steps, leaves, amounts)
+    return np.cumsum(steps)
+
+
+def _differs(values: pa.Array) -> np.ndarray:
+    """Whether each value is the first, or another than the one before it."""
+    codes = values.dictionary_encode(null_encoding="encode").indices.to_numpy()
+    return np.diff(codes, prepend=-1) != 0
