@@ -122,10 +122,11 @@ def with_covering_write(rows: DataFrame, listed: DataFrame, first: int, last: in
         F.min("from_here").over(in_cell.orderBy(at)),
         F.min("up_to_here").over(in_cell.orderBy(at.desc())),
     )
+    cells = _listed_cells(listed, first, last)
+    marks = instants.unionByName(_pieces(cells), allowMissingColumns=True)
+    sliced = marks.withColumn("slice", floor_div(at, _SLICE_MICROS))
     answers = (
-        instants.unionByName(_pieces(listed, first, last), allowMissingColumns=True)
-        .withColumn("slice", floor_div(at, _SLICE_MICROS))
-        .repartition("ip", "slice")
+        skew.portion(sliced, len(_CELL_MICROS) * rows.count() + cells.count(), "ip", "slice")
         .withColumn("width", F.explode(grids))
         .withColumn("cell", floor_div(at, width))
         .withColumn("write_id", smallest)
@@ -140,27 +141,31 @@ def with_covering_write(rows: DataFrame, listed: DataFrame, first: int, last: in
     return skew.join_back(rows, wanted, ["ip", "at"], "load").where(covered).drop("load")
 
 
-def _pieces(listed: DataFrame, first: int, last: int) -> DataFrame:
-    """Cut each listing along the coarsest grid whose cell `width` is no more than its length.
+def _listed_cells(listed: DataFrame, first: int, last: int) -> DataFrame:
+    """Each listing once per `cell` of the coarsest grid whose `width` is at most its length."""
+    at, until, width = F.col("at"), F.col("until"), F.col("width")
+    coarsest_fit = F.greatest(*(F.when(until - at >= size, size) for size in _CELL_MICROS))
+    reach = (F.greatest(at, F.lit(first)), F.least(until - 1, F.lit(last)))
+    return (
+        listed.where((at <= last) & (until > first))
+        .withColumn("width", coarsest_fit)
+        .withColumn("cell", F.explode(F.sequence(*(floor_div(end, width) for end in reach))))
+    )
+
+
+def _pieces(cells: DataFrame) -> DataFrame:
+    """The part of each of its cells that a listing covers.
 
     A piece covers its cell from `at` to the end, or from the start up to `at`. Equal pieces are
     merged, keeping the smallest `write_id` as `from_here` or `up_to_here`.
     """
     at, until, width = F.col("at"), F.col("until"), F.col("width")
-    coarsest_fit = F.greatest(*(F.when(until - at >= size, size) for size in _CELL_MICROS))
-    reach = (F.greatest(at, F.lit(first)), F.least(until - 1, F.lit(last)))
     cell_start = F.col("cell") * width
     to_cell_end = until >= cell_start + width
     edge = F.when(to_cell_end, F.greatest(at, cell_start)).otherwise(until - 1)
-    return (
-        listed.where((at <= last) & (until > first))
-        .withColumn("width", coarsest_fit)
-        .withColumn("cell", F.explode(F.sequence(*(floor_div(end, width) for end in reach))))
-        .groupBy("ip", "width", edge.alias("at"))
-        .agg(
-            F.min(F.when(to_cell_end, F.col("write_id"))).alias("from_here"),
-            F.min(F.when(~to_cell_end, F.col("write_id"))).alias("up_to_here"),
-        )
+    return cells.groupBy("ip", "width", edge.alias("at")).agg(
+        F.min(F.when(to_cell_end, F.col("write_id"))).alias("from_here"),
+        F.min(F.when(~to_cell_end, F.col("write_id"))).alias("up_to_here"),
     )
 
 

@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicksieve.functions import rules
-from clicksieve.operators import counts, skew, sweeps
+from clicksieve.operators import blocking, counts, skew, sweeps
 from clicksieve.session import default_conf
 from clicksieve.settings import RuleLimits, WindowShape
-from tests.comparison import plan_of
-from tests.made_up import event, frame, rows_of
+from tests.comparison import plan_of, written_plans
+from tests.made_up import event, frame, request, rows_of
 
 LIMITS = RuleLimits(event_rate=4, click_view_rate=1, categories_rate=3)
 SHAPES = [(1, 1), (7, 2), (10, 5), (11, 7)]
@@ -53,3 +53,15 @@ def test_shapes_are_compared_across_blocks_and_arrow_batches(spark, events):
         (*pair, *counts.count_windows(events, WindowShape.of_minutes(*pair)).agg(*figures).first())
         for pair in SHAPES
     ]
+
+
+def test_covering_takes_tasks_for_every_grid_and_every_piece(spark, events, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(skew, "tasks_for", lambda _, count: sizes.append(count) or 3, raising=False)
+    clicks = events.select("ip", F.unix_micros("received_at").alias("at"))
+    listed = blocking.listings(frame(spark, [request(0, 3600)], "lookup_writes"))
+    with written_plans() as plans:
+        covered = blocking.with_covering_write(clicks, listed, 0, 2**62)
+    assert sizes == [3 * 400 + 12] and fixed_task_counts("".join(plans)) == {3}
+    arrivals = rows_of(events, "ip", "received_at")
+    assert covered.count() == sum(ip == "A" and time < 3600 for ip, time in arrivals)
