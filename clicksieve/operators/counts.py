@@ -11,20 +11,25 @@ its reducer as a few rows per task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.functions import rules
+from clicksieve.functions import clock, rules
 from clicksieve.functions.categories import category_count, category_set
 from clicksieve.functions.clock import bucket_start, floor_time, sliding_window
+from clicksieve.operators import skew
 from clicksieve.operators.events import counters, is_click
 from clicksieve.settings import DEFAULTS, RuleLimits, WindowShape
 
 TALLIES = ("events", "clicks", "views")
 COUNTS = (*TALLIES, "categories")
 
+# The windows of an address that start within this many window lengths are counted in one task.
+_BLOCK_LENGTHS = 12
+
 
 def tallies() -> list[Column]:
     """Aggregates for `events`, `clicks` and `views`."""
@@ -70,6 +75,38 @@ def count_windows(events: DataFrame, shape: WindowShape = DEFAULTS.window) -> Da
     return aggregate_windows(events, shape, *counts())
 
 
+def count_windows_by_panes(events: DataFrame, shape: WindowShape, *extras: Column) -> DataFrame:
+    """The rows of `count_windows` with less shuffling, at the price of counting `events` first.
+
+    Events are tallied per address, category and pane. These tallies are gathered in blocks of
+    windows, and only there copied into each window. `extras` are further aggregates over the
+    tallies of a window, which see its `window_start` and each pane's start as `unix_time`.
+    """
+    width = _BLOCK_LENGTHS * math.ceil(shape.length / shape.slide)
+    first, last = clock.first_window("unix_time", shape), clock.last_window("unix_time", shape)
+    blocks = F.sequence(clock.floor_div(first, width), clock.floor_div(last, width))
+    panes = (
+        events.groupBy("ip", "category_id", floor_time("unix_time", shape.pane).alias("unix_time"))
+        .agg(*tallies())
+        .withColumn("_block", F.explode(blocks))
+    )
+    block_start = F.col("_block") * width
+    in_block = F.sequence(F.greatest(first, block_start), F.least(last, block_start + width - 1))
+    end = clock.shift("window_start", shape.length).alias("window_end")
+    windows = (
+        skew.portion(panes, events.count(), "ip", "_block")
+        .withColumn("_n", F.explode(in_block))
+        .withColumn("window_start", F.timestamp_micros(F.col("_n") * clock.micros(shape.slide)))
+        .groupBy("ip", "_block", "window_start")
+        .agg(
+            *(F.sum(name).alias(name) for name in TALLIES),
+            F.count_distinct("category_id").alias("categories"),
+            *extras,
+        )
+    )
+    return windows.select("ip", "window_start", end, *windows.columns[3:])
+
+
 def accumulate_windows(events: DataFrame, shape: WindowShape = DEFAULTS.window) -> DataFrame:
     """The accumulator of each address and sliding window, for a table or a stream."""
     if events.isStreaming or shape.length <= 2 * shape.slide:

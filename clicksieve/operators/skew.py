@@ -20,7 +20,13 @@ TASK_ROWS = 1_000_000
 
 
 def join_back(
-    rows: DataFrame, facts: DataFrame, keys: Sequence[str], weight: str, how: str = "inner"
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    weight: str,
+    how: str = "inner",
+    *,
+    few_facts: bool = False,
 ) -> DataFrame:
     """Join `rows` with `facts` that were aggregated from them, salting the hot keys.
 
@@ -29,6 +35,7 @@ def join_back(
     the load; the result is that of a plain `inner`, `left`, `left_semi` or `left_anti` join.
 
     `facts` must have one row per key. It is read twice, so materialize it if it is costly.
+    With `few_facts` a task keeps its share of them in memory, and `rows` pass by unsorted.
     """
     copies = f"least(ceil(greatest(`{weight}`, 1) / {HOT_KEY_ROWS}), {MAX_SPREAD})"
     # The limit is what bounds the broadcast. A key beyond it joins its first copy, unsalted.
@@ -43,6 +50,8 @@ def join_back(
         "* EXCEPT (_copies)", "coalesce(spark_partition_id() % _copies, 0) AS _salt"
     )
     salted_facts = facts.selectExpr("*", f"explode(sequence(0, {copies} - 1)) AS _salt")
+    if few_facts:
+        salted_facts = salted_facts.hint("shuffle_hash")
     return salted_rows.join(salted_facts, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +23,9 @@ TUNING = {
     "spark.sql.files.openCostInBytes": "512k",
 }
 
+# Writer options for a table that has a row for every event.
+COMPACT = {"compression": "zstd", "parquet.block.size": str(32 * 2**20)}
+
 
 def build_session(name: str, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. Master, memory and parallelism come from `spark-submit`.
@@ -64,9 +67,22 @@ def write_parquet(
         rows.write.options(**(options or {})).parquet(path, partitionBy=list(partition_by))
 
 
-def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def unsorted_writes(spark: SparkSession, folders: int) -> AbstractContextManager[None]:
+    """While the block runs, a task writes to up to that many partition `folders` side by side.
+
+    By default it first sorts all its rows by folder. An open file holds one row group in memory.
+    """
+    return default_conf(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(folders + 1)})
+
+
+def save_table(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Write `rows` to a new Parquet table, and return that table."""
-    write_parquet(rows, path, partition_by)
+    write_parquet(rows, path, partition_by, options)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

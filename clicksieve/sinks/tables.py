@@ -22,7 +22,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from clicksieve.folders import Folder
 from clicksieve.operators.skew import latest_rows
-from clicksieve.session import save_table, write_parquet
+from clicksieve.session import COMPACT, save_table, unsorted_writes, write_parquet
 
 # No stream has this many batches.
 FIRST_JOB_COMMIT = 10**12
@@ -187,7 +187,8 @@ def save_split(rows: DataFrame, path: str, **tables: Column) -> dict[str, DataFr
     The tables are the subfolders `table=<name>` of a new folder, and are returned by name.
     """
     choice = F.coalesce(*(F.when(condition, name) for name, condition in tables.items()))
-    written = save_table(rows.withColumn("table", choice), path, partition_by=["table"])
+    with unsorted_writes(rows.sparkSession, len(tables)):
+        written = save_table(rows.withColumn("table", choice), path, ["table"], COMPACT)
     return {name: written.where(F.col("table") == name).drop("table") for name in tables}
 
 

@@ -6,8 +6,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from clicksieve import jobs
 from clicksieve.functions import rules
 from clicksieve.operators import blocking, counts, skew, sweeps
 from clicksieve.session import default_conf
@@ -34,6 +36,20 @@ def one_row_per_task(monkeypatch):
     monkeypatch.setattr(skew, "TASK_ROWS", 1, raising=False)
 
 
+@pytest.fixture
+def open_files(spark, monkeypatch) -> list[int]:
+    """For each partitioned write, at how many open files a task resorts to sorting its rows."""
+    limits, parquet = [], DataFrameWriter.parquet
+
+    def noting(writer, path, **options):
+        if options.get("partitionBy"):
+            limits.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        parquet(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return limits
+
+
 def fixed_task_counts(plan: str) -> set[int]:
     """The sizes of those shuffles in a plan that adaptive execution leaves as they are."""
     return set(map(int, re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan)))
@@ -65,3 +81,18 @@ def test_covering_takes_tasks_for_every_grid_and_every_piece(spark, events, monk
     assert sizes == [3 * 400 + 12] and fixed_task_counts("".join(plans)) == {3}
     arrivals = rows_of(events, "ip", "received_at")
     assert covered.count() == sum(ip == "A" and time < 3600 for ip, time in arrivals)
+
+
+@pytest.mark.parametrize("minutes", SHAPES)
+def test_counting_by_panes_gives_the_same_windows(events, minutes):
+    shape = WindowShape.of_minutes(*minutes)
+    expected = rows_of(counts.count_windows(events, shape))
+    assert rows_of(counts.count_windows_by_panes(events, shape)) == expected
+
+
+def test_traffic_is_split_without_sorting_the_events(spark, events, tmp_path, open_files):
+    as_if_large = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with default_conf(spark, as_if_large), written_plans() as plans:
+        tables = jobs.split_traffic(events, str(tmp_path / "traffic"))
+    assert "Sort" not in "".join(plans) and min(open_files) > len(tables)
+    assert sum(table.count() for table in tables.values()) == 400
