@@ -10,9 +10,16 @@ from pyspark.sql import functions as F
 from clicksieve.functions import clock, rules
 from clicksieve.functions.addresses import canonical, ipv4_subnet
 from clicksieve.operators import skew
-from clicksieve.operators.counts import TALLIES, aggregate_windows, counts, tallies
+from clicksieve.operators.counts import (
+    TALLIES,
+    aggregate_windows,
+    count_windows_by_panes,
+    counts,
+    tallies,
+)
 from clicksieve.operators.events import is_click
 from clicksieve.operators.ordered import own_and_next_slice
+from clicksieve.operators.screening import possible_matches
 from clicksieve.session import materialize
 from clicksieve.settings import DEFAULTS, DetectorSettings, RuleLimits, WindowShape
 
@@ -192,23 +199,28 @@ def flagged_but_human(
     That is: no more clicks than views, and four fifths of the clicks are `considered_clicks`,
     which come between one second and the idle gap after a view of their category.
     """
-    # An event lies in the first slide of just one of its windows, so these add up to all views.
-    in_first_slide = F.col("unix_time") < clock.shift("window.start", settings.window.slide)
-    often_flagged = (
-        events.withColumn("window", clock.sliding_window("unix_time", settings.window))
-        .groupBy("ip", "window")
-        .agg(*counts(), F.count_if(in_first_slide & ~is_click()).alias("own_views"))
+    # An event lies in the first slide of just one of its windows, so these add up to all events.
+    in_first_slide = F.col("unix_time") < clock.shift("window_start", settings.window.slide)
+    own = (
+        F.sum(F.when(in_first_slide, F.col(name))).alias(f"own_{name}")
+        for name in ("clicks", "views")
+    )
+    often_flagged = materialize(
+        count_windows_by_panes(events, settings.window, *own)
         .groupBy("ip")
         .agg(
             F.count_if(rules.flagged(settings.limits)).alias("flagged_windows"),
             F.sum("own_views").alias("views"),
+            F.sum("own_clicks").alias("clicks"),
         )
-        .where(F.col("flagged_windows") >= min_flags)
+        .where((F.col("flagged_windows") >= min_flags) & F.expr("clicks BETWEEN 1 AND views")),
+        "often-flagged",
     )
+    # Matching clicks to views is the costly test, so it comes after those that counts can settle.
+    leads = click_leads(possible_matches(events, often_flagged.select("ip")), settings.idle_gap)
     considered = F.expr("clicks - unmatched_clicks - instant_clicks").alias("considered_clicks")
-    clicks = click_leads(events, settings.idle_gap).select("ip", "clicks", considered)
-    human = "clicks <= views AND 5 * considered_clicks >= 4 * clicks"
-    return often_flagged.join(clicks, "ip").where(human)
+    judged = often_flagged.join(leads.select("ip", considered), "ip")
+    return judged.where("5 * considered_clicks >= 4 * clicks")
 
 
 def click_spikes(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clicksieve import jobs
 from clicksieve.functions import rules
-from clicksieve.operators import blocking, counts, skew, sweeps
+from clicksieve.operators import behaviour, blocking, counts, screening, skew, sweeps
 from clicksieve.session import default_conf
 from clicksieve.settings import RuleLimits, WindowShape
 from tests.comparison import plan_of, written_plans
@@ -96,3 +97,20 @@ def test_traffic_is_split_without_sorting_the_events(spark, events, tmp_path, op
         tables = jobs.split_traffic(events, str(tmp_path / "traffic"))
     assert "Sort" not in "".join(plans) and min(open_files) > len(tables)
     assert sum(table.count() for table in tables.values()) == 400
+
+
+@pytest.mark.parametrize(("words", "most"), [(1, 5000), (2**18, 510)])
+def test_screening_loses_no_wanted_row_however_full_its_filter(spark, monkeypatch, words, most):
+    monkeypatch.setattr(screening, "FILTER_WORDS", words)
+    wanted = spark.range(0, 5000, 10)
+    passed = rows_of(screening.possible_matches(spark.range(5000), wanted))
+    assert set(rows_of(wanted)) <= set(passed) and len(set(passed)) == len(passed) <= most
+
+
+def test_clicks_are_matched_to_views_only_for_addresses_that_can_be_allowed(spark):
+    gateway = [*(event(0, "gateway", n, "view") for n in range(6)), event(5, "gateway")]
+    others = [event(0, "bot"), event(0, "person", kind="view"), event(5, "person")]
+    rows = frame(spark, gateway + others, "ad_events")
+    with patch.object(behaviour, "click_leads", wraps=behaviour.click_leads) as matching:
+        assert rows_of(behaviour.flagged_but_human(rows, min_flags=2)) == [("gateway", 2, 6, 1, 1)]
+    assert rows_of(matching.call_args.args[0], "ip") == [("gateway",)] * 7
