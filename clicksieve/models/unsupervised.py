@@ -113,11 +113,13 @@ def path_surprise(events: DataFrame, gap: timedelta = DEFAULTS.idle_gap) -> Data
     chain with add-one smoothing. It counts addresses and not moves, so that a bot cannot make its
     own path look normal by walking it often.
     """
-    records = events.select("ip", "unix_time", "record_id", "category_id").distinct()
+    record = ["unix_time", "record_id", "category_id"]
+    # Copies of a record follow each other, so they are dropped without a shuffle of their own.
+    is_copy = F.col("previous") == F.struct(*record)
     step = ["origin", "category_id"]
     moves = materialize(
-        with_previous(records, ["ip"], ["unix_time", "record_id"])
-        .where(F.col("unix_time") <= shift("previous.unix_time", gap))
+        with_previous(events.select("ip", *record), ["ip"], record)
+        .where(~is_copy & (F.col("unix_time") <= shift("previous.unix_time", gap)))
         .groupBy("ip", F.col("previous.category_id").alias("origin"), "category_id")
         .agg(F.count("*").alias("moves")),
         "moves",

@@ -6,13 +6,16 @@ pieces, work on the pieces in parallel, and pass only one summary row per piece
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clicksieve.functions.clock import MINUTE, floor_div, micros
-from clicksieve.session import materialize
+from clicksieve.operators import skew
+from clicksieve.session import COMPACT, materialize
 
 # Width of the pieces of a time line. A key has at most 720 of them per day.
 SLICE_MICROS = micros(2 * MINUTE)
@@ -65,24 +68,59 @@ def with_running_max(
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add `previous`: a struct of the preceding row of the same key, null for the key's first.
 
-    `order` must be unique within a key. Pieces are ranges of about equal size, so this also
-    suits rows that cannot be aggregated and that crowd into a single instant.
+    Rows of a key that tie in `order` must be copies, and follow each other. Pieces are ranges of
+    about equal size, so this also suits rows that cannot be aggregated and that crowd into a
+    single instant. Rows are shuffled and sorted once.
     """
-    row = F.struct(*order, *(name for name in rows.columns if name not in (*keys, *order)))
-    piece = [*keys, "_range"]
-    # Range boundaries come from a sample, so they must be fixed before they are used twice.
-    ranged = materialize(
-        rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()),
-        "ranges",
-    )
-    # Each range hands its last row to the next. Boundaries are rows, so none between is empty.
-    handed_over = (
-        ranged.groupBy("_range")
-        .agg(F.max(F.struct(*keys, row.alias("_last"))).alias("_end"))
-        .select((F.col("_range") + 1).alias("_range"), "_end.*")
+    tasks = skew.tasks_for(rows.sparkSession, rows.count())
+    # The partition id lets even exact copies of a row fall into several ranges.
+    ranged = (
+        rows.withColumn("_source", F.spark_partition_id())
+        .repartitionByRange(tasks, *keys, *order, "_source")
+        .sortWithinPartitions(*keys, *order)
+        .select(F.struct(*rows.columns).alias("row"), F.spark_partition_id().alias("range"))
     )
-    return (
-        ranged.withColumn("_in_range", F.lag(row).over(Window.partitionBy(*piece).orderBy(*order)))
-        .join(handed_over, piece, "left")
-        .select(*rows.columns, F.coalesce("_in_range", "_last").alias("previous"))
+    whole_row = rows.schema.toNullable()
+    schema = StructType().add("row", whole_row).add("before", whole_row).add("seam", "integer")
+    # Range boundaries come from a sample, so they must be fixed before they are used twice.
+    pairs = materialize(ranged.mapInArrow(_pair_neighbours, schema), "neighbours", COMPACT)
+    # Boundaries are rows, so no range between two others is empty.
+    across_seams = (
+        pairs.where("seam IS NOT NULL")
+        .groupBy("seam")
+        .agg(F.max("row").alias("row"), F.max("before").alias("before"))
+        .where(F.col("row").isNotNull())
     )
+
+    def fields(side: str, names: Sequence[str]) -> Column:
+        return F.struct(*(F.col(side)[name].alias(name) for name in names))
+
+    told = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
+    same_key = F.col("before").isNotNull() & (fields("before", keys) == fields("row", keys))
+    previous = F.when(same_key, fields("before", told)).alias("previous")
+    return pairs.where("seam IS NULL").unionByName(across_seams).select("row.*", previous)
+
+
+def _pair_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each `row` of one sorted range, with the one `before` it.
+
+    The pairs at the two ends lack one half. They have the number of their `seam`, which the
+    neighbouring range gives to the other half.
+    """
+
+    def pairs(row: pa.Array, before: pa.Array, seam: int | None = None) -> pa.RecordBatch:
+        seams = pa.repeat(pa.scalar(seam, pa.int32()), len(row))
+        return pa.record_batch({"row": row, "before": before, "seam": seams})
+
+    last = None
+    for batch in filter(len, batches):
+        rows, number = batch["row"], batch["range"][0].as_py()
+        if last is None:
+            yield pairs(rows[:1], pa.nulls(1, rows.type), number)
+        else:
+            rows = pa.concat_arrays([last, rows])
+        if len(rows) > 1:
+            yield pairs(rows[1:], rows[:-1])
+        last = rows[-1:]
+    if last is not None:
+        yield pairs(pa.nulls(1, last.type), last, number + 1)

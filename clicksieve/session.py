@@ -86,9 +86,11 @@ def save_table(
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(
+    rows: DataFrame, purpose: str, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Compute `rows` once into a scratch table. This cuts lineage and outlives any executor."""
-    return save_table(rows, scratch_folder(rows.sparkSession, purpose).path)
+    return save_table(rows, scratch_folder(rows.sparkSession, purpose).path, options=options)
 
 
 @contextmanager

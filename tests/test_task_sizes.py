@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from clicksieve import jobs
 from clicksieve.functions import rules
-from clicksieve.operators import behaviour, blocking, counts, screening, skew, sweeps
+from clicksieve.models.unsupervised import path_surprise
+from clicksieve.operators import behaviour, blocking, counts, ordered, screening, skew, sweeps
 from clicksieve.session import default_conf
 from clicksieve.settings import RuleLimits, WindowShape
 from tests.comparison import plan_of, written_plans
@@ -114,3 +115,19 @@ def test_clicks_are_matched_to_views_only_for_addresses_that_can_be_allowed(spar
     with patch.object(behaviour, "click_leads", wraps=behaviour.click_leads) as matching:
         assert rows_of(behaviour.flagged_but_human(rows, min_flags=2)) == [("gateway", 2, 6, 1, 1)]
     assert rows_of(matching.call_args.args[0], "ip") == [("gateway",)] * 7
+
+
+def test_records_are_shuffled_once_to_find_their_moves_and_copies_add_none(events):
+    with written_plans() as plans:
+        doubled = rows_of(path_surprise(events.union(events)))
+    whole_shuffles = r"(?:Exchange \w+\(|Aggregate\(keys?=\[|Window \[)[^\n\]]*record_id"
+    assert len(re.findall(whole_shuffles, "".join(plans))) == 1
+    assert doubled == [pytest.approx(row) for row in rows_of(path_surprise(events))]
+
+
+def test_copies_follow_each_other_across_ranges_and_arrow_batches(spark):
+    rows = spark.range(400, numPartitions=8).selectExpr("string(null) AS key", "id div 399 AS at")
+    with default_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        linked = ordered.with_previous(rows, ["key"], ["at"])
+    found = rows_of(linked.selectExpr("at", "previous.at AS before", "previous IS NULL AS first"))
+    assert found == [(0, None, True), *[(0, 0, False)] * 398, (1, 0, False)]
