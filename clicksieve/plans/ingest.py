@@ -10,7 +10,7 @@ from clicksieve.operators import wire
 from clicksieve.operators.counts import TALLIES
 from clicksieve.operators.events import EVENT_FIELDS, with_counters
 from clicksieve.plans import sql
-from clicksieve.session import materialize, scratch_folder
+from clicksieve.session import COMPACT, materialize, scratch_folder
 from clicksieve.sources import logs
 from clicksieve.sources.replay import Replay
 from clicksieve.sources.tables import read_events, read_table, stream_table
@@ -204,11 +204,11 @@ def wire_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The export can be replayed into a detector, for instance to try new limits on old traffic. The
     wire format has whole seconds, so fractions are cut off. `wire.encode_event` also writes the
-    string and envelope forms.
+    string and envelope forms. The files are gzipped, since every line repeats the same keys.
     """
     lines = read_events(spark, data_dir).select("record_id", wire.encode_event().alias("value"))
-    lines = materialize(lines, "encoded")
-    lines.select("value").write.text(scratch_folder(spark, "export").path)
+    lines = materialize(lines, "encoded", COMPACT)
+    logs.write_lines(lines, scratch_folder(spark, "export").path)
     fields = ", ".join(f"{name} {kind}" for name, kind in wire.WIRE_TYPES.items())
     parsed = lines.select("*", F.inline(F.array(F.from_json("value", fields))))
     return parsed.withColumnRenamed("unix_time", "epoch_seconds")

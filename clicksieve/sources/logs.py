@@ -18,6 +18,13 @@ from pyspark.sql import functions as F
 from clicksieve.folders import Folder, open_in_task
 from clicksieve.sources.watching import ANY_AGE, watcher
 
+# A gzip file is read by a single task, so none may be long.
+_EXPORT_OPTIONS = {
+    "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
+    "maxRecordsPerFile": "1000000",
+}
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all files, each as a `value`. Large files are split among tasks."""
@@ -32,6 +39,14 @@ def watch_lines(
     return _with_origin(watcher(spark, max_age).options(**options).text(folder))
 
 
+def write_lines(lines: DataFrame, folder: str) -> None:
+    """Write each `value` as a line of the gzip files in a new folder.
+
+    `read_lines` and `watch_lines` take these as they are. `streaming.follow` needs them unpacked.
+    """
+    lines.select("value").write.options(**_EXPORT_OPTIONS).text(folder)
+
+
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file, with all of its `content` and a `file_id`."""
     return _as_files(spark.read.text(folder, wholetext=True))

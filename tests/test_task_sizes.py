@@ -11,13 +11,16 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from clicksieve import jobs
+from clicksieve.folders import Folder
 from clicksieve.functions import rules
 from clicksieve.models.unsupervised import path_surprise
 from clicksieve.operators import behaviour, blocking, counts, ordered, screening, skew, sweeps
+from clicksieve.plans import ingest
 from clicksieve.session import default_conf
 from clicksieve.settings import RuleLimits, WindowShape
+from clicksieve.sources import logs
 from tests.comparison import plan_of, written_plans
-from tests.made_up import event, frame, request, rows_of
+from tests.made_up import event, frame, request, rows_of, write_tables
 
 LIMITS = RuleLimits(event_rate=4, click_view_rate=1, categories_rate=3)
 SHAPES = [(1, 1), (7, 2), (10, 5), (11, 7)]
@@ -131,3 +134,12 @@ def test_copies_follow_each_other_across_ranges_and_arrow_batches(spark):
         linked = ordered.with_previous(rows, ["key"], ["at"])
     found = rows_of(linked.selectExpr("at", "previous.at AS before", "previous IS NULL AS first"))
     assert found == [(0, None, True), *[(0, 0, False)] * 398, (1, 0, False)]
+
+
+def test_the_export_is_a_fraction_of_its_text_and_reads_back_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "scratch_folder", lambda *_: Folder(spark, f"{tmp_path}/export"))
+    data_dir = write_tables(tmp_path, {"ad_events": [event(n, f"ü{n}") for n in range(1000)]})
+    lines = rows_of(ingest.wire_encode(spark, data_dir), "value")
+    assert rows_of(logs.read_lines(spark, f"{tmp_path}/export"), "value") == lines
+    stored = sum(file.stat().st_size for file in (tmp_path / "export").iterdir())
+    assert len(lines) == 1000 and stored < sum(len(line) for (line,) in lines) / 4
