@@ -21,6 +21,8 @@ TUNING = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
     # An event compresses to a few bytes, so even a file of a few megabytes is worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
+    # Spark looks up the files of a batch in one task each, up to 10,000, and all report back.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 # Writer options for a table that has a row for every event.

@@ -19,8 +19,9 @@ from clicksieve.plans import ingest
 from clicksieve.session import default_conf
 from clicksieve.settings import RuleLimits, WindowShape
 from clicksieve.sources import logs
+from clicksieve.streaming.loading import ArrayFolderLoader
 from tests.comparison import plan_of, written_plans
-from tests.made_up import event, frame, request, rows_of, write_tables
+from tests.made_up import event, event_json, frame, request, rows_of, write_tables
 
 LIMITS = RuleLimits(event_rate=4, click_view_rate=1, categories_rate=3)
 SHAPES = [(1, 1), (7, 2), (10, 5), (11, 7)]
@@ -55,6 +56,14 @@ def open_files(spark, monkeypatch) -> list[int]:
     return limits
 
 
+def most_tasks(spark, query) -> int:
+    """The greatest number of tasks in any stage that a streaming query has run."""
+    tracker = spark.sparkContext.statusTracker()
+    ran = (tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(query.runId))
+    stages = (tracker.getStageInfo(stage) for job in ran for stage in job.stageIds)
+    return max(stage.numTasks for stage in stages if stage)
+
+
 def fixed_task_counts(plan: str) -> set[int]:
     """The sizes of those shuffles in a plan that adaptive execution leaves as they are."""
     return set(map(int, re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan)))
@@ -143,3 +152,13 @@ def test_the_export_is_a_fraction_of_its_text_and_reads_back_whole(spark, tmp_pa
     assert rows_of(logs.read_lines(spark, f"{tmp_path}/export"), "value") == lines
     stored = sum(file.stat().st_size for file in (tmp_path / "export").iterdir())
     assert len(lines) == 1000 and stored < sum(len(line) for (line,) in lines) / 4
+
+
+def test_small_arriving_files_do_not_get_a_task_each(spark, tmp_path):
+    (tmp_path / "drop").mkdir()
+    for number in range(300):
+        (tmp_path / "drop" / f"{number}.json").write_text(f"[{event_json(number)}]")
+    loader = ArrayFolderLoader(spark, f"{tmp_path}/tables", f"{tmp_path}/checkpoint")
+    (query,) = loader.run(logs.watch_files(spark, f"{tmp_path}/drop"))
+    assert most_tasks(spark, query) < 300
+    assert loader.events.read().count() == 300
