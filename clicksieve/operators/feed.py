@@ -10,9 +10,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksieve.functions import clock, rules
-from clicksieve.operators.counts import COUNTS, TALLIES, aggregate_windows, counts, tallies
+from clicksieve.operators.counts import (
+    COUNTS,
+    TALLIES,
+    aggregate_windows,
+    count_windows_by_panes,
+    tallies,
+)
 from clicksieve.operators.events import EVENT_FIELDS, delay_micros, is_click, is_complete
-from clicksieve.operators.skew import join_back
+from clicksieve.operators.screening import possible_matches
+from clicksieve.operators.skew import join_back, portion
 from clicksieve.session import materialize
 from clicksieve.settings import DEFAULTS, DetectorSettings, RuleLimits, WindowShape
 
@@ -94,15 +101,29 @@ def verdicts_changed_by_copies(
     The counts take each `record_id` once, and `copies` is how many more rows the detectors count.
     `error` is `false_flag` if those get the window flagged, and `missed_flag` if they clear it.
     """
-    windows = aggregate_windows(
-        events.groupBy("record_id", *EVENT_FIELDS).count(),
+    # Bare ids are cheap to shuffle. Whole records are compared only where the id may be repeated.
+    several = F.col("count") > 1
+    ids = portion(events.select("record_id"), events.count(), "record_id")
+    repeated = ids.groupBy("record_id").count().where(several).select("record_id")
+    records = possible_matches(events, repeated).groupBy("record_id", *EVENT_FIELDS).count()
+    surplus = aggregate_windows(
+        records.where(several),
         shape,
-        *counts(),
-        F.sum("count").alias("seen_events"),
-        F.sum(F.when(is_click(), F.col("count")).otherwise(0)).alias("seen_clicks"),
+        F.sum(F.col("count") - 1).alias("copies"),
+        F.sum(F.when(is_click(), F.col("count") - 1).otherwise(0)).alias("copied_clicks"),
     )
-    copies = (F.col("seen_events") - F.col("events")).alias("copies")
-    return _misjudged(windows.withColumn("seen_categories", F.col("categories")), limits, copies)
+    once = {
+        "events": F.expr("events - copies"),
+        "clicks": F.expr("clicks - copied_clicks"),
+        "views": F.expr("views - (copies - copied_clicks)"),
+    }
+    windows = (
+        count_windows_by_panes(events, shape)
+        .join(surplus.drop("window_end"), ["ip", "window_start"])
+        .withColumns({f"seen_{name}": F.col(name) for name in COUNTS})
+        .withColumns(once)
+    )
+    return _misjudged(windows, limits, F.col("copies"))
 
 
 def verdicts_changed_by_delay(

@@ -14,7 +14,7 @@ from clicksieve import jobs
 from clicksieve.folders import Folder
 from clicksieve.functions import rules
 from clicksieve.models.unsupervised import path_surprise
-from clicksieve.operators import behaviour, blocking, counts, ordered, screening, skew, sweeps
+from clicksieve.operators import behaviour, blocking, counts, feed, ordered, screening, skew, sweeps
 from clicksieve.plans import ingest
 from clicksieve.session import default_conf
 from clicksieve.settings import RuleLimits, WindowShape
@@ -162,3 +162,15 @@ def test_small_arriving_files_do_not_get_a_task_each(spark, tmp_path):
     (query,) = loader.run(logs.watch_files(spark, f"{tmp_path}/drop"))
     assert most_tasks(spark, query) < 300
     assert loader.events.read().count() == 300
+
+
+def test_only_redelivered_records_are_placed_in_windows_one_by_one(spark):
+    click, view = event(0), event(0, "B", kind="view")
+    rows = [*[click] * 4, event(1, kind="view"), view, view, *(event(1, "B") for _ in range(4))]
+    shape = WindowShape.of_minutes(10, 10)
+    with patch.object(feed, "aggregate_windows", wraps=feed.aggregate_windows) as placing:
+        assert rows_of(feed.verdicts_changed_by_copies(frame(spark, rows, "ad_events"), shape)) == [
+            ("A", 0, 2, 1, 1, 1, 3, "false_flag"),
+            ("B", 0, 5, 4, 1, 1, 1, "missed_flag"),
+        ]
+    assert rows_of(placing.call_args.args[0], "record_id") == [click[:1], view[:1]]
