@@ -8,12 +8,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 
 from clicksieve.functions.clock import DAY, spans_since_epoch
-from clicksieve.session import scratch_folder, write_parquet
+from clicksieve.session import scratch_folder, unsorted_writes, write_parquet
 from clicksieve.sources.watching import watcher
 
 # With short row groups, several tasks can share even a delivery that is a single file.
 _SHORT_ROW_GROUPS = {"parquet.block.row.count.limit": "30000"}
 
+# A task keeps a file open for each delivery. It sorts its rows only if it meets more than these.
+_OPEN_DELIVERIES = 64
+
 
 class Replay:
     """Splits rows into deliveries in one pass and moves these into a watched folder in turn.
@@ -32,7 +35,8 @@ class Replay:
         self._waiting, self._inbox = folder / "waiting", folder / "delivered" / name
         (self._inbox / "start").create()
         numbered = rows.withColumn("delivery", delivery)
-        write_parquet(numbered, self._waiting.path, ["delivery"], _SHORT_ROW_GROUPS)
+        with unsorted_writes(self._spark, _OPEN_DELIVERIES):
+            write_parquet(numbered, self._waiting.path, ["delivery"], _SHORT_ROW_GROUPS)
 
     @classmethod
     def daily(cls, rows: DataFrame, time: str, name: str = "inbox") -> Replay:

@@ -15,13 +15,13 @@ from clicksieve.folders import Folder
 from clicksieve.functions import rules
 from clicksieve.models.unsupervised import path_surprise
 from clicksieve.operators import behaviour, blocking, counts, feed, ordered, screening, skew, sweeps
-from clicksieve.plans import ingest
+from clicksieve.plans import ingest, streams
 from clicksieve.session import default_conf
 from clicksieve.settings import RuleLimits, WindowShape
 from clicksieve.sources import logs
 from clicksieve.streaming.loading import ArrayFolderLoader
 from tests.comparison import plan_of, written_plans
-from tests.made_up import event, event_json, frame, request, rows_of, write_tables
+from tests.made_up import MIDNIGHT, event, event_json, frame, request, rows_of, write_tables
 
 LIMITS = RuleLimits(event_rate=4, click_view_rate=1, categories_rate=3)
 SHAPES = [(1, 1), (7, 2), (10, 5), (11, 7)]
@@ -174,3 +174,15 @@ def test_only_redelivered_records_are_placed_in_windows_one_by_one(spark):
             ("B", 0, 5, 4, 1, 1, 1, "missed_flag"),
         ]
     assert rows_of(placing.call_args.args[0], "record_id") == [click[:1], view[:1]]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        streams.stream_blocklist_changes,
+    ],
+)
+def test_a_replay_deals_out_deliveries_without_sorting_them(spark, tmp_path, open_files, query):
+    data_dir = write_tables(tmp_path, {"ad_events": [event(0), event(MIDNIGHT)]})
+    query(spark, data_dir)
+    assert min(open_files) > 2
