@@ -184,6 +184,7 @@ def test_only_redelivered_records_are_placed_in_windows_one_by_one(spark):
         streams.stream_heavy_ips,
         streams.stream_late_events,
         streams.stream_live_suspects,
+        streams.stream_drop_redeliveries,
     ],
 )
 def test_a_replay_deals_out_deliveries_without_sorting_them(spark, tmp_path, open_files, query):
