@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from clicksieve.functions.clock import bucket_start
 from clicksieve.operators.events import is_click
+from clicksieve.operators.screening import with_possible_match
 from clicksieve.operators.skew import join_back
-from clicksieve.session import materialize
+from clicksieve.session import COMPACT, materialize
 from clicksieve.settings import DEFAULTS
 
 Side = tuple[Sequence[str], int]
@@ -87,22 +88,36 @@ def bipartite_core(edges: DataFrame, *sides: Side) -> DataFrame:
     are peeled off until there are none, and each pass reads only the edges that are left. Within
     a pass every task goes on peeling for as long as its own edges tell it to, so that a cascade
     does not cost a pass per step. Edges that agree in the first column given share a task.
+
+    Only the edges of *frail* nodes, which have less than twice their least degree, are shuffled
+    to be peeled. The others stay where they are until a node of theirs has become frail.
     """
     node_columns = [node for node, _ in sides]
+    spares = [f"_spare_{index}" for index in range(len(sides))]
     peel = partial(_peel_in_chunks, nodes=node_columns, columns=edges.columns)
-    remaining = edges.count()
-    while remaining:
-        rated = edges
-        for index, (node, least) in enumerate(sides):
-            spare = f"_spare_{index}"
-            nodes = edges.groupBy(*node).agg((F.count("*") - least).alias(spare))
-            rated = join_back(rated, nodes, node, spare)
-        gathered = rated.hint("rebalance", node_columns[0][0])
-        edges = materialize(gathered.mapInArrow(peel, edges.schema), "core")
-        before, remaining = remaining, edges.count()
-        if remaining == before:
-            break
-    return edges
+    stacked = partial(reduce, lambda one, other: one.unionByName(other, allowMissingColumns=True))
+    edges = edges.dropna(subset=[name for node in node_columns for name in node])
+    while True:
+        degrees = (
+            edges.groupBy(*node).agg((F.count("*") - least).alias(spare))
+            for (node, least), spare in zip(sides, spares)
+        )
+        nodes = materialize(stacked(degrees), "degrees")
+        if nodes.where(F.coalesce(*spares) < 0).isEmpty():
+            return edges
+
+        marked = edges.withColumn("_at_risk", F.lit(False))
+        for (node, least), spare in zip(sides, spares):
+            frail = nodes.where(F.col(spare) < least).select(*node)
+            marked = with_possible_match(marked, frail, "_frail").select(
+                *edges.columns, F.expr("_at_risk OR _frail AS _at_risk")
+            )
+        rated = marked.where("_at_risk").drop("_at_risk")
+        for node, spare in zip(node_columns, spares):
+            rated = join_back(rated, nodes.select(*node, spare).dropna(), node, spare)
+        peeled = rated.hint("rebalance", node_columns[0][0]).mapInArrow(peel, edges.schema)
+        safe = marked.where("NOT _at_risk").drop("_at_risk")
+        edges = materialize(safe.union(peeled), "core", COMPACT)
 
 
 def _peel_in_chunks(

@@ -14,7 +14,17 @@ from clicksieve import jobs
 from clicksieve.folders import Folder
 from clicksieve.functions import rules
 from clicksieve.models.unsupervised import path_surprise
-from clicksieve.operators import behaviour, blocking, counts, feed, ordered, screening, skew, sweeps
+from clicksieve.operators import (
+    behaviour,
+    blocking,
+    counts,
+    feed,
+    graphs,
+    ordered,
+    screening,
+    skew,
+    sweeps,
+)
 from clicksieve.plans import ingest, streams
 from clicksieve.session import default_conf
 from clicksieve.settings import RuleLimits, WindowShape
@@ -191,3 +201,14 @@ def test_a_replay_deals_out_deliveries_without_sorting_them(spark, tmp_path, ope
     data_dir = write_tables(tmp_path, {"ad_events": [event(0), event(MIDNIGHT)]})
     query(spark, data_dir)
     assert min(open_files) > 2
+
+
+def test_peeling_does_not_shuffle_the_edges_between_sturdy_nodes(spark):
+    core = [(a, b) for a in range(20) for b in range(20)]
+    # This node is sturdy at first, and frail once its leaves are gone.
+    fan = [(99, 0), *((99, b) for b in range(100, 110))]
+    edges = frame(spark, core + fan, "a int, b int")
+    with patch.object(graphs, "join_back", wraps=graphs.join_back) as joins:
+        assert rows_of(graphs.bipartite_core(edges, (["a"], 2), (["b"], 2))) == core
+    shuffled = {edge for call in joins.call_args_list for edge in rows_of(call.args[0], "a", "b")}
+    assert shuffled == set(fan)
