@@ -102,7 +102,7 @@ class StreamJob(ABC):
     def run(self, *streams: DataFrame, every: timedelta | None = None) -> list[StreamingQuery]:
         """`start` the job, wait for its end and raise its failure."""
         # A query copies the settings when it starts, but its file sources go on asking the session.
-        with default_conf(self.spark, TUNING):
+        with default_conf(self.spark, TUNING | self.conf()):
             queries = self.start(*streams, every=every)
             await_all(queries)
         return queries

@@ -19,6 +19,11 @@ class ClosedVisits(AppendingJob):
     name = "closed-visits"
     schema = f"ip string, first_time timestamp, last_time timestamp, {ACCUMULATOR}"
 
+    def conf(self) -> dict[str, str]:
+        # A task sorts all events that it reads, twice, to merge them into visits. Stored events
+        # take a few bytes each, so those of a default split would spill both times.
+        return {"spark.sql.files.maxPartitionBytes": "8m"}
+
     def plan(self, rows: DataFrame) -> DataFrame:
         return visits(self.watermarked(rows), self.settings.idle_gap)
 

@@ -30,8 +30,9 @@ from clicksieve.session import default_conf
 from clicksieve.settings import RuleLimits, WindowShape
 from clicksieve.sources import logs
 from clicksieve.streaming.loading import ArrayFolderLoader
+from clicksieve.streaming.monitors import ClosedVisits
 from tests.comparison import plan_of, written_plans
-from tests.made_up import MIDNIGHT, event, event_json, frame, request, rows_of, write_tables
+from tests.made_up import MIDNIGHT, Inbox, event, event_json, frame, request, rows_of, write_tables
 
 LIMITS = RuleLimits(event_rate=4, click_view_rate=1, categories_rate=3)
 SHAPES = [(1, 1), (7, 2), (10, 5), (11, 7)]
@@ -212,3 +213,11 @@ def test_peeling_does_not_shuffle_the_edges_between_sturdy_nodes(spark):
         assert rows_of(graphs.bipartite_core(edges, (["a"], 2), (["b"], 2))) == core
     shuffled = {edge for call in joins.call_args_list for edge in rows_of(call.args[0], "a", "b")}
     assert shuffled == set(fan)
+
+
+def test_visits_are_merged_from_short_splits_and_the_session_is_left_as_it_was(spark, tmp_path):
+    setting, in_force = "spark.sql.files.maxPartitionBytes", set()
+    job = ClosedVisits(spark, f"{tmp_path}/visits", f"{tmp_path}/checkpoint")
+    job.write = lambda *_: in_force.add(spark.conf.get(setting))
+    job.run(Inbox(spark, tmp_path, "ad_events").deliver(event(0), event(MIDNIGHT)))
+    assert in_force == {"8m"} and spark.conf.get(setting, None) is None
