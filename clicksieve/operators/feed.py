@@ -81,11 +81,13 @@ def hourly_quality(rows: DataFrame, allowed_delay: timedelta = DEFAULTS.allowed_
         "delayed": delay_micros() > clock.micros(allowed_delay),
     }
     # Copies of a record agree in every field, so only its id and these flags are shuffled.
-    records = rows.groupBy(
+    marks = rows.select(
         "record_id",
         clock.floor_time("received_at", clock.HOUR).alias("hour_start"),
         *(fault.alias(name) for name, fault in faults.items()),
-    ).count()
+    )
+    # Grouping before the shuffle would hold a whole input split in memory, to merge hardly a row.
+    records = portion(marks, rows.count(), "record_id").groupBy(*marks.columns).count()
     return records.groupBy("hour_start").agg(
         F.sum("count").alias("rows_received"),
         F.count("*").alias("records"),

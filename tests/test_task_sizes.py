@@ -221,3 +221,9 @@ def test_visits_are_merged_from_short_splits_and_the_session_is_left_as_it_was(s
     job.write = lambda *_: in_force.add(spark.conf.get(setting))
     job.run(Inbox(spark, tmp_path, "ad_events").deliver(event(0), event(MIDNIGHT)))
     assert in_force == {"8m"} and spark.conf.get(setting, None) is None
+
+
+@pytest.mark.usefixtures("one_row_per_task")
+def test_feed_quality_takes_more_tasks_for_more_records(events):
+    for rows, tasks in [(events, 400), (events.union(events), 800)]:
+        assert fixed_task_counts(plan_of(feed.hourly_quality(rows))) == {tasks}
