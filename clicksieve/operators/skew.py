@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -77,6 +78,27 @@ def portion(rows: DataFrame, count: int, *keys: str) -> DataFrame:
     return rows.repartition(tasks_for(rows.sparkSession, count), *keys)
 
 
+@contextmanager
+def portioned_shuffles(spark: SparkSession, count: int) -> Iterator[None]:
+    """While the block runs, shuffles have at least a partition per `TASK_ROWS` of `count` rows.
+
+    Unlike `portion`, this lets aggregates combine rows before the shuffle, and sizes keyed state.
+    """
+    setting, needed = "spark.sql.shuffle.partitions", math.ceil(count / TASK_ROWS)
+    if needed <= int(spark.conf.get(setting)):
+        yield
+        return
+    own = spark.conf.get(setting, None)
+    spark.conf.set(setting, needed)
+    try:
+        yield
+    finally:
+        if own is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, own)
+
+
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:

@@ -16,6 +16,7 @@ from clicksieve.sources.replay import Replay
 from clicksieve.sources.tables import read_table, stream_table
 from clicksieve.streaming import alerts, blocking, monitors, totals
 from clicksieve.streaming.blocklist import BlocklistFeed
+from clicksieve.streaming.job import StreamJob
 
 HEAVY_SHARE = 0.002
 
@@ -33,6 +34,13 @@ def _in_two_deliveries(rows: DataFrame, cut_by: str) -> Replay:
     return Replay(rows, (F.xxhash64(cut_by) > 0).cast("int"))
 
 
+def _run_sized(job: StreamJob, deliveries: Replay) -> None:
+    """Run `job` on each delivery, with enough tasks for the largest."""
+    job.expect(deliveries.most_rows())
+    for stream in deliveries:
+        job.run(stream)
+
+
 def stream_late_events(
     spark: SparkSession, data_dir: str, settings: DetectorSettings = DEFAULTS
 ) -> DataFrame:
@@ -69,8 +77,7 @@ def stream_live_suspects(
     off again if later views bring its clicks per view back within the limit.
     """
     job = alerts.LiveSuspects(spark, **_new_paths(spark), settings=settings)
-    for stream in _events_by_day(spark, data_dir):
-        job.run(stream)
+    _run_sized(job, _events_by_day(spark, data_dir))
     return job.table.read()
 
 
@@ -209,7 +216,9 @@ def stream_blocklist_changes(
     `period` after its last flagged window, unless analysts have cleared it.
     """
     feed = BlocklistFeed(spark, **_new_paths(spark), settings=settings, period=period)
-    for day, stream in _events_by_day(spark, data_dir).dated():
+    days = _events_by_day(spark, data_dir)
+    feed.flags.expect(days.most_rows())
+    for day, stream in days.dated():
         feed.run(stream, read_table(spark, data_dir, "ip_labels"), day)
     return feed.changes.read()
 

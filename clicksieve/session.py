@@ -25,6 +25,10 @@ TUNING = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
+# For a step whose tasks sort or hash all that they read. A stored event takes a few bytes, so this
+# is about a million of them, where a default split has more than ten million.
+SHORT_SPLITS = {"spark.sql.files.maxPartitionBytes": "8m"}
+
 # Writer options for a table that has a row for every event.
 COMPACT = {"compression": "zstd", "parquet.block.size": str(32 * 2**20)}
 

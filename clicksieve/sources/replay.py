@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from clicksieve.functions.clock import DAY, spans_since_epoch
 from clicksieve.session import scratch_folder, unsorted_writes, write_parquet
@@ -48,6 +49,11 @@ class Replay:
         """A glob of the deliveries made so far."""
         return (self._inbox / "*").path
 
+    def most_rows(self) -> int:
+        """The number of rows in the largest of the remaining deliveries."""
+        waiting = self._spark.read.schema("delivery bigint").parquet(self._waiting.path)
+        return waiting.groupBy("delivery").count().agg(F.zeroifnull(F.max("count"))).first()[0]
+
     def batches(self) -> Iterator[tuple[str, DataFrame]]:
         """Make each remaining delivery, and yield its name and its rows."""
         numbers = [int(name.partition("=")[2]) for name in self._waiting.glob("delivery=*")]

@@ -10,7 +10,7 @@ from clicksieve.functions import clock, rules
 from clicksieve.operators import counts, skew
 from clicksieve.operators.events import complete, timely
 from clicksieve.operators.versions import WINDOW_KEY
-from clicksieve.session import cached
+from clicksieve.session import SHORT_SPLITS, cached
 from clicksieve.streaming.job import AppendingJob, UpsertingJob
 
 _BUCKET = ["ip", "bucket_start"]
@@ -24,6 +24,9 @@ class LiveSuspects(UpsertingJob):
     schema = f"ip string, window_start timestamp, {schemas.COUNTS}"
     keys = WINDOW_KEY
 
+    def conf(self) -> dict[str, str]:
+        return SHORT_SPLITS
+
     def plan(self, rows: DataFrame) -> DataFrame:
         settings = self.settings
         events = timely(complete(rows), settings.clock_tolerance)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clicksieve.functions import rules
 from clicksieve.functions.clock import DAY, shift
 from clicksieve.operators.counts import accumulate_windows, with_category_count
+from clicksieve.session import SHORT_SPLITS
 from clicksieve.settings import DEFAULTS, DetectorSettings
 from clicksieve.sinks.tables import AppendTable
 from clicksieve.streaming.job import AppendingJob
@@ -21,6 +22,9 @@ class FlaggedWindows(AppendingJob):
     name = "flagged-windows"
     schema = "ip string, window_end timestamp"
 
+    def conf(self) -> dict[str, str]:
+        return SHORT_SPLITS
+
     def plan(self, rows: DataFrame) -> DataFrame:
         windows = accumulate_windows(self.watermarked(rows), self.settings.window)
         flagged = with_category_count(windows).where(rules.flagged(self.settings.limits))

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from clicksieve.folders import Folder
 from clicksieve.functions.clock import interval
 from clicksieve.operators.events import complete
+from clicksieve.operators.skew import portioned_shuffles
 from clicksieve.session import TUNING, cached, default_conf, is_local
 from clicksieve.settings import DEFAULTS, DetectorSettings
 from clicksieve.sinks.tables import AppendTable, KeyedTable
@@ -72,6 +73,7 @@ class StreamJob(ABC):
         self.settings = settings
         self.query_name = settings.query_name or default_name(self.name, checkpoint)
         self._carried: dict[str, CarriedState] = {}
+        self._batch_rows = 0
 
     @abstractmethod
     def plan(self, *streams: DataFrame) -> DataFrame:
@@ -88,6 +90,13 @@ class StreamJob(ABC):
         """Further Spark settings for this job, used where the session has none of its own."""
         return {}
 
+    def expect(self, batch_rows: int) -> None:
+        """Take enough tasks for batches of that many input rows, also if the session sets fewer.
+
+        Call this before the first start: a checkpoint keeps the number of its state's partitions.
+        """
+        self._batch_rows = batch_rows
+
     def preview(self, batch: DataFrame) -> None:
         """Print the first rows of a batch in full."""
         batch.show(PREVIEW_ROWS, truncate=False)
@@ -110,7 +119,8 @@ class StreamJob(ABC):
     def start_writing(self, rows: DataFrame, name: str, every: timedelta | None) -> StreamingQuery:
         """Start the query that hands the batches of `rows` to `write`."""
         writer = rows.writeStream.outputMode(self.output_mode).foreachBatch(self.take)
-        return start_query(writer, name, self.checkpoint / "query", every, self.conf())
+        checkpoint = self.checkpoint / "query"
+        return start_query(writer, name, checkpoint, every, self.conf(), self._batch_rows)
 
     def watermark(self) -> Column:
         """The watermark in the checkpoint. A query reports it only if it has just had input."""
@@ -191,8 +201,12 @@ def start_query(
     checkpoint: Folder,
     every: timedelta | None,
     conf: Mapping[str, str] | None = None,
+    batch_rows: int = 0,
 ) -> StreamingQuery:
-    """Start a query with this library's settings, where the session has none of its own."""
+    """Start a query with this library's settings, where the session has none of its own.
+
+    Its shuffles get more partitions than the session's if batches of `batch_rows` need them.
+    """
     spark = checkpoint.spark
     defaults = dict(STREAM_CONF)
     if every is not None:
@@ -202,7 +216,7 @@ def start_query(
     defaults |= conf or {}
 
     trigger = {"availableNow": True} if every is None else {"processingTime": interval(every)}
-    with default_conf(spark, defaults):
+    with default_conf(spark, defaults), portioned_shuffles(spark, batch_rows):
         return writer.queryName(name).trigger(**trigger).start(checkpointLocation=checkpoint.path)
 
 

@@ -9,6 +9,7 @@ from clicksieve.functions import clock, rules
 from clicksieve.operators.events import complete
 from clicksieve.operators.sessions import visits
 from clicksieve.schemas import ACCUMULATOR, SCHEMAS
+from clicksieve.session import SHORT_SPLITS
 from clicksieve.streaming.job import AppendingJob
 from clicksieve.streaming.totals import accumulate_buckets
 
@@ -22,7 +23,7 @@ class ClosedVisits(AppendingJob):
     def conf(self) -> dict[str, str]:
         # A task sorts all events that it reads, twice, to merge them into visits. Stored events
         # take a few bytes each, so those of a default split would spill both times.
-        return {"spark.sql.files.maxPartitionBytes": "8m"}
+        return SHORT_SPLITS
 
     def plan(self, rows: DataFrame) -> DataFrame:
         return visits(self.watermarked(rows), self.settings.idle_gap)
@@ -37,6 +38,9 @@ class HourlyBotShare(AppendingJob):
         "bot_events bigint, bot_clicks bigint, bot_share double"
     )
 
+    def conf(self) -> dict[str, str]:
+        return SHORT_SPLITS
+
     def plan(self, rows: DataFrame) -> DataFrame:
         flagged = rules.flagged(self.settings.limits)
         return (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicksieve.models.classifier import BotModel, window_features
 from clicksieve.operators.counts import accumulate_windows, with_category_count
+from clicksieve.session import SHORT_SPLITS
 from clicksieve.settings import DEFAULTS, DetectorSettings
 from clicksieve.streaming.job import AppendingJob
 
@@ -30,6 +31,9 @@ class ScoredWindows(AppendingJob):
         super().__init__(spark, output, checkpoint, settings)
         self.model = BotModel.load(model_path)
 
+    def conf(self) -> dict[str, str]:
+        return SHORT_SPLITS
+
     def plan(self, rows: DataFrame) -> DataFrame:
         windows = accumulate_windows(self.watermarked(rows), self.settings.window)
         scored = self.model.score(window_features(with_category_count(windows)))

@@ -29,13 +29,16 @@ from clicksieve.plans import ingest, streams
 from clicksieve.session import default_conf
 from clicksieve.settings import RuleLimits, WindowShape
 from clicksieve.sources import logs
+from clicksieve.streaming.job import StreamJob
 from clicksieve.streaming.loading import ArrayFolderLoader
 from clicksieve.streaming.monitors import ClosedVisits
-from tests.comparison import plan_of, written_plans
+from tests.comparison import assert_same_rows, plan_of, run_sql, written_plans
 from tests.made_up import MIDNIGHT, Inbox, event, event_json, frame, request, rows_of, write_tables
 
 LIMITS = RuleLimits(event_rate=4, click_view_rate=1, categories_rate=3)
 SHAPES = [(1, 1), (7, 2), (10, 5), (11, 7)]
+SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +70,27 @@ def open_files(spark, monkeypatch) -> list[int]:
     return limits
 
 
+@pytest.fixture
+def batch_sizing(monkeypatch, one_row_per_task) -> set[tuple[str, int]]:
+    """The split size and the number of shuffle partitions under which batches are computed."""
+    in_force, take = set(), StreamJob.take
+
+    def noting(job, batch, batch_id):
+        conf = batch.sparkSession.conf
+        in_force.add((conf.get(SPLIT_SIZE), int(conf.get(PARTITIONS))))
+        take(job, batch, batch_id)
+
+    monkeypatch.setattr(StreamJob, "take", noting)
+    return in_force
+
+
+@pytest.fixture
+def busier_second_day(tmp_path) -> str:
+    """A data folder with 2 events on its first day and 11, one of them a copy, on its second."""
+    second = [event(MIDNIGHT + n, category=n) for n in range(10)]
+    return write_tables(tmp_path, {"ad_events": [event(0), event(1, "B"), *second, second[0]]})
+
+
 def most_tasks(spark, query) -> int:
     """The greatest number of tasks in any stage that a streaming query has run."""
     tracker = spark.sparkContext.statusTracker()
@@ -227,3 +251,25 @@ def test_visits_are_merged_from_short_splits_and_the_session_is_left_as_it_was(s
 def test_feed_quality_takes_more_tasks_for_more_records(events):
     for rows, tasks in [(events, 400), (events.union(events), 800)]:
         assert fixed_task_counts(plan_of(feed.hourly_quality(rows))) == {tasks}
+
+
+@pytest.mark.usefixtures("one_row_per_task")
+@pytest.mark.parametrize(("own", "count", "tasks"), [("8", 3, 8), ("8", 9, 9), (None, 201, 201)])
+def test_shuffles_are_only_ever_widened_and_only_for_a_while(spark, own, count, tasks):
+    session = spark.newSession()
+    session.conf.unset(PARTITIONS)
+    with default_conf(session, {PARTITIONS: own} if own else {}):
+        with skew.portioned_shuffles(session, count):
+            assert int(session.conf.get(PARTITIONS)) == tasks
+        assert session.conf.get(PARTITIONS, None) == own
+
+
+def test_live_suspects_take_tasks_for_the_largest_delivery(spark, busier_second_day, batch_sizing):
+    suspects = streams.stream_live_suspects(spark, busier_second_day)
+    assert batch_sizing == {("8m", 11)}
+    assert_same_rows(suspects, run_sql(streams.STREAM_LIVE_SUSPECTS_SQL, busier_second_day))
+
+
+def test_the_blocklist_takes_tasks_for_the_largest_delivery(spark, busier_second_day, batch_sizing):
+    streams.stream_blocklist_changes(spark, busier_second_day)
+    assert batch_sizing == {("8m", 11)}
