@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from clicksieve.folders import Folder
-from clicksieve.operators.skew import latest_rows
+from clicksieve.operators.skew import latest_rows, portion
 from clicksieve.session import COMPACT, save_table, unsorted_writes, write_parquet
 
 # No stream has this many batches.
@@ -178,7 +178,9 @@ class KeyedTable:
         return [commit for commit in self.log.commits() if commit >= snapshot]
 
     def _settle(self, changes: DataFrame) -> DataFrame:
-        return latest_rows(changes, self.keys, "commit").where(~F.col("deleted"))
+        # A file has each key once, so merging before the shuffle takes memory and saves little.
+        by_key = portion(changes, changes.count(), *self.keys)
+        return latest_rows(by_key, self.keys, "commit").where(~F.col("deleted"))
 
 
 def save_split(rows: DataFrame, path: str, **tables: Column) -> dict[str, DataFrame]:

@@ -28,6 +28,7 @@ from clicksieve.operators import (
 from clicksieve.plans import ingest, streams
 from clicksieve.session import default_conf
 from clicksieve.settings import RuleLimits, WindowShape
+from clicksieve.sinks.tables import KeyedTable
 from clicksieve.sources import logs
 from clicksieve.streaming.job import StreamJob
 from clicksieve.streaming.loading import ArrayFolderLoader
@@ -273,3 +274,24 @@ def test_live_suspects_take_tasks_for_the_largest_delivery(spark, busier_second_
 def test_the_blocklist_takes_tasks_for_the_largest_delivery(spark, busier_second_day, batch_sizing):
     streams.stream_blocklist_changes(spark, busier_second_day)
     assert batch_sizing == {("8m", 11)}
+
+
+@pytest.mark.usefixtures("one_row_per_task")
+def test_record_ids_and_buckets_are_kept_in_partitions_for_the_largest_delivery(
+    spark, tmp_path, busier_second_day, monkeypatch
+):
+    monkeypatch.setattr(streams, "scratch_folder", lambda *_: Folder(spark, f"{tmp_path}/job"))
+    buckets = streams.stream_drop_redeliveries(spark, busier_second_day)
+    stores = (tmp_path / "job/checkpoint/query/state").iterdir()
+    assert [len(list(store.glob("[0-9]*"))) for store in stores] == [11, 11]
+    assert_same_rows(buckets, run_sql(streams.STREAM_DROP_REDELIVERIES_SQL, busier_second_day))
+
+
+@pytest.mark.usefixtures("one_row_per_task")
+def test_a_keyed_table_is_read_with_more_tasks_for_more_changes(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
+    table.upsert(spark.range(200), 0)
+    for commit, tasks in [(1, 400), (2, 600)]:
+        table.upsert(spark.range(200), commit)
+        plan = plan_of(table.read().where("id = 7"))
+        assert fixed_task_counts(plan) == {tasks} and "EqualTo(id,7)" in plan
