@@ -71,7 +71,7 @@ class FirstAlerts(AppendingJob):
     def conf(self) -> dict[str, str]:
         # Lets every task cut a bucket down to its first records before they are shuffled.
         deepest_rank = str(self.settings.limits.event_rate + 1)
-        return {"spark.sql.optimizer.windowGroupLimitThreshold": deepest_rank}
+        return SHORT_SPLITS | {"spark.sql.optimizer.windowGroupLimitThreshold": deepest_rank}
 
     def plan(self, rows: DataFrame) -> DataFrame:
         start = clock.bucket_start("unix_time", self.settings.bucket_minutes)

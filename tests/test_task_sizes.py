@@ -295,3 +295,9 @@ def test_a_keyed_table_is_read_with_more_tasks_for_more_changes(spark, tmp_path)
         table.upsert(spark.range(200), commit)
         plan = plan_of(table.read().where("id = 7"))
         assert fixed_task_counts(plan) == {tasks} and "EqualTo(id,7)" in plan
+
+
+def test_first_alerts_take_tasks_for_the_largest_delivery(spark, busier_second_day, batch_sizing):
+    alerts = streams.stream_first_alert(spark, busier_second_day)
+    assert batch_sizing == {("8m", 11)}
+    assert rows_of(alerts, "ip", "rule", "received_at") == [("A", "categories", MIDNIGHT + 5)]
