@@ -289,6 +289,5 @@ def stream_heavy_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     rows; it misses no such address, and an estimate is short by at most 0.05% of all events.
     """
     job = totals.HeavyAddresses(spark, **_new_paths(spark))
-    for stream in _in_two_deliveries(read_table(spark, data_dir, "ad_events"), "record_id"):
-        job.run(stream)
+    _run_sized(job, _in_two_deliveries(read_table(spark, data_dir, "ad_events"), "record_id"))
     return job.above(HEAVY_SHARE)

@@ -16,7 +16,7 @@ from clicksieve.operators import counts
 from clicksieve.operators.events import complete, timely
 from clicksieve.operators.sketches import frequent_items
 from clicksieve.schemas import COUNTS
-from clicksieve.session import cached
+from clicksieve.session import SHORT_SPLITS, cached
 from clicksieve.settings import DEFAULTS, DetectorSettings
 from clicksieve.streaming.carried import CarriedState
 from clicksieve.streaming.job import StreamJob, UpsertingJob
@@ -109,6 +109,9 @@ class HeavyAddresses(StreamJob):
             Folder(spark, output), "ip string, events_estimate bigint, total_events bigint"
         )
 
+    def conf(self) -> dict[str, str]:
+        return SHORT_SPLITS
+
     def plan(self, rows: DataFrame) -> DataFrame:
         return complete(rows).select("ip")
 

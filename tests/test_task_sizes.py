@@ -301,3 +301,11 @@ def test_first_alerts_take_tasks_for_the_largest_delivery(spark, busier_second_d
     alerts = streams.stream_first_alert(spark, busier_second_day)
     assert batch_sizing == {("8m", 11)}
     assert rows_of(alerts, "ip", "rule", "received_at") == [("A", "categories", MIDNIGHT + 5)]
+
+
+def test_addresses_are_counted_in_tasks_for_the_larger_delivery(spark, tmp_path, batch_sizing):
+    data_dir = write_tables(tmp_path, {"ad_events": [event(0, str(n)) for n in range(24)]})
+    heavy = streams.stream_heavy_ips(spark, data_dir)
+    ((split, partitions),) = batch_sizing
+    assert split == "8m" and partitions >= 12
+    assert rows_of(heavy) == sorted((str(n), 1, 24) for n in range(24))
