@@ -9,13 +9,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.functions.clock import DAY, spans_since_epoch
-from clicksieve.session import scratch_folder, unsorted_writes, write_parquet
+from clicksieve.session import (
+    SHORT_SPLITS,
+    default_conf,
+    scratch_folder,
+    unsorted_writes,
+    write_parquet,
+)
 from clicksieve.sources.watching import watcher
 
 # With short row groups, several tasks can share even a delivery that is a single file.
 _SHORT_ROW_GROUPS = {"parquet.block.row.count.limit": "30000"}
 
-# A task keeps a file open for each delivery. It sorts its rows only if it meets more than these.
+# A task keeps a file open for each delivery. It sorts its rows only if it meets more than these,
+# and then no more than those of a short split.
 _OPEN_DELIVERIES = 64
 
 
@@ -36,7 +43,10 @@ class Replay:
         self._waiting, self._inbox = folder / "waiting", folder / "delivered" / name
         (self._inbox / "start").create()
         numbered = rows.withColumn("delivery", delivery)
-        with unsorted_writes(self._spark, _OPEN_DELIVERIES):
+        with (
+            default_conf(self._spark, SHORT_SPLITS),
+            unsorted_writes(self._spark, _OPEN_DELIVERIES),
+        ):
             write_parquet(numbered, self._waiting.path, ["delivery"], _SHORT_ROW_GROUPS)
 
     @classmethod

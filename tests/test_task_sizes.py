@@ -30,6 +30,7 @@ from clicksieve.session import default_conf
 from clicksieve.settings import RuleLimits, WindowShape
 from clicksieve.sinks.tables import KeyedTable
 from clicksieve.sources import logs
+from clicksieve.sources.replay import Replay
 from clicksieve.streaming.job import StreamJob
 from clicksieve.streaming.loading import ArrayFolderLoader
 from clicksieve.streaming.monitors import ClosedVisits
@@ -309,3 +310,15 @@ def test_addresses_are_counted_in_tasks_for_the_larger_delivery(spark, tmp_path,
     ((split, partitions),) = batch_sizing
     assert split == "8m" and partitions >= 12
     assert rows_of(heavy) == sorted((str(n), 1, 24) for n in range(24))
+
+
+def test_a_replay_of_many_days_sorts_only_short_splits(spark, tmp_path):
+    # The padding does not compress, so that 650 rows make a file of more than 8 MB.
+    dice = random.Random(5)
+    padded = [(n % 65, dice.randbytes(15_000)) for n in range(650)]
+    rows = frame(spark, padded, "day int, padding binary")
+    rows.coalesce(1).write.option("parquet.block.row.count.limit", 65).parquet(f"{tmp_path}/rows")
+    with default_conf(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        days = Replay(spark.read.parquet(f"{tmp_path}/rows"), F.col("day"))
+    _, first = next(days.batches())
+    assert len(first.inputFiles()) == 2 and first.count() == 10
