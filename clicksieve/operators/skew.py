trailing_window_peaks: shuffle events once

Symptom: Finding each address's peaks shuffled about ten times the bytes that it read.
Evidence: 11.2 million events (0.09 GB) were shuffled as 16.1 million tallies (330 MB) and again as 25.7 million enter and leave rows (550 MB); tallying saved little, as few events share an instant.
Fix: Events are shuffled once, by address and stretch of time, into a number of tasks that follows their count, and window functions find the peaks there; a flooded stretch is still combined before its shuffle, which takes two more scans when there is one.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1883 -> 959 s, shuffle 11.12 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 2.08 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 638 -> 537 MB; at 6 GB of input CPU 10282 -> 3924 s, shuffle 66.95 -> 11.92 GB, spill 0.00 -> 0.00 GB, read 6.25 -> 12.51 GB, longest task 42 -> 8 s, peak JVM execution memory of a task 839 -> 537 MB; with hot keys, at 1 GB of input CPU 1928 -> 915 s, shuffle 10.33 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 2.00 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 604 -> 537 MB.

@@ -56,6 +56,27 @@ def join_back(
     return salted_rows.join(salted_facts, [*keys, "_salt"], how).drop("_salt")
 
 
+def split_hot(rows: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame, int]:
+    """The rows of the hot keys, all other rows, and how many those others are.
+
+    This counts `rows` first. Keys are told apart by a digest, so all rows of a key, null or not,
+    are on the same side.
+    """
+    digest = F.xxhash64(*keys)
+    # No digest is null, so that stands for the total.
+    sizes = dict(
+        rows.select(digest.alias("digest"))
+        .rollup("digest")
+        .count()
+        .where(F.col("digest").isNull() | (F.col("count") > HOT_KEY_ROWS))
+        .orderBy(F.desc("count"))
+        .take(MAX_SPREAD + 1)
+    )
+    total = sizes.pop(None, 0)
+    is_hot = digest.isin(list(sizes))
+    return rows.where(is_hot), rows.where(~is_hot), total - sum(sizes.values())
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition `rows` by `keys` for a step that multiplies them, or is slow for their size.
 

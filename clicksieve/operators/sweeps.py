@@ -25,6 +25,12 @@ from clicksieve.settings import DEFAULTS, RuleLimits
 # Shapes are compared in blocks of time that are this many times as long as the longest window.
 _BLOCK_LENGTHS = 4
 
+# Peaks are sought in stretches of time that are this many times as long as the span. One event in
+# this many is also needed in the next stretch.
+_STRETCH_LENGTHS = 8
+
+_STRETCH = ("ip", "stretch")
+
 _RUN_COLUMNS = ("window_minutes", "slide_minutes", "windows", "events", "clicks", "categories")
 
 
@@ -43,13 +49,75 @@ def trailing_peaks(
 
     `peak_time` is the end of the earliest span with the most events.
 
+    An address's time is cut into stretches, each of which gets the events of all spans that end
+    in it. It sees other spans only in part, which cannot raise a peak. Most events have an instant
+    of their own, so they are shuffled once, as they are. Only floods are combined first.
+    """
+    width, time = clock.micros(length), F.col("time")
+    reach = (clock.floor_div(time + ahead, _STRETCH_LENGTHS * width) for ahead in (0, width))
+    timed = events.select("ip", "category_id", F.unix_micros("unix_time").alias("time"))
+    placed = timed.withColumn("stretch", F.explode_outer(F.sequence(*reach)))
+    floods, others, count = skew.split_hot(placed, *_STRETCH)
+    # A task sorts its events twice, by category and by time.
+    gathered = skew.portion(others, 2 * count, *_STRETCH)
+    pieces = _stretch_peaks(gathered, width).unionByName(_flood_peaks(floods, width))
+
+    most_events, most_categories = F.col("events"), F.col("categories")
+    over_limit = (most_events > limits.event_rate) | (most_categories > limits.categories_rate)
+    return _peaks(pieces, "ip").select(
+        "ip",
+        most_events.alias("peak_events"),
+        F.timestamp_micros("at").alias("peak_time"),
+        most_categories.alias("peak_categories"),
+        over_limit.alias("over_limit"),
+    )
+
+
+def _peaks(spans: DataFrame, *keys: str) -> DataFrame:
+    """Each key's most `events`, the first instant `at` which it has them, and most `categories`."""
+    return spans.groupBy(*keys).agg(
+        F.max("events").alias("events"),
+        F.min_by("at", F.struct(-F.col("events"), "at")).alias("at"),
+        F.max("categories").alias("categories"),
+    )
+
+
+def _stretch_peaks(timed: DataFrame, width: int) -> DataFrame:
+    """The peaks of each stretch. A span holds what has entered by its end, less what has left."""
+    time = F.col("time")
+    of_category = Window.partitionBy(*_STRETCH, "category_id").orderBy("time")
+    in_order = Window.partitionBy(*_STRETCH).orderBy("time")
+    entered, left = (in_order.rangeBetween(Window.unboundedPreceding, end) for end in (0, -width))
+
+    def time_unless_bridged(gap: Column) -> Column:
+        return F.when(gap.isNull() | (gap >= width), time)
+
+    # A category stays in the span for as long as its events are less than a span apart.
+    marked = timed.select(
+        *_STRETCH,
+        time,
+        time_unless_bridged(time - F.lag(time).over(of_category)).alias("first"),
+        time_unless_bridged(F.lead(time).over(of_category) - time).alias("last"),
+    )
+    spans = marked.select(
+        *_STRETCH,
+        time.alias("at"),
+        (F.count("*").over(entered) - F.count(time).over(left)).alias("events"),
+        (F.count("first").over(entered) - F.count("last").over(left)).alias("categories"),
+    )
+    return _peaks(spans, *_STRETCH)
+
+
+def _flood_peaks(timed: DataFrame, width: int) -> DataFrame:
+    """The peaks, block by block, of stretches that have too many events for one task.
+
     Time is cut into blocks as long as the span. All that a span holds when a block begins leaves
     within that block, so each block knows its starting level and is swept on its own. A task
     sorts only the distinct instants of one address and block, however many events share them.
     """
     # Within an instant, what leaves goes first, so no running sum overshoots.
     so_far = (
-        Window.partitionBy("ip", "block")
+        Window.partitionBy(*_STRETCH, "block")
         .orderBy("at", F.col("events") + F.col("categories"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -60,35 +128,27 @@ def trailing_peaks(
 
     measures = ("events", "categories")
     first_at_peak = F.min_by("at", F.struct(-F.col("events_gained"), "at")).alias("at")
-    blocks = (
-        _span_changes(events, clock.micros(length))
+    return (
+        _span_changes(timed, width)
         .withColumns({f"{name}_gained": F.sum(name).over(so_far) for name in measures})
-        .groupBy("ip", "block")
+        .groupBy(*_STRETCH, "block")
         .agg(first_at_peak, *map(peak, measures))
-    )
-    most_events, most_categories = F.max("events"), F.max("categories")
-    over_limit = (most_events > limits.event_rate) | (most_categories > limits.categories_rate)
-    return blocks.groupBy("ip").agg(
-        most_events.alias("peak_events"),
-        F.timestamp_micros(F.min_by("at", F.struct(-F.col("events"), "at"))).alias("peak_time"),
-        most_categories.alias("peak_categories"),
-        over_limit.alias("over_limit"),
+        .drop("block")
     )
 
 
-def _span_changes(events: DataFrame, width: int) -> DataFrame:
+def _span_changes(timed: DataFrame, width: int) -> DataFrame:
     """Where the `events` and `categories` in an address's trailing span change, and by how much."""
     at, sign = F.col("at"), F.col("sign")
-    timed = events.select("ip", "category_id", F.unix_micros("unix_time").alias("time"))
     enter_and_leave = F.inline(
         F.array(_change(F.col("time"), sign=1), _change(F.col("time") + width, sign=-1))
     )
     block = clock.floor_div(at, width).alias("block")
     of_events = (
-        timed.groupBy("ip", "time")
+        timed.groupBy(*_STRETCH, "time")
         .count()
         .select("*", enter_and_leave)
-        .select("ip", block, at, (sign * F.col("count")).alias("events"))
+        .select(*_STRETCH, block, at, (sign * F.col("count")).alias("events"))
         .withColumn("categories", F.lit(0))
     )
 
@@ -99,14 +159,15 @@ def _span_changes(events: DataFrame, width: int) -> DataFrame:
     with_gap = F.array(
         _change(leaves, events=0, categories=-1), _change(enters, events=0, categories=1)
     )
+    changes = F.inline(F.when(enters <= leaves, throughout).otherwise(with_gap))
     of_categories = (
         timed.select("*", enter_and_leave)
-        .groupBy("ip", block, "category_id")
+        .groupBy(*_STRETCH, block, "category_id")
         .agg(
             F.min(F.when(sign > 0, at)).alias("enters"),
             F.max(F.when(sign < 0, at)).alias("leaves"),
         )
-        .select("ip", "block", F.inline(F.when(enters <= leaves, throughout).otherwise(with_gap)))
+        .select(*_STRETCH, "block", changes)
         .where(at.isNotNull())
     )
     return of_events.unionByName(of_categories)

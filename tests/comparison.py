@@ -33,6 +33,12 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """Compute `rows`, and return their plan as adaptive execution has left it."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 @contextmanager
 def written_plans() -> Iterator[list[str]]:
     """Collect the plan of every DataFrame that is written while the block runs."""

@@ -34,7 +34,7 @@ from clicksieve.sources.replay import Replay
 from clicksieve.streaming.job import StreamJob
 from clicksieve.streaming.loading import ArrayFolderLoader
 from clicksieve.streaming.monitors import ClosedVisits
-from tests.comparison import assert_same_rows, plan_of, run_sql, written_plans
+from tests.comparison import assert_same_rows, executed_plan, plan_of, run_sql, written_plans
 from tests.made_up import MIDNIGHT, Inbox, event, event_json, frame, request, rows_of, write_tables
 
 LIMITS = RuleLimits(event_rate=4, click_view_rate=1, categories_rate=3)
@@ -322,3 +322,44 @@ def test_a_replay_of_many_days_sorts_only_short_splits(spark, tmp_path):
         days = Replay(spark.read.parquet(f"{tmp_path}/rows"), F.col("day"))
     _, first = next(days.batches())
     assert len(first.inputFiles()) == 2 and first.count() == 10
+
+
+@pytest.mark.usefixtures("one_row_per_task")
+def test_events_are_shuffled_once_for_their_peaks_and_into_more_tasks_if_they_are_more(spark):
+    for count in (20, 40):
+        rows = frame(spark, [event(n, category=n % 3) for n in range(count)], "ad_events")
+        plan = executed_plan(sweeps.trailing_peaks(rows))
+        keys = re.findall(r"hashpartitioning\((.*), \d+\)", re.sub(r"#\d+L?", "", plan))
+        assert keys == ["ip", "ip, stretch"] and fixed_task_counts(plan) == {2 * count}
+
+
+def test_a_flood_is_not_gathered_in_one_task_for_its_peaks(spark, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 10)
+    flood = [event(0, "flood")] * 11
+    rows = frame(spark, [*flood, event(MIDNIGHT, "flood"), event(0)], "ad_events")
+    with patch.object(skew, "portion", wraps=skew.portion) as gathering:
+        peaks = rows_of(sweeps.trailing_peaks(rows, limits=LIMITS))
+    assert peaks == [("A", 1, 0, 1, False), ("flood", 11, 0, 1, True)]
+    assert rows_of(gathering.call_args.args[0], "ip") == [("A",), ("flood",)]
+
+
+@pytest.mark.parametrize(("hot_rows", "hot_keys"), [(0, 100), (0, 3), (30, 100)])
+def test_peaks_do_not_depend_on_which_stretches_are_floods(events, monkeypatch, hot_rows, hot_keys):
+    without_floods = rows_of(sweeps.trailing_peaks(events))
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", hot_rows)
+    monkeypatch.setattr(skew, "MAX_SPREAD", hot_keys)
+    assert rows_of(sweeps.trailing_peaks(events)) == without_floods
+
+
+@pytest.mark.parametrize("hot_rows", [0, 100])
+def test_peaks_count_copies_and_take_null_as_a_value_of_its_own(spark, monkeypatch, hot_rows):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", hot_rows)
+    copied, untimed = event(0, None), (0, None, None, 1, "untimed", "click")
+    edges = [event(MIDNIGHT + time, "", n) for n, time in enumerate([-1, 598.999999, 599])]
+    odd = [copied, copied, event(5, None, None), untimed, untimed, *edges]
+    assert rows_of(sweeps.trailing_peaks(frame(spark, odd, "ad_events"))) == [
+        (None, 3, 5, 2, False),
+        ("", 2, MIDNIGHT + 598.999999, 2, False),
+        ("untimed", 2, None, 0, False),
+    ]
+    assert rows_of(sweeps.trailing_peaks(frame(spark, [], "ad_events"))) == []
