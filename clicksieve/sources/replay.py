@@ -25,6 +25,12 @@ _SHORT_ROW_GROUPS = {"parquet.block.row.count.limit": "30000"}
 # and then no more than those of a short split.
 _OPEN_DELIVERIES = 64
 
+# Spark's second Parquet reader can take a count from each file's footer, without passing its rows.
+_COUNT_BY_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
+
 
 class Replay:
     """Splits rows into deliveries in one pass and moves these into a watched folder in turn.
@@ -61,8 +67,9 @@ class Replay:
 
     def most_rows(self) -> int:
         """The number of rows in the largest of the remaining deliveries."""
-        waiting = self._spark.read.schema("delivery bigint").parquet(self._waiting.path)
-        return waiting.groupBy("delivery").count().agg(F.zeroifnull(F.max("count"))).first()[0]
+        with default_conf(self._spark, _COUNT_BY_FOOTERS):
+            waiting = self._spark.read.schema("delivery bigint").parquet(self._waiting.path)
+            return waiting.groupBy("delivery").count().agg(F.zeroifnull(F.max("count"))).first()[0]
 
     def batches(self) -> Iterator[tuple[str, DataFrame]]:
         """Make each remaining delivery, and yield its name and its rows."""

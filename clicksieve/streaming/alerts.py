@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve import schemas
 from clicksieve.functions import clock, rules
-from clicksieve.operators import counts, skew
+from clicksieve.operators import counts, screening, skew
 from clicksieve.operators.events import complete, timely
 from clicksieve.operators.versions import WINDOW_KEY
 from clicksieve.session import SHORT_SPLITS, cached
@@ -84,15 +84,22 @@ class FirstAlerts(AppendingJob):
             "ip string, bucket_start timestamp, events bigint, category_ids array<bigint>",
         )
         with cached(self._advance(open_buckets.before(batch_id), batch)) as buckets:
-            alerts = self._rate_alerts(buckets, batch).unionByName(self._category_alerts(buckets))
+            # This comes first and fills the cache, which the alerts read in several stages at once.
+            now, rate_passed = buckets.agg(
+                F.max(F.unix_micros("last_received")), F.bool_or(_passes_rate())
+            ).first()
+            alerts = self._category_alerts(buckets)
+            if rate_passed:
+                alerts = alerts.unionByName(self._rate_alerts(buckets, batch))
             super().write(alerts, batch_id)
-            open_buckets.save(self._still_open(buckets), batch_id)
+            open_buckets.save(self._still_open(buckets, now), batch_id)
 
     def _advance(self, carried: DataFrame, batch: DataFrame) -> DataFrame:
         """Each bucket's `events_before` the batch, its `new_events`, and its first `sightings`.
 
         A sighting is the first record of a category. Those of earlier batches have no arrival,
         which sorts them first. Sightings after the one that passes the limit are of no interest.
+        `needed` is the number of new events with which the bucket passes the event rate.
         """
         earlier = counts.per_category(carried, ["events"])
         sightings = F.sort_array(F.collect_list(F.struct("arrival", "category_id")))
@@ -112,6 +119,7 @@ class FirstAlerts(AppendingJob):
                 F.max("received_at").alias("last_received"),
                 F.slice(sightings, 1, self.settings.limits.categories_rate + 1).alias("sightings"),
             )
+            .withColumn("needed", self.settings.limits.event_rate + 1 - F.col("events_before"))
         )
 
     def _category_alerts(self, buckets: DataFrame) -> DataFrame:
@@ -123,27 +131,32 @@ class FirstAlerts(AppendingJob):
         )
 
     def _rate_alerts(self, buckets: DataFrame, batch: DataFrame) -> DataFrame:
+        """Read the batch again, for the records of the buckets that pass the event rate in it."""
         deepest_rank = self.settings.limits.event_rate + 1
-        passes_limit = F.col("needed").between(1, F.col("new_events"))
         # A flood is kept even long after its alert, so that the join can spread it.
-        wanted = buckets.select(
-            *_BUCKET, "new_events", (deepest_rank - F.col("events_before")).alias("needed")
-        ).where(passes_limit | (F.col("new_events") > skew.HOT_KEY_ROWS))
-        records = skew.join_back(batch, wanted, _BUCKET, "new_events").where(passes_limit)
+        wanted = buckets.select(*_BUCKET, "new_events", "needed").where(
+            _passes_rate() | (F.col("new_events") > skew.HOT_KEY_ROWS)
+        )
+        screened = screening.possible_matches(batch, buckets.where(_passes_rate()).select(_BUCKET))
+        records = skew.join_back(screened, wanted, _BUCKET, "new_events").where(_passes_rate())
         return (
             skew.top_rows(records, _BUCKET, _ARRIVAL, deepest_rank)
             .where(F.col("place") == F.col("needed"))
             .select(*_BUCKET, F.lit("event_rate").alias("rule"), *_ARRIVAL)
         )
 
-    def _still_open(self, buckets: DataFrame) -> DataFrame:
-        """The state of the buckets to which a tolerated event can still be added."""
+    def _still_open(self, buckets: DataFrame, now: int) -> DataFrame:
+        """The state of the buckets to which a tolerated event can still be added after `now`."""
         settings = self.settings
         bucket = settings.bucket_minutes * clock.MINUTE
         patience = bucket + settings.clock_tolerance + settings.receipt_delay
-        now = buckets.agg(F.max(F.unix_micros("last_received"))).first()[0]
         return buckets.where(F.unix_micros("bucket_start") >= now - clock.micros(patience)).select(
             *_BUCKET,
             (F.col("events_before") + F.col("new_events")).alias("events"),
             F.col("sightings.category_id").alias("category_ids"),
         )
+
+
+def _passes_rate() -> Column:
+    """Whether one of a bucket's new events takes it over the event rate."""
+    return F.col("needed").between(1, F.col("new_events"))

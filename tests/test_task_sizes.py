@@ -27,10 +27,11 @@ from clicksieve.operators import (
 )
 from clicksieve.plans import ingest, streams
 from clicksieve.session import default_conf
-from clicksieve.settings import RuleLimits, WindowShape
+from clicksieve.settings import DetectorSettings, RuleLimits, WindowShape
 from clicksieve.sinks.tables import KeyedTable
 from clicksieve.sources import logs
 from clicksieve.sources.replay import Replay
+from clicksieve.streaming.alerts import FirstAlerts
 from clicksieve.streaming.job import StreamJob
 from clicksieve.streaming.loading import ArrayFolderLoader
 from clicksieve.streaming.monitors import ClosedVisits
@@ -93,6 +94,12 @@ def busier_second_day(tmp_path) -> str:
     return write_tables(tmp_path, {"ad_events": [event(0), event(1, "B"), *second, second[0]]})
 
 
+@pytest.fixture
+def first_alerts(spark, tmp_path) -> FirstAlerts:
+    paths = f"{tmp_path}/alerts", f"{tmp_path}/checkpoint"
+    return FirstAlerts(spark, *paths, DetectorSettings(limits=LIMITS))
+
+
 def most_tasks(spark, query) -> int:
     """The greatest number of tasks in any stage that a streaming query has run."""
     tracker = spark.sparkContext.statusTracker()
@@ -363,3 +370,49 @@ def test_peaks_count_copies_and_take_null_as_a_value_of_its_own(spark, monkeypat
         ("untimed", 2, None, 0, False),
     ]
     assert rows_of(sweeps.trailing_peaks(frame(spark, [], "ad_events"))) == []
+
+
+def test_deliveries_are_counted_by_their_footers(spark):
+    rows = spark.range(100, numPartitions=3)
+    days, plans, first = Replay(rows, (F.col("id") >= 70).cast("int")), [], type(rows).first
+
+    def noting(counted):
+        plans.append(plan_of(counted))
+        return first(counted)
+
+    with patch.object(type(rows), "first", noting):
+        assert days.most_rows() == 70
+    assert "PushedAggregation: [COUNT(*)]" in "".join(plans)
+    assert [days.most_rows() for _ in days.batches()] == [30, 0]
+    assert spark.conf.get("spark.sql.sources.useV1SourceList", None) is None
+
+
+@pytest.mark.parametrize(("count", "most"), [(0, 0), (5, 4)])
+def test_a_replay_is_counted_also_without_rows_or_with_null_deliveries(spark, count, most):
+    assert Replay(spark.range(count), F.when(F.col("id") == 0, -1)).most_rows() == most
+
+
+def test_a_batch_is_read_again_only_if_it_brings_a_rate_alert(spark, first_alerts):
+    read = spark.sparkContext.accumulator(0)
+    noted = F.udf(lambda: read.add(1) or True, "boolean").asNondeterministic()
+    for batch_id, readings in enumerate([1, 2, 1]):
+        read.value = 0
+        rows = frame(spark, [event(3 * batch_id + n) for n in range(3)], "ad_events")
+        first_alerts.write(first_alerts.plan(rows).where(noted()), batch_id)
+        assert read.value == 3 * readings
+    assert rows_of(first_alerts.table.read(), "rule", "received_at") == [("event_rate", 4)]
+
+
+def test_only_buckets_that_pass_the_rate_are_joined_with_their_records(spark, first_alerts):
+    rows = frame(spark, [event(n, ip) for n, ip in enumerate("AAAAABBBBC")], "ad_events")
+    with patch.object(skew, "join_back", wraps=skew.join_back) as joining:
+        first_alerts.write(first_alerts.plan(rows), 0)
+    assert rows_of(joining.call_args.args[0], "ip") == [("A",)] * 5
+
+
+def test_copies_count_toward_an_alert_and_incomplete_rows_do_not(spark, tmp_path, first_alerts):
+    copied, inbox = event(1, ""), Inbox(spark, tmp_path, "ad_events")
+    incomplete = [event(0, None), event(0, "", None), event(0, "", kind=None)] * 5
+    for rows in [[*incomplete, *[copied] * 4], [], incomplete, [copied, event(2, "")]]:
+        first_alerts.run(inbox.deliver(*rows))
+    assert rows_of(first_alerts.table.read()) == [("", 0, "event_rate", copied[0], 1)]
