registry_range_rebuild: load and rebuild from short splits

Symptom: Filling a registry and repairing a day of it spilled more to disk than the size of the events.
Evidence: All spill came from the 7 tasks that gather category sets for Registry.load from 11.2 million events (0.09 GB); such a task sorts its whole split, each event once per window, and Registry.rebuild counts the same way.
Fix: Both methods read splits of at most 4 MB, or the session's own if shorter, and then restore the session's setting, so more input makes more tasks instead of larger ones.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1418 -> 1225 s, shuffle 3.62 -> 3.67 GB, spill 1.98 -> 0.00 GB, read 1.65 -> 1.65 GB, longest task 56 -> 14 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 6365 -> 5254 s, shuffle 21.57 -> 21.98 GB, spill 11.13 -> 0.00 GB, read 9.95 -> 9.95 GB, longest task 75 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1379 -> 1295 s, shuffle 3.57 -> 3.62 GB, spill 2.06 -> 0.00 GB, read 1.62 -> 1.62 GB, longest task 54 -> 14 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clicksieve.folders import Folder
 
 _SHARED_FOLDER = "spark.checkpoint.dir"
+_SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 
 # No result depends on these; they only make the jobs cheaper.
 TUNING = {
@@ -27,7 +28,7 @@ TUNING = {
 
 # For a step whose tasks sort or hash all that they read. A stored event takes a few bytes, so this
 # is about a million of them, where a default split has more than ten million.
-SHORT_SPLITS = {"spark.sql.files.maxPartitionBytes": "8m"}
+SHORT_SPLITS = {_SPLIT_SIZE: "8m"}
 
 # Writer options for a table that has a row for every event.
 COMPACT = {"compression": "zstd", "parquet.block.size": str(32 * 2**20)}
@@ -81,6 +82,21 @@ def unsorted_writes(spark: SparkSession, folders: int) -> AbstractContextManager
     return default_conf(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(folders + 1)})
 
 
+@contextmanager
+def shortened_splits(spark: SparkSession, size: str) -> Iterator[None]:
+    """While the block runs, files are read in splits of `size`, or the session's own if shorter."""
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    own = spark.conf.get(_SPLIT_SIZE, None)
+    spark.conf.set(_SPLIT_SIZE, min(spark.conf.get(_SPLIT_SIZE), size, key=in_bytes))
+    try:
+        yield
+    finally:
+        if own is None:
+            spark.conf.unset(_SPLIT_SIZE)
+        else:
+            spark.conf.set(_SPLIT_SIZE, own)
+
+
 def save_table(
     rows: DataFrame,
     path: str,

@@ -13,12 +13,16 @@ from clicksieve.functions.categories import category_set
 from clicksieve.operators.counts import TALLIES, accumulate_windows
 from clicksieve.operators.versions import WINDOW_KEY, latest_versions
 from clicksieve.schemas import SCHEMAS
-from clicksieve.session import cached
+from clicksieve.session import cached, shortened_splits
 from clicksieve.settings import DEFAULTS, WindowShape
 from clicksieve.sinks.tables import FIRST_JOB_COMMIT, AppendTable
 
 _CONTENT = (*TALLIES, "category_ids")
 
+# A task that gathers many category sets sorts all that it reads, each event once for each of its
+# two windows. Half of `SHORT_SPLITS` keeps that to about a million rows.
+_SPLIT = "4m"
+
 
 class Registry:
     """An append-only Parquet table of windows, with a folder per UTC date of `window_start`.
@@ -47,9 +51,13 @@ class Registry:
         self.table.append(with_window_date(windows), commit, deliveries)
 
     def load(self, windows: DataFrame, delivery: str) -> int:
-        """`append` for batch jobs: a delivery name is taken only once. Returns its commit."""
+        """`append` for batch jobs: a delivery name is taken only once. Returns its commit.
+
+        `windows` are computed from short splits, so more input makes more tasks, not larger ones.
+        """
         commit = self.table.commit_for(delivery)
-        self.append(windows, commit, [delivery])
+        with shortened_splits(windows.sparkSession, _SPLIT):
+            self.append(windows, commit, [delivery])
         return commit
 
     def merge(self, events: DataFrame, delivery: str, *further_deliveries: str) -> int:
@@ -68,7 +76,7 @@ class Registry:
         """Replace the windows that start from `first` to `last` by those counted from `events`.
 
         Only the difference is written. Other dates are neither read nor written, and a second
-        rebuild from the same events writes nothing.
+        rebuild from the same events writes nothing. Events are read in short splits, as in `load`.
         """
         if last < first:
             raise ValueError(f"the dates from {first} to {last} are in the wrong order")
@@ -85,7 +93,7 @@ class Registry:
             .withColumn("batch_id", _next_version())
             .drop("stored")
         )
-        with cached(corrections):
+        with shortened_splits(events.sparkSession, _SPLIT), cached(corrections):
             if not corrections.isEmpty():
                 self.append(corrections, self.table.next_job_commit())
 

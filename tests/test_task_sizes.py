@@ -7,6 +7,7 @@ import re
 from unittest.mock import patch
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ from clicksieve.operators import (
 from clicksieve.plans import ingest, streams
 from clicksieve.session import default_conf
 from clicksieve.settings import DetectorSettings, RuleLimits, WindowShape
+from clicksieve.sinks.registry import Registry
 from clicksieve.sinks.tables import KeyedTable
 from clicksieve.sources import logs
 from clicksieve.sources.replay import Replay
@@ -36,7 +38,17 @@ from clicksieve.streaming.job import StreamJob
 from clicksieve.streaming.loading import ArrayFolderLoader
 from clicksieve.streaming.monitors import ClosedVisits
 from tests.comparison import assert_same_rows, executed_plan, plan_of, run_sql, written_plans
-from tests.made_up import MIDNIGHT, Inbox, event, event_json, frame, request, rows_of, write_tables
+from tests.made_up import (
+    MIDNIGHT,
+    START,
+    Inbox,
+    event,
+    event_json,
+    frame,
+    request,
+    rows_of,
+    write_tables,
+)
 
 LIMITS = RuleLimits(event_rate=4, click_view_rate=1, categories_rate=3)
 SHAPES = [(1, 1), (7, 2), (10, 5), (11, 7)]
@@ -416,3 +428,41 @@ def test_copies_count_toward_an_alert_and_incomplete_rows_do_not(spark, tmp_path
     for rows in [[*incomplete, *[copied] * 4], [], incomplete, [copied, event(2, "")]]:
         first_alerts.run(inbox.deliver(*rows))
     assert rows_of(first_alerts.table.read()) == [("", 0, "event_rate", copied[0], 1)]
+
+
+@pytest.mark.parametrize(("own", "split"), [(None, "4m"), ("1g", "4m"), ("900k", "900k")])
+def test_a_registry_is_loaded_and_rebuilt_from_short_splits(
+    spark, events, tmp_path, monkeypatch, own, split
+):
+    in_force, registry = [], Registry(spark, str(tmp_path))
+
+    def noting(action):
+        def run(*args, **options):
+            in_force.append(spark.conf.get(SPLIT_SIZE))
+            return action(*args, **options)
+
+        return run
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting(DataFrameWriter.parquet))
+    monkeypatch.setattr(type(events), "persist", noting(type(events).persist))
+    with default_conf(spark, {SPLIT_SIZE: own} if own else {}):
+        registry.load(counts.accumulate_windows(events.where("ip = 'A'")), "one address")
+        registry.rebuild(events, START.date(), START.date())
+        assert in_force == [split] * 3 and spark.conf.get(SPLIT_SIZE, None) == own
+
+
+def test_a_failed_load_leaves_the_split_size_as_it_was(spark, tmp_path):
+    with pytest.raises(PySparkException):
+        Registry(spark, str(tmp_path)).load(spark.range(1), "no windows")
+    assert spark.conf.get(SPLIT_SIZE, None) is None
+
+
+def test_a_rebuild_counts_copies_and_nulls_and_without_events_withdraws_windows(spark, tmp_path):
+    registry, day = Registry(spark, str(tmp_path), WindowShape.of_minutes(10, 10)), START.date()
+    copied = event(0, "")
+    odd = frame(spark, [copied, copied, event(1, "", None), event(0, None)], "ad_events")
+    registry.rebuild(odd, day, day)
+    windows = rows_of(registry.current(), "ip", "events", "category_ids")
+    assert windows == [(None, 1, [1]), ("", 3, [1])]
+    registry.rebuild(odd.limit(0), day, day)
+    assert registry.current(F.col("ip") == "").isEmpty()
